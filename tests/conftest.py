@@ -9,6 +9,7 @@ from firmtrace.operators.timeline import SLICE_ROWS_SETTING
 from firmtrace.scratch import SHARED_FOLDER_SETTING
 from firmtrace.session import build_session
 from firmtrace.sources.store import Store
+from tests.odd_tables import OddTables, write_tables
 from tests.support import settings
 
 
@@ -22,6 +23,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), OddTables(1).all())
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

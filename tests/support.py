@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+import io
 import math
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from firmtrace.queries import catalog
 from firmtrace.sources.schemas import INPUTS
+from firmtrace.sources.store import Table
 from firmtrace.sources.tables import table_location
 
 
@@ -42,6 +45,28 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stopping_before_write_to(table_name: str):
+    """A context in which any job stops just before it writes to the named table."""
+    commit = Table._commit
+
+    def commit_or_stop(table: Table, *arguments) -> None:
+        if table.spec.name == table_name:
+            raise Stopped
+        commit(table, *arguments)
+
+    return patch.object(Table, "_commit", commit_or_stop)
+
+
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def at(hours: float = 0, **later: float) -> datetime:
     """An instant some hours after the start of 20 August 2026."""
     return datetime(2026, 8, 20, tzinfo=timezone.utc) + timedelta(hours=hours, **later)

@@ -1,16 +1,51 @@
-"""Every query with an exact result, against its SQL on the sample tables."""
+"""Every query with an exact result against its SQL: on sample tables, on odd ones and on empty ones."""
 
 import pytest
 
+from firmtrace.operators import keyed
 from firmtrace.queries import catalog
-from tests.support import assert_matches_sql, expected_sql, sample_dir
+from tests.odd_tables import OddTables, write_tables
+from tests.support import assert_matches_sql, expected_sql, sample_dir, settings
 
+QUERIES = catalog()
+SQL = expected_sql()
 
-@pytest.mark.parametrize("name", expected_sql())
-def test_query_matches_its_sql(spark, name):
+# Results must not depend on the session's time zone or on its SQL dialect.
+FOREIGN_SESSION = {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.ansi.enabled": "false"}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_sample_tables(spark, name):
     data_dir = sample_dir("sf0.001")
-    assert_matches_sql(catalog()[name](spark, data_dir), data_dir, expected_sql()[name])
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, SQL[name])
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_odd_tables_on_the_paths_meant_for_large_data(spark, odd_dir, tiny_slices, monkeypatch, name):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
+    with settings(spark, FOREIGN_SESSION):
+        assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, SQL[name])
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    if name in SQL:
+        assert_matches_sql(result, empty_dir, SQL[name])
+    else:
+        assert result.collect() == []
+
+
+@pytest.mark.parametrize("name", [name for name in SQL if name.startswith("ingest_")])
+def test_ingestion_when_lookups_fail(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, OddTables(2).all(lookups_succeed=False))
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, SQL[name])
 
 
 def test_every_query_says_what_it_does():
-    assert all(query.__doc__ for query in catalog().values())
+    assert all(query.__doc__ for query in QUERIES.values())
