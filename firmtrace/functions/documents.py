@@ -1,65 +1,26 @@
-"""Reading JSON documents: strict about syntax, lenient about the shape of single fields."""
+"""Strict readers for single JSON values: booleans, dates, instants and their types."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
-
-# Deeper documents count as malformed, since parsing them could exhaust an executor's stack.
-MAX_NESTING = 2_500
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "maxNestingDepth": str(MAX_NESTING),
-    "columnNameOfCorruptRecord": "mismatch",
-}
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _ISO_INSTANT = _ISO_DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, evaluating ``value`` once however often ``use`` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
-def computed_once(value: Column) -> Column:
-    """A costly column for ``select`` or ``withColumn`` that later filters must not copy.
-
-    Spark pushes a filter below a projection by repeating the projected expression in it. It cannot do
-    that with a generator, and this one yields exactly one row.
-    """
-    return F.explode(F.array(value))
-
-
-def parse_object(text: Column | str, schema: StructType | MapType) -> Column:
-    """``text`` as ``schema``, or null unless it is exactly one well-formed JSON object.
-
-    Unknown fields are ignored. A field or list element of the wrong shape is null and spoils nothing else.
-    """
-    # Spark's parsers stop at the end of the first value. Putting a second element behind the
-    # document makes them read on, so that trailing text is noticed.
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    envelope = StructType().add("items", ArrayType(schema)).add("mismatch", StringType())
-    # from_json is the faster parser but cannot tell bad syntax from a mistyped field. The few
-    # documents it flags are read again as variants, which can.
-    reread = F.try_variant_get(F.try_parse_json(wrapped), "$.items", ArrayType(schema).simpleString())
-    items = let(
-        F.from_json(wrapped, envelope, _STANDARD_JSON),
-        lambda parsed: F.when(parsed["mismatch"].isNull(), parsed["items"]).otherwise(reread),
+def json_type(sql_type: Column) -> Column:
+    """'string', 'number', 'boolean', 'object', 'array' or 'null', given a variant's outer SQL type."""
+    return (
+        F.when(sql_type.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(sql_type))
+        .when(sql_type.isNull() | (sql_type == "VOID"), "null")
+        .otherwise("number")
     )
-    return let(items, lambda found: F.when(F.size(found) == 2, found[0]))
 
 
-def json_type(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'object', 'array' or 'null' for a variant; an absent one is 'null'."""
-    kinds = {'"': "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array", "n": "null"}
-    by_first_character = F.create_map(*[F.lit(part) for kind in kinds.items() for part in kind])
-    first_character = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
-    return F.coalesce(F.try_element_at(by_first_character, first_character), F.lit("number"))
+def outer_type(value: Column) -> Column:
+    """A variant's SQL type without that of its content, such as 'ARRAY' or 'BIGINT'."""
+    return F.substring_index(F.schema_of_variant(value), "<", 1)
 
 
 def json_boolean(value: Column) -> Column:

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmtrace.functions.documents import let
+from firmtrace.functions.evaluation import let
 from firmtrace.sources.schemas import PERCENT
 
 # How a basis is read: a missing one means full ownership, and only digits and dots count.

@@ -4,23 +4,46 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from firmtrace.functions.documents import computed_once, parse_object
+from firmtrace.functions.evaluation import computed_once, let
 
 OK = 200
 FIRST_ERROR = 400
 NOT_FOUND = 404
 GONE = 410
 
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "mismatch",
+}
+
 
 def succeeded() -> Column:
     return F.col("status") < FIRST_ERROR
 
 
 def with_document(calls: DataFrame, schema: StructType | MapType) -> DataFrame:
-    """Replace ``body`` by the parsed ``document``, null unless the call succeeded and is well-formed."""
-    return calls.withColumn("document", computed_once(F.when(succeeded(), parse_object("body", schema)))).drop("body")
+    """Replace ``body`` by the parsed ``document``.
+
+    It is null unless the call succeeded and the body is exactly one well-formed JSON object. Unknown
+    fields are ignored. A field or list element of the wrong shape is null and spoils nothing else.
+    """
+    # Spark's parsers stop at the end of the first value. Putting a second element behind the
+    # document makes them read on, so that trailing text is noticed.
+    wrapped = F.when(succeeded(), F.concat(F.lit('{"items":['), "body", F.lit(",null]}")))
+    envelope = StructType().add("items", ArrayType(schema)).add("mismatch", StringType())
+
+    def items(parsed: Column) -> Column:
+        # from_json is the faster parser but cannot tell bad syntax from a mistyped field. The few
+        # texts that it hands back are read again as variants, which can.
+        reread = F.try_variant_get(F.try_parse_json(parsed["mismatch"]), "$.items", ArrayType(schema).simpleString())
+        return F.when(parsed["mismatch"].isNull(), parsed["items"]).otherwise(reread)
+
+    both = let(F.from_json(wrapped, envelope, _STANDARD_JSON), items)
+    document = let(both, lambda found: F.when(F.size(found) == 2, found[0]))
+    return calls.withColumn("document", computed_once(document)).drop("body")
 
 
 def parse_pages(pages: DataFrame, schema: StructType) -> DataFrame:

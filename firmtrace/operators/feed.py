@@ -34,6 +34,11 @@ def page_notices(parsed_pages: DataFrame) -> DataFrame:
     )
 
 
+def as_feed(notices: DataFrame, source: str) -> DataFrame:
+    """The page notices that name both a change and an entity, as the feed of one source."""
+    return notices.dropna(subset=["change_id", "entity_id"]).withColumn("source", F.lit(source))
+
+
 def stored_cursor(cursors: DataFrame, source: str) -> int | None:
     """The source's last handled change id. No row and a null id both mean that it has none."""
     row = cursors.where(F.col("source") == source).first()

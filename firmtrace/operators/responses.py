@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from firmtrace.functions.documents import is_set, iso_date, json_boolean, json_type
+from firmtrace.functions.documents import is_set, iso_date, json_boolean, json_type, outer_type
+from firmtrace.functions.evaluation import computed_once
 from firmtrace.operators.calls import GONE, NOT_FOUND, OK, succeeded, with_document
 from firmtrace.operators.keyed import keep_last
 from firmtrace.operators.timeline import NEAREST, Timeline, earlier, previous
@@ -76,8 +77,8 @@ def interpret(responses: DataFrame) -> DataFrame:
     route = (
         F.when(F.isnotnull("reason"), FAIL).when(status == GONE, TOMBSTONE).when(status == NOT_FOUND, SKIP).otherwise(LOAD)
     )
-    judged = flattened.withColumns({"is_deleted": F.isnotnull("signal"), "reason": reason})
-    return judged.withColumn("route", route).drop("document")
+    judged = flattened.withColumn("reason", computed_once(reason)).drop("document")
+    return judged.withColumns({"route": route, "is_deleted": F.isnotnull("signal")})
 
 
 def staging_rows(interpreted: DataFrame) -> DataFrame:
@@ -118,17 +119,17 @@ def field_profile(responses: DataFrame) -> DataFrame:
     """Which top-level fields the documents carry, with which JSON types, how often and in which period."""
     documents = with_document(responses.where(F.col("status") == OK), MapType(STRING, ANY_JSON))
     names = F.map_keys("document")
-    entries = F.map_entries("document")
+    # Of a name that occurs twice in a document, the last value counts.
     last_of_each_name = F.filter(
-        entries, lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+        F.map_entries("document"),
+        lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"]),
     )
-    fields = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_of_each_name)
+    is_unambiguous = F.size(F.array_distinct(names)) == F.size(names)
+    fields = F.when(is_unambiguous, F.col("document")).otherwise(F.map_from_entries(last_of_each_name))
     return (
-        documents.select("fetched_at", F.inline(fields))
-        .groupBy(F.col("key").alias("field"), json_type(F.col("value")).alias("json_type"))
-        .agg(
-            F.count("*").alias("documents"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-        )
+        documents.select("fetched_at", F.explode(fields))
+        .groupBy(F.col("key").alias("field"), outer_type(F.col("value")).alias("sql_type"))
+        .agg(F.count("*").alias("count"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+        .groupBy("field", json_type(F.col("sql_type")).alias("json_type"))
+        .agg(F.sum("count").alias("documents"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
     )

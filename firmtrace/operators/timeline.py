@@ -24,11 +24,11 @@ from firmtrace.sources.tables import JSON_TIMESTAMPS
 
 # Keys with fewer rows than this are never cut.
 SLICE_ROWS_SETTING = "spark.firmtrace.minSliceRows"
-DEFAULT_SLICE_ROWS = 400_000
+DEFAULT_SLICE_ROWS = 100_000
 
 # These bound the sample, the list of cuts and the broadcast summary, whatever the size of the table.
 MAX_SLICES = 50_000
-_SAMPLES_PER_SLICE = 20
+_SAMPLES_PER_SLICE = 40
 _SLICES_PER_PARTITION = 4
 
 _SLICE = "_slice"
@@ -110,11 +110,8 @@ class Timeline:
         self._keys = [key] if key else []
         self._order = list(order)
         points = like.select(*self._keys, *self._order)
-        self._slice = self._plan_slices(points, points.count() if row_count is None else row_count)
-
-    @property
-    def is_sliced(self) -> bool:
-        return self._slice is not None
+        self._point_type = points.schema
+        self._cuts = self._place_cuts(points, points.count() if row_count is None else row_count)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan.
@@ -122,10 +119,10 @@ class Timeline:
         The result may hold a helper column, which lets further scans reuse the same shuffle. End a
         chain of scans with a ``select``.
         """
-        if not self.is_sliced:
+        if not self._cuts:
             return rows.withColumns({name: _unbox(scan, self._near(scan, self._keys)) for name, scan in scans.items()})
         if _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, self._slice)
+            rows = rows.withColumn(_SLICE, F.when(self._is_cut(), self._slice_number()))
         group = [*self._keys, _SLICE]
         columns = {
             name: _unbox(scan, scan.fold.merge(F.col("_far")[name], self._near(scan, group)))
@@ -152,36 +149,42 @@ class Timeline:
             totals.append(total.alias(name))
             other_slices = _frame(self._keys, [_SLICE], scan.looks_ahead, includes_self=False)
             carried.append(scan.fold.aggregate(F.col(name)).over(other_slices).alias(name))
-        slices = rows.where(F.col(_SLICE).isNotNull()).groupBy(*self._keys, _SLICE).agg(*totals)
+        slices = rows.where(self._is_cut()).groupBy(*self._keys, _SLICE).agg(*totals)
         return materialize(slices.select(*self._keys, _SLICE, F.struct(*carried).alias("_far")))
 
-    def _plan_slices(self, points: DataFrame, row_count: int) -> Column | None:
-        """An expression for a row's slice, null for keys that stay whole; None if all of them do."""
+    def _place_cuts(self, points: DataFrame, row_count: int) -> list[dict]:
+        """The key and order values at which new slices begin: every so many sampled rows of each key."""
         settings = points.sparkSession.conf
         slices = min(_SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), MAX_SLICES)
         slice_rows = max(int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), row_count // slices)
         if row_count <= slice_rows:
-            return None
+            return []
 
         samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-        point = F.struct(*points.columns)
-        cuts_json = (
+        cuts = (
             points.sample(samples_per_slice / slice_rows, seed=0)
             .withColumn("_rank", F.row_number().over(Window.partitionBy(*self._keys).orderBy(*self._order)))
             .where(F.col("_rank") % samples_per_slice == 0)
-            .agg(F.to_json(F.collect_list(point), JSON_TIMESTAMPS))
-            .first()[0]
         )
-        cuts = json.loads(cuts_json)
-        if not cuts:
-            return None
+        return json.loads(cuts.agg(F.to_json(F.collect_list(F.struct(*points.columns)), JSON_TIMESTAMPS)).first()[0])
 
-        sorted_cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(points.schema), JSON_TIMESTAMPS))
-        slice_number = _count_up_to(sorted_cuts, len(cuts), point)
+    def _is_cut(self) -> Column:
+        """Whether a row's key is oversized, in a form that Spark pushes down into the scans."""
         if not self._keys:
-            return slice_number
+            return F.lit(True)
         (key,) = self._keys
-        return F.when(F.col(key).isin({cut.get(key) for cut in cuts}), slice_number)
+        return F.col(key).isin({cut.get(key) for cut in self._cuts})
+
+    def _slice_number(self) -> Column:
+        """How many cuts lie at or before a row, found by binary search in a constant array."""
+        cuts = F.sort_array(F.from_json(F.lit(json.dumps(self._cuts)), ArrayType(self._point_type), JSON_TIMESTAMPS))
+        point = F.struct(*self._point_type.fieldNames())
+        steps = F.array(*[F.lit(2**bit) for bit in reversed(range(len(self._cuts).bit_length()))])
+
+        def advance(found: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, found + step - 1) <= point, found + step).otherwise(found)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
 
 def with_serial(rows: DataFrame, row_count: int, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
@@ -194,16 +197,6 @@ def with_serial(rows: DataFrame, row_count: int, order: Sequence[str], name: str
     return numbered.withColumn(name, F.col("_serial") + after).select(*dict.fromkeys([*rows.columns, name]))
 
 
-def _count_up_to(sorted_values: Column, size: int, bound: Column) -> Column:
-    """How many of the sorted values are at most ``bound``, by binary search."""
-    steps = F.array(*[F.lit(2**bit) for bit in reversed(range(size.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(sorted_values, found + step - 1) <= bound, found + step).otherwise(found),
-    )
-
-
 def _frame(group: Sequence[str], order: Sequence[str], looks_ahead: bool, includes_self: bool) -> WindowSpec:
     # Spark recomputes a frame that runs to the end of the partition for every row, so looking ahead
     # is done as looking back in reverse order.

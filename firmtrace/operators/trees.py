@@ -51,8 +51,10 @@ def tree_nodes(body: Column) -> Column:
             return pa.array([text and text.encode(errors="replace").decode() for text in texts], pa.string())
 
     def flatten(bodies: pa.Array) -> pa.Array:
+        # All members of a group return the same tree, so each distinct body of a batch is read once.
+        distinct = bodies.dictionary_encode()
         visited, offsets, unreadable = [], [0], []
-        for top in map(parse, bodies.to_pylist()):
+        for top in map(parse, distinct.dictionary.to_pylist()):
             if isinstance(top, dict):
                 visited.extend(descendants(top))
             offsets.append(len(visited))
@@ -60,7 +62,8 @@ def tree_nodes(body: Column) -> Column:
         columns = {"depth": pa.array([depth for depth, _ in visited], pa.int32())}
         columns |= {name: as_text([node.get(field) for _, node in visited]) for name, field in node_fields.items()}
         nodes = pa.StructArray.from_arrays(list(columns.values()), list(columns))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), nodes, mask=pa.array(unreadable, pa.bool_()))
+        trees = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), nodes, mask=pa.array(unreadable, pa.bool_()))
+        return trees.take(distinct.indices)
 
     return F.arrow_udf(flatten, _NODES)(body)
 
@@ -89,8 +92,9 @@ def parse_trees(trees: DataFrame) -> DataFrame:
 def parsed_edges(parsed: DataFrame) -> DataFrame:
     """``tree_edges`` for trees that ``parse_trees`` has read already."""
     kept = [column for column in parsed.columns if column not in ("nodes", "reason")]
+    # For an inner explode Spark would add a test for empty lists, and parse every tree again to make it.
     return (
-        parsed.select(*kept, F.posexplode("nodes").alias("index", "node"))
+        parsed.select(*kept, F.posexplode_outer("nodes").alias("index", "node"))
         .select(*kept, (F.col("index") + 1).alias("position"), "node.*")
         .where((F.col("parent_id") != "") & (F.col("child_id") != ""))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from firmtrace.defaults import FEED_START, MAIN_SOURCE, RUN_TIME
 from firmtrace.operators import scd2
-from firmtrace.operators.feed import stored_cursor
+from firmtrace.operators.feed import as_feed, stored_cursor
 from firmtrace.operators.keyed import keep_first, keep_last, union_all
 from firmtrace.plans import setup
 from firmtrace.plans.backfill import backfill
@@ -46,8 +46,7 @@ def ingest_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job on an empty store, from raw feed pages, and return staging with versions and cursor."""
     store, landing = trial_store(spark), new_location(spark, "pages")
     write_json_lines(read_table(spark, data_dir, "feed_pages"), landing)
-    notices = load_feed_pages(store, read_json_lines(spark, landing, "feed_pages"))
-    feed = notices.dropna(subset=["change_id", "entity_id"]).withColumn("source", F.lit(MAIN_SOURCE))
+    feed = as_feed(load_feed_pages(store, read_json_lines(spark, landing, "feed_pages")), MAIN_SOURCE)
     job = _job(store)
     with _failure_logged():
         batch = job.prepare(feed, read_table(spark, data_dir, "entity_responses"))
