@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Action = Callable[[], Any]
 
-def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """The results of all actions, in order. They run in the caller's job group and scheduler pool."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[[Action], Future]]:
+    """A function that starts an action in the caller's job group. The block ends when all have ended."""
+    with ThreadPoolExecutor() as threads:
+        yield lambda action: threads.submit(inheritable_thread_target(spark)(action))
+
+
+def together(spark: SparkSession, *actions: Action) -> list[Any]:
+    """Run all actions at once and return their results in order."""
+    with background(spark) as start:
+        running = [start(action) for action in actions]
+    return [action.result() for action in running]

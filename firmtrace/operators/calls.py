@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from firmtrace.functions.evaluation import computed_once, let
+from firmtrace.functions.times import utc_day
 
 OK = 200
 FIRST_ERROR = 400
 NOT_FOUND = 404
 GONE = 410
+TOO_MANY_REQUESTS = 429
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -70,3 +72,20 @@ def page_items(parsed_pages: DataFrame) -> DataFrame:
 def rejected(parsed: DataFrame) -> DataFrame:
     """The parsed pages, trees or responses that have a ``reason`` not to be used."""
     return parsed.where(F.col("reason").isNotNull())
+
+
+def daily_outcomes(calls: DataFrame) -> DataFrame:
+    """Per UTC day, how the calls ended. The five outcomes add up to ``calls``."""
+    status, syntax_only = F.col("status"), StructType().add("unused", StringType())
+    outcomes = {
+        "readable": F.col("document").isNotNull(),
+        "malformed": succeeded() & F.col("document").isNull(),
+        "absent": status.isin(NOT_FOUND, GONE),
+        "throttled": status == TOO_MANY_REQUESTS,
+        "failed": ~succeeded() & ~status.isin(NOT_FOUND, GONE, TOO_MANY_REQUESTS),
+    }
+    return (
+        with_document(calls, syntax_only)
+        .groupBy(utc_day("fetched_at").alias("day"))
+        .agg(F.count("*").alias("calls"), *[F.count_if(ended).alias(name) for name, ended in outcomes.items()])
+    )

@@ -69,15 +69,17 @@ def pending_deliveries(feed: DataFrame, cursors: DataFrame, start: datetime) ->
     return feed.where(reduce(or_, filters, without_cursor)).withColumn("previous_id", previous_id.cast("bigint"))
 
 
+def distinct_notices(deliveries: DataFrame, *kept: str) -> DataFrame:
+    """One row per source, change and entity, with its earliest times. ``kept`` columns depend on the source."""
+    return deliveries.groupBy("source", "change_id", "entity_id", *kept).agg(
+        F.min("changed_at").alias("changed_at"), F.min("received_at").alias("received_at")
+    )
+
+
 def pending_notices(pending: DataFrame) -> DataFrame:
-    """Pending deliveries without repeats, with their earliest times and the ``mode`` that selected them."""
+    """Pending deliveries without repeats, with the ``mode`` that selected them: 'cursor' or 'bootstrap'."""
     mode = F.when(F.col("previous_id").isNull(), "bootstrap").otherwise("cursor")
-    return (
-        pending.groupBy("source", "change_id", "entity_id", "previous_id")
-        .agg(F.min("changed_at").alias("changed_at"), F.min("received_at").alias("received_at"))
-        .withColumn("mode", mode)
-        .drop("previous_id")
-    )
+    return distinct_notices(pending, "previous_id").withColumn("mode", mode).drop("previous_id")
 
 
 def next_page(pending: DataFrame, size: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firmtrace.functions.attributes import is_true
 from firmtrace.functions.times import hour_end, micros_between
 from firmtrace.operators.feed import first_arrivals, hourly_cursors, with_hourly_run
+from firmtrace.operators.keyed import regroup
 from firmtrace.operators.responses import FAIL, SKIP, gives_row, interpret, is_answer
 from firmtrace.operators.temporal import Match, Series, asof_join
 
@@ -90,13 +91,10 @@ def refetch_list(feed: DataFrame, staging: DataFrame) -> DataFrame:
         .when(F.col("fetched_at").isNull(), "undated")
         .when(F.col("fetched_at") < F.col("received_at"), "stale")
     )
-    # Grouping by a struct frees the join from delivering its rows partitioned by entity, and only then
-    # does Spark split the partition of a flooding entity.
-    return (
-        first_arrivals(feed)
-        .join(loads, "entity_id", "left")
-        .where(reason.isNotNull())
-        .groupBy(F.struct("entity_id", reason.alias("reason"), "fetched_at").alias("entity"))
-        .agg(F.count("*").alias("notices"), F.min("received_at").alias("waiting_since"))
-        .select("entity.*", "notices", "waiting_since")
+    unserved = first_arrivals(feed).join(loads, "entity_id", "left").where(reason.isNotNull())
+    return regroup(
+        unserved,
+        ["entity_id", reason.alias("reason"), "fetched_at"],
+        F.count("*").alias("notices"),
+        F.min("received_at").alias("waiting_since"),
     )

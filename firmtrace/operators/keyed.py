@@ -41,6 +41,16 @@ def _keep(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], pi
     return kept.select(*[column if column in key else F.col("_kept")[column].alias(column) for column in rows.columns])
 
 
+def regroup(joined: DataFrame, key: Sequence[Column | str], *aggregates: Column) -> DataFrame:
+    """``groupBy(key).agg(...)`` after a join on the same key, for when that key may be hot.
+
+    By default Spark does not split a skewed join whose partitioning the next step relies on. Grouping
+    by a struct relies on none, at the price of shuffling the partial aggregates.
+    """
+    grouped = joined.groupBy(F.struct(*key).alias("_key")).agg(*aggregates)
+    return grouped.select("_key.*", *grouped.columns[1:])
+
+
 def upsert(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """``target`` with ``rows``, which must be unique by key, replacing or joining its rows whole."""
     return target.join(rows.select(*key), list(key), "left_anti").unionByName(rows).select(*target.columns)
@@ -69,14 +79,14 @@ def conform(rows: DataFrame, spec: TableSpec, load_time: datetime) -> DataFrame:
     unknown = [column for column in rows.columns if column not in spec.columns]
     if unknown:
         raise ValueError(f"table {spec.name} has no column {', '.join(unknown)}")
+    omitted = {column: default_value(spec, column, load_time) for column in spec.columns if column not in rows.columns}
+    return rows.withColumns(omitted).select(*[F.col(column.name).cast(column.dataType) for column in spec.schema])
 
-    def value(column: str) -> Column:
-        if column in rows.columns:
-            return F.col(column)
-        default = spec.defaults.get(column)
-        return instant(load_time) if default is LOAD_TIME else F.lit(default)
 
-    return rows.select(*[value(column.name).cast(column.dataType).alias(column.name) for column in spec.schema])
+def default_value(spec: TableSpec, column: str, load_time: datetime) -> Column:
+    """The declared default of a table's column, null if it has none."""
+    default = spec.defaults.get(column)
+    return (instant(load_time) if default is LOAD_TIME else F.lit(default)).cast(spec.schema[column].dataType)
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], table_name: str, rule: str = "duplicate_key") -> DataFrame:

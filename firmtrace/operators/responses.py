@@ -86,11 +86,6 @@ def staging_rows(interpreted: DataFrame) -> DataFrame:
     return interpreted.where(gives_row()).select("response_id", *STAGING.columns)
 
 
-def newest_usable(responses: DataFrame) -> DataFrame:
-    """Per ``request_id`` the newest response that does not fail, interpreted; failing that, the newest."""
-    return keep_last(interpret(responses), ["request_id"], [F.col("route") != FAIL, *RESPONSE_ORDER])
-
-
 def deletions(responses: DataFrame) -> DataFrame:
     """The entities whose newest row is deleted: how that was told, since when, and their last live name."""
     rows = interpret(responses).where(gives_row())
@@ -115,6 +110,21 @@ def deletions(responses: DataFrame) -> DataFrame:
     )
 
 
+def redirects(responses: DataFrame) -> DataFrame:
+    """The requested keys whose newest good document describes another entity, and how often that was seen.
+
+    Loading such a document updates the other entity, so the requested key's own row silently goes stale.
+    """
+    loads = interpret(responses).where(F.col("route") == LOAD)
+    pairs = loads.groupBy("request_id", "entity_id").agg(
+        F.count("*").alias("responses"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max(F.struct(*RESPONSE_ORDER)).alias("newest"),
+    )
+    current = keep_last(pairs, ["request_id"], ["newest"]).where(F.col("request_id") != F.col("entity_id"))
+    return current.withColumn("last_seen", F.col("newest.fetched_at")).drop("newest")
+
+
 def field_profile(responses: DataFrame) -> DataFrame:
     """Which top-level fields the documents carry, with which JSON types, how often and in which period."""
     documents = with_document(responses.where(F.col("status") == OK), MapType(STRING, ANY_JSON))

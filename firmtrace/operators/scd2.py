@@ -26,6 +26,10 @@ def version_line(history: DataFrame) -> Timeline:
     return Timeline(history, "entity_id", VERSION_ORDER)
 
 
+def batch_line(states: DataFrame, row_count: int | None = None) -> Timeline:
+    return Timeline(states, "entity_id", ["batch_ts"], row_count)
+
+
 def history_changes(history: DataFrame, staging: DataFrame, at: datetime, tracked: Tracked = TRACKED) -> DataFrame:
     """The rows that bring ``history`` in step with ``staging`` at the instant ``at``.
 
@@ -98,13 +102,13 @@ def batch_states(loads: DataFrame, tracked: Tracked = TRACKED) -> DataFrame:
     return keep_last(states, ["entity_id", "batch_ts"], ["load_id"])
 
 
-def replay(states: DataFrame, like: DataFrame | None = None, tracked: Tracked = TRACKED) -> DataFrame:
+def replay(states: DataFrame, line: Timeline | None = None, tracked: Tracked = TRACKED) -> DataFrame:
     """The numbered history that applying ``states`` batch by batch would leave, in one shuffle.
 
     ``states`` has one row per ``entity_id`` and ``batch_ts``; one with a null ``is_deleted`` changes
-    nothing. ``like`` is an optional cheap table for the ``Timeline`` to sample.
+    nothing. Give a ``batch_line`` of a cheaper table if ``states`` is costly to sample.
     """
-    line = Timeline(states if like is None else like, "entity_id", ["batch_ts"])
+    line = line or batch_line(states)
     known = states.where(F.col("is_deleted").isNotNull()).select("entity_id", "batch_ts", *tracked, "is_deleted")
     live_state = F.when(~F.col("is_deleted"), signature(tracked))
     turns = line.scan(known, before=previous(live_state)).where(~live_state.eqNullSafe(F.col("before")))
@@ -143,7 +147,7 @@ def merge_late(history: DataFrame, loads: DataFrame, tracked: Tracked = TRACKED)
         stored.unionByName(late, allowMissingColumns=True), ["entity_id", "batch_ts"], ["load_id", "version_id"]
     )
     like = loads.select("entity_id", "batch_ts").union(history.select("entity_id", "valid_from"))
-    return replay(states, like, tracked)
+    return replay(states, batch_line(like), tracked)
 
 
 def retrack(history: DataFrame, tracked: Tracked) -> DataFrame:

@@ -11,14 +11,15 @@ size is therefore computed first, and if it is too large the walk goes on with t
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from concurrent.futures import Future
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmtrace.concurrency import background
 from firmtrace.operators.keyed import union_all
 from firmtrace.scratch import counted, materialize, measured
 
@@ -50,28 +51,28 @@ class Stride:
         return self.length > self.depth_before
 
 
-def strides(edges: DataFrame, chain: Callable[[DataFrame], DataFrame]) -> closing[Iterator[Stride]]:
+@contextmanager
+def strides(edges: DataFrame, chain: Callable[[DataFrame], DataFrame]) -> Iterator[Iterator[Stride]]:
     """The passes of a walk, for use in a ``with`` block. They end when no hops are left.
 
     ``chain`` turns pairs of consecutive hops, aliased ``upper`` and ``lower``, into single hops. The
     hops of the next pass are prepared in the background while the caller works on the present one.
     """
 
-    def generate() -> Iterator[Stride]:
-        hops, size = counted(edges)
+    def passes(first_hops: Future) -> Iterator[Stride]:
+        hops, size = first_hops.result()
         budget = max(MAX_HOP_GROWTH * size, ALWAYS_AFFORDABLE_HOPS)
-        double = inheritable_thread_target(edges.sparkSession)(_double)
         length, depth, doubling = 1, 0, True
-        with ThreadPoolExecutor(max_workers=1) as background:
-            while size:
-                longer = background.submit(double, hops, size, chain, budget) if doubling else None
-                yield Stride(hops, length, depth)
-                depth += length
-                doubling = doubling and longer.result() is not None
-                if doubling:
-                    (hops, size), length = longer.result(), 2 * length
+        while size:
+            longer = start(partial(_double, hops, size, chain, budget)) if doubling else None
+            yield Stride(hops, length, depth)
+            depth += length
+            doubling = doubling and longer.result() is not None
+            if doubling:
+                (hops, size), length = longer.result(), 2 * length
 
-    return closing(generate())
+    with background(edges.sparkSession) as start:
+        yield passes(start(partial(counted, edges)))
 
 
 def _double(hops: DataFrame, size: int, chain: Callable, budget: int) -> tuple[DataFrame, int] | None:
@@ -136,8 +137,8 @@ def simple_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
         steps = F.concat("upper.steps", "lower.steps")
         return pairs.where(~revisits).select("upper.parent_id", "lower.child_id", steps.alias("steps"))
 
-    layers = [materialize(as_hops(starts, "node_id", "node_id"))]
     with strides(as_hops(without_self_loops(edges), "parent_id", "child_id"), chain) as passes:
+        layers = [materialize(as_hops(starts, "node_id", "node_id"))]
         for stride in passes:
             frontier = union_all(layers) if stride.extends_everything else layers[-1]
             layer, found = measured(chain(_consecutive(frontier, stride.hops)), depth=F.max(F.size("steps") - 1))
@@ -153,8 +154,8 @@ def reach(edges: DataFrame, starts: DataFrame) -> DataFrame:
     ``starts`` holds distinct pairs of ``origin`` and ``node_id``, which are returned at distance 0.
     Nodes that share an origin are walked as one.
     """
-    layers = [materialize(starts.select("origin", "node_id", F.lit(0).alias("distance")))]
     with strides(_links(edges), _chain_links) as passes:
+        layers = [materialize(starts.select("origin", "node_id", F.lit(0).alias("distance")))]
         for stride in passes:
             known = union_all(layers)
             frontier = known if stride.extends_everything else layers[-1]
@@ -211,10 +212,8 @@ def total_weights(edges: DataFrame, starts: DataFrame, tolerance: float = 1e-12)
         weight = F.sum(F.col("upper.weight") * F.col("lower.weight"))
         return pairs.groupBy("upper.parent_id", "lower.child_id").agg(weight.alias("weight"))
 
-    state = materialize(
-        starts.select(F.col("node_id").alias("origin"), "node_id", F.lit(1.0).alias("total"), F.lit(1.0).alias("added"))
-    )
     with strides(edges.select("parent_id", "child_id", "weight"), chain) as passes:
+        state = materialize(starts.withColumns({"origin": F.col("node_id"), "total": F.lit(1.0), "added": F.lit(1.0)}))
         for stride in passes:
             if stride.length > _MAX_WEIGHTED_LENGTH:
                 raise ArithmeticError("the weights around a cycle are too close to 1 for their sum to converge")

@@ -8,7 +8,6 @@ that far is simply read again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -18,10 +17,10 @@ from pyspark.sql import functions as F
 from firmtrace.concurrency import together
 from firmtrace.functions.attributes import is_true
 from firmtrace.functions.times import instant
-from firmtrace.operators.calls import rejected
 from firmtrace.operators.feed import is_pending, pending_deliveries, stored_cursor
-from firmtrace.operators.keyed import keep_last, prefilter
-from firmtrace.operators.responses import FAIL, RESPONSE_ORDER, SKIP, gives_row, interpret
+from firmtrace.operators.keyed import keep_last, regroup
+from firmtrace.operators.lookups import Lookups, Pick, look_up
+from firmtrace.operators.responses import FAIL, SKIP, gives_row
 from firmtrace.plans.versioning import HistoryReport, update_history
 from firmtrace.scratch import counted, materialize, measured
 from firmtrace.sources.schemas import BIGINT, CURSORS, INT, STRING, TIMESTAMP, TableSpec, layout
@@ -39,13 +38,10 @@ QUARANTINED_KEYS = TableSpec(
 
 @dataclass(frozen=True)
 class Batch:
-    """A run's validated input: one interpreted response per changed key, and where the cursor goes."""
+    """A run's input: the lookups of its changed keys, its number of notices and the cursor it leads to."""
 
-    lookups: DataFrame
+    lookups: Lookups
     changes: int
-    changed_keys: int
-    loaded: int
-    bad_keys: int
     last_id: int | None
 
 
@@ -64,10 +60,10 @@ class LookupsFailed(RuntimeError):
 
     def __init__(self, batch: Batch):
         self.batch = batch
-        self.bad_keys = rejected(batch.lookups).select("request_id", "response_id", "status", "reason")
+        self.bad_keys = batch.lookups.failures()
         reasons = self.bad_keys.groupBy("reason").agg(F.count("*"), F.min("request_id")).collect()
         causes = ", ".join(f"{count} {reason} (such as {example})" for reason, count, example in sorted(reasons))
-        super().__init__(f"{batch.bad_keys} of {batch.changed_keys} lookups failed: {causes}")
+        super().__init__(f"{batch.lookups.failed} of {batch.lookups.keys} lookups failed: {causes}")
 
 
 @dataclass(frozen=True)
@@ -87,7 +83,7 @@ class IngestJob:
     def run(self, feed: DataFrame, responses: DataFrame) -> RunReport:
         return self.apply(self.prepare(feed, responses))
 
-    def prepare(self, feed: DataFrame, responses: DataFrame, pick: Callable = keep_last) -> Batch:
+    def prepare(self, feed: DataFrame, responses: DataFrame, pick: Pick = keep_last) -> Batch:
         """Read and validate without writing. ``pick`` chooses among a key's responses, by default the newest."""
         cursor = stored_cursor(self.store.cursors.read(), self.source)
         pending = feed.where((F.col("source") == self.source) & is_pending(cursor, self.start))
@@ -100,9 +96,8 @@ class IngestJob:
             changed_keys=F.count("*"),
             last_id=F.coalesce(F.max("last_id"), F.lit(cursor)),
         )
-        lookups, outcome = _look_up(keys, taken["changed_keys"], responses, pick)
-        batch = Batch(lookups, **taken, **outcome)
-        if batch.bad_keys:
+        batch = Batch(look_up(keys, taken["changed_keys"], responses, pick), taken["changes"], taken["last_id"])
+        if batch.lookups.failed:
             raise LookupsFailed(batch)
         return batch
 
@@ -111,14 +106,18 @@ class IngestJob:
         history = self.update_history()
         self.commit_cursor(batch)
         report = RunReport(
-            batch.changes, batch.changed_keys, batch.loaded, history.versions, history.current_versions, batch.last_id
+            changes=batch.changes,
+            changed_keys=batch.lookups.keys,
+            loaded=batch.lookups.loaded,
+            versions=history.versions,
+            current_versions=history.current_versions,
+            cursor_id=batch.last_id,
         )
         log.info("ingested source %s: %s", self.source, report)
         return report
 
     def load_staging(self, batch: Batch) -> None:
-        if batch.loaded:
-            self.store.staging.upsert(_fetched_rows(batch.lookups, self.run_time))
+        _load_staging(self.store, batch.lookups, self.run_time)
 
     def update_history(self) -> HistoryReport:
         """Compare all of staging, so that edits by hand and an interrupted run are picked up too."""
@@ -139,8 +138,8 @@ def commit_cursors(store: Store, cursors: DataFrame) -> None:
     store.cursors.upsert(cursors.where(F.col("last_id").isNotNull()))
 
 
-def quarantine_rows(lookups: DataFrame, at: datetime) -> DataFrame:
-    return rejected(lookups).withColumn("quarantined_at", instant(at))
+def quarantine_rows(lookups: Lookups, at: datetime) -> DataFrame:
+    return lookups.failures().withColumn("quarantined_at", instant(at))
 
 
 def ingest_with_quarantine(
@@ -155,21 +154,20 @@ def ingest_with_quarantine(
     source_keys, source_key_count = counted(
         pending.groupBy("source", "previous_id", "entity_id").agg(F.min("change_id").alias("first_id"))
     )
-    lookups, outcome = _look_up(source_keys.select("entity_id").distinct(), source_key_count, responses, keep_last)
+    lookups = look_up(source_keys.select("entity_id").distinct(), source_key_count, responses)
 
     def write_tables() -> HistoryReport:
-        if outcome["loaded"]:
-            store.staging.upsert(_fetched_rows(lookups, run_time))
+        _load_staging(store, lookups, run_time)
         return update_history(store.history, store.staging.read(), run_time)
 
     history, sources, _ = together(
         store.spark,
         write_tables,
-        lambda: _held_cursors(pending, source_keys, lookups),
+        lambda: _held_cursors(pending, source_keys, lookups.rows),
         lambda: store.table(QUARANTINED_KEYS).replace(quarantine_rows(lookups, run_time)),
     )
     commit_cursors(store, sources.withColumn("committed_at", instant(run_time)))
-    log.info("ingested all sources: %d keys loaded, %d quarantined", outcome["loaded"], outcome["bad_keys"])
+    log.info("ingested all sources: %d keys loaded, %d quarantined", lookups.loaded, lookups.failed)
     totals = {"versions": history.versions, "current_versions": history.current_versions}
     return sources.withColumns({name: F.lit(total).cast(BIGINT) for name, total in totals.items()})
 
@@ -188,27 +186,13 @@ def _held_cursors(pending: DataFrame, source_keys: DataFrame, lookups: DataFrame
         )
     )
     resolved_id = F.when(~is_true(F.col("change_id") >= F.col("held_at")), F.col("change_id"))
-    return materialize(
-        pending.select("source", "change_id")
-        .join(outcomes, "source")
-        .groupBy(F.struct("source", "loaded", "skipped", "quarantined", "previous_id").alias("outcome"))
-        .agg(F.max(resolved_id).alias("resolved_id"))
-        .select("outcome.*", F.coalesce("resolved_id", "outcome.previous_id").alias("last_id"))
-    )
-
-
-def _look_up(keys: DataFrame, key_count: int, responses: DataFrame, pick: Callable) -> tuple[DataFrame, dict]:
-    """One interpreted response per key, and the counts ``loaded`` and ``bad_keys``.
-
-    A response is chosen before it is parsed, so only one body per changed key is ever read as JSON.
-    """
-    requests = keys.select(F.col("entity_id").alias("request_id"))
-    chosen = pick(prefilter(responses, requests, key_count), ["request_id"], RESPONSE_ORDER)
-    lookups = interpret(requests.join(chosen, "request_id", "left"))
-    return measured(lookups, loaded=F.count_if(gives_row()), bad_keys=F.count("reason"))
+    changes = pending.select("source", "change_id").join(outcomes, "source")
+    sources = regroup(changes, outcomes.drop("held_at").columns, F.max(resolved_id).alias("last_id"))
+    return materialize(sources.withColumn("last_id", F.coalesce("last_id", "previous_id")))
 
 
-def _fetched_rows(lookups: DataFrame, run_time: datetime) -> DataFrame:
-    """The staging rows of a run. If two requests lead to one entity, the greater request key wins."""
-    rows = keep_last(lookups.where(gives_row()), ["entity_id"], ["request_id"])
-    return rows.withColumn("fetched_at", instant(run_time))
+def _load_staging(store: Store, lookups: Lookups, run_time: datetime) -> None:
+    """Upsert a run's rows. If two requests lead to one entity, the greater request key wins."""
+    if lookups.loaded:
+        rows = keep_last(lookups.rows.where(gives_row()), ["entity_id"], ["request_id"])
+        store.staging.upsert(rows.withColumn("fetched_at", instant(run_time)))

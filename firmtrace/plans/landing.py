@@ -11,20 +11,20 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmtrace.functions.documents import json_boolean
 from firmtrace.operators.calls import parse_pages, with_document
 from firmtrace.operators.feed import is_pending, page_notices, stored_cursor
 from firmtrace.operators.keyed import union_all
+from firmtrace.operators.seeds import solvent_hits
 from firmtrace.operators.timeline import with_serial
 from firmtrace.scratch import counted, materialize
 from firmtrace.sources import api as paths
 from firmtrace.sources.api import RegisterApi
-from firmtrace.sources.files import Folder
-from firmtrace.sources.schemas import ANY_JSON, FEED_PAGE, INPUTS, layout
-from firmtrace.sources.tables import read_table, table_location
+from firmtrace.sources.schemas import ANY_JSON, FEED_PAGE, INPUTS, SEARCH_PAGE, layout
+from firmtrace.sources.tables import has_table, read_table, table_location
 
 log = logging.getLogger(__name__)
 
@@ -49,12 +49,17 @@ class Landing:
         documents = with_document(entities, layout(erIKonsern=ANY_JSON))
         in_group = documents.where(json_boolean(F.col("document.erIKonsern")))
         trees = self.trees(in_group.select(F.col("request_id").alias("entity_id")))
+        return _call_counts(feed_pages=pages, entity_responses=entities, group_trees=trees)
 
-        landed = {"feed_pages": pages, "entity_responses": entities, "group_trees": trees}
-        calls = union_all(rows.select(F.lit(name).alias("table_name"), "status", "body") for name, rows in landed.items())
-        return calls.groupBy("table_name", "status").agg(
-            F.count("*").alias("calls"), F.zeroifnull(F.sum(F.octet_length("body"))).alias("body_bytes")
-        )
+    def search_groups(self, spark: SparkSession, industry: str, page_count: int, page_size: int) -> DataFrame:
+        """Land the listing of an industry's solvent entities and the trees of its group members.
+
+        Returns the same counts as ``catch_up``.
+        """
+        url = self.api.url(paths.SEARCH, F.url_encode(F.lit(industry)), F.lit(page_size), F.col("id"))
+        pages = self._land("search_pages", spark.range(page_count).withColumn("url", url), "id")
+        trees = self.trees(solvent_hits(parse_pages(pages, SEARCH_PAGE), industry).where("in_group"))
+        return _call_counts(search_pages=pages, group_trees=trees)
 
     def feed_pages(self, pending: DataFrame, source: str, cursor: int | None, start: datetime, size: int) -> DataFrame:
         """Land the feed from the cursor, or from ``start`` without one.
@@ -76,11 +81,6 @@ class Landing:
         first_page = pending.sparkSession.range(1).select(F.col("id").alias("number"), first.alias("url"))
         return self._land("feed_pages", first_page.union(page_ends.select(number, later.alias("url"))), "number")
 
-    def search_pages(self, page_numbers: DataFrame, industry: str, size: int) -> DataFrame:
-        """Land the listing of an industry's solvent entities; ``page_numbers`` has a ``page`` from 0."""
-        url = self.api.url(paths.SEARCH, F.url_encode(F.lit(industry)), F.lit(size), F.col("page"))
-        return self._land("search_pages", page_numbers.withColumn("url", url), "page")
-
     def entities(self, keys: DataFrame) -> DataFrame:
         """Land one lookup per distinct ``entity_id``."""
         return self._look_up("entity_responses", paths.ENTITY, keys)
@@ -98,7 +98,7 @@ class Landing:
         spark, columns = requests.sparkSession, INPUTS[table_name].fieldNames()
         location, call_id = table_location(self.folder, table_name), columns[0]
         last_id = None
-        if Folder(spark, location).exists():
+        if has_table(spark, self.folder, table_name):
             (last_id,) = read_table(spark, self.folder, table_name).agg(F.max(call_id)).first()
         planned, call_count = counted(requests)
         numbered = with_serial(planned, call_count, [order], call_id, after=last_id or 0)
@@ -106,3 +106,10 @@ class Landing:
         answers.write.mode("append").parquet(location)
         log.info("landed %d calls in %s", call_count, table_name)
         return answers
+
+
+def _call_counts(**landed: DataFrame) -> DataFrame:
+    calls = union_all(rows.select(F.lit(name).alias("table_name"), "status", "body") for name, rows in landed.items())
+    return calls.groupBy("table_name", "status").agg(
+        F.count("*").alias("calls"), F.zeroifnull(F.sum(F.octet_length("body"))).alias("body_bytes")
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmtrace.concurrency import together
-from firmtrace.operators.keyed import check_constraints, conform, union_all
+from firmtrace.operators.keyed import check_constraints, conform, default_value, union_all
 from firmtrace.sources.schemas import CORE_TABLES, TableSpec
 from firmtrace.sources.store import Store, Table
 
@@ -32,16 +32,19 @@ def create_tables(
     A new table starts with the rows that ``imports`` holds under its name, or empty. All imports are
     checked before the first write, so a refused one leaves the store as it was.
     """
-    absent = [spec for spec in specs if not store.table(spec).exists()]
-    imported = {spec.name: conform(imports[spec.name], spec, load_time) for spec in absent if spec.name in (imports or {})}
-    together(store.spark, *[partial(check_constraints, imported[s.name], s) for s in absent if s.name in imported])
-
-    def create(spec: TableSpec) -> str:
-        table = store.table(spec)
-        table.replace(imported[spec.name] if spec.name in imported else table.read())
-        return spec.name
-
-    created = together(store.spark, *[partial(create, spec) for spec in absent])
+    given = imports or {}
+    absent = [table for table in map(store.table, specs) if not table.exists()]
+
+    def checked_content(table: Table) -> DataFrame:
+        if table.spec.name not in given:
+            return table.read()
+        rows = conform(given[table.spec.name], table.spec, load_time)
+        check_constraints(rows, table.spec)
+        return rows
+
+    contents = together(store.spark, *[partial(checked_content, table) for table in absent])
+    together(store.spark, *[partial(table.replace, rows) for table, rows in zip(absent, contents)])
+    created = [table.spec.name for table in absent]
     log.info("created tables: %s", ", ".join(created) or "none")
     return created
 
@@ -51,10 +54,9 @@ def add_missing_columns(table: Table, load_time: datetime) -> list[str]:
 
     Stored rows keep their values and read the declared default in each added column.
     """
-    stored = table.stored_columns()
-    missing = [column for column in table.spec.columns if column not in stored]
+    missing = table.missing_columns()
     if missing:
-        table.replace(conform(table.read().drop(*missing), table.spec, load_time))
+        table.add_columns({column: default_value(table.spec, column, load_time) for column in missing})
         log.info("added to table %s: %s", table.spec.name, ", ".join(missing))
     return missing
 

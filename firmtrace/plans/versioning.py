@@ -64,7 +64,7 @@ def replace_history(table: Table, numbered_versions: DataFrame) -> DataFrame:
 
 def rebuild_history(table: Table, loads: DataFrame) -> DataFrame:
     """Replace history by what a series of batch loads leaves when they are applied in order."""
-    return replace_history(table, scd2.replay(scd2.batch_states(loads), like=loads))
+    return replace_history(table, scd2.replay(scd2.batch_states(loads), scd2.batch_line(loads)))
 
 
 def merge_late_loads(table: Table, loads: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmtrace.operators import responses, staging
+from firmtrace.operators import calls, responses, staging
 from firmtrace.operators.keyed import missing_values, repeated_keys, union_all
 from firmtrace.plans.loading import load_extract
 from firmtrace.queries.trial import trial_store
-from firmtrace.sources.schemas import STAGING
+from firmtrace.sources.schemas import LANDED_TABLES, STAGING
 from firmtrace.sources.tables import read_calls, read_table
 
 
@@ -34,6 +34,19 @@ def response_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.field_profile(_responses(spark, data_dir))
 
 
+def redirected_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys whose lookup now returns another entity's document, so that their own rows go stale."""
+    return responses.redirects(_responses(spark, data_dir))
+
+
+def api_call_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed table and day, how many API calls were readable, malformed, absent, throttled or failed."""
+    return union_all(
+        calls.daily_outcomes(read_calls(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        for name in LANDED_TABLES
+    )
+
+
 def staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert a bulk extract into staging, and return the table with what happened to each row."""
     store, loads = trial_store(spark, data_dir, STAGING), read_table(spark, data_dir, "entity_loads")

@@ -1,6 +1,6 @@
 """The results of the entity queries, stated in DuckDB's SQL over views named like the input tables."""
 
-from firmtrace.sources.schemas import ATTRIBUTES, STAGING
+from firmtrace.sources.schemas import ATTRIBUTES, LANDED_TABLES, STAGING
 
 ATTRIBUTE_COLUMNS = ", ".join(ATTRIBUTES)
 STAGING_COLUMNS = ", ".join(STAGING.columns)
@@ -82,6 +82,25 @@ SELECT f.key AS field,
 FROM (SELECT fetched_at, {BODY_OBJECT} AS doc FROM entity_responses WHERE status = 200) d, json_each(d.doc) f
 GROUP BY ALL"""
 
+REDIRECTED_KEYS = f"""
+WITH loads AS (SELECT *, doc ->> 'organisasjonsnummer' AS entity_id FROM ({ROUTED_RESPONSES}) WHERE route = 'load')
+SELECT request_id, entity_id, count(*) AS responses, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM loads JOIN (
+    SELECT request_id, last(entity_id ORDER BY fetched_at, response_id) AS entity_id FROM loads GROUP BY request_id
+) USING (request_id, entity_id)
+WHERE request_id <> entity_id
+GROUP BY ALL"""
+
+API_CALL_HEALTH = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, fetched_at::DATE AS day, count(*) AS calls,
+           count({BODY_OBJECT}) FILTER (status < 400) AS readable,
+           count(*) FILTER (status < 400) - readable AS malformed, count(*) FILTER (status IN (404, 410)) AS absent,
+           count(*) FILTER (status = 429) AS throttled, calls - readable - malformed - absent - throttled AS failed
+    FROM {table} GROUP BY day"""
+    for table in LANDED_TABLES
+)
+
 STAGING_UPSERT = f"""
 SELECT entity_id, {ATTRIBUTE_COLUMNS}, batch_ts AS fetched_at, is_deleted, deleted_on,
        CASE WHEN entity_id IN (SELECT entity_id FROM entity_staging) THEN 'updated' ELSE 'inserted' END AS action

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firmtrace.defaults import FEED_PAGE_SIZE, FEED_START, RUN_TIME
@@ -24,6 +26,11 @@ def feed_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.pending_notices(_pending(spark, data_dir))
 
 
+def feed_bootstrap(spark: SparkSession, data_dir: str, start: datetime = FEED_START) -> DataFrame:
+    """The notices that a first run, or a run after the cursors are lost, reads: all from the start instant."""
+    return feed.distinct_notices(_feed(spark, data_dir).where(feed.is_pending(None, start)))
+
+
 def feed_next_page(spark: SparkSession, data_dir: str, size: int = FEED_PAGE_SIZE) -> DataFrame:
     """Each source's next page of pending notices, with the cursor and backlog that it would leave."""
     return feed.next_page(_pending(spark, data_dir), size)

@@ -29,6 +29,10 @@ SELECT source, change_id, entity_id, min(changed_at) AS changed_at, min(received
        CASE WHEN previous_id IS NULL THEN 'bootstrap' ELSE 'cursor' END AS mode
 FROM ({PENDING_DELIVERIES}) GROUP BY ALL"""
 
+FEED_BOOTSTRAP = f"""
+SELECT source, change_id, entity_id, min(changed_at) AS changed_at, min(received_at) AS received_at
+FROM change_feed WHERE changed_at >= {START} GROUP BY ALL"""
+
 FEED_NEXT_PAGE = f"""
 SELECT source, position, change_id, entity_id, max(change_id) OVER by_source AS next_cursor,
        total - count(*) OVER by_source AS backlog

@@ -61,6 +61,11 @@ def tree_to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return sightings.select("tree_id", "position", "depth", "parent_id", "child_id", "basis", "fetched_at")
 
 
+def edge_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges that the landed trees show, one per pair, with the basis of its last sighting."""
+    return edges.latest_edges(_sightings(spark, data_dir))
+
+
 def edge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the newest sighting of each edge, and return the edge table with what happened to each row."""
     table = trial_store(spark, data_dir, EDGES).edges

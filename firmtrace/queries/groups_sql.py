@@ -72,6 +72,8 @@ def refreshed(seeds: str) -> str:
 
 EDGE_UPSERT = upserted(TREE_TO_EDGES, "fetched_at, tree_id, position")
 
+EDGE_DEDUP = f"SELECT parent_id, child_id, basis, sightings FROM ({EDGE_UPSERT}) WHERE sightings > 0"
+
 GROUP_REFRESH = report(refreshed(GROUP_SEEDS))
 
 GROUP_REFRESH_RESTART = f"""

@@ -89,9 +89,9 @@ def ingest_rollback_retry(spark: SparkSession, data_dir: str) -> DataFrame:
         attempts.append(
             _store_counts(store).select(
                 F.lit(attempt).alias("attempt"),
-                F.lit(batch.changed_keys).cast(BIGINT).alias("changed_keys"),
-                F.lit(batch.bad_keys).cast(BIGINT).alias("bad_keys"),
-                F.lit(not batch.bad_keys).alias("committed"),
+                F.lit(batch.lookups.keys).cast(BIGINT).alias("changed_keys"),
+                F.lit(batch.lookups.failed).cast(BIGINT).alias("bad_keys"),
+                F.lit(not batch.lookups.failed).alias("committed"),
                 "*",
             )
         )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmtrace.defaults import FEED_START
 from firmtrace.queries.trial import trial_store
 from firmtrace.sources.schemas import CURSORS, EDGES, HISTORY, STAGING
-from firmtrace.sources.tables import read_calls, read_table
+from firmtrace.sources.tables import read_table
 from firmtrace.streaming.entities import DistressAlerts, HistoryStream, StagingUpsert
 from firmtrace.streaming.feed import ChangeBursts, FeedDedup, HourlyChanges, UnansweredChanges
 from firmtrace.streaming.groups import EdgeUpsert, GroupActivity
@@ -19,7 +19,7 @@ from firmtrace.streaming.replay import replay
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the change feed as a stream, and return staging with whether each entity has a current version."""
     store = trial_store(spark, data_dir, STAGING, HISTORY, CURSORS)
-    return _replayed(IngestStream(store, lambda: read_calls(spark, data_dir, "entity_responses"), FEED_START), data_dir)
+    return _replayed(IngestStream(store, lambda: read_table(spark, data_dir, "entity_responses"), FEED_START), data_dir)
 
 
 def stream_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from http import HTTPStatus
 from http.client import HTTPException
 
 import pyarrow as pa
@@ -30,7 +31,6 @@ GROUP_TREE = "/konsernstruktur/%s"
 
 # Landed as the status of a call that got no HTTP answer at all. Like any 5xx, it counts as failed.
 NO_ANSWER = 599
-TOO_MANY_REQUESTS = 429
 
 # A task hands its answers on in batches of this many, which bounds its memory.
 _ANSWERS_PER_BATCH = 500
@@ -93,10 +93,10 @@ class RegisterApi:
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.first_pause * 2 ** (attempt - 1))
-            answer = self._call_once(url)
-            if answer[1] != TOO_MANY_REQUESTS and answer[1] < 500:
+            fetched_at, status, body = self._call_once(url)
+            if status != HTTPStatus.TOO_MANY_REQUESTS and status < HTTPStatus.INTERNAL_SERVER_ERROR:
                 break
-        return answer
+        return fetched_at, status, body
 
     def _call_once(self, url: str) -> tuple[datetime, int, str | None]:
         """One request, which holds its connection for at least that connection's share of the rate."""

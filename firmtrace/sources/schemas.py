@@ -79,6 +79,7 @@ INPUTS = {
     "group_trees": layout(tree_id=BIGINT, request_id=STRING, **LANDED_CALL),
     "group_edges": layout(parent_id=STRING, child_id=STRING, basis=STRING),
 }
+LANDED_TABLES = [name for name, schema in INPUTS.items() if "body" in schema.fieldNames()]
 
 # The JSON fields that are read, under the register's own Norwegian names. Flags are declared as
 # ANY_JSON because the boolean true must be told from the text "true".

@@ -15,12 +15,14 @@ Nothing is ever deleted: ``Table.obsolete`` lists what a retention job may remov
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from firmtrace.operators.keyed import keep_last, upsert
+from firmtrace.operators.keyed import keep_last, union_all
 from firmtrace.sources import schemas
 from firmtrace.sources.files import Folder
 from firmtrace.sources.schemas import BIGINT, BOOLEAN, TableSpec, columns_of, layout
@@ -56,27 +58,21 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now, unaffected by later writes; empty if it does not exist."""
-        writes = self._visible_writes()
-        if not writes:
-            return literal_rows(self.spark, self.spec.schema)
-        base = self.spark.read.schema(self.spec.schema).parquet(
-            *[self._location(write) for write in writes if write.kind != _PATCH]
-        )
-        patch_locations = [self._location(write) for write in writes if write.kind == _PATCH]
-        if not patch_locations:
-            return base.select(*self.spec.columns)
+        return self._combine(lambda locations, schema: self.spark.read.schema(schema).parquet(*locations))
+
+    def missing_columns(self) -> list[str]:
+        """The declared columns that some of the table's files lack, because they have an older layout."""
+        layouts = [self._as_written(self._location(write)).columns for write in self._visible_writes()]
+        return [column for column in self.spec.columns if not all(column in stored for stored in layouts)]
 
-        patch_layout = layout(**columns_of(self.spec.schema), _write=BIGINT, _removed=BOOLEAN)
-        patches = self.spark.read.schema(patch_layout).parquet(*patch_locations)
-        if len(patch_locations) > 1:
-            patches = keep_last(patches, self.spec.key, ["_write"])
-        patched = upsert(base.withColumn("_removed", F.lit(False)), patches.drop("_write"), self.spec.key)
-        return patched.where(~F.col("_removed")).select(*self.spec.columns)
+    def add_columns(self, values: Mapping[str, Column]) -> None:
+        """Rewrite the table, giving each column its value in the rows of those files that lack it."""
 
-    def stored_columns(self) -> list[str]:
-        """The columns that the table's files really have, which an older layout may lack."""
-        base = self.spark.read.parquet(self._location(self._visible_writes()[0]))
-        return list(dict.fromkeys([*base.columns, *self.spec.partition_by]))
+        def completed(location: str, schema: StructType) -> DataFrame:
+            rows = self._as_written(location)
+            return rows.withColumns({name: values[name] for name in values.keys() - rows.columns}).to(schema)
+
+        self.replace(self._combine(lambda locations, schema: union_all(completed(at, schema) for at in locations)))
 
     def last_batch_id(self) -> int | None:
         """The newest stream batch that was written, for sinks that must not apply one twice."""
@@ -122,8 +118,9 @@ class Table:
             self.replace(new, batch_id)
             return
         key, row = list(self.spec.key), F.struct(*self.spec.columns)
-        pairs = self._typed(old).select(*key, row.alias("_old")).join(self._typed(new).select(*key, row.alias("_new")), key, "full")
-        differing = pairs.where(~F.col("_old").eqNullSafe(F.col("_new")))
+        before = self._typed(old).select(*key, row.alias("_old"))
+        after = self._typed(new).select(*key, row.alias("_new"))
+        differing = before.join(after, key, "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
         patch = differing.select(F.coalesce("_new", "_old").alias("_row"), F.isnull("_new").alias("_removed"))
         self._patch(patch.select("_row.*", "_removed"), batch_id)
 
@@ -140,6 +137,26 @@ class Table:
             if visible and write.number < visible[-1].number and write not in visible
         ]
 
+    def _combine(self, scan: Callable[[list[str], StructType], DataFrame]) -> DataFrame:
+        """The base with the newest patch of each key applied. ``scan`` reads folders in a given layout."""
+        writes = self._visible_writes()
+        if not writes:
+            return literal_rows(self.spark, self.spec.schema)
+        base = scan([self._location(write) for write in writes if write.kind != _PATCH], self.spec.schema)
+        patch_locations = [self._location(write) for write in writes if write.kind == _PATCH]
+        if not patch_locations:
+            return base.select(*self.spec.columns)
+
+        patches = scan(patch_locations, layout(**columns_of(self.spec.schema), _write=BIGINT, _removed=BOOLEAN))
+        newest = patches if len(patch_locations) == 1 else keep_last(patches, self.spec.key, ["_write"])
+        untouched = base.join(patches, list(self.spec.key), "left_anti")
+        return untouched.select(*self.spec.columns).union(newest.where(~F.col("_removed")).select(*self.spec.columns))
+
+    def _as_written(self, location: str) -> DataFrame:
+        """A folder in the layout that its files have. An empty partitioned write has no files to tell by."""
+        declared = self.spark.read.schema(self.spec.schema).parquet(location)
+        return self.spark.read.parquet(location) if declared.inputFiles() else declared
+
     def _patch(self, patch: DataFrame, batch_id: int | None) -> None:
         write = self._next_write(_PATCH, batch_id)
         self._commit(patch.withColumn("_write", F.lit(write.number).cast(BIGINT)).write, write)
@@ -149,7 +166,7 @@ class Table:
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.spec.columns).to(self.spec.schema)
 
-    def _commit(self, writer, write: _Write) -> None:
+    def _commit(self, writer: DataFrameWriter, write: _Write) -> None:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._location(write))
 
     def _location(self, write: _Write) -> str:

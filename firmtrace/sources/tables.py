@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firmtrace.sources.files import Folder
 from firmtrace.sources.schemas import INPUTS
 
 # Spark's default JSON format would cut timestamps to milliseconds.
@@ -18,6 +19,10 @@ def table_location(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, table_location(data_dir, name)).exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``name``, a Parquet file or folder in ``data_dir``."""
     return spark.read.schema(INPUTS[name]).parquet(table_location(data_dir, name))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from firmtrace.concurrency import together
 from firmtrace.functions.attributes import is_true, labels_where
 from firmtrace.operators import scd2
 from firmtrace.operators.calls import rejected
-from firmtrace.operators.keyed import restrict
+from firmtrace.operators.keyed import keep_last, regroup
 from firmtrace.operators.responses import RESPONSE_ORDER, interpret, staging_rows
-from firmtrace.operators.timeline import Timeline, previous
-from firmtrace.scratch import materialize
+from firmtrace.operators.timeline import previous
+from firmtrace.scratch import counted, materialize
 from firmtrace.sources.schemas import (
     BIGINT,
     BOOLEAN,
@@ -29,7 +30,7 @@ from firmtrace.sources.schemas import (
     layout,
 )
 from firmtrace.sources.tables import use_all_cores
-from firmtrace.streaming.job import StreamJob, upsert_newest
+from firmtrace.streaming.job import StreamJob, not_older_than_stored
 
 LATEST_LOOKUPS = TableSpec("latest_lookups", layout(**columns_of(STAGING.schema), response_id=BIGINT), key=STAGING.key)
 FAILED_RESPONSES = TableSpec(
@@ -66,11 +67,13 @@ class StagingUpsert(StreamJob):
     inputs = ("entity_responses",)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        responses = materialize(interpret(use_all_cores(batch)))
+        table = self.store.table(LATEST_LOOKUPS)
+        responses, count = counted(interpret(use_all_cores(batch)))
+        newest = keep_last(staging_rows(responses), LATEST_LOOKUPS.key, RESPONSE_ORDER)
         together(
             self.store.spark,
             lambda: self.store.table(FAILED_RESPONSES).upsert(rejected(responses)),
-            lambda: upsert_newest(self.store.table(LATEST_LOOKUPS), staging_rows(responses), RESPONSE_ORDER),
+            lambda: table.upsert(not_older_than_stored(table, newest, count, RESPONSE_ORDER)),
         )
 
     def result(self) -> DataFrame:
@@ -78,27 +81,34 @@ class StagingUpsert(StreamJob):
 
 
 class _FromStates(StreamJob):
-    """Stores every entity's state per batch time, and derives the output anew for the entities in a batch.
+    """Stores every entity's state per batch time, and derives the output anew from where a batch touches it.
 
-    That is how a late load takes its place in the past: whatever follows it is corrected, and only the
-    rows that differ are written.
+    That is how a late load takes its place in the past: what follows it is corrected, what precedes it
+    is not worked through again, and only the rows that differ are written.
     """
 
     inputs = ("entity_loads",)
-    states: TableSpec
-    output: TableSpec
+    states: ClassVar[TableSpec]
+    output: ClassVar[TableSpec]
 
     @abstractmethod
-    def derive(self, states: DataFrame) -> DataFrame:
-        """The output rows of the entities whose complete states are given."""
+    def repair(self, touched: DataFrame, states: DataFrame, output: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The part of the stored ``output`` that a batch puts in doubt, and the rows that replace it.
+
+        ``touched`` has the batch's ``entity_id`` values, each with its earliest batch time as ``since``.
+        """
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         states, output = self.store.table(self.states), self.store.table(self.output)
-        arrived, count = upsert_newest(states, batch, ["load_id"])
-        if count:
-            entities = arrived.select("entity_id")
-            complete = materialize(restrict(states.read(), entities, count))
-            output.exchange(restrict(output.read(), entities, count), self.derive(complete))
+        arrived, count = counted(keep_last(batch.select(*self.states.columns), self.states.key, ["load_id"]))
+        if not count:
+            return
+        _, touched = together(
+            self.store.spark,
+            lambda: states.upsert(not_older_than_stored(states, arrived, count, ["load_id"])),
+            lambda: materialize(arrived.groupBy("entity_id").agg(F.min("batch_ts").alias("since"))),
+        )
+        output.exchange(*self.repair(touched, states.read(), output.read()))
 
     def result(self) -> DataFrame:
         return self.store.table(self.output).read()
@@ -114,8 +124,15 @@ class HistoryStream(_FromStates):
     def transform(self, loads: DataFrame) -> DataFrame:
         return loads.where(F.col("entity_id").isNotNull())
 
-    def derive(self, states: DataFrame) -> DataFrame:
-        return scd2.replay(states)
+    def repair(self, touched: DataFrame, states: DataFrame, output: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Replay from the start of the last version that began before the batch's earliest state."""
+        resumed = materialize(_one_row_earlier(touched, output, "valid_from", F.max("version_no").alias("first_no")))
+        replayed, state_count = counted(_rows_since(resumed, states, "batch_ts"))
+        versions = scd2.replay(replayed, scd2.batch_line(replayed, state_count))
+        renumbered = versions.join(resumed, "entity_id").withColumn(
+            "version_no", F.col("version_no") + F.zeroifnull(F.col("first_no") - 1)
+        )
+        return _rows_since(resumed, output, "valid_from"), renumbered
 
 
 class DistressAlerts(_FromStates):
@@ -128,9 +145,23 @@ class DistressAlerts(_FromStates):
     def transform(self, loads: DataFrame) -> DataFrame:
         return loads.where(F.col("entity_id").isNotNull() & ~F.col("is_deleted"))
 
-    def derive(self, states: DataFrame) -> DataFrame:
-        line = Timeline(states, "entity_id", ["batch_ts"])
-        before = F.col("before")
-        pairs = line.scan(states, before=previous(F.struct("batch_ts", *DISTRESS_FLAGS))).where(before.isNotNull())
+    def repair(self, touched: DataFrame, states: DataFrame, output: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Compare neighbouring states, from the one before the batch's earliest."""
+        recent, state_count = counted(_rows_since(_one_row_earlier(touched, states, "batch_ts"), states, "batch_ts"))
+        line, before = scd2.batch_line(recent, state_count), F.col("before")
+        pairs = line.scan(recent, before=previous(F.struct("batch_ts", *DISTRESS_FLAGS))).where(before.isNotNull())
         raised = labels_where({flag: F.col(flag) & ~is_true(before[flag]) for flag in DISTRESS_FLAGS})
-        return pairs.select("*", F.explode(raised).alias("kind"), before["batch_ts"].alias("previous_ts"))
+        alerts = pairs.select("*", F.explode(raised).alias("kind"), before["batch_ts"].alias("previous_ts"))
+        return _rows_since(touched, output, "batch_ts"), alerts
+
+
+def _rows_since(touched: DataFrame, rows: DataFrame, time: str) -> DataFrame:
+    """The touched entities' rows from their ``since`` on."""
+    return rows.join(touched, "entity_id").where(F.col(time) >= F.col("since")).select(*rows.columns)
+
+
+def _one_row_earlier(touched: DataFrame, rows: DataFrame, time: str, *aggregates: Column) -> DataFrame:
+    """Move each ``since`` back to the entity's last row before it, and add ``aggregates`` of those rows."""
+    earlier = rows.join(touched, "entity_id").where(F.col(time) < F.col("since"))
+    last = regroup(earlier, ["entity_id"], F.max(time).alias("last_time"), *aggregates)
+    return touched.join(last, "entity_id", "left").withColumn("since", F.coalesce("last_time", "since"))

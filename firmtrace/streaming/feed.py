@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firmtrace.concurrency import together
 from firmtrace.functions.attributes import is_true
-from firmtrace.functions.times import HOUR, hour_start, instant, shifted, span_index
+from firmtrace.functions.times import HOUR, hour_start, instant, micros, shifted, span_index
 from firmtrace.operators.keyed import keep_first, prefilter, restrict
 from firmtrace.operators.responses import is_answer
 from firmtrace.operators.temporal import number_spans
@@ -176,50 +176,66 @@ class UnansweredChanges(StreamJob):
         return notices.unionByName(answers, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        events, counts = measured(
+        events, extent = measured(
             batch.groupBy("entity_id", "change_id", "period").agg(
                 F.min("at").alias("first_at"), F.max("at").alias("last_at")
             ),
-            notices=F.count("change_id"),
-            periods=F.count("period"),
+            least_id=F.min("change_id"),
+            first_period=F.min(span_index("first_at", self.deadline)),
         )
-        new_notices = events.where(F.isnotnull("change_id")).withColumnRenamed("first_at", "received_at")
-        new_answers = events.where(F.isnotnull("period"))
-        arrivals, _ = together(
+        if extent["first_period"] is None:
+            return
+        arrivals, answers = together(
             self.store.spark,
-            lambda: self._merge(ARRIVALS, new_notices, counts["notices"], received_at=F.min),
-            lambda: self._merge(ANSWER_TIMES, new_answers, counts["periods"], first_at=F.min, last_at=F.max),
+            lambda: self._earliest_arrivals(events, extent["least_id"]),
+            lambda: self._answer_times(events, extent["first_period"]),
+        )
+        together(
+            self.store.spark,
+            lambda: self.store.table(ARRIVALS).upsert(arrivals),
+            lambda: self.store.table(ANSWER_TIMES).upsert(answers.where("is_new")),
+            lambda: self._update_list(arrivals, answers, extent["first_period"]),
         )
-
-        table = self.store.table(UNANSWERED)
-        listed = restrict(table.read(), events.select("entity_id"), counts["notices"] + counts["periods"])
-        candidates = arrivals.unionByName(listed).groupBy(*UNANSWERED.key).agg(F.min("received_at").alias("received_at"))
-        table.exchange(listed, self._unanswered(candidates.where(F.col("received_at") >= instant(self.watch_from))))
 
     def result(self) -> DataFrame:
         return self.store.table(UNANSWERED).read()
 
-    def _merge(self, spec: TableSpec, rows: DataFrame, row_count: int, **extremes) -> DataFrame:
-        """Widen the stored times of the keys in ``rows`` by the given aggregates; return those keys' rows."""
-        table = self.store.table(spec)
-        both = restrict(table.read(), rows.select(*spec.key), row_count).unionByName(rows.select(*spec.columns))
-        merged = materialize(both.groupBy(*spec.key).agg(*[pick(name).alias(name) for name, pick in extremes.items()]))
-        if row_count:
-            table.upsert(merged)
-        return merged
-
-    def _unanswered(self, notices: DataFrame) -> DataFrame:
-        period = F.col("period")
-        own, before = F.struct(period, "last_at", F.lit(None).alias("next_at")), F.struct(
-            (period - 1).alias("period"), F.lit(None).alias("last_at"), F.col("first_at").alias("next_at")
-        )
-        nearby = (
-            self.store.table(ANSWER_TIMES)
-            .read()
-            .select("entity_id", F.inline(F.array(own, before)))
-            .groupBy("entity_id", "period")
-            .agg(F.max("last_at").alias("last_at"), F.min("next_at").alias("next_at"))
+    def _earliest_arrivals(self, events: DataFrame, least_id: int | None) -> DataFrame:
+        """The batch's notices that have not arrived earlier, each with its ``stored_at`` time if it has one."""
+        recent = self.store.table(ARRIVALS).read().where(F.col("change_id") >= F.lit(least_id))
+        notices = events.where(F.isnotnull("change_id")).select(*ARRIVALS.key, F.col("first_at").alias("received_at"))
+        compared = notices.join(recent.withColumnRenamed("received_at", "stored_at"), list(ARRIVALS.key), "left")
+        return materialize(compared.where(~is_true(F.col("stored_at") < F.col("received_at"))))
+
+    def _answer_times(self, events: DataFrame, first_period: int) -> DataFrame:
+        """Stored and new answers from the batch's first period on. ``is_new`` marks those it added to."""
+        recent = self.store.table(ANSWER_TIMES).read().where(F.col("period") >= first_period)
+        added = events.where(F.isnotnull("period")).withColumn("is_new", F.lit(True))
+        periods = added.unionByName(recent, allowMissingColumns=True).groupBy(*ANSWER_TIMES.key)
+        extremes = {"first_at": F.min, "last_at": F.max, "is_new": F.max}
+        return materialize(periods.agg(*[pick(column).alias(column) for column, pick in extremes.items()]))
+
+    def _update_list(self, arrivals: DataFrame, answers: DataFrame, first_period: int) -> None:
+        """Judge the batch's notices against all answers, and the listed notices against the new ones."""
+        table, key = self.store.table(UNANSWERED), list(UNANSWERED.key)
+        judged = self._with_answered(arrivals, answers)
+        is_open = (F.col("received_at") >= instant(self.watch_from)) & ~F.col("answered")
+        was_stored = F.isnotnull("stored_at")
+
+        answerable_from = F.timestamp_micros(F.lit((first_period - 1) * micros(self.deadline)))
+        listed = table.read().where(F.col("received_at") >= answerable_from)
+        waiting = self._with_answered(listed.join(arrivals.where(was_stored), key, "left_anti"), answers.where("is_new"))
+        withdrawn = waiting.where("answered").select(*key).union(judged.where(was_stored & ~is_open).select(*key))
+        table.upsert(judged.where(is_open), removed=withdrawn)
+
+    def _with_answered(self, notices: DataFrame, answers: DataFrame) -> DataFrame:
+        own_period = answers.select("entity_id", "period", "last_at")
+        next_period = answers.select("entity_id", (F.col("period") - 1).alias("period"), "first_at")
+        arrival = F.col("received_at")
+        answered = (F.col("last_at") >= arrival) | (F.col("first_at") <= shifted(arrival, self.deadline))
+        return (
+            notices.withColumn("period", span_index(arrival, self.deadline))
+            .join(own_period, list(ANSWER_TIMES.key), "left")
+            .join(next_period, list(ANSWER_TIMES.key), "left")
+            .withColumn("answered", is_true(answered))
         )
-        answered = (F.col("last_at") >= F.col("received_at")) | (F.col("next_at") <= shifted("received_at", self.deadline))
-        placed = notices.withColumn("period", span_index("received_at", self.deadline))
-        return placed.join(nearby, ["entity_id", "period"], "left").where(~is_true(answered))

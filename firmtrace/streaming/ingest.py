@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from firmtrace.concurrency import together
 from firmtrace.functions.times import instant
 from firmtrace.operators.feed import pending_deliveries
-from firmtrace.operators.keyed import keep_last, prefilter
-from firmtrace.operators.responses import FAIL, RESPONSE_ORDER, newest_usable, staging_rows
+from firmtrace.operators.keyed import keep_last
+from firmtrace.operators.lookups import Lookups, look_up, with_older_responses
+from firmtrace.operators.responses import FAIL, RESPONSE_ORDER, staging_rows
 from firmtrace.plans.ingest import QUARANTINED_KEYS, commit_cursors, quarantine_rows
 from firmtrace.plans.versioning import update_history
 from firmtrace.scratch import counted, measured
@@ -64,17 +65,11 @@ class IngestStream(StreamJob):
         if not key_count:
             return
         now = self.clock()
-        requests = keys.select(F.col("entity_id").alias("request_id"))
-        found = newest_usable(prefilter(self.responses(), requests, key_count))
-        reason = F.when(F.isnull("route"), "no_response").otherwise(F.col("reason"))
-        lookups, counts = measured(
-            requests.distinct().join(found, "request_id", "left").withColumn("reason", reason),
-            keys=F.count("*"),
-            unusable=F.count("reason"),
-        )
-        together(self.store.spark, lambda: self._load(lookups, key_count, now), lambda: self._quarantine(lookups, now))
+        responses = self.responses()
+        lookups = with_older_responses(look_up(keys.select("entity_id").distinct(), key_count, responses), responses)
+        together(self.store.spark, lambda: self._load(lookups, now), lambda: self._quarantine(lookups, now))
         self._advance_cursors(keys, now)
-        log.info("batch %d: %d keys, %d without a usable response", batch_id, counts["keys"], counts["unusable"])
+        log.info("batch %d: %d keys, %d without a usable response", batch_id, lookups.keys, lookups.failed)
 
     def result(self) -> DataFrame:
         """Staging, with whether history ``has_current`` version of each entity."""
@@ -82,19 +77,19 @@ class IngestStream(StreamJob):
         flagged = self.store.staging.read().join(current.withColumn("has_current", F.lit(True)), "entity_id", "left")
         return flagged.fillna({"has_current": False})
 
-    def _load(self, lookups: DataFrame, key_count: int, now: datetime) -> None:
+    def _load(self, lookups: Lookups, now: datetime) -> None:
         """Stage and version the rows, except where an earlier batch loaded a newer one for the entity."""
         loaded = self.store.table(LOADED_RESPONSES)
-        newest = keep_last(staging_rows(lookups), ["entity_id"], RESPONSE_ORDER)
-        rows, row_count = counted(not_older_than_stored(loaded, newest, key_count, RESPONSE_ORDER))
+        newest = keep_last(staging_rows(lookups.rows), ["entity_id"], RESPONSE_ORDER)
+        rows, row_count = counted(not_older_than_stored(loaded, newest, lookups.loaded, RESPONSE_ORDER))
         if row_count:
             together(self.store.spark, lambda: self.store.staging.upsert(rows), lambda: loaded.upsert(rows))
             update_history(self.store.history, rows, now, row_count)
 
-    def _quarantine(self, lookups: DataFrame, now: datetime) -> None:
+    def _quarantine(self, lookups: Lookups, now: datetime) -> None:
         """List the batch's unusable keys, and release those that have a usable response by now."""
         table = self.store.table(QUARANTINED_KEYS)
-        released = table.read().join(lookups.where(F.col("route") != FAIL), "request_id", "left_semi")
+        released = table.read().join(lookups.rows.where(F.col("route") != FAIL), "request_id", "left_semi")
         table.upsert(quarantine_rows(lookups, now), removed=released)
 
     def _advance_cursors(self, keys: DataFrame, now: datetime) -> None:

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmtrace.functions.attributes import is_true
-from firmtrace.operators.keyed import keep_last, prefilter
-from firmtrace.scratch import counted
+from firmtrace.operators.keyed import prefilter
 from firmtrace.sources.schemas import INPUTS
 from firmtrace.sources.store import Store, Table
 from firmtrace.sources.tables import table_location
@@ -81,18 +80,11 @@ class StreamJob(ABC):
 
 
 def not_older_than_stored(table: Table, rows: DataFrame, row_count: int, order: Sequence[str]) -> DataFrame:
-    """Those of ``rows``, which are unique by the table's key, that no stored row beats in ``order``."""
+    """Those of ``rows``, which are unique by the table's key, that no stored row beats in ``order``.
+
+    Upserting only these makes a table independent of the order of arrival. ``row_count`` is an upper
+    bound on the rows.
+    """
     key, version = list(table.spec.key), F.struct(*order)
     stored = prefilter(table.read(), rows.select(*key), row_count).select(*key, version.alias("_stored"))
     return rows.join(stored, key, "left").where(~is_true(F.col("_stored") > version)).drop("_stored")
-
-
-def upsert_newest(table: Table, rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """Upsert each key's last row in ``order`` unless a later one is stored, so arrival order is irrelevant.
-
-    Returns the batch's last row per key, stored or not, and their number.
-    """
-    newest, row_count = counted(keep_last(rows.select(*table.spec.columns), table.spec.key, order))
-    if row_count:
-        table.upsert(not_older_than_stored(table, newest, row_count, order))
-    return newest, row_count

@@ -22,6 +22,9 @@ ARRIVAL_COLUMNS = {
     "group_trees": "tree_id",
 }
 
+# A table in order of arrival leaves each instalment in few files. Small row groups let many tasks share one.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def replay(
     job: StreamJob, tables: Mapping[str, DataFrame], instalments: int = 3, arrival: Column | None = None
@@ -39,8 +42,8 @@ def replay(
         shares = [part / instalments for part in range(1, instalments + 1)]
         bounds = tables[name].select(F.percentile_approx(place, shares, 100)).first()[0] or []
         instalment = sum((F.when(place > bound, 1).otherwise(0) for bound in bounds[:-1]), F.lit(0))
-        waiting = tables[name].withColumn("instalment", instalment)
-        waiting.write.partitionBy("instalment").parquet(f"{area.location}/waiting/{name}")
+        writer = tables[name].withColumn("instalment", instalment).write.partitionBy("instalment")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{area.location}/waiting/{name}")
         Folder(spark, table_location(f"{area.location}/inbox", name)).create()
 
     together(spark, *[partial(cut, name) for name in job.inputs])

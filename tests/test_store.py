@@ -101,11 +101,19 @@ def test_setup_creates_only_absent_tables(spark, store):
     assert setup.add_missing_columns(store.table(HISTORY), at()) == []
 
 
-def test_migration_adds_missing_columns_once(spark, store):
-    store.table(replace(STAGING, schema=INPUTS["legacy_staging"])).replace(frame(spark, "legacy_staging", [("1", "Old")]))
+def test_migration_adds_missing_columns_once_and_only_where_they_are_missing(spark, store):
+    old_layout = store.table(replace(STAGING, schema=INPUTS["legacy_staging"]))
+    old_layout.replace(frame(spark, "legacy_staging", [("1", "Old")]))
+    old_layout.upsert(frame(spark, "legacy_staging", [("2", "Patched")]))
+    store.staging.upsert(frame(spark, "entity_staging", [{"entity_id": "3", "is_deleted": True}, ("4", "Unknown")]))
     assert setup.add_missing_columns(store.staging, at()) == ["is_deleted", "deleted_on"]
     assert setup.add_missing_columns(store.staging, at()) == []
-    assert tuples(store.staging.read(), "name", "fetched_at", "is_deleted") == [("Old", None, False)]
+    assert tuples(store.staging.read(), "name", "fetched_at", "is_deleted") == [
+        (None, None, True),
+        ("Old", None, False),
+        ("Patched", None, False),
+        ("Unknown", None, None),
+    ]
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
