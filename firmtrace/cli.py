@@ -89,7 +89,8 @@ def run_land_changes(spark: SparkSession, args: Namespace) -> None:
     else:
         delivered = literal_rows(spark, INPUTS["change_feed"])
     cursors = Store(spark, args.state).cursors.read()
-    _landing(args).catch_up(delivered, cursors, args.source, args.start, args.page_size or defaults.FEED_PAGE_SIZE).show()
+    page_size = args.page_size or defaults.FEED_PAGE_SIZE
+    _landing(args).catch_up(delivered, cursors, args.source, args.start, page_size).show()
 
 
 def run_land_groups(spark: SparkSession, args: Namespace) -> None:
@@ -110,7 +111,8 @@ def run_ingest(spark: SparkSession, args: Namespace) -> None:
 
 def run_ingest_all(spark: SparkSession, args: Namespace) -> None:
     """Ingest the pending changes of all sources, quarantining the keys whose lookup failed."""
-    ingest_with_quarantine(Store(spark, args.state), *_feed_and_responses(spark, args), args.run_time, args.start).show()
+    store = Store(spark, args.state)
+    ingest_with_quarantine(store, *_feed_and_responses(spark, args), args.run_time, args.start).show()
 
 
 def run_backfill(spark: SparkSession, args: Namespace) -> None:
@@ -145,7 +147,7 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
 
 def run_publish(spark: SparkSession, args: Namespace) -> None:
     """Upsert the store's four core tables into a relational database."""
-    credentials = {name: os.environ[variable] for name, variable in CREDENTIAL_VARIABLES.items() if variable in os.environ}
+    credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
     publish(Store(spark, args.state), Database(spark, args.url, credentials))
 
 

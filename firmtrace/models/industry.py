@@ -62,7 +62,9 @@ def _with_prediction(entities: DataFrame) -> DataFrame:
         return entities.withColumn("predicted", F.lit(None).cast("string"))
     stages = [
         StringIndexer(inputCol="division", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features", minDF=min(_MIN_NAMES_PER_WORD, size), vocabSize=_MAX_WORDS),
+        CountVectorizer(
+            inputCol="words", outputCol="features", minDF=min(_MIN_NAMES_PER_WORD, size), vocabSize=_MAX_WORDS
+        ),
         NaiveBayes(smoothing=0.5),
     ]
     indexer, vocabulary, classifier = Pipeline(stages=stages).fit(training).stages

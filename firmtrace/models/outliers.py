@@ -51,7 +51,10 @@ def rank_unusual(activities: DataFrame) -> DataFrame:
         activities,
         entities=F.count("*"),
         **{f"mean{i}": F.zeroifnull(F.avg(logs[i])) for i in indexes},
-        **{f"cov{i}_{j}": F.zeroifnull(F.covar_pop(logs[i], logs[j])) for i, j in combinations_with_replacement(indexes, 2)},
+        **{
+            f"cov{i}_{j}": F.zeroifnull(F.covar_pop(logs[i], logs[j]))
+            for i, j in combinations_with_replacement(indexes, 2)
+        },
     )
     covariance = np.array([[moments[f"cov{min(i, j)}_{max(i, j)}"] for j in indexes] for i in indexes])
     covariance += _VARIANCE_FLOOR * np.eye(len(logs))

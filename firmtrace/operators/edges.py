@@ -40,7 +40,9 @@ def with_action(latest: DataFrame, stored: DataFrame) -> DataFrame:
     """Add what upserting each edge does to the stored table: 'inserted', 'changed' or 'same'."""
     before = F.col("before")
     action = (
-        F.when(before.isNull(), "inserted").when(before["basis"].eqNullSafe(F.col("basis")), "same").otherwise("changed")
+        F.when(before.isNull(), "inserted")
+        .when(before["basis"].eqNullSafe(F.col("basis")), "same")
+        .otherwise("changed")
     )
     compared = latest.join(stored.select(*PAIR, F.struct("basis").alias("before")), PAIR, "left")
     return compared.withColumn("action", action).drop("before")

@@ -54,7 +54,11 @@ def bankruptcy_timeline(members: DataFrame, history: DataFrame) -> DataFrame:
     years = (
         members.join(failures, "entity_id", "left")
         .groupBy("root_id", utc_year("failed_at").alias("year"))
-        .agg(F.count("failed_at").alias("bankruptcies"), F.min("failed_at").alias("first_at"), F.count("*").alias("size"))
+        .agg(
+            F.count("failed_at").alias("bankruptcies"),
+            F.min("failed_at").alias("first_at"),
+            F.count("*").alias("size"),
+        )
     )
     group = Window.partitionBy("root_id")
     totals = {"cumulative": F.sum("bankruptcies").over(group.orderBy("year")), "members": F.sum("size").over(group)}

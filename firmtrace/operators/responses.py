@@ -75,7 +75,10 @@ def interpret(responses: DataFrame) -> DataFrame:
         .when(bad_flag, "bad_flag")
     )
     route = (
-        F.when(F.isnotnull("reason"), FAIL).when(status == GONE, TOMBSTONE).when(status == NOT_FOUND, SKIP).otherwise(LOAD)
+        F.when(F.isnotnull("reason"), FAIL)
+        .when(status == GONE, TOMBSTONE)
+        .when(status == NOT_FOUND, SKIP)
+        .otherwise(LOAD)
     )
     judged = flattened.withColumn("reason", computed_once(reason)).drop("document")
     return judged.withColumns({"route": route, "is_deleted": F.isnotnull("signal")})

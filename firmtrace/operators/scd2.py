@@ -139,7 +139,10 @@ def merge_late(history: DataFrame, loads: DataFrame, tracked: Tracked = TRACKED)
     opening = F.struct(F.col("valid_from").alias("batch_ts"), F.lit(False).alias("is_deleted"))
     lapse = F.struct(F.col("valid_to").alias("batch_ts"), F.lit(True).alias("is_deleted"))
     stored = versions.select(
-        "entity_id", *tracked, "version_id", F.inline(F.when(lapses, F.array(opening, lapse)).otherwise(F.array(opening)))
+        "entity_id",
+        *tracked,
+        "version_id",
+        F.inline(F.when(lapses, F.array(opening, lapse)).otherwise(F.array(opening))),
     )
     late = loads.dropna(subset=["entity_id", "is_deleted"])
     late = late.select("entity_id", *tracked, "load_id", "batch_ts", "is_deleted")

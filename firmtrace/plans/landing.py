@@ -91,7 +91,8 @@ class Landing:
 
     def _look_up(self, table_name: str, path: str, keys: DataFrame) -> DataFrame:
         requests = keys.select(F.col("entity_id").alias("request_id")).dropna().distinct()
-        return self._land(table_name, requests.withColumn("url", self.api.url(path, F.url_encode("request_id"))), "request_id")
+        url = self.api.url(path, F.url_encode("request_id"))
+        return self._land(table_name, requests.withColumn("url", url), "request_id")
 
     def _land(self, table_name: str, requests: DataFrame, order: str) -> DataFrame:
         """Number the requests after the table's last id, fetch them once, and append the answers."""

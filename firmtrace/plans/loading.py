@@ -35,7 +35,7 @@ def screen_pages(pages: DataFrame, schema: StructType, unreadable: Table) -> tup
     parsed, counts = measured(parse_pages(pages, schema), pages=F.count("*"), unreadable=F.count("reason"))
     if counts["unreadable"]:
         unreadable.upsert(rejected(parsed))
-        log.warning("%d of %d pages are unreadable; see %s", counts["unreadable"], counts["pages"], unreadable.spec.name)
+        log.warning("%d of %d pages went to %s", counts["unreadable"], counts["pages"], unreadable.spec.name)
     return parsed, counts["unreadable"]
 
 

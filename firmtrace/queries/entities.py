@@ -52,14 +52,16 @@ def staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store, loads = trial_store(spark, data_dir, STAGING), read_table(spark, data_dir, "entity_loads")
     stored_before = store.staging.read().select("entity_id", F.lit("updated").alias("action"))
     load_extract(store, loads)
-    actions = loads.select("entity_id").distinct().join(stored_before, "entity_id", "left").fillna({"action": "inserted"})
+    loaded_keys = loads.select("entity_id").distinct()
+    actions = loaded_keys.join(stored_before, "entity_id", "left").fillna({"action": "inserted"})
     return store.staging.read().join(actions, "entity_id", "left").fillna({"action": "kept"})
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys and missing values that keyed tables would refuse, one row per violation."""
     loads, feed, staged, history = (
-        read_table(spark, data_dir, name) for name in ("entity_loads", "change_feed", "entity_staging", "entity_history")
+        read_table(spark, data_dir, name)
+        for name in ("entity_loads", "change_feed", "entity_staging", "entity_history")
     )
     return union_all(
         [

@@ -9,7 +9,8 @@ SOLVENT_HITS = f"""
 SELECT item ->> 'organisasjonsnummer' AS entity_id, page_id, position, item ->> '$.naeringskode1.kode' AS industry_code,
        (item -> 'erIKonsern')::VARCHAR = 'true' AS in_group
 FROM ({page_items("search_pages", "enheter")})
-WHERE entity_id IS NOT NULL AND starts_with(industry_code, '{GROUP_INDUSTRY}') AND (item -> 'konkurs')::VARCHAR = 'false'"""
+WHERE entity_id IS NOT NULL AND starts_with(industry_code, '{GROUP_INDUSTRY}')
+  AND (item -> 'konkurs')::VARCHAR = 'false'"""
 
 
 def last_listings(hits: str) -> str:
@@ -47,7 +48,8 @@ WHERE parent_id <> '' AND child_id <> ''"""
 def upserted(sightings: str, order: str) -> str:
     """The edge table after each pair's last sighting in ``order`` is upserted."""
     return f"""
-    SELECT parent_id, child_id, if(sightings IS NULL, old_basis, new_basis) AS basis, coalesce(sightings, 0) AS sightings,
+    SELECT parent_id, child_id, if(sightings IS NULL, old_basis, new_basis) AS basis,
+           coalesce(sightings, 0) AS sightings,
            CASE WHEN sightings IS NULL THEN 'kept' WHEN was_stored IS NULL THEN 'inserted'
                 WHEN old_basis IS DISTINCT FROM new_basis THEN 'changed' ELSE 'same' END AS action
     FROM (SELECT parent_id, child_id, basis AS old_basis, true AS was_stored FROM group_edges)
@@ -134,6 +136,7 @@ WITH daily AS (
     LEFT JOIN daily USING (parent_id, child_id, day)
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY parent_id, child_id ORDER BY day)
 )
-SELECT parent_id, child_id, day AS valid_from, lead(day) OVER (PARTITION BY parent_id, child_id ORDER BY day) AS valid_to,
+SELECT parent_id, child_id, day AS valid_from,
+       lead(day) OVER (PARTITION BY parent_id, child_id ORDER BY day) AS valid_to,
        state[1] AS basis, valid_to IS NULL AS is_current
 FROM turns QUALIFY state IS NOT NULL"""

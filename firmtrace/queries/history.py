@@ -54,7 +54,9 @@ def scd2_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd2.history_counts(_history(spark, data_dir))
 
 
-def scd2_retrack(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("legal_form", "industry_code")) -> DataFrame:
+def scd2_retrack(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("legal_form", "industry_code")
+) -> DataFrame:
     """Store a narrower history that tracks only some columns, merging versions that agree in them."""
     compacted = scd2.retrack(_history(spark, data_dir), {column: TRACKED[column] for column in columns})
     return as_table(compacted, "retracked_history", "entity_id", "version_no")

@@ -25,7 +25,7 @@ def applied(staging: str) -> str:
     """The numbered history after the rows of ``staging`` are applied to it."""
     return f"""
     WITH staged AS ({staging}), judged AS (
-        SELECT h.*, coalesce(h.is_current AND (s.is_deleted OR (NOT s.is_deleted AND {differs("h", "s")})), false) AS ends
+        SELECT h.*, (h.is_current AND (s.is_deleted OR (NOT s.is_deleted AND {differs("h", "s")}))) IS true AS ends
         FROM entity_history h LEFT JOIN staged s USING (entity_id)
     ), versions AS (
         SELECT version_id, entity_id, {TRACKED_COLUMNS}, valid_from,
@@ -182,7 +182,8 @@ _CHANGED_FIELDS = ", ".join(f"CASE WHEN {differs('a', 'b', [field])} THEN '{fiel
 
 HISTORY_SNAPSHOT_DIFF = f"""
 SELECT entity_id,
-       CASE WHEN a.version_id IS NULL THEN 'added' WHEN b.version_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN a.version_id IS NULL THEN 'added' WHEN b.version_id IS NULL THEN 'removed'
+            ELSE 'changed' END AS change,
        a.version_id AS old_version_id, b.version_id AS new_version_id,
        CASE WHEN change = 'changed' THEN concat_ws(',', {_CHANGED_FIELDS}) END AS changed_fields
 FROM ({HISTORY_AS_OF}) a FULL JOIN ({in_force("TIMESTAMPTZ '2026-01-01 00:00:00+00'")}) b USING (entity_id)
@@ -219,7 +220,8 @@ GROUP BY ALL"""
 
 RELOCATION_FLOWS = f"""
 WITH flows AS (
-    SELECT year(valid_from) AS year, from_city, city AS to_city, count(*) AS moves, count(DISTINCT entity_id) AS entities
+    SELECT year(valid_from) AS year, from_city, city AS to_city,
+           count(*) AS moves, count(DISTINCT entity_id) AS entities
     FROM (
         SELECT *, lag(city) OVER (PARTITION BY entity_id ORDER BY n) AS from_city
         FROM ({ORDERED_VERSIONS}) WHERE city <> ''

@@ -34,7 +34,9 @@ log = logging.getLogger(__name__)
 DATABASE_URL_SETTING = "spark.firmtrace.databaseUrl"
 
 
-def ingest_run(spark: SparkSession, data_dir: str, source: str = MAIN_SOURCE, run_time: datetime = RUN_TIME) -> DataFrame:
+def ingest_run(
+    spark: SparkSession, data_dir: str, source: str = MAIN_SOURCE, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Run the incremental job once and return the history then stored. A failed run changes nothing."""
     store = _ingest_store(spark, data_dir)
     with _failure_logged():
@@ -122,7 +124,8 @@ def store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate a staging table from before deletions were recorded, twice, and upsert newer rows into it."""
     store = trial_store(spark)
-    store.table(replace(STAGING, schema=INPUTS["legacy_staging"])).replace(read_table(spark, data_dir, "legacy_staging"))
+    old_layout = replace(STAGING, schema=INPUTS["legacy_staging"])
+    store.table(old_layout).replace(read_table(spark, data_dir, "legacy_staging"))
     for _ in range(2):
         setup.add_missing_columns(store.staging, RUN_TIME)
     newer = read_table(spark, data_dir, "entity_staging")

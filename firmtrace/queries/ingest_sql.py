@@ -20,7 +20,8 @@ def run_steps(pending: str, response_order: str = "DESC") -> str:
             PARTITION BY k.entity_id ORDER BY fetched_at {response_order}, response_id {response_order}
         ) = 1
     ), verdict AS (
-        SELECT count(*) AS changed_keys, count(*) FILTER (route = 'fail') AS bad_keys, bad_keys = 0 AS sound FROM lookups
+        SELECT count(*) AS changed_keys, count(*) FILTER (route = 'fail') AS bad_keys, bad_keys = 0 AS sound
+        FROM lookups
     ), fetched AS (
         SELECT f.* EXCLUDE (response_id) REPLACE ({RUN_TIME} AS fetched_at)
         FROM lookups JOIN ({ENTITY_FLATTEN}) f USING (response_id)
@@ -33,7 +34,8 @@ def run_steps(pending: str, response_order: str = "DESC") -> str:
 # What a run leaves behind, given its steps. An unsound run changes nothing.
 _SOUND = "(SELECT sound FROM verdict)"
 _HISTORY_AFTER = applied(f"FROM upserted WHERE {_SOUND}")
-_STAGING_AFTER = f"FROM upserted WHERE {_SOUND} UNION ALL SELECT {STAGING_COLUMNS} FROM entity_staging WHERE NOT {_SOUND}"
+_STAGING_AFTER = f"""
+FROM upserted WHERE {_SOUND} UNION ALL SELECT {STAGING_COLUMNS} FROM entity_staging WHERE NOT {_SOUND}"""
 _CURSOR_AFTER = f"coalesce((SELECT max(change_id) FROM pending WHERE {_SOUND}), {MAIN_CURSOR})"
 
 INGEST_RUN = f"WITH {run_steps(MAIN_PENDING)} FROM ({_HISTORY_AFTER})"

@@ -21,7 +21,7 @@ def chains(edges: str) -> str:
         SELECT list_append(ids, child_id), product * fraction
         FROM chain JOIN stakes ON parent_id = ids[-1] AND NOT list_contains(ids, child_id)
     )
-    SELECT ids[1] AS root_id, ids[-1] AS node_id, len(ids) - 1 AS depth, array_to_string(ids, ' > ') AS path, ids, product
+    SELECT ids[1] AS root_id, ids[-1] AS node_id, len(ids) - 1 AS depth, array_to_string(ids, ' > ') AS path, *
     FROM chain"""
 
 
@@ -63,7 +63,8 @@ ANCESTOR_CLOSURE = """
 WITH RECURSIVE walk(ids) AS (
     SELECT DISTINCT [parent_id] FROM group_edges
     UNION ALL
-    SELECT list_append(ids, child_id) FROM walk JOIN group_edges ON parent_id = ids[-1] AND NOT list_contains(ids, child_id)
+    SELECT list_append(ids, child_id)
+    FROM walk JOIN group_edges ON parent_id = ids[-1] AND NOT list_contains(ids, child_id)
 )
 SELECT ids[1] AS ancestor_id, ids[-1] AS descendant_id, min(len(ids)) - 1 AS distance
 FROM walk WHERE len(ids) > 1 GROUP BY ALL"""
@@ -129,7 +130,8 @@ SELECT root_id, any_value(name) FILTER (distance = 0) AS root_name, count(*) AS
        count(*) FILTER (NOT is_deleted) AS live_members,
        count(*) FILTER (NOT is_deleted AND bankrupt) AS bankrupt_members,
        count(*) FILTER (entity_id IS NULL) AS unstaged_members,
-       (SELECT first(division ORDER BY size DESC, division) FROM divisions d WHERE d.root_id = g.root_id) AS main_division
+       (SELECT first(division ORDER BY size DESC, division) FROM divisions d WHERE d.root_id = g.root_id)
+           AS main_division
 FROM staged g GROUP BY root_id"""
 
 GROUP_BANKRUPTCY_TIMELINE = f"""

@@ -23,7 +23,9 @@ FROM (FROM loaded UNION ALL SELECT {STAGING_COLUMNS} FROM entity_staging ANTI JO
 # Holds when the feed is streamed in order of arrival. In another order, any delivery may be the one kept.
 STREAM_FEED_DEDUP = """
 SELECT source, change_id, entity_id, changed_at, received_at FROM change_feed
-QUALIFY row_number() OVER (PARTITION BY source, change_id, entity_id ORDER BY received_at, changed_at NULLS FIRST) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY source, change_id, entity_id ORDER BY received_at, changed_at NULLS FIRST
+) = 1"""
 
 STREAM_HOURLY_CHANGES = """
 SELECT source, date_trunc('hour', event_time) AS hour_start, count(*) AS deliveries,

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from firmtrace.sources.schemas import LANDED_CALL, columns_of, layout
 
 # This module travels with its tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -74,7 +75,7 @@ class RegisterApi:
 
         Each use of the result calls the API again, so write it before reading it twice.
         """
-        answered = StructType(list(requests.schema)).add("fetched_at", "timestamp").add("status", "integer").add("body", "string")
+        answered = layout(**columns_of(requests.schema), **LANDED_CALL)
         return requests.repartition(self.tasks, "url").mapInArrow(self._fetch_partition, answered)
 
     def _fetch_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

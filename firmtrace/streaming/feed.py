@@ -224,7 +224,8 @@ class UnansweredChanges(StreamJob):
 
         answerable_from = F.timestamp_micros(F.lit((first_period - 1) * micros(self.deadline)))
         listed = table.read().where(F.col("received_at") >= answerable_from)
-        waiting = self._with_answered(listed.join(arrivals.where(was_stored), key, "left_anti"), answers.where("is_new"))
+        not_judged = listed.join(arrivals.where(was_stored), key, "left_anti")
+        waiting = self._with_answered(not_judged, answers.where("is_new"))
         withdrawn = waiting.where("answered").select(*key).union(judged.where(was_stored & ~is_open).select(*key))
         table.upsert(judged.where(is_open), removed=withdrawn)
 

@@ -20,7 +20,8 @@ from tests.support import arrow_table
 
 KEYS = [f"{number:09d}" for number in range(36)] + ["", "å", "Ａ", "\U0001f600"]
 NAMES = [None, "", "Blåbær AS", "Blåbær AS", "blåbær as ", 'Line\nbreak "quoted"']
-BASES = ["100%", "100%", None, "50%", "50 %", "24.69%", "33.33%", "50,5%", "0%", "", "n/a", "1.2.3", "５０％", "51%\n", ".5"]
+PLAIN_BASES = ["100%", "100%", None, "50%", "50 %", "24.69%", "33.33%"]
+BASES = [*PLAIN_BASES, "50,5%", "0%", "", "n/a", "1.2.3", "５０％", "51%\n", ".5"]
 BROKEN_BODIES = [None, "", "<html>", '{"a": [1,', "[{}]", "null", "{} trailing", "{}{}", "{'a': 1}", '"text"']
 FLAGS = [None, False, False, True]
 TICK = timedelta(microseconds=1)
@@ -38,7 +39,12 @@ class OddTables(random.Random):
     def all(self, lookups_succeed: bool = True) -> dict[str, list]:
         return {
             "change_feed": self.change_feed(),
-            "feed_cursors": [("enheter", FEED_START, 40), ("partner", None, 0), ("manual", FEED_START, None), ("idle", None, 7)],
+            "feed_cursors": [
+                ("enheter", FEED_START, 40),
+                ("partner", None, 0),
+                ("manual", FEED_START, None),
+                ("idle", None, 7),
+            ],
             "feed_pages": self.pages("oppdaterteEnheter", self.page_notice),
             "search_pages": self.pages("enheter", self.search_hit),
             "entity_responses": self.responses(lookups_succeed),
@@ -178,13 +184,15 @@ class OddTables(random.Random):
 
     def version(self, version_id: int) -> dict:
         valid_to = self.choice([None, self.past(), self.past()])
-        validity = {"valid_from": self.past(), "valid_to": valid_to, "is_current": self.mostly(not valid_to, True, False)}
+        validity = {"valid_from": self.past(), "valid_to": valid_to}
+        validity["is_current"] = self.mostly(not valid_to, True, False)
         return {"version_id": version_id, "entity_id": self.key()} | self.attributes() | validity
 
     def pair(self) -> tuple[str, str]:
         """An edge within a cluster of eight keys, mostly downwards, so that roots and cycles both occur."""
         cluster, parent = 8 * self.randrange(5), self.randrange(7)
-        child = self.mostly(self.randrange(parent + 1, min(parent + 3, 8)), parent, max(parent - 1, 1), max(parent - 2, 1))
+        below = self.randrange(parent + 1, min(parent + 3, 8))
+        child = self.mostly(below, parent, max(parent - 1, 1), max(parent - 2, 1))
         return KEYS[cluster + parent], KEYS[cluster + child]
 
     def edges(self) -> list[tuple]:

@@ -24,9 +24,13 @@ def small_register(monkeypatch):
         company = {"organisasjonsnummer": "2", "navn": "Two", "naeringskode1": {"kode": "68.2"}, "konkurs": False}
         notice = {"oppdateringsid": 7, "organisasjonsnummer": "2", "dato": "2026-08-13T00:00:00.000Z"}
         answers = {
-            "/oppdateringer/enheter?size=200&dato=2026-08-12T00:00:00.000Z": {"_embedded": {"oppdaterteEnheter": [notice]}},
+            "/oppdateringer/enheter?size=200&dato=2026-08-12T00:00:00.000Z": {
+                "_embedded": {"oppdaterteEnheter": [notice]}
+            },
             "/enheter/2": company,
-            "/enheter?naeringskode=68&konkurs=false&size=100&page=0": {"_embedded": {"enheter": [company | {"erIKonsern": True}]}},
+            "/enheter?naeringskode=68&konkurs=false&size=100&page=0": {
+                "_embedded": {"enheter": [company | {"erIKonsern": True}]}
+            },
             "/konsernstruktur/2": {"children": [company | {"parentOrganisasjonsnummer": "1", "grunnlag": "60%"}]},
         }
         return 200, json.dumps(answers.get(url, {}))

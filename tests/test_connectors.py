@@ -37,12 +37,14 @@ def echoing_api():
 
 def landed_paths(spark, folder, name):
     table = read_table(spark, folder, name)
-    return [(number, json.loads(body)["url"].removeprefix(BASE_URL)) for number, body in tuples(table, table.columns[0], "body")]
+    calls = tuples(table, table.columns[0], "body")
+    return [(number, json.loads(body)["url"].removeprefix(BASE_URL)) for number, body in calls]
 
 
 def test_landing_fetches_pages_then_entities_then_trees(spark, store, tmp_path):
     folder = str(tmp_path / "landed")
-    feed = frame(spark, "change_feed", [(n, "main", key, at(), at()) for n, key in [(5, "old"), (11, "a"), (12, "b"), (15, "a")]])
+    notices = {5: "old", 11: "a", 12: "b", 15: "a"}
+    feed = frame(spark, "change_feed", [(change_id, "main", key, at(), at()) for change_id, key in notices.items()])
     landing = Landing(echoing_api(), folder)
     summary = landing.catch_up(feed, frame(spark, "feed_cursors", [("main", None, 10)]), "main", at(), page_size=2)
     landing.entities(frame(spark, "entity_id string", [("../x",), (None,)]))
@@ -70,11 +72,15 @@ def test_failed_calls_are_retried_and_the_last_answer_is_landed(spark):
 
     api = RegisterApi(BASE_URL, calls_per_second=None, tasks=1, first_pause=0, transport=transport)
     answers = api.fetch(frame(spark, "url string", [(url,) for url in outcomes]))
-    assert dict(tuples(answers, "url", "status")) == {"recovers": 200, "unknown": 404, "broken": 500, "silent": NO_ANSWER}
+    landed = dict(tuples(answers, "url", "status"))
+    assert landed == {"recovers": 200, "unknown": 404, "broken": 500, "silent": NO_ANSWER}
 
 
 def test_the_rate_limit_spaces_the_calls(spark):
-    api = RegisterApi(BASE_URL, calls_per_second=40, tasks=2, connections=2, transport=lambda *_: (200, str(time.time())))
+    def transport(url, timeout):
+        return 200, str(time.time())
+
+    api = RegisterApi(BASE_URL, calls_per_second=40, tasks=2, connections=2, transport=transport)
     answers = api.fetch(spark.range(44).select(F.col("id").cast("string").alias("url")))
     times = [float(body) for (body,) in tuples(answers, "body")]
     assert max(times) - min(times) >= 0.95

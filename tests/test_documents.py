@@ -81,14 +81,17 @@ def test_a_field_named_twice_is_profiled_once(spark):
 
 
 def test_unreadable_feed_pages_are_set_aside(spark, store):
-    good = json.dumps({"_embedded": {"oppdaterteEnheter": [{"oppdateringsid": 11, "dato": "2026-08-20T02:00:00+02:00"}, {}]}})
-    pages = frame(spark, "feed_pages", [(1, at(), 200, good), (2, at(), 500, good), (3, at(), 200, good[:-1]), (4, at(), 200, "{}")])
+    notices = [{"oppdateringsid": 11, "dato": "2026-08-20T02:00:00+02:00"}, {}]
+    good = json.dumps({"_embedded": {"oppdaterteEnheter": notices}})
+    answers = {1: (200, good), 2: (500, good), 3: (200, good[:-1]), 4: (200, "{}")}
+    pages = frame(spark, "feed_pages", [(page_id, at(), *answer) for page_id, answer in answers.items()])
     assert tuples(load_feed_pages(store, pages)) == [(1, 0, 11, None, at()), (1, 1, None, None, None)]
     assert tuples(store.table(UNREADABLE_FEED_PAGES).read(), "page_id", "reason") == [(2, "http"), (3, "malformed")]
 
 
 def test_trees_are_walked_in_pre_order_and_the_last_sighting_wins(spark):
-    first = [node("A", "B", "80%", node("", "C", None, node("C", "D", "60%"))), node("C", "D", "70%"), node("Z", "E", 12.50)]
+    nested = node("A", "B", "80%", node("", "C", None, node("C", "D", "60%")))
+    first = [nested, node("C", "D", "70%"), node("Z", "E", 12.5)]
     edges = tree_edges(calls(spark, "group_trees", [(200, {"children": first}), (200, {"children": [node("A", "B")]})]))
     assert tuples(edges, "tree_id", "position", "depth", "parent_id", "child_id", "basis") == [
         (0, 1, 1, "A", "B", "80%"),
@@ -101,7 +104,8 @@ def test_trees_are_walked_in_pre_order_and_the_last_sighting_wins(spark):
 
 
 def test_a_very_deep_tree_is_read_to_the_bottom(spark):
-    levels = "".join(f'{{"parentOrganisasjonsnummer": "{n}", "organisasjonsnummer": "{n + 1}", "children": [' for n in range(1500))
+    level = '{"parentOrganisasjonsnummer": "%d", "organisasjonsnummer": "%d", "children": ['
+    levels = "".join(level % (number, number + 1) for number in range(1500))
     edges = tree_edges(calls(spark, "group_trees", [(200, '{"children": [' + levels + "]}" * 1501)]))
     assert tuples(edges, "position", "depth") == [(n, n) for n in range(1, 1501)]
 
@@ -109,5 +113,6 @@ def test_a_very_deep_tree_is_read_to_the_bottom(spark):
 def test_skipped_trees_have_a_reason_and_odd_nodes_do_no_harm(spark):
     odd = {"children": [5, {"children": "none"}, node("a", "b", "half a pair \ud83d"), node("a", "c", [True])]}
     trees = calls(spark, "group_trees", [(200, odd), (201, odd), (200, None), (200, '{"children": NaN}'), (200, [odd])])
-    assert [reason for _, reason in tuples(parse_trees(trees), "tree_id", "reason")] == [None, "http", *["malformed"] * 3]
+    reasons = [reason for _, reason in tuples(parse_trees(trees), "tree_id", "reason")]
+    assert reasons == [None, "http", "malformed", "malformed", "malformed"]
     assert tuples(tree_edges(trees), "position", "basis") == [(3, "half a pair ?"), (4, "[true]")]

@@ -34,7 +34,8 @@ def test_distinct_entities_per_day_week_and_all_time(spark, data_dir):
     assert {(source, day): deliveries for source, day, deliveries, *_ in result} == {g: len(r) for g, r in days.items()}
     for source, day, _, *estimates in result:
         for estimate, length in zip(estimates, (1, 7, 9999)):
-            exact = set().union(*[keys for (s, d), keys in entities.items() if s == source and 0 <= (day - d).days < length])
+            period = [keys for (s, d), keys in entities.items() if s == source and 0 <= (day - d).days < length]
+            exact = set().union(*period)
             assert estimate == pytest.approx(len(exact), rel=0.03)
 
 
@@ -82,7 +83,8 @@ def test_risk_beats_the_division_rates_of_the_year_before(spark):
     test = bankruptcy.back_test(read_table(spark, data_dir, "entity_history"), learning.RISK_CUTOFF)
     sizes = Counter(division for _, division, _ in exact_cohort(data_dir, 2024))
     failures = Counter(division for _, division, failed in exact_cohort(data_dir, 2024) if failed)
-    baseline = [(failures[division] / max(sizes[division], 1), failed) for _, division, failed in exact_cohort(data_dir, 2025)]
+    rates = {division: failures[division] / size for division, size in sizes.items()}
+    baseline = [(rates.get(division, 0), failed) for _, division, failed in exact_cohort(data_dir, 2025)]
     assert test.auc == pytest.approx(area_under_roc(tuples(test.scores, "risk", "went_bankrupt")))
     assert test.auc > area_under_roc(baseline) + 0.03
 
@@ -94,7 +96,7 @@ def test_risk_is_blind_to_everything_after_the_cutoff(spark, data_dir):
     )
     scores = tuples(bankruptcy.back_test(history, cutoff).scores)
     blind = tuples(bankruptcy.back_test(as_it_was.repartition(3), cutoff).scores)
-    assert [(key, failed) for key, failed, _ in scores] == [(key, failed) for key, _, failed in exact_cohort(data_dir, 2025)]
+    assert [row[:2] for row in scores] == [(key, failed) for key, _, failed in exact_cohort(data_dir, 2025)]
     assert {key: risk for key, _, risk in blind} == pytest.approx({key: risk for key, _, risk in scores}, rel=1e-9)
     assert all(0 < risk < 1 for _, _, risk in scores)
 
@@ -112,7 +114,8 @@ def test_suggestions_ignore_case_and_never_learn_from_held_out_rows(spark):
     def entity(key, name, code):
         return {"entity_id": key, "name": name, "industry_code": code, "is_deleted": False}
 
-    rows = [entity(f"{n}5", "Nord Bygg", "41.2") for n in range(6)] + [entity(f"{n}6", "Nord Fisk", "03.1") for n in range(7)]
+    rows = [entity(f"{number}5", "Nord Bygg", "41.2") for number in range(6)]
+    rows += [entity(f"{number}6", "Nord Fisk", "03.1") for number in range(7)]
     rows += [entity("10", "bygg", "99"), entity("12", "BYGG", ""), entity("13", "?!", None), entity("14", "", "41")]
     suggested = industry.suggest_divisions(frame(spark, "entity_staging", rows)).rows
     assert tuples(suggested.where("split <> 'train'")) == [
@@ -137,9 +140,11 @@ def test_the_forecast_finds_a_weekly_batch_and_ignores_the_future(spark):
     past = [(1, "weekly", f"k{n}", None, at(5, weeks=-weeks)) for weeks in range(1, 5) for n in range(9)]
     past += [(1, "ancient", "k", None, at(weeks=-300)), (1, "new", "k", None, at(microseconds=-1))]
     future = [(1, source, "k", None, at(30)) for source in ("weekly", "unborn")]
-    blind, seeing = (forecast.weekly_forecast(frame(spark, "change_feed", rows), at()) for rows in (past, past + future))
+    blind = forecast.weekly_forecast(frame(spark, "change_feed", past), at())
+    seeing = forecast.weekly_forecast(frame(spark, "change_feed", past + future), at())
     assert tuples(blind, "source", "hour_start", "forecast") == tuples(seeing, "source", "hour_start", "forecast")
-    assert tuples(seeing.groupBy("source").agg(F.count("forecast"))) == [("ancient", 168), ("new", 168), ("weekly", 168)]
+    hours = seeing.groupBy("source").agg(F.count("forecast"))
+    assert tuples(hours) == [("ancient", 168), ("new", 168), ("weekly", 168)]
     assert tuples(seeing.where("source = 'weekly' AND forecast > 0"), "hour_start", "forecast") == [(at(5), 9.0)]
 
 
@@ -154,7 +159,8 @@ def test_planted_oddities_rank_first(spark):
     ]
     notices = [(number, "main", key) for key in names for number in range(rng.randint(2, 6))]
     notices += [(number, "main", "flooder") for number in range(900)]
-    counts = outliers.activity_counts(frame(spark, "entity_history", versions), frame(spark, "change_feed", notices * 2))
+    delivered_twice = frame(spark, "change_feed", notices * 2)
+    counts = outliers.activity_counts(frame(spark, "entity_history", versions), delivered_twice)
     ranked = tuples(outliers.rank_unusual(counts), "rank", "entity_id", "main_factor", "renamings", "notices")
     assert [rank for rank, *_ in ranked] == list(range(1, 203))
     assert ranked[0] == (1, "flooder", "notices", 0, 900)

@@ -91,7 +91,7 @@ def test_paths_match_a_recursive_search(spark, any_stride):
 
 def test_closure_matches_a_breadth_first_search(spark, any_stride):
     pairs = tangled_pairs(2)
-    expected = [(a, b, distance) for a, found in all_distances(pairs).items() for b, distance in found.items() if distance]
+    expected = [(a, b, steps) for a, found in all_distances(pairs).items() for b, steps in found.items() if steps]
     assert tuples(ownership.ancestor_closure(edge_table(spark, pairs))) == in_order(expected)
 
 
@@ -130,7 +130,8 @@ def test_circles_match_mutual_reachability(spark, seed):
 
 
 def test_networks_match_undirected_reachability(spark):
-    pairs = [*tangled_pairs(5), ("alone", "alone"), *[(f"z{i + i % 2:03d}", f"z{i + 1 - i % 2:03d}") for i in range(90)]]
+    zigzag = [(f"z{i + i % 2:03d}", f"z{i + 1 - i % 2:03d}") for i in range(90)]
+    pairs = [*tangled_pairs(5), ("alone", "alone"), *zigzag]
     linked = all_distances(pairs + [(child, parent) for parent, child in pairs])
     owned = {child for _, child in pairs}
     expected = [(node, min(network), len(network), len(network.keys() - owned)) for node, network in linked.items()]

@@ -71,4 +71,5 @@ def test_over_ownership_is_decided_on_the_last_decimal(spark):
         "enormous": ["9" * 400],
     }
     rows = [(str(owner), child, basis) for child, bases in stakes.items() for owner, basis in enumerate(bases)]
-    assert tuples(over_owned(frame(spark, "group_edges", rows))) == [("a hair over",), ("enormous",), ("null is whole",)]
+    found = over_owned(frame(spark, "group_edges", rows))
+    assert tuples(found) == [("a hair over",), ("enormous",), ("null is whole",)]

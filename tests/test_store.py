@@ -32,18 +32,19 @@ def test_upserts_replace_whole_rows_and_readers_keep_their_snapshot(spark, store
 
 
 def test_an_exchange_writes_only_the_differences(spark, store):
-    store.edges.replace(edges(spark, ("a", "same", None), ("a", "edited", "1"), ("a", "gone", "1"), ("b", "other", "1")))
+    same = ("a", "same", None)
+    store.edges.replace(edges(spark, same, ("a", "edited", "1"), ("a", "gone", "1"), ("b", "other", "1")))
     store.edges.exchange(
-        store.edges.read().where("parent_id = 'a'"), edges(spark, ("a", "same", None), ("a", "edited", "2"), ("a", "new", "2"))
+        store.edges.read().where("parent_id = 'a'"), edges(spark, same, ("a", "edited", "2"), ("a", "new", "2"))
     )
-    assert tuples(store.edges.read(), "child_id", "basis") == [("edited", "2"), ("new", "2"), ("other", "1"), ("same", None)]
+    assert tuples(store.edges.read()) == [("a", "edited", "2"), ("a", "new", "2"), same, ("b", "other", "1")]
     assert spark.read.parquet(f"{store.location}/edges/00000002-patch").count() == 3
 
 
 def test_a_failed_write_is_never_seen(spark, store):
     store.edges.replace(edges(spark, ("a", "b", "1")))
     basis = F.when(F.col("id") < 7, "2").otherwise(F.raise_error("lost"))
-    failing = spark.range(8).select(F.lit("a").alias("parent_id"), F.col("id").cast("string").alias("child_id"), basis.alias("basis"))
+    failing = spark.range(8).select(F.lit("a"), F.col("id").cast("string"), basis).toDF(*EDGES.columns)
     with pytest.raises(Exception, match="lost"):
         store.edges.replace(failing)
     assert tuples(store.edges.read()) == [("a", "b", "1")]
@@ -84,7 +85,10 @@ def test_defaults_fill_omitted_columns_but_not_given_nulls(spark):
 
 def test_a_refused_import_creates_no_table(spark, store):
     faulty = edges(spark, ("a", "b", "1"), ("a", "b", "2"), (None, "c", "1"), (None, "c", "1"), ("", "c", "1"))
-    assert tuples(violations(faulty, EDGES)) == [("edges", "duplicate_key", "a,b", 2), ("edges", "null_parent_id", "c", 2)]
+    assert tuples(violations(faulty, EDGES)) == [
+        ("edges", "duplicate_key", "a,b", 2),
+        ("edges", "null_parent_id", "c", 2),
+    ]
     with pytest.raises(ConstraintError, match="duplicate_key at key 'a,b'"):
         setup.create_tables(store, at(), {"edges": faulty})
     assert not store.staging.exists() and not store.edges.exists()

@@ -67,7 +67,8 @@ def test_shuffled_arrival_with_a_half_written_and_a_repeated_batch(spark, odd_di
         job.catch_up(inbox)
 
     columns = ["source", "change_id", "entity_id"] if name == "stream_feed_dedup" else job.result().columns
-    assert_matches_sql(job.result().select(*columns), odd_dir, f"SELECT {', '.join(columns)} FROM ({expected_sql()[name]})")
+    sql = f"SELECT {', '.join(columns)} FROM ({expected_sql()[name]})"
+    assert_matches_sql(job.result().select(*columns), odd_dir, sql)
 
 
 def test_a_repeated_batch_adds_no_version_and_cursors_never_go_back(spark, odd_dir, tmp_path):
@@ -88,5 +89,6 @@ def test_a_repeated_batch_adds_no_version_and_cursors_never_go_back(spark, odd_d
 def test_failed_responses_are_quarantined_with_their_reasons(spark, store, odd_dir, tmp_path):
     deliver(read_table(spark, odd_dir, "entity_responses"), str(tmp_path), "entity_responses")
     StagingUpsert(store).catch_up(str(tmp_path))
-    failed = duck(odd_dir).sql(f"SELECT response_id, reason FROM ({expected_sql()['response_routing']}) WHERE route = 'fail'")
+    routed = expected_sql()["response_routing"]
+    failed = duck(odd_dir).sql(f"SELECT response_id, reason FROM ({routed}) WHERE route = 'fail'")
     assert tuples(store.table(FAILED_RESPONSES).read(), "response_id", "reason") == sorted(failed.fetchall())

@@ -20,7 +20,8 @@ def either_way(request):
 
 def test_scans_match_a_loop_over_each_key(spark, either_way):
     rng = random.Random(5)
-    rows = [(rng.choice(["hot", "hot", "a", "", None, f"k{i}"]), i, rng.choice([None, None, i % 7])) for i in range(200)]
+    keys = ["hot", "hot", "a", "", None]
+    rows = [(rng.choice([*keys, f"k{step}"]), step, rng.choice([None, None, step % 7])) for step in range(200)]
     table = frame(spark, "key string, step int, value int", rng.sample(rows, len(rows)))
     value = F.col("value")
     scans = {
@@ -47,7 +48,9 @@ def test_scans_match_a_loop_over_each_key(spark, either_way):
 
 def test_only_the_hot_key_is_cut_even_if_all_its_times_tie(spark):
     table = spark.range(60_000).select(
-        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("key"), F.lit(at()).alias("time"), "id"
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("key"),
+        F.lit(at()).alias("time"),
+        "id",
     )
     with settings(spark, {timeline.SLICE_ROWS_SETTING: "2000"}):
         scanned = Timeline(table, "key", ["time", "id"]).scan(table, number=timeline.position())
@@ -84,7 +87,8 @@ def test_asof_join_matches_a_search_of_all_pairs(spark, either_way, match):
             return next((number for t, number in own if t >= time), None)
         return next((n for t, n in reversed(own) if t < time or (t == time and match is Match.AT_OR_BEFORE)), None)
 
-    sides = [Series(frame(spark, "key string, time timestamp, id int", rows), "key", "time", "id") for rows in (probes, events)]
+    layout = "key string, time timestamp, id int"
+    sides = [Series(frame(spark, layout, rows), "key", "time", "id") for rows in (probes, events)]
     joined = asof_join(*sides, match, "event")
     assert tuples(joined.select("id", F.col("event.id").alias("found"))) == in_order(
         (number, nearest(key, time)) for key, time, number in probes

@@ -66,11 +66,13 @@ def test_a_late_batch_splits_the_versions_it_falls_into(spark, store, loads):
     rebuild_history(store.history, loads.where("entity_id = 'moved'"))
     late = {"load_id": 1, "batch_ts": at(1), "entity_id": "moved", "name": "Late", "is_deleted": False}
     merge_late_loads(store.history, frame(spark, "entity_loads", [late]))
-    assert tuples(store.history.read(), "valid_from", "valid_to", "name") == [(at(0), at(1), "X"), (at(1), at(2), "Late")]
+    versions = tuples(store.history.read(), "valid_from", "valid_to", "name")
+    assert versions == [(at(0), at(1), "X"), (at(1), at(2), "Late")]
 
 
 def test_other_columns_can_be_tracked_and_their_nulls_are_values(spark):
     layout = "entity_id string, batch_ts timestamp, staff int, is_deleted boolean"
-    states = frame(spark, layout, [("a", at(hour), staff, False) for hour, staff in enumerate([None, None, 0, 0, None])])
+    staff_by_hour = enumerate([None, None, 0, 0, None])
+    states = frame(spark, layout, [("a", at(hour), staff, False) for hour, staff in staff_by_hour])
     versions = scd2.replay(states, tracked={"staff": INT})
     assert tuples(versions, "valid_from", "staff") == [(at(0), None), (at(2), 0), (at(4), None)]
