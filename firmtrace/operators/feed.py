@@ -85,8 +85,8 @@ def pending_notices(pending: DataFrame) -> DataFrame:
 def next_page(pending: DataFrame, size: int) -> DataFrame:
     """Each source's ``size`` oldest pending notices, with the cursor and the backlog they would leave.
 
-    Spark applies a limit on a row number within every task first, so a large source is never sorted in
-    one place.
+    For a page of up to 1,000 (``spark.sql.optimizer.windowGroupLimitThreshold``) Spark applies the limit
+    within every task first, so a large source is never sorted in one place.
     """
     notices = pending.select("source", "change_id", "entity_id").distinct()
     by_source = Window.partitionBy("source")

@@ -9,8 +9,8 @@ from firmtrace.functions.times import micros_between, utc_day
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%; small sets are counted exactly.
 DISTINCT_PRECISION = 14
-# A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 10_000
+# A KLL sketch of this size misplaces a percentile by under 0.05% of the rows, and keeps all 64 bits of a value.
+PERCENTILE_SKETCH_SIZE = 8_192
 PERCENTILES = {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}
 
 
@@ -46,12 +46,13 @@ def changed_entities(summaries: DataFrame) -> DataFrame:
 def delivery_delays(feed: DataFrame) -> DataFrame:
     """Per source and day of arrival, percentiles of the microseconds from a change to its delivery."""
     delay = micros_between("changed_at", "received_at")
+    sketch = F.kll_sketch_agg_bigint(delay, PERCENTILE_SKETCH_SIZE)
     days = (
         feed.where(F.col("changed_at").isNotNull())
         .groupBy("source", utc_day("received_at").alias("day"))
         .agg(
             F.count("*").alias("deliveries"),
-            F.percentile_approx(delay, list(PERCENTILES.values()), PERCENTILE_ACCURACY).alias("percentiles"),
+            F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(PERCENTILES.values()))).alias("percentiles"),
             F.max(delay).alias("max_us"),
         )
     )

@@ -40,10 +40,14 @@ def screen_pages(pages: DataFrame, schema: StructType, unreadable: Table) -> tup
 
 
 def load_feed_pages(store: Store, pages: DataFrame) -> DataFrame:
-    """Unpack feed pages into the table of page notices, and return that table."""
-    parsed, _ = screen_pages(pages, FEED_PAGE, store.table(UNREADABLE_FEED_PAGES))
+    """Add the notices of feed pages to the table of page notices, and return that table.
+
+    A page whose notices are stored already is not parsed again.
+    """
     notices = store.table(PAGE_NOTICES)
-    notices.upsert(page_notices(parsed))
+    new_pages = pages.join(notices.read().where(F.col("position") == 0), "page_id", "left_anti")
+    parsed, _ = screen_pages(new_pages, FEED_PAGE, store.table(UNREADABLE_FEED_PAGES))
+    notices.append(page_notices(parsed))
     return notices.read()
 
 

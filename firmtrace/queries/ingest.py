@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 from datetime import datetime
 
@@ -23,7 +22,7 @@ from firmtrace.plans.loading import load_feed_pages
 from firmtrace.plans.publishing import publish
 from firmtrace.queries.trial import trial_store
 from firmtrace.scratch import new_location
-from firmtrace.sources.database import Database
+from firmtrace.sources.database import Database, in_memory_database
 from firmtrace.sources.schemas import BIGINT, CORE_TABLE_INPUTS, CORE_TABLES, CURSORS, HISTORY, INPUTS, STAGING
 from firmtrace.sources.store import Store
 from firmtrace.sources.tables import read_json_lines, read_table, write_json_lines
@@ -140,8 +139,9 @@ def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     The database is the one that ``spark.firmtrace.databaseUrl`` names. Without that setting it is a new
     in-memory Derby database, which exists only inside one process and so serves local sessions only.
     """
-    url = spark.conf.get(DATABASE_URL_SETTING, None) or f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    return publish(trial_store(spark, data_dir, *CORE_TABLES), Database(spark, url))
+    url = spark.conf.get(DATABASE_URL_SETTING, None)
+    with nullcontext(Database(spark, url)) if url else in_memory_database(spark) as database:
+        return publish(trial_store(spark, data_dir, *CORE_TABLES), database)
 
 
 def _ingest_store(spark: SparkSession, data_dir: str) -> Store:

@@ -41,6 +41,10 @@ class Folder:
         entries = self._system.listStatus(self._path())
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def size(self) -> int:
+        """The bytes of all files inside, at any depth."""
+        return self._system.getContentSummary(self._path()).getLength()
+
     def write_text(self, name: str, text: str) -> None:
         """Write a small new file. An existing file is never replaced."""
         stream = self._system.create(self._path(name), False)

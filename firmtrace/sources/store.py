@@ -3,8 +3,9 @@
 Parquet has no update, and overwriting a folder destroys it if the job fails. So every write goes to a
 new numbered folder, and counts only once Spark has put its ``_SUCCESS`` marker there::
 
-    staging/00000001-full      the whole table
-    staging/00000002-patch     rows that replace, join or remove earlier rows by key
+    staging/00000001-full      the whole table; a ``link`` folder points to one that lies elsewhere
+    staging/00000002-append    rows with new keys
+    staging/00000003-patch     rows that replace, join or remove earlier rows by key
 
 A reader combines the newest complete ``full`` folder with the complete folders after it, so it sees
 all of a write or none. An upsert costs as much as its rows, not as much as the table; patches are
@@ -28,8 +29,11 @@ from firmtrace.sources.files import Folder
 from firmtrace.sources.schemas import BIGINT, BOOLEAN, TableSpec, columns_of, layout
 from firmtrace.sources.tables import literal_rows
 
-# With hourly runs, a table is rewritten once a day.
+# A table is rewritten when it has this many patches, which is daily with hourly runs, or this many
+# folders in all. It is rewritten sooner if its patches outweigh the rest and exceed this many bytes.
 MAX_PATCHES = 24
+MAX_FOLDERS = 500
+LARGE_PATCH_BYTES = 2**30
 
 _FULL, _LINK, _APPEND, _PATCH = "full", "link", "append", "patch"
 _FOLDER_NAME = re.compile(r"(\d{8})-(full|link|append|patch)(?:-batch(\d+))?")
@@ -100,6 +104,7 @@ class Table:
             self.upsert(rows)
         else:
             self._commit(self._typed(rows).write, self._next_write(_APPEND))
+            self._compact_if_due()
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, batch_id: int | None = None) -> None:
         """Replace or add ``rows`` and drop the keys in ``removed``, all at once. No key may occur twice."""
@@ -160,7 +165,17 @@ class Table:
     def _patch(self, patch: DataFrame, batch_id: int | None) -> None:
         write = self._next_write(_PATCH, batch_id)
         self._commit(patch.withColumn("_write", F.lit(write.number).cast(BIGINT)).write, write)
-        if sum(visible.kind == _PATCH for visible in self._visible_writes()) >= MAX_PATCHES:
+        self._compact_if_due()
+
+    def _compact_if_due(self) -> None:
+        def size(part: list[_Write]) -> int:
+            return sum(Folder(self.spark, self._location(write)).size() for write in part)
+
+        writes = self._visible_writes()
+        patches = [write for write in writes if write.kind == _PATCH]
+        patch_bytes = size(patches)
+        outweighed = patch_bytes > LARGE_PATCH_BYTES and 2 * patch_bytes > size(writes)
+        if outweighed or len(patches) >= MAX_PATCHES or len(writes) >= MAX_FOLDERS:
             self.compact()
 
     def _typed(self, rows: DataFrame) -> DataFrame:

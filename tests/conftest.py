@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from firmtrace.operators.timeline import SLICE_ROWS_SETTING
 from firmtrace.scratch import SHARED_FOLDER_SETTING
 from firmtrace.session import build_session
+from firmtrace.sources.database import Database, in_memory_database
 from firmtrace.sources.store import Store
 from tests.odd_tables import OddTables, write_tables
 from tests.support import settings
@@ -33,6 +34,12 @@ def store(spark: SparkSession, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def database(spark: SparkSession) -> Iterator[Database]:
+    with in_memory_database(spark) as created:
+        yield created
+
+
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Make timelines treat even small keys as oversized."""

@@ -1,14 +1,12 @@
 """The command line, from raw answers of an API that is made up for the test to a published database."""
 
 import json
-import uuid
 
 import pytest
 
 from firmtrace import cli
 from firmtrace.plans.landing import Landing
 from firmtrace.sources.api import RegisterApi
-from firmtrace.sources.database import Database
 from firmtrace.streaming.entities import LATEST_LOOKUPS
 from tests.odd_tables import OddTables, write_tables
 from tests.support import assert_matches_sql, at, expected_sql, tuples
@@ -39,9 +37,8 @@ def small_register(monkeypatch):
     monkeypatch.setattr(cli, "_landing", lambda args: Landing(api, args.data))
 
 
-def test_from_the_api_to_a_database(spark, store, tmp_path, small_register):
+def test_from_the_api_to_a_database(spark, store, database, tmp_path, small_register):
     data, state = ("--data", tmp_path / "landed"), ("--state", store.location)
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     assert run("setup", *state) == 0
     for hour in ("01", "02"):
         assert run("land-changes", *data, *state, "--base-url", "") == 0
@@ -49,11 +46,10 @@ def test_from_the_api_to_a_database(spark, store, tmp_path, small_register):
     assert run("land-groups", *data, "--base-url", "") == 0
     assert run("groups", *data, *state, "--trial", "--output", tmp_path / "report") == 0
     assert run("stream", "staging_upsert", *data, *state) == 0
-    assert run("publish", *state, "--url", url) == 0
+    assert run("publish", *state, "--url", database.url) == 0
 
-    published = Database(spark, url).query
-    assert tuples(published('SELECT * FROM "history"'), "entity_id", "name", "valid_from") == [("2", "Two", at(1))]
-    assert tuples(published('SELECT * FROM "cursors"')) == [("enheter", at(2), 7)]
+    assert tuples(database.query('SELECT * FROM "history"'), "entity_id", "name", "valid_from") == [("2", "Two", at(1))]
+    assert tuples(database.query('SELECT * FROM "cursors"')) == [("enheter", at(2), 7)]
     assert tuples(spark.read.parquet(str(tmp_path / "report")), "path", "share_pct") == [("1", 100), ("1 > 2", 60)]
     assert tuples(store.table(LATEST_LOOKUPS).read(), "name") == [("Two",)]
 

@@ -5,7 +5,6 @@ import json
 import time
 import urllib.error
 import urllib.request
-import uuid
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -95,11 +94,6 @@ def test_an_http_error_is_an_answer(monkeypatch):
     assert http_get(BASE_URL, 1.0) == (410, "blå")
 
 
-@pytest.fixture
-def database(spark):
-    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", max_connections=2)
-
-
 def test_published_rows_read_back_exactly(spark, database, odd_dir):
     staging = read_table(spark, odd_dir, "entity_staging")
     assert database.upsert(STAGING, staging) == staging.count()
@@ -116,6 +110,11 @@ def test_publishing_upserts_and_absorbs_a_repeated_task(spark, database, monkeyp
     assert tuples(database.query('SELECT * FROM "edges"')) == [("a", "b", None), ("a", "c", "1"), ("b", "c", "2")]
 
 
+def test_text_is_never_cut_short(spark, database):
+    with pytest.raises(Exception, match="basis is too long"):
+        database.upsert(EDGES, frame(spark, "group_edges", [("a", "b", "\U0001f600" * 20_000)]))
+
+
 def test_a_failure_midway_leaves_the_database_as_it_was(spark, database, monkeypatch):
     rows = frame(spark, "group_edges", [("a", "b", "1")])
     database.upsert(EDGES, rows)

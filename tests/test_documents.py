@@ -80,12 +80,13 @@ def test_a_field_named_twice_is_profiled_once(spark):
     assert tuples(profile, "field", "json_type", "documents") == [("A", "null", 1), ("a", "string", 1)]
 
 
-def test_unreadable_feed_pages_are_set_aside(spark, store):
+def test_feed_pages_are_loaded_once_and_unreadable_ones_set_aside(spark, store):
     notices = [{"oppdateringsid": 11, "dato": "2026-08-20T02:00:00+02:00"}, {}]
     good = json.dumps({"_embedded": {"oppdaterteEnheter": notices}})
     answers = {1: (200, good), 2: (500, good), 3: (200, good[:-1]), 4: (200, "{}")}
     pages = frame(spark, "feed_pages", [(page_id, at(), *answer) for page_id, answer in answers.items()])
-    assert tuples(load_feed_pages(store, pages)) == [(1, 0, 11, None, at()), (1, 1, None, None, None)]
+    for _ in range(2):
+        assert tuples(load_feed_pages(store, pages)) == [(1, 0, 11, None, at()), (1, 1, None, None, None)]
     assert tuples(store.table(UNREADABLE_FEED_PAGES).read(), "page_id", "reason") == [(2, "http"), (3, "malformed")]
 
 

@@ -125,6 +125,12 @@ def test_suggestions_ignore_case_and_never_learn_from_held_out_rows(spark):
     ]
 
 
+def test_a_single_known_division_is_suggested_for_all(spark):
+    rows = [{"entity_id": "5", "industry_code": "41.2"}, {"entity_id": "6"}]
+    staging = frame(spark, "entity_staging", [row | {"name": "Nord", "is_deleted": False} for row in rows])
+    assert tuples(industry.suggest_divisions(staging).rows, "predicted") == [("41",), ("41",)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_repeating_last_week(spark, scale):
     sql = "SELECT source, date_trunc('hour', received_at), count(DISTINCT entity_id) FROM change_feed GROUP BY ALL"

@@ -62,6 +62,15 @@ def test_patches_are_folded_without_losing_rows_or_the_batch_id(spark, store, mo
     assert all("00000004-full" in file for file in store.edges.read().inputFiles())
 
 
+@pytest.mark.parametrize("limit, write", [("LARGE_PATCH_BYTES", "upsert"), ("MAX_FOLDERS", "append")])
+def test_heavy_patches_and_many_appends_are_folded_too(spark, store, monkeypatch, limit, write):
+    monkeypatch.setattr(store_module, limit, 2)
+    store.edges.replace(edges(spark))
+    getattr(store.edges, write)(edges(spark, ("a", "b", "1")))
+    assert tuples(store.edges.read()) == [("a", "b", "1")]
+    assert len(store.edges.obsolete()) == 2
+
+
 def test_adopted_data_is_read_in_place_and_left_alone(spark, store, tmp_path):
     given = tmp_path / "given"
     edges(spark, ("a", "b", "1")).write.parquet(str(given))

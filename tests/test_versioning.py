@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from firmtrace.operators import history, scd2
 from firmtrace.operators.staging import latest_loads
 from firmtrace.plans.versioning import HistoryReport, merge_late_loads, rebuild_history, update_history
+from firmtrace.scratch import counted
 from firmtrace.sources.schemas import INT
+from firmtrace.sources.tables import read_table
 from tests.support import at, frame, tuples
 
 DELETED = "deleted"
@@ -62,6 +64,14 @@ def test_a_replay_stores_the_same_sound_history(store, loads):
     assert history.audit(store.history.read()).isEmpty()
 
 
+def test_a_replay_equals_applying_odd_batches_one_by_one(spark, store, odd_dir):
+    odd_loads = read_table(spark, odd_dir, "entity_loads").withColumn("batch_ts", F.date_trunc("year", "batch_ts"))
+    for (batch_ts,) in tuples(odd_loads.select("batch_ts").distinct()):
+        batch, row_count = counted(latest_loads(odd_loads.where(F.col("batch_ts") == batch_ts)))
+        update_history(store.history, batch, batch_ts, row_count)
+    assert tuples(scd2.number_versions(store.history.read())) == tuples(scd2.replay(scd2.batch_states(odd_loads)))
+
+
 def test_a_late_batch_splits_the_versions_it_falls_into(spark, store, loads):
     rebuild_history(store.history, loads.where("entity_id = 'moved'"))
     late = {"load_id": 1, "batch_ts": at(1), "entity_id": "moved", "name": "Late", "is_deleted": False}
