@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import permutations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmtrace.operators.keyed import union_all
@@ -13,22 +15,14 @@ from firmtrace.scratch import counted, materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node_id`` with a ``component``: some member that stands for all nodes linked to it.
 
-    The graph is contracted until no edge is left. In each pass every node takes the name of the
-    neighbour, or itself, with the least hash, so a constant share of the nodes is expected to vanish
-    even from a long chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    The graph is contracted until no edge is left. In each pass every node takes the name of a node close
+    by, chosen by hash, so a constant share of the nodes is expected to vanish even from a long chain (after
+    Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     links = edges.select("parent_id", "child_id")
     renamings = []
     while True:
-        candidates = [
-            F.struct(F.xxhash64(F.lit(len(renamings)), end).alias("rank"), F.col(end).alias("name"))
-            for end in links.columns
-        ]
-        renaming = materialize(
-            links.select(F.explode(F.array(*links.columns)).alias("node_id"), F.least(*candidates).alias("best"))
-            .groupBy("node_id")
-            .agg(F.min("best")["name"].alias("component"))
-        )
+        renaming = materialize(_nearby_leaders(links, seed=len(renamings)))
         renamings.append(renaming)
         renamed = _with_end_values(links, renaming.withColumnRenamed("component", "value"))
         contracted = renamed.select(
@@ -48,6 +42,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return final
 
 
+def _nearby_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Per ``node_id``, its neighbour of least hash or that neighbour's own choice, whichever hashes lower.
+
+    Looking two steps ahead makes a parent and all its subsidiaries agree on one name in a single pass.
+    """
+
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("id"))
+
+    ends = [
+        F.struct(F.col(end).alias("node_id"), ranked(other).alias("choice"))
+        for end, other in permutations(links.columns)
+    ]
+    choices = links.select(F.inline(F.array(*ends))).groupBy("node_id").agg(F.min("choice").alias("choice"))
+    onward = choices.join(choices.toDF("chosen_id", "next_choice"), F.col("choice.id").eqNullSafe(F.col("chosen_id")))
+    return onward.select("node_id", F.least("choice", "next_choice")["id"].alias("component"))
+
+
 def strong_components(edges: DataFrame) -> DataFrame:
     """Every ``node_id`` on a cycle of two or more nodes, with the least id of its ``component``.
 

@@ -16,6 +16,7 @@ from firmtrace.functions.attributes import Tracked, is_true, signature
 from firmtrace.functions.times import instant
 from firmtrace.operators.keyed import keep_last
 from firmtrace.operators.timeline import Timeline, count_so_far, following, position, previous
+from firmtrace.scratch import counted
 from firmtrace.sources.schemas import TRACKED, VALIDITY
 
 # The order in which an entity's versions took effect.
@@ -146,11 +147,9 @@ def merge_late(history: DataFrame, loads: DataFrame, tracked: Tracked = TRACKED)
     )
     late = loads.dropna(subset=["entity_id", "is_deleted"])
     late = late.select("entity_id", *tracked, "load_id", "batch_ts", "is_deleted")
-    states = keep_last(
-        stored.unionByName(late, allowMissingColumns=True), ["entity_id", "batch_ts"], ["load_id", "version_id"]
-    )
-    like = loads.select("entity_id", "batch_ts").union(history.select("entity_id", "valid_from"))
-    return replay(states, batch_line(like), tracked)
+    both = stored.unionByName(late, allowMissingColumns=True)
+    states, state_count = counted(keep_last(both, ["entity_id", "batch_ts"], ["load_id", "version_id"]))
+    return replay(states, batch_line(states, state_count), tracked)
 
 
 def retrack(history: DataFrame, tracked: Tracked) -> DataFrame:

@@ -187,7 +187,8 @@ def _held_cursors(pending: DataFrame, source_keys: DataFrame, lookups: DataFrame
     )
     resolved_id = F.when(~is_true(F.col("change_id") >= F.col("held_at")), F.col("change_id"))
     changes = pending.select("source", "change_id").join(outcomes, "source")
-    sources = regroup(changes, outcomes.drop("held_at").columns, F.max(resolved_id).alias("last_id"))
+    summary = ["source", "loaded", "skipped", "quarantined", "previous_id"]
+    sources = regroup(changes, summary, F.max(resolved_id).alias("last_id"))
     return materialize(sources.withColumn("last_id", F.coalesce("last_id", "previous_id")))
 
 

@@ -73,12 +73,9 @@ WITH notices AS (
     ) AS cursor_id
     FROM notices
 )
-SELECT source, change_id, entity_id, arrival AS received_at, cursor_id, EXISTS (
-    FROM judged o
-    WHERE o.source = j.source AND o.entity_id = j.entity_id AND o.hour >= j.hour
-      AND (o.cursor_id IS NULL OR o.change_id > o.cursor_id)
-) AS covered
-FROM judged j WHERE change_id <= cursor_id"""
+SELECT source, change_id, entity_id, arrival AS received_at, cursor_id,
+       (max(if(change_id <= cursor_id, NULL, hour)) OVER (PARTITION BY source, entity_id) >= hour) IS true AS covered
+FROM judged QUALIFY change_id <= cursor_id"""
 
 FEED_FETCH_LATENCY = f"""
 SELECT change_id, entity_id, received_at, response_id, status, epoch_us(fetched_at) - epoch_us(received_at) AS wait_us

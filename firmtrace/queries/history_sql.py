@@ -128,17 +128,20 @@ FROM (
 )
 GROUP BY entity_id, version_no"""
 
+# The latest end among a version's predecessors.
+_COVERED_TO = """max(coalesce(valid_to, 'infinity')) OVER (
+    PARTITION BY entity_id ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
 HISTORY_AUDIT = f"""
 WITH ordered AS ({ORDERED_VERSIONS})
 SELECT version_id, 'empty' AS issue, entity_id FROM ordered WHERE valid_to <= valid_from
 UNION ALL
 SELECT version_id, 'flag', entity_id FROM ordered WHERE is_current = (valid_to IS NOT NULL)
 UNION ALL
-SELECT version_id, 'overlap', entity_id FROM ordered v WHERE EXISTS (
-    FROM ordered o WHERE o.entity_id = v.entity_id AND o.n < v.n AND (o.valid_to IS NULL OR o.valid_to > v.valid_from))
+SELECT version_id, 'overlap', entity_id FROM ordered QUALIFY {_COVERED_TO} > valid_from
 UNION ALL
-SELECT version_id, 'extra_current', entity_id FROM ordered v WHERE is_current AND EXISTS (
-    FROM ordered o WHERE o.entity_id = v.entity_id AND o.n > v.n AND o.is_current)
+SELECT version_id, 'extra_current', entity_id FROM ordered WHERE is_current
+QUALIFY n < max(n) OVER (PARTITION BY entity_id)
 UNION ALL
 SELECT v.version_id, 'needless', v.entity_id FROM {WITH_PREDECESSOR}
 WHERE p.valid_to = v.valid_from AND NOT {differs("v", "p")}"""
@@ -155,13 +158,11 @@ HISTORY_LIFESPANS = f"""
 WITH kept AS (
     FROM ({ORDERED_VERSIONS}) WHERE valid_to IS NULL OR valid_to > valid_from
 ), marked AS (
-    SELECT *, NOT EXISTS (
-        FROM kept o WHERE o.entity_id = v.entity_id AND o.n < v.n AND (o.valid_to IS NULL OR o.valid_to >= v.valid_from)
-    ) AS begins FROM kept v
+    SELECT *, if({_COVERED_TO} >= valid_from, 0, 1) AS begins FROM kept
 ), spans AS (
     SELECT entity_id, span_no, min(valid_from) AS started_at,
            CASE WHEN bool_and(valid_to IS NOT NULL) THEN max(valid_to) END AS ended_at, count(*) AS versions
-    FROM (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY entity_id ORDER BY n) AS span_no FROM marked)
+    FROM (SELECT *, (sum(begins) OVER (PARTITION BY entity_id ORDER BY n))::INT AS span_no FROM marked)
     GROUP BY entity_id, span_no
 )
 SELECT *, epoch_us(started_at) - epoch_us(lag(ended_at) OVER (PARTITION BY entity_id ORDER BY span_no)) AS gap_us

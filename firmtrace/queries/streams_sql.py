@@ -1,7 +1,7 @@
 """The final tables of the streaming queries, stated in DuckDB's SQL over views named like the input tables."""
 
 from firmtrace.queries.entities_sql import ENTITY_FLATTEN, ROUTED_RESPONSES, STAGING_COLUMNS
-from firmtrace.queries.feed_sql import ARRIVALS, PENDING_DELIVERIES, START
+from firmtrace.queries.feed_sql import FEED_FETCH_LATENCY, PENDING_DELIVERIES, START
 from firmtrace.queries.groups_sql import TREE_TO_EDGES
 from firmtrace.queries.history_sql import SCD2_REPLAY
 from firmtrace.queries.ownership_sql import MEMBERSHIPS
@@ -40,16 +40,12 @@ WITH instants AS (
 )
 SELECT entity_id, min(changed_at) AS started_at, max(changed_at) AS ended_at, sum(copies)::BIGINT AS deliveries,
        max(change_id) AS last_change_id
-FROM (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY entity_id ORDER BY changed_at) AS burst FROM instants)
+FROM (SELECT *, sum(if(begins, 1, 0)) OVER (PARTITION BY entity_id ORDER BY changed_at) AS burst FROM instants)
 GROUP BY entity_id, burst"""
 
 STREAM_UNANSWERED_CHANGES = f"""
-FROM ({ARRIVALS})
-WHERE received_at >= {START} AND NOT EXISTS (
-    FROM entity_responses
-    WHERE request_id = entity_id AND status IN (200, 404, 410)
-      AND epoch_us(fetched_at) - epoch_us(received_at) BETWEEN 0 AND 3600000000
-)"""
+SELECT change_id, entity_id, received_at FROM ({FEED_FETCH_LATENCY})
+WHERE received_at >= {START} AND (wait_us IS NULL OR wait_us > 3600000000)"""
 
 STREAM_STAGING_UPSERT = f"SELECT {STAGING_COLUMNS}, response_id FROM ({ENTITY_FLATTEN}) {_NEWEST_PER_ENTITY}"
 

@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from firmtrace.sources.schemas import LANDED_CALL, columns_of, layout
-
-# This module travels with its tasks, so executors need not have the package installed.
+# This module travels with its tasks, so executors need not have the package installed. It must
+# therefore import nothing else from the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The API's paths and query parameters.
@@ -75,7 +75,7 @@ class RegisterApi:
 
         Each use of the result calls the API again, so write it before reading it twice.
         """
-        answered = layout(**columns_of(requests.schema), **LANDED_CALL)
+        answered = StructType([*requests.schema, *StructType.fromDDL("fetched_at timestamp, status int, body string")])
         return requests.repartition(self.tasks, "url").mapInArrow(self._fetch_partition, answered)
 
     def _fetch_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

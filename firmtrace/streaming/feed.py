@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from firmtrace.concurrency import together
 from firmtrace.functions.attributes import is_true
@@ -15,6 +16,7 @@ from firmtrace.operators.responses import is_answer
 from firmtrace.operators.temporal import number_spans
 from firmtrace.operators.timeline import Timeline
 from firmtrace.scratch import materialize, measured
+from firmtrace.session import temporarily
 from firmtrace.sources.schemas import BIGINT, STRING, TIMESTAMP, TableSpec, layout
 from firmtrace.sources.store import Store
 from firmtrace.streaming.job import StreamJob
@@ -78,6 +80,12 @@ class HourlyChanges(StreamJob):
     inputs = ("change_feed",)
     output_mode = "update"
 
+    def start(self, inbox: str, every: timedelta | None = None, max_files: int | None = None) -> StreamingQuery:
+        # A stream keeps the shuffle partitions that it first starts with, each a state store to commit
+        # in every batch. This state is far too small for a cluster's usual number.
+        with temporarily(self.store.spark, {"spark.sql.shuffle.partitions": "4"}):
+            return super().start(inbox, every, max_files)
+
     def transform(self, feed: DataFrame) -> DataFrame:
         event_time = F.coalesce("changed_at", "received_at")
         return feed.groupBy("source", hour_start(event_time).alias("hour_start")).agg(

@@ -7,11 +7,10 @@ from pyspark.sql import SparkSession
 
 from firmtrace.operators.timeline import SLICE_ROWS_SETTING
 from firmtrace.scratch import SHARED_FOLDER_SETTING
-from firmtrace.session import build_session
+from firmtrace.session import build_session, temporarily
 from firmtrace.sources.database import Database, in_memory_database
 from firmtrace.sources.store import Store
 from tests.odd_tables import OddTables, write_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -43,5 +42,5 @@ def database(spark: SparkSession) -> Iterator[Database]:
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Make timelines treat even small keys as oversized."""
-    with settings(spark, {SLICE_ROWS_SETTING: "3"}):
+    with temporarily(spark, {SLICE_ROWS_SETTING: "3"}):
         yield

@@ -2,12 +2,15 @@
 
 import io
 import json
+import subprocess
+import sys
 import time
 import urllib.error
 import urllib.request
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from firmtrace.operators.keyed import ConstraintError
@@ -85,6 +88,12 @@ def test_the_rate_limit_spaces_the_calls(spark):
     assert max(times) - min(times) >= 0.95
 
 
+def test_executors_need_not_have_the_package(tmp_path):
+    load = "import pickle, sys; sys.modules['firmtrace'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(RegisterApi(BASE_URL))
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_an_http_error_is_an_answer(monkeypatch):
     def gone(request, timeout):
         assert request.get_header("Accept") == "application/json"

@@ -8,12 +8,13 @@ from firmtrace.defaults import FEED_START
 from firmtrace.operators import feed as feed_operators
 from firmtrace.operators import keyed
 from firmtrace.queries import catalog
+from firmtrace.session import temporarily
 from firmtrace.sources.tables import read_table
-from tests.support import frame, physical_plan, sample_dir, settings, tuples
+from tests.support import frame, physical_plan, sample_dir, tuples
 
 
 def plan_of(spark, name):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "500"}):
+    with temporarily(spark, {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "500"}):
         return physical_plan(catalog()[name](spark, sample_dir("sf0.001")))
 
 
@@ -60,6 +61,6 @@ def test_current_versions_are_read_without_the_closed_ones(spark, store, odd_dir
 
 def test_keys_are_broadcast_only_when_they_were_counted_to_be_few(spark):
     rows, keys = spark.range(10), spark.range(5)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" in physical_plan(keyed.restrict(rows, keys, keyed.MAX_BROADCAST_KEYS))
         assert "Broadcast" not in physical_plan(keyed.restrict(rows, keys, keyed.MAX_BROADCAST_KEYS + 1))

@@ -4,8 +4,9 @@ import pytest
 
 from firmtrace.operators import keyed
 from firmtrace.queries import catalog
+from firmtrace.session import temporarily
 from tests.odd_tables import OddTables, write_tables
-from tests.support import assert_matches_sql, expected_sql, sample_dir, settings
+from tests.support import assert_matches_sql, expected_sql, sample_dir
 
 QUERIES = catalog()
 SQL = expected_sql()
@@ -28,7 +29,7 @@ def test_sample_tables(spark, name):
 @pytest.mark.parametrize("name", SQL)
 def test_odd_tables_on_the_paths_meant_for_large_data(spark, odd_dir, tiny_slices, monkeypatch, name):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
-    with settings(spark, FOREIGN_SESSION):
+    with temporarily(spark, FOREIGN_SESSION):
         assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, SQL[name])
 
 

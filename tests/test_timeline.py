@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from firmtrace.operators import timeline
 from firmtrace.operators.temporal import Match, Series, asof_join, number_spans
 from firmtrace.operators.timeline import MAX, NEAREST, SUM, Timeline, with_serial
-from tests.support import at, frame, in_order, physical_plan, settings, tuples
+from firmtrace.session import temporarily
+from tests.support import at, frame, in_order, physical_plan, tuples
 
 
 @pytest.fixture(params=["whole keys", "sliced keys"])
@@ -52,7 +53,7 @@ def test_only_the_hot_key_is_cut_even_if_all_its_times_tie(spark):
         F.lit(at()).alias("time"),
         "id",
     )
-    with settings(spark, {timeline.SLICE_ROWS_SETTING: "2000"}):
+    with temporarily(spark, {timeline.SLICE_ROWS_SETTING: "2000"}):
         scanned = Timeline(table, "key", ["time", "id"]).scan(table, number=timeline.position())
     slices = scanned.where("_slice IS NOT NULL").groupBy("key", "_slice").count()
     assert {key for key, _, _ in tuples(slices)} == {"hot"}
