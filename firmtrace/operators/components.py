@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmtrace.operators.keyed import union_all
-from firmtrace.operators.walks import inherit, reverse, without_self_loops
+from firmtrace.operators.walks import inherit, longest_walks, reverse, without_self_loops
 from firmtrace.scratch import counted, materialize
 
 
@@ -90,15 +90,23 @@ def _with_end_values(links: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def _trim(links: DataFrame) -> tuple[DataFrame, int]:
-    """Peel off edges that nothing leads into or out of, for as long as that halves the graph."""
-    size_before = None
-    while True:
-        entered = links.join(links.select(F.col("child_id").alias("parent_id")).distinct(), "parent_id", "left_semi")
-        passable = entered.join(links.select(F.col("parent_id").alias("child_id")).distinct(), "child_id", "left_semi")
-        links, size = counted(passable.select("parent_id", "child_id"))
-        if not size or (size_before is not None and 2 * size > size_before):
-            return links, size
-        size_before = size
+    """Drop edges that cannot be on a cycle, and count the rest.
+
+    Peeling off one level at a time is cheapest while it halves the graph. After that, the chains that are
+    left go all at once, because only a node on or between cycles has endless walks both in and out.
+    """
+    links, size = counted(_passable(links, links))
+    size_before = 2 * size
+    while size and 2 * size <= size_before:
+        (links, size), size_before = counted(_passable(links, links)), size
+    return counted(_passable(links, longest_walks(links))) if size else (links, 0)
+
+
+def _passable(links: DataFrame, walks: DataFrame) -> DataFrame:
+    """The edges that one of ``walks`` leads into and another leads out of."""
+    entered = links.join(walks.select(F.col("child_id").alias("parent_id")).distinct(), "parent_id", "left_semi")
+    left = entered.join(walks.select(F.col("parent_id").alias("child_id")).distinct(), "child_id", "left_semi")
+    return left.select("parent_id", "child_id")
 
 
 def _least_above_and_below(links: DataFrame) -> DataFrame:

@@ -33,15 +33,18 @@ def _path_columns() -> list[Column]:
     ]
 
 
-def ownership_paths(edges: DataFrame, from_roots: DataFrame | None = None) -> DataFrame:
-    """Every path with its ``depth`` and multiplied ``share_pct``, unsorted.
+def ownership_paths(edges: DataFrame, from_roots: DataFrame | None = None, ordered: bool = False) -> DataFrame:
+    """Every path with its ``depth`` and multiplied ``share_pct``, in the report's order if ``ordered``.
 
     ``from_roots`` is an optional table of ``root_id`` values to report instead of all roots.
     """
     tops = roots(edges) if from_roots is None else from_roots
     starts = tops.select(F.col("root_id").alias("node_id"), F.lit(FULL_OWNERSHIP).alias("percent"))
-    paths = simple_paths(edges.withColumn("percent", percent_text("basis")), starts)
-    return paths.select(*_path_columns(), compound_percent(F.col("steps.percent")).alias("share_pct"))
+    walked = simple_paths(edges.withColumn("percent", percent_text("basis")), starts)
+    paths = walked.select(*_path_columns(), F.col("steps.percent").alias("percents"))
+    # A sort reads its input twice, the first time to sample it, so the shares are multiplied after it.
+    paths = paths.orderBy(*REPORT_ORDER) if ordered else paths
+    return paths.withColumn("share_pct", compound_percent(F.col("percents"))).drop("percents")
 
 
 def report_head(paths: DataFrame, rows: int) -> DataFrame:

@@ -15,6 +15,9 @@ from firmtrace.scratch import materialize
 
 MAJORITY = 0.5
 
+# Every owner carries a sketch, so it is kept to 2 KB at most, for a standard error of 1.6%.
+DESCENDANT_PRECISION = 12
+
 
 def as_origins(entities: DataFrame, column: str) -> DataFrame:
     """Starts for ``reach`` in which every entity is its own origin."""
@@ -108,7 +111,7 @@ def descendant_counts(edges: DataFrame) -> DataFrame:
         .groupBy(F.col("parent_id").alias("node_id"))
         .agg(
             F.count_if(F.col("member") != F.col("parent_id")).alias("children"),
-            distinct_sketch("member").alias("value"),
+            distinct_sketch("member", DESCENDANT_PRECISION).alias("value"),
         )
     )
     between_owners = edges.join(owners.select(F.col("node_id").alias("child_id")), "child_id", "left_semi")

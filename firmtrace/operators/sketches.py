@@ -14,9 +14,9 @@ PERCENTILE_SKETCH_SIZE = 8_192
 PERCENTILES = {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}
 
 
-def distinct_sketch(key: str) -> Column:
+def distinct_sketch(key: str, precision: int = DISTINCT_PRECISION) -> Column:
     """An aggregate that sketches the distinct keys. They are hashed first, or '' would be left out."""
-    return F.hll_sketch_agg(F.xxhash64(key), DISTINCT_PRECISION)
+    return F.hll_sketch_agg(F.xxhash64(key), precision)
 
 
 def daily_summaries(feed: DataFrame) -> DataFrame:

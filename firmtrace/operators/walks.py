@@ -10,6 +10,7 @@ size is therefore computed first, and if it is too large the walk goes on with t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
@@ -35,9 +36,10 @@ _MAX_WEIGHTED_LENGTH = 2**50
 
 @dataclass(frozen=True)
 class Stride:
-    """One pass of a walk: ``hops`` span ``length`` edges and lead on to depth ``depth_after``."""
+    """One pass of a walk: its ``hop_count`` hops span ``length`` edges each and lead on to ``depth_after``."""
 
     hops: DataFrame
+    hop_count: int
     length: int
     depth_before: int
 
@@ -65,7 +67,7 @@ def strides(edges: DataFrame, chain: Callable[[DataFrame], DataFrame]) -> Iterat
         length, depth, doubling = 1, 0, True
         while size:
             longer = start(partial(_double, hops, size, chain, budget)) if doubling else None
-            yield Stride(hops, length, depth)
+            yield Stride(hops, size, length, depth)
             depth += length
             doubling = doubling and longer.result() is not None
             if doubling:
@@ -170,6 +172,24 @@ def reach(edges: DataFrame, starts: DataFrame) -> DataFrame:
     return union_all(layers)
 
 
+def longest_walks(edges: DataFrame) -> DataFrame:
+    """The ends of all walks of one great length: so great that doubling it no longer makes them fewer.
+
+    In a graph without cycles no walk is left. In a graph too dense to double its hops they stay short.
+    """
+
+    def chain(pairs: DataFrame) -> DataFrame:
+        return pairs.select("upper.parent_id", "lower.child_id").distinct()
+
+    count_before = math.inf
+    with strides(edges.select("parent_id", "child_id"), chain) as passes:
+        for stride in passes:
+            if stride.hop_count >= count_before:
+                return stride.hops
+            count_before = stride.hop_count
+    return edges.select("parent_id", "child_id").limit(0)
+
+
 def inherit(
     edges: DataFrame,
     values: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firmtrace.concurrency import together
 from firmtrace.operators.calls import rejected
 from firmtrace.operators.edges import SIGHTING_ORDER, latest_edges, with_action
-from firmtrace.operators.hierarchy import REPORT_ORDER, ownership_paths, report_changes
+from firmtrace.operators.hierarchy import ownership_paths, report_changes
 from firmtrace.operators.keyed import check_constraints, keep_last, prefilter, upsert
 from firmtrace.operators.seeds import HIT_ORDER, all_seeds, first_seeds, solvent_hits
 from firmtrace.operators.trees import parse_trees, parsed_edges
@@ -87,10 +87,10 @@ class GroupJob:
 
     def traverse(self) -> tuple[DataFrame, int]:
         """The sorted report over the stored edges, and its number of paths."""
-        paths = ownership_paths(self.store.edges.read())
+        paths = ownership_paths(self.store.edges.read(), ordered=True)
         path_count = paths.count()
         log.info("ownership report: %d paths", path_count)
-        return paths.orderBy(*REPORT_ORDER), path_count
+        return paths, path_count
 
 
 def _read_trees(trees: DataFrame) -> tuple[DataFrame, int]:

@@ -12,7 +12,7 @@ from firmtrace.sources.tables import read_table
 
 def hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ownership report: every chain from every top parent, with its depth and multiplied share."""
-    return hierarchy.ownership_paths(_edges(spark, data_dir)).orderBy(*hierarchy.REPORT_ORDER)
+    return hierarchy.ownership_paths(_edges(spark, data_dir), ordered=True)
 
 
 def hierarchy_head(spark: SparkSession, data_dir: str, rows: int = REPORT_HEAD_ROWS) -> DataFrame:

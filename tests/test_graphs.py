@@ -118,7 +118,8 @@ def test_a_hub_of_cross_holdings_is_not_joined_with_itself(spark, monkeypatch):
 @pytest.mark.parametrize("seed", [3, 4])
 def test_circles_match_mutual_reachability(spark, seed):
     ring = [(f"r{number * 7 % 40:02d}", f"r{(number + 1) * 7 % 40:02d}") for number in range(40)]
-    pairs = tangled_pairs(seed) + ring
+    chain = [(f"c{number * 7 % 40:02d}", f"c{(number + 1) * 7 % 40:02d}") for number in range(39)]
+    pairs = tangled_pairs(seed) + ring + chain
     below = all_distances(pairs)
     expected = []
     for node in below:
