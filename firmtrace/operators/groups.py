@@ -14,7 +14,8 @@ from firmtrace.functions.times import utc_year
 from firmtrace.operators.hierarchy import roots
 from firmtrace.operators.ownership import as_origins
 from firmtrace.operators.staging import live
-from firmtrace.operators.walks import reach
+from firmtrace.operators.walks import degrees, reach
+from firmtrace.scratch import materialize
 
 
 def memberships(edges: DataFrame) -> DataFrame:
@@ -66,16 +67,25 @@ def bankruptcy_timeline(members: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def distress_exposure(edges: DataFrame, staging: DataFrame) -> DataFrame:
-    """Healthy live companies with bankrupt or liquidating owners at any depth: how many, and the nearest."""
+    """Healthy live companies with bankrupt or liquidating owners at any depth: how many, and the nearest.
+
+    Most companies have one owner and own nothing. They take over their owner's summary instead of being
+    walked to, so many distressed owners above a parent are not paired with its many subsidiaries.
+    """
     distressed = is_true(F.col("bankrupt") | F.col("in_liquidation"))
-    below = reach(edges, as_origins(live(staging).where(distressed), "entity_id"))
-    exposed = (
-        below.where(F.col("distance") > 0)
-        .groupBy(F.col("node_id").alias("entity_id"))
-        .agg(
-            F.count("*").alias("distressed_owners"),
-            F.min_by("origin", F.struct("distance", "origin")).alias("nearest_id"),
-            F.min("distance").alias("distance"),
-        )
+    is_leaf = (F.col("parents") == 1) & (F.col("children") == 0)
+    ends = degrees(edges).select(F.col("node_id").alias("child_id"), is_leaf.alias("to_leaf"))
+    links = materialize(edges.select("parent_id", "child_id").join(ends, "child_id"))
+
+    below = reach(links.where(~F.col("to_leaf")), as_origins(live(staging).where(distressed), "entity_id"))
+    walked = below.groupBy(F.col("node_id").alias("entity_id")).agg(
+        F.count("*").alias("distressed_owners"),
+        F.min_by("origin", F.struct("distance", "origin")).alias("nearest_id"),
+        F.min("distance").alias("distance"),
+    )
+    leaves = (
+        links.where("to_leaf")
+        .join(walked, F.col("parent_id") == F.col("entity_id"))
+        .withColumns({"entity_id": F.col("child_id"), "distance": F.col("distance") + 1})
     )
-    return exposed.join(live(staging).where(~distressed), "entity_id", "left_semi")
+    return walked.union(leaves.select(*walked.columns)).join(live(staging).where(~distressed), "entity_id", "left_semi")

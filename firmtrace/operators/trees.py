@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,12 +34,12 @@ def tree_nodes(body: Column) -> Column:
         except (ValueError, RecursionError):
             return None
 
-    def descendants(top: dict):
+    def descendants(top: dict) -> Iterator[tuple]:
         stack = [(0, top)]
         while stack:
             depth, node = stack.pop()
             if depth:
-                yield depth, node
+                yield depth, *map(node.get, node_fields.values())
             children = node.get(children_field)
             if children and isinstance(children, list):
                 stack += [(depth + 1, child if isinstance(child, dict) else {}) for child in reversed(children)]
@@ -59,13 +60,13 @@ def tree_nodes(body: Column) -> Column:
                 visited.extend(descendants(top))
             offsets.append(len(visited))
             unreadable.append(not isinstance(top, dict))
-        columns = {"depth": pa.array([depth for depth, _ in visited], pa.int32())}
-        columns |= {name: as_text([node.get(field) for _, node in visited]) for name, field in node_fields.items()}
-        nodes = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+        names = ["depth", *node_fields]
+        depths, *texts = ([node[index] for node in visited] for index in range(len(names)))
+        nodes = pa.StructArray.from_arrays([pa.array(depths, pa.int32()), *map(as_text, texts)], names)
         trees = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), nodes, mask=pa.array(unreadable, pa.bool_()))
         return trees.take(distinct.indices)
 
-    return F.arrow_udf(flatten, _NODES)(body)
+    return F.arrow_udf(flatten, _NODES)(F.make_valid_utf8(body))
 
 
 def tree_edges(trees: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import json
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from firmtrace.operators import responses
 from firmtrace.operators.edges import latest_edges
 from firmtrace.operators.trees import parse_trees, tree_edges
@@ -117,3 +119,9 @@ def test_skipped_trees_have_a_reason_and_odd_nodes_do_no_harm(spark):
     reasons = [reason for _, reason in tuples(parse_trees(trees), "tree_id", "reason")]
     assert reasons == [None, "http", "malformed", "malformed", "malformed"]
     assert tuples(tree_edges(trees), "position", "basis") == [(3, "half a pair ?"), (4, "[true]")]
+
+
+def test_a_tree_cut_off_within_a_character_is_only_malformed(spark):
+    cut_off = F.lit('{"navn": "blå'.encode()[:-1]).cast("string")
+    trees = calls(spark, "group_trees", [(200, None)]).withColumn("body", cut_off)
+    assert tuples(parse_trees(trees), "reason") == [("malformed",)]

@@ -7,7 +7,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from firmtrace.operators import hierarchy, ownership, walks
+from firmtrace.operators import groups, hierarchy, ownership, walks
 from tests.support import frame, in_order, tuples
 
 
@@ -139,6 +139,20 @@ def test_networks_match_undirected_reachability(spark):
     assert tuples(ownership.networks(edge_table(spark, pairs))) == in_order(expected)
 
 
+def test_distress_matches_a_search_from_every_distressed_owner(spark):
+    bow_tie = [pair for number in range(12) for pair in [(f"owner{number}", "knot"), ("knot", f"leaf{number}")]]
+    pairs = tangled_pairs(8) + bow_tie
+    below = all_distances(pairs)
+    distressed = set(sorted(below)[1::4])
+    staging = [{"entity_id": node, "bankrupt": node in distressed or None, "is_deleted": False} for node in below]
+    expected = []
+    for node in below.keys() - distressed:
+        if owners := sorted((below[owner][node], owner) for owner in distressed if node in below[owner]):
+            expected.append((node, len(owners), owners[0][1], owners[0][0]))
+    exposure = groups.distress_exposure(edge_table(spark, pairs), frame(spark, "entity_staging", staging))
+    assert tuples(exposure) == in_order(expected)
+
+
 def solved_stakes(percents):
     """The stakes of the top owners, from the linear equations that define them."""
     weights = {pair: percent / 100 for pair, percent in percents.items() if pair[0] != pair[1] and percent}
