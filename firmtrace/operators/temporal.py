@@ -37,6 +37,10 @@ class Series:
     tie: str
     like: DataFrame | None = None
 
+    @property
+    def sampled(self) -> DataFrame:
+        return self.rows if self.like is None else self.like
+
 
 def asof_join(probes: Series, events: Series, match: Match, name: str) -> DataFrame:
     """Each probe row with the nearest event of its key as the struct column ``name``, null if none.
@@ -46,27 +50,22 @@ def asof_join(probes: Series, events: Series, match: Match, name: str) -> DataFr
     """
     probe_side, event_side = (1, 0) if match is Match.AT_OR_BEFORE else (0, 1)
 
-    def placed(series: Series, side: int, payload: str | None = None) -> DataFrame:
-        place = [
-            F.col(series.key).alias("_key"),
-            F.col(series.time).alias("_time"),
-            F.lit(side).alias("_side"),
-            F.col(series.tie).cast("bigint").alias("_tie"),
-        ]
-        if payload:
-            return series.rows.select(*place, F.struct("*").alias(payload))
-        return (series.rows if series.like is None else series.like).select(*place)
-
-    line = Timeline(placed(probes, probe_side).union(placed(events, event_side)), "_key", ["_time", "_side", "_tie"])
-    merged = placed(probes, probe_side, "_probe").unionByName(
-        placed(events, event_side, "_event").where(F.col("_key").isNotNull() & F.col("_time").isNotNull()),
-        allowMissingColumns=True,
+    def place(series: Series, side: int) -> list[Column]:
+        """The columns that order a side's rows, under the names that the probes use."""
+        names = {probes.key: series.key, probes.time: series.time, probes.tie: series.tie}
+        return [*[F.col(own).alias(shared) for shared, own in names.items()], F.lit(side).alias("_side")]
+
+    like = probes.sampled.select(*place(probes, probe_side)).union(events.sampled.select(*place(events, event_side)))
+    line = Timeline(like, probes.key, [probes.time, "_side", probes.tie])
+    timed_events = events.rows.dropna(subset=[events.key, events.time])
+    merged = probes.rows.withColumn("_side", F.lit(probe_side)).unionByName(
+        timed_events.select(*place(events, event_side), F.struct("*").alias("_event")), allowMissingColumns=True
     )
     look = later if match is Match.AT_OR_AFTER else earlier
     return (
         line.scan(merged, _match=look(NEAREST, F.col("_event")))
         .where(F.col("_side") == probe_side)
-        .select("_probe.*", F.when(F.col("_time").isNotNull(), F.col("_match")).alias(name))
+        .select(*probes.rows.columns, F.when(F.isnotnull(probes.time), F.col("_match")).alias(name))
     )
 
 

@@ -119,8 +119,11 @@ class Timeline:
         The result may hold a helper column, which lets further scans reuse the same shuffle. End a
         chain of scans with a ``select``.
         """
+        # Left to itself Spark would build the scanned values first and shuffle them next to their inputs.
         if not self._cuts:
-            return rows.withColumns({name: _unbox(scan, self._near(scan, self._keys)) for name, scan in scans.items()})
+            columns = {name: _unbox(scan, self._near(scan, self._keys)) for name, scan in scans.items()}
+            return (rows.repartition(*self._keys) if self._keys else rows).withColumns(columns)
+
         if _SLICE not in rows.columns:
             rows = rows.withColumn(_SLICE, F.when(self._is_cut(), self._slice_number()))
         group = [*self._keys, _SLICE]
@@ -128,7 +131,8 @@ class Timeline:
             name: _unbox(scan, scan.fold.merge(F.col("_far")[name], self._near(scan, group)))
             for name, scan in scans.items()
         }
-        return rows.join(F.broadcast(self._far(rows, scans)), group, "left").withColumns(columns).drop("_far")
+        informed = rows.repartition(*group).join(F.broadcast(self._far(rows, scans)), group, "left")
+        return informed.withColumns(columns).drop("_far")
 
     def _near(self, scan: Scan, group: Sequence[str]) -> Column:
         """The scan over the rows of one window partition."""
