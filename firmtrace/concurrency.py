@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,9 +16,9 @@ Action = Callable[[], Any]
 
 @contextmanager
 def background(spark: SparkSession) -> Iterator[Callable[[Action], Future]]:
-    """A function that starts an action in the caller's job group. The block ends when all have ended."""
+    """A function that starts an action in the caller's job group and context. The block ends when all have ended."""
     with ThreadPoolExecutor() as threads:
-        yield lambda action: threads.submit(inheritable_thread_target(spark)(action))
+        yield lambda action: threads.submit(copy_context().run, inheritable_thread_target(spark)(action))
 
 
 def together(spark: SparkSession, *actions: Action) -> list[Any]:

@@ -10,17 +10,21 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from firmtrace.sources.files import Folder
+from firmtrace.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _workspaces: dict[tuple[str, str], str] = {}
 _workspaces_lock = threading.Lock()
+_block_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,14 +38,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_location(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's own workspace, which goes away with the application."""
+    """An unused path in the present workspace: that of the enclosing ``workspace`` block, or the application's."""
+    return f"{_block_workspace.get() or _application_workspace(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends, so that a long-lived job does not pile them up."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _block_workspace.set(folder.location)
+    try:
+        yield
+    finally:
+        _block_workspace.reset(outer)
+        folder.remove()
+
+
+def _application_workspace(spark: SparkSession) -> str:
     application, parent = spark.sparkContext.applicationId, shared_folder(spark)
     with _workspaces_lock:
         if (application, parent) not in _workspaces:
-            workspace = Folder(spark, f"{parent.rstrip('/')}/firmtrace-{uuid.uuid4().hex}")
-            workspace.create_temporary()
-            _workspaces[application, parent] = workspace.location
-        return f"{_workspaces[application, parent]}/{purpose}-{uuid.uuid4().hex}"
+            _workspaces[application, parent] = TemporaryFolder(spark, parent).location
+        return _workspaces[application, parent]
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -27,13 +29,6 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path())
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.location)
-        self.create()
-        self._system.deleteOnExit(self._path())
-
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""
         if not self.exists():
@@ -63,3 +58,19 @@ class Folder:
     def move(self, name: str, new_name: str) -> None:
         if not self._system.rename(self._path(name), self._path(new_name)):
             raise OSError(f"cannot move {name} to {new_name} in {self.location}")
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside ``parent``, removed when the application ends at the latest.
+
+    It is the only kind of folder that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/firmtrace-{uuid.uuid4().hex}")
+        self.create()
+        self._system.deleteOnExit(self._path())
+
+    def remove(self) -> None:
+        self._system.delete(self._path(), True)
+        self._system.cancelDeleteOnExit(self._path())

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firmtrace.functions.attributes import is_true
 from firmtrace.operators.keyed import prefilter
+from firmtrace.scratch import workspace
 from firmtrace.sources.schemas import INPUTS
 from firmtrace.sources.store import Store, Table
 from firmtrace.sources.tables import table_location
@@ -66,7 +67,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.location}/progress/{self.name}")
             .trigger(**trigger)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_in_own_workspace)
             .start()
         )
 
@@ -78,6 +79,10 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
+    def _apply_in_own_workspace(self, batch: DataFrame, batch_id: int) -> None:
+        with workspace(self.store.spark):
+            self.apply(batch, batch_id)
+
 
 def not_older_than_stored(table: Table, rows: DataFrame, row_count: int, order: Sequence[str]) -> DataFrame:
     """Those of ``rows``, which are unique by the table's key, that no stored row beats in ``order``.

@@ -3,11 +3,13 @@
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from firmtrace import scratch
+from firmtrace.concurrency import together
 from firmtrace.operators.keyed import ConstraintError, conform, violations
 from firmtrace.plans import setup
 from firmtrace.sources import store as store_module
@@ -134,6 +136,16 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert spark.conf.get(scratch.SHARED_FOLDER_SETTING) in file
 
 
+def test_a_workspace_block_removes_its_own_results_and_no_others(spark):
+    kept = scratch.materialize(spark.range(1))
+    with scratch.workspace(spark):
+        (inner,) = together(spark, lambda: scratch.materialize(spark.range(1)))
+        file = Path(urlsplit(inner.inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists()
+    assert kept.count() == scratch.materialize(kept).count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
