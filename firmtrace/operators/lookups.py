@@ -28,6 +28,12 @@ class Lookups:
     def failures(self) -> DataFrame:
         return rejected(self.rows).select("request_id", "response_id", "status", "reason")
 
+    def describe_failures(self) -> str:
+        """One line with the count and an example key for each of the few possible reasons."""
+        reasons = self.failures().groupBy("reason").agg(F.count("*"), F.min("request_id")).collect()
+        causes = ", ".join(f"{count} {reason} (such as {example})" for reason, count, example in sorted(reasons))
+        return f"{self.failed} of {self.keys} lookups failed: {causes}"
+
 
 def look_up(keys: DataFrame, key_count: int, responses: DataFrame, pick: Pick = keep_last) -> Lookups:
     """Each distinct ``entity_id``'s newest response, or whichever ``pick`` chooses. Having none is a failure.

@@ -47,6 +47,8 @@ class Batch:
 
 @dataclass(frozen=True)
 class RunReport:
+    """What a run read and loaded, and the size of history and the cursor afterwards."""
+
     changes: int
     changed_keys: int
     loaded: int
@@ -58,12 +60,10 @@ class RunReport:
 class LookupsFailed(RuntimeError):
     """A run was given up before its first write. ``bad_keys`` lists every cause."""
 
-    def __init__(self, batch: Batch):
+    def __init__(self, message: str, batch: Batch):
+        super().__init__(message)
         self.batch = batch
         self.bad_keys = batch.lookups.failures()
-        reasons = self.bad_keys.groupBy("reason").agg(F.count("*"), F.min("request_id")).collect()
-        causes = ", ".join(f"{count} {reason} (such as {example})" for reason, count, example in sorted(reasons))
-        super().__init__(f"{batch.lookups.failed} of {batch.lookups.keys} lookups failed: {causes}")
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ class IngestJob:
         )
         batch = Batch(look_up(keys, taken["changed_keys"], responses, pick), taken["changes"], taken["last_id"])
         if batch.lookups.failed:
-            raise LookupsFailed(batch)
+            raise LookupsFailed(batch.lookups.describe_failures(), batch)
         return batch
 
     def apply(self, batch: Batch) -> RunReport:
@@ -124,13 +124,10 @@ class IngestJob:
         return update_history(self.store.history, self.store.staging.read(), self.run_time)
 
     def commit_cursor(self, batch: Batch) -> None:
-        commit_cursor(self.store, self.source, batch.last_id, self.run_time)
-
-
-def commit_cursor(store: Store, source: str, last_id: int | None, committed_at: datetime) -> None:
-    """Store one source's cursor. Without an id nothing is written."""
-    if last_id is not None:
-        commit_cursors(store, literal_rows(store.spark, CURSORS.schema, [(source, committed_at, last_id)]))
+        """Store the cursor with the run time, even if it did not move. Without an id nothing is written."""
+        if batch.last_id is not None:
+            cursor = (self.source, self.run_time, batch.last_id)
+            commit_cursors(self.store, literal_rows(self.store.spark, CURSORS.schema, [cursor]))
 
 
 def commit_cursors(store: Store, cursors: DataFrame) -> None:
