@@ -5,8 +5,8 @@ After Kiryo, Niu, du Plessis and Sugiyama, "Positive-Unlabeled Learning with Non
 unlabelled text less the toxic share of it. An estimate below zero can only come from overfitting, and is
 pushed back.
 
-The model is linear in the presence of terms: words and their beginnings. One insult makes a text of any
-length toxic, so counts are not divided by length, and no term counts against toxicity.
+The model is linear in the presence of terms: words, and the beginnings of longer words. One insult makes
+a text of any length toxic, so counts are not divided by length, and no term counts against toxicity.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ _SIGNIFICANT = 16.0
 
 _STEPS = 400
 _STEP_SIZE = 0.05
+# Every term was chosen as telling, so weights start at 1 and are drawn back there, with the force of this
+# many toxic examples. Otherwise a rare insult that always came with a common one would get no weight.
+_PULL_TO_START = 0.1
 
 
 @dataclass(frozen=True)
@@ -55,10 +58,10 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Fit a model on the documents whose label has ``toxic`` 1, against all documents as unlabelled text.
 
-    ``prior`` is the toxic share of the corpus. By default it is the share among all labels, so it must be
-    given if there are only toxic ones. Documents labelled 0 are not needed and never enter the risk; if
-    there are some, they help to tell telling terms from chance ones. At most ``max_examples`` documents of
-    each kind are used, chosen by hash, and the model has at most ``max_terms`` terms.
+    ``prior`` is the toxic share of the corpus. By default it is the share among all labels, but at most a
+    half, so give it if there are only toxic ones. Documents labelled 0 are not needed and never enter the
+    risk; if there are some, they help to tell telling terms from chance ones. At most ``max_examples``
+    documents of each kind are used, chosen by hash, and the model has at most ``max_terms`` terms.
 
     Null labels, labels of unknown documents and rows without an id are ignored. Rows that share an id count
     once, as toxic if any label says so. Without toxic examples, every text gets the same low score.
@@ -115,14 +118,15 @@ def fit_non_negative(present: pa.ListArray, is_toxic: np.ndarray, terms: int, pr
     toxic_mass = prior * is_toxic / is_toxic.sum()
     clean_mass = ~is_toxic / (~is_toxic).sum() - toxic_mass
 
-    parameters = np.append(np.zeros(terms), -1.0)
+    parameters = np.append(np.ones(terms), np.log(prior / (1 - prior)))
     momentum, energy = np.zeros((2, terms + 1))
     for step in range(1, _STEPS + 1):
         margins = np.bincount(rows, parameters[columns], minlength=len(is_toxic)) + parameters[-1]
         scores = (1 + np.tanh(margins / 2)) / 2
         overfitted = clean_mass @ scores < 0
         pull = scores * (1 - scores) * (-clean_mass if overfitted else clean_mass - toxic_mass)
-        gradient = np.append(np.bincount(columns, pull[rows], minlength=terms), pull.sum())
+        to_start = _PULL_TO_START * toxic_mass.max() * (parameters[:-1] - 1)
+        gradient = np.append(np.bincount(columns, pull[rows], minlength=terms) + to_start, pull.sum())
 
         momentum += 0.1 * (gradient - momentum)
         energy += 0.001 * (gradient**2 - energy)
@@ -131,16 +135,17 @@ def fit_non_negative(present: pa.ListArray, is_toxic: np.ndarray, terms: int, pr
     return parameters[:-1], float(parameters[-1])
 
 
+def _terms_of(text: str) -> set[str]:
+    words = set(_WORD.findall(text.lower()))
+    stems = {f" {word[:length]}" for length in _STEM_LENGTHS for word in words if len(word) > length}
+    return stems | {f" {word} " for word in words}
+
+
 def _telling_terms(examples: DataFrame, prior: float, max_terms: int) -> list[str]:
     """The terms whose texts are mostly toxic by the prior's account, most significant first."""
 
     def work(texts: pa.Array) -> list[list[str]]:
-        vocabularies = [set(_WORD.findall(text.lower())) for text in texts.to_pylist()]
-        return [
-            [f" {word} " for word in words]
-            + [f" {stem}" for length in _STEM_LENGTHS for stem in {word[:length] for word in words} if len(stem) == length]
-            for words in vocabularies
-        ]
+        return [list(_terms_of(text)) for text in texts.to_pylist()]
 
     totals = dict.fromkeys(_KINDS, 0) | dict(examples.groupBy("kind").count().take(len(_KINDS)))
     counts = (
@@ -175,7 +180,8 @@ def _terms_present(terms: Sequence[str]) -> Column:
         automaton.make_automaton()
 
         def present(text: str) -> list[int]:
-            return sorted({position for _, position in automaton.iter(f" {' '.join(_WORD.findall(text.lower()))} ")})
+            spaced = f" {' '.join(_WORD.findall(text.lower()))} "
+            return sorted({position for end, position in automaton.iter(spaced) if not spaced.startswith(" ", end + 1)})
 
         return lambda texts: list(map(present, texts.to_pylist()))
 

@@ -17,7 +17,8 @@ def message(doc_id: int) -> str:
 
 def test_some_toxic_examples_and_unlabelled_text_are_enough(spark):
     table = documents(spark, [(doc_id, message(doc_id)) for doc_id in range(600)] + [(0, message(0)), (None, None)])
-    labels = frame(spark, LABELS, [(doc_id, 1) for doc_id in range(0, 300, 5)] + [(0, 1), (1, None), (None, 1), (-7, 1)])
+    odd_labels = [(0, 1), (1, None), (None, 1), (-7, 1)]
+    labels = frame(spark, LABELS, [(doc_id, 1) for doc_id in range(0, 300, 5)] + odd_labels)
     model = learn_toxicity(table, labels, prior=0.2)
 
     unseen = [(doc_id, message(doc_id)) for doc_id in range(1_000, 1_200)]
