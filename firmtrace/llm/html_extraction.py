@@ -53,7 +53,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.4) -> DataFram
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     outlines = over_texts(lambda: lambda texts: list(map(outline, texts.to_pylist())), OUTLINE_TYPE, "html")
     parsed = pages.select("page_id", "url", F.xxhash64(F.coalesce(host, "html")).alias("site"), outlines.alias("page"))
-    parsed = stored(parsed.select("page_id", "url", "site", "page.*").withColumn("layout", F.xxhash64("site", "branches")))
+    parsed = stored(parsed.select("page_id", "url", "site", "page.*", F.xxhash64("page.branches").alias("layout")))
 
     @F.arrow_udf("array<boolean>")
     def prune(layouts: pa.Array) -> pa.Array:
@@ -161,7 +161,8 @@ def _furniture(tree: Sequence[Branch]) -> list[bool]:
 
     labelled, tagged = under((FURNITURE, FURNITURE_LABEL), set()), under((FURNITURE,), set())
     titles = [branch for branch in tree if branch.has_title and not tagged[branch.index]]
-    if not titles or any((branch.has_title or branch.mark == ARTICLE) and not labelled[branch.index] for branch in tree):
+    articles = [branch for branch in tree if branch.has_title or branch.mark == ARTICLE]
+    if not titles or not all(labelled[branch.index] for branch in articles):
         return labelled
     longest = max(tree, key=lambda branch: 0 if tagged[branch.index] else branch.chars * branch.content)
     wrappers = set(_lineage(tree, titles[0])) & set(_lineage(tree, longest))

@@ -27,7 +27,7 @@ def test_lone_pages_fall_back_on_markup_and_links(spark):
     story, aside = "<h1>Title</h1><p>A &amp; <b>b</b>old\n &#x263A; <a href=x>link</a><br><p>Two", prose(1, 60)
     pages = [
         f"<title>t</title><nav>{aside}</nav><article>{story}</article><footer>{aside}</footer>",
-        f"<script>'</p>'</script><style>p{{}}</style><div class='has-sidebar'>{story}</div><div id=adSlot>{aside}</div>",
+        f"<script>'</p>'</script><style>p{{}}</style><div class=has-sidebar>{story}</div><div id=adSlot>{aside}</div>",
         f"<form><div><a href=x>{aside}</a></div><div>{story}<button>Go</button><span hidden>x</span></div></form>",
         f"<main>{story}<section id=comments><article>{aside}</article></section><form>Name</form></main><div>x</div>",
         f"<header><h1>Site</h1></header><div class=post>{story}</div><div>{prose(2, 2)}</div><![odd]><!-- {aside} -->",
@@ -40,5 +40,6 @@ def test_odd_rows(spark):
     long, url = prose(1, 300_000), "http://site.example"
     rows = [(1, url, None), (2, None, ""), (None, None, "bare text"), *[(3, url, "<p>same</p>")] * 6]
     rows += [(4, "deep.example", "<div>" * 5_000 + "bottom"), (5, "long.example", f"</div><p>{long}")]
-    assert extracted(spark, rows) == [(None, "bare text"), (1, ""), (2, ""), *[(3, "same")] * 6, (4, "bottom"), (5, long)]
+    expected = [(None, "bare text"), (1, ""), (2, ""), *[(3, "same")] * 6, (4, "bottom"), (5, long)]
+    assert extracted(spark, rows) == expected
     assert extracted(spark, []) == []
