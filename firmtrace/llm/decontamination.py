@@ -9,16 +9,14 @@ Fingerprints are joined first. Each hit is then extended to the windows that cho
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmtrace.functions.evaluation import let
 from firmtrace.llm.corpus import ascii_lower, or_empty
-from firmtrace.llm.shuffles import stored
-from firmtrace.scratch import counted
-
-# Beyond this many benchmark fingerprints, those of the corpus are shuffled to meet them.
-MAX_BROADCAST_FINGERPRINTS = 4_000_000
+from firmtrace.llm.shuffles import key_table, stored
 
 # Lower-case ASCII letters, digits, and all that is not ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -37,94 +35,111 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     without an id hits words but is not listed. Without items nothing is hit, and without documents the
     result is empty.
     """
-    return _overlaps(documents, benchmark, window, gram).select("key.doc_id", "n_words", "n_hit", "spans", "item_ids")
+    scanned, hits = _search(documents, benchmark, window, gram)
+    return scanned.join(hits, "key", "left").select(
+        "key.doc_id",
+        "n_words",
+        F.coalesce(F.array_size("places"), F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce(_stretches(F.col("places")), F.array()).alias("spans"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+    )
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
     """The rows in which ``find_contamination`` hits no word."""
-    tainted = stored(_overlaps(documents, benchmark, window, gram).where(F.col("n_hit") > 0).select("key"))
+    _, hits = _search(documents, benchmark, window, gram)
+    tainted = key_table(hits.select("key"))
     return documents.join(tainted, _key(documents) == tainted["key"], "left_anti")
 
 
-def _overlaps(documents: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
-    windows = stored(_item_windows(benchmark, window, gram))
-    widths = [row.width for row in windows.select("width").distinct().take(window)] or [window]
+def _search(documents: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
+    """Every document's ``key`` with its ``n_words``, and those that are hit with their ``places`` and ``item_ids``."""
+    items = benchmark.select("item_id", _words()).withColumn("width", F.least(F.size("words"), F.lit(window)))
+    widths = [row.width for row in items.select("width").distinct().take(window + 1) if row.width] or [window]
+    windows = stored(_item_windows(items, widths, gram))
+    known = key_table(windows.select("fingerprint", F.lit(True).alias("known")).distinct())
+
     texts = documents.select(_key(documents).alias("key"), "text")
-    scanned = stored(_matching_runs(texts, windows, widths, gram))
+    fingerprints = F.array_distinct(F.concat(*[_fingerprints(width, gram) for width in widths]))
+    scanned = stored(
+        texts.select("key", _words())
+        .withColumn("n_words", F.size("words").cast("long"))
+        .select("key", "n_words", F.explode_outer(fingerprints).alias("fingerprint"))
+        .join(known, "fingerprint", "left")
+        .groupBy("key", "n_words")
+        .agg(F.bool_or("known").alias("is_suspect"))
+    )
 
-    suspects = texts.join(stored(scanned.where(F.size("runs") > 0)), "key").withColumn("words", _words("text"))
-    extended = suspects.select("key", F.inline(F.flatten(F.transform("runs", _run_windows))))
+    suspects = texts.join(key_table(scanned.where("is_suspect").select("key")), "key").select("key", _words())
     covered = F.sequence("start", F.col("start") + F.col("width") - 1)
-    hits = (
-        extended.join(windows, ["fingerprint", "passage"])
+    return scanned, (
+        suspects.select("key", F.inline(F.concat(*[_runs(width, gram) for width in widths])))
+        .join(known, "fingerprint")
+        .select("key", "fingerprint", "width", "first", F.posexplode(_passages()).alias("offset", "passage"))
+        .withColumn("start", F.col("first") + F.col("offset"))
+        .join(windows, ["fingerprint", "passage"])
         .groupBy("key")
         .agg(_sorted_union(covered).alias("places"), _sorted_union(F.col("item_ids")).alias("item_ids"))
     )
-    return scanned.join(hits, "key", "left").select(
-        "key",
-        "n_words",
-        F.coalesce(F.array_size("places"), F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce(_stretches(F.col("places")), F.array()).alias("spans"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-    )
 
 
-def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
-    """Every distinct window of the items: its ``passage``, ``width``, ``fingerprint`` and ``item_ids``."""
-    items = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") > 0)
-    width = F.least(F.size("words"), F.lit(window))
-    windows = items.select("item_id", F.explode(_slide(F.col("words"), width, lambda words: words)).alias("words"))
-    return windows.groupBy(
-        F.concat_ws(" ", "words").alias("passage"),
-        width.alias("width"),
-        F.array_min(_slide(F.col("words"), F.least(width, F.lit(gram)), F.xxhash64)).alias("fingerprint"),
-    ).agg(F.collect_set("item_id").alias("item_ids"))
-
-
-def _matching_runs(texts: DataFrame, windows: DataFrame, widths: list[int], gram: int) -> DataFrame:
-    """Per ``key``: ``n_words``, and the ``runs`` of windows whose fingerprint some item has."""
-    known, known_count = counted(windows.select("fingerprint", F.lit(True).alias("known")).distinct())
-    if known_count <= MAX_BROADCAST_FINGERPRINTS:
-        known = F.broadcast(known)
-
-    runs = F.concat(*[_winnow(F.col("words"), width, min(gram, width)) for width in widths])
-    fingerprints = texts.select("key", _words("text").alias("words")).withColumn("n_words", F.size("words"))
-    fingerprints = fingerprints.select("key", "n_words", F.posexplode_outer(runs).alias("number", "run"))
-    # Every text's first row stays as well, so that one pass over the corpus also counts its words.
-    matched = fingerprints.join(known, F.col("run.fingerprint") == F.col("fingerprint"), "left").where(
-        F.col("known") | (F.coalesce("number", F.lit(0)) == 0)
-    )
-    return matched.groupBy("key").agg(
-        F.max("n_words").cast("long").alias("n_words"), F.collect_set(F.when(F.col("known"), F.col("run"))).alias("runs")
+def _item_windows(items: DataFrame, widths: list[int], gram: int) -> DataFrame:
+    """Every distinct window of the items: its ``fingerprint``, ``passage`` and ``item_ids``."""
+    fingerprints = F.coalesce(*[F.when(F.col("width") == width, _fingerprints(width, gram)) for width in widths])
+    return (
+        items.where(F.col("width") > 0)
+        .withColumns({"fingerprint": fingerprints, "passage": _passages()})
+        .select("item_id", F.inline(F.arrays_zip("fingerprint", "passage")))
+        .groupBy("fingerprint", "passage")
+        .agg(F.collect_set("item_id").alias("item_ids"))
     )
 
 
-def _winnow(words: Column, width: int, gram: int) -> Column:
-    """The runs of consecutive windows that have one ``fingerprint``, from the ``first`` start to the ``last``."""
+def _fingerprints(width: int, gram: int) -> Column:
+    """The fingerprint of every window of ``width`` of the ``words``."""
+    words, gram = F.col("words"), min(gram, width)
+    hashes = _slide(words, gram, F.xxhash64) if gram > 1 else F.transform(words, lambda word: F.xxhash64(word))
+    return F.when(F.size(words) >= width, _slide(hashes, width - gram + 1, F.least)).otherwise(F.array())
+
+
+def _slide(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Every ``width`` consecutive ``values`` combined, from halves that may overlap. There must be that many."""
+
+    def with_neighbour(distance: int, spans: Column) -> Column:
+        left, right = (F.slice(spans, start, F.size(spans) - distance) for start in (1, 1 + distance))
+        return F.zip_with(left, right, lambda one, other: combine(one, other))
+
+    covered = 1
+    while covered < width:
+        distance = min(covered, width - covered)
+        values, covered = let(values, partial(with_neighbour, distance)), covered + distance
+    return values
+
 
-    def runs(minima: Column) -> Column:
+def _runs(width: int, gram: int) -> Column:
+    """The runs of consecutive windows that have one ``fingerprint``: where the ``first`` starts, and all ``words``."""
+
+    def runs(fingerprints: Column) -> Column:
         def run(first: Column, following: Column) -> Column:
+            length = F.coalesce(following, F.size(fingerprints)) - first + width - 1
             return F.struct(
-                F.get(minima, first).alias("fingerprint"),
+                F.get(fingerprints, first).alias("fingerprint"),
                 F.lit(width).alias("width"),
                 first.alias("first"),
-                (F.coalesce(following, F.size(minima)) - 1).alias("last"),
+                F.slice("words", first + 1, length).alias("words"),
             )
 
-        starts = F.sequence(F.lit(0), F.size(minima) - 1)
-        changes = F.filter(starts, lambda start: ~F.get(minima, start).eqNullSafe(F.get(minima, start - 1)))
-        return _once(changes, lambda firsts: F.transform(firsts, lambda first, at: run(first, F.get(firsts, at + 1))))
-
-    least_hashes = _once(_slide(words, gram, F.xxhash64), lambda hashes: _slide(hashes, width - gram + 1, F.array_min))
-    return F.when(F.size(words) >= width, _once(least_hashes, runs)).otherwise(F.array())
+        changes = F.transform(fingerprints, lambda own, at: F.when(~own.eqNullSafe(F.get(fingerprints, at - 1)), at))
+        firsts = F.filter(changes, lambda start: start.isNotNull())
+        return let(firsts, lambda starts: F.transform(starts, lambda start, at: run(start, F.get(starts, at + 1))))
 
+    return let(_fingerprints(width, gram), runs)
 
-def _run_windows(run: Column) -> Column:
-    def window(start: Column) -> Column:
-        passage = F.concat_ws(" ", F.slice("words", start + 1, run["width"]))
-        return F.struct(run["fingerprint"].alias("fingerprint"), passage.alias("passage"), start.alias("start"))
 
-    return F.transform(F.sequence(run["first"], run["last"]), window)
+def _passages() -> Column:
+    """The text of every window of ``width`` of the ``words``."""
+    starts = F.sequence(F.lit(1), F.size("words") - F.col("width") + 1)
+    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice("words", start, F.col("width"))))
 
 
 def _stretches(places: Column) -> Column:
@@ -138,19 +153,8 @@ def _key(documents: DataFrame) -> Column:
     return F.struct(documents["doc_id"], F.xxhash64(or_empty(documents["text"])).alias("text_hash"))
 
 
-def _words(text: str) -> Column:
-    return F.regexp_extract_all(ascii_lower(or_empty(text)), F.lit(_WORD), 0)
-
-
-def _slide(values: Column, width: Column | int, function: Callable[[Column], Column]) -> Column:
-    """``function`` of every ``width`` consecutive ``values``, of which there must be that many."""
-    starts = F.sequence(F.lit(1), F.size(values) - width + 1)
-    return F.transform(starts, lambda start: function(F.slice(values, start, width)))
-
-
-def _once(value: Column, function: Callable[[Column], Column]) -> Column:
-    """``function(value)``, without computing ``value`` anew for each element of a loop that mentions it."""
-    return F.transform(F.array(value), function)[0]
+def _words() -> Column:
+    return F.regexp_extract_all(ascii_lower(or_empty("text")), F.lit(_WORD), 0).alias("words")
 
 
 def _sorted_union(arrays: Column) -> Column:

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmtrace.scratch import materialize
+from firmtrace.scratch import counted, materialize
 from firmtrace.session import temporarily
 
+# The most keys that are ever broadcast: a few hundred megabytes in a hash table.
+MAX_BROADCAST_KEYS = 5_000_000
+
 _FRUGAL_WRITES = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -24,6 +27,16 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def key_table(keys: DataFrame) -> DataFrame:
+    """Store rows of a few numbers each for a join with texts, and broadcast them if a count shows they are few.
+
+    That spares the texts a shuffle. Beyond the limit the join is one with any other ``stored`` table.
+    """
+    with temporarily(keys.sparkSession, _FRUGAL_WRITES):
+        keys, count = counted(keys)
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join ``lookup``, which has one row per ``key``, to ``rows``, of which one key may hold most.
 

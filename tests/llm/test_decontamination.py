@@ -3,7 +3,7 @@ from unittest.mock import patch
 
 import pytest
 
-from firmtrace.llm import decontamination
+from firmtrace.llm import shuffles
 from firmtrace.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.support import documents, overlaps_by_brute_force, prose
 from tests.support import frame, tuples
@@ -20,7 +20,7 @@ def test_overlaps_match_brute_force_where_hashes_tie_all_the_time(spark, gram, b
 
     items = list(enumerate(babble(words) for words in (0, 7, 9, 10, 11, 14, 25)))
     texts = dict(enumerate(babble(dice.randint(0, 80)) for _ in range(150)))
-    with patch.object(decontamination, "MAX_BROADCAST_FINGERPRINTS", broadcast_limit):
+    with patch.object(shuffles, "MAX_BROADCAST_KEYS", broadcast_limit):
         found = find_contamination(documents(spark, list(texts.items())), frame(spark, ITEMS, items), gram=gram)
     assert tuples(found.drop("spans")) == overlaps_by_brute_force(texts, items)
 
