@@ -132,7 +132,9 @@ def kept_branches(tree: Sequence[Branch], min_importance: float) -> list[bool]:
     furniture = _furniture(tree)
     chars = [0.0 if furniture[branch.index] else branch.chars for branch in tree]
     weight = [own * branch.content for own, branch in zip(chars, tree)]
-    core = max(tree, key=lambda branch: weight[branch.index])
+    titled = _holding(tree, [branch.has_title and not furniture[branch.index] for branch in tree])
+    declared = _within(tree, [branch.mark == ARTICLE and titled[branch.index] for branch in tree])
+    core = max(tree, key=lambda branch: (declared[branch.index], weight[branch.index]))
     threshold = min_importance * core.content
 
     importance = [0.0] * len(tree)
@@ -142,7 +144,7 @@ def kept_branches(tree: Sequence[Branch], min_importance: float) -> list[bool]:
         chars[branch.parent] += chars[branch.index]
         weight[branch.parent] += chars[branch.index] * importance[branch.index]
 
-    top, spine = _article(tree, core, furniture), {branch.index for branch in _lineage(tree, core)}
+    top, spine = _article(tree, core, titled), {branch.index for branch in _lineage(tree, core)}
     standing = [False] * len(tree)
     for branch in tree:
         important = branch.index in spine or importance[branch.index] >= threshold
@@ -152,32 +154,42 @@ def kept_branches(tree: Sequence[Branch], min_importance: float) -> list[bool]:
 
 def _furniture(tree: Sequence[Branch]) -> list[bool]:
     """Whether each branch lies in furniture. A form or label around the only title is a wrapper instead."""
-
-    def under(marks: tuple[int, ...], wrappers: set[int]) -> list[bool]:
-        inside = [False] * len(tree)
-        for branch in tree[1:]:
-            inside[branch.index] = inside[branch.parent] or (branch.mark in marks and branch.index not in wrappers)
-        return inside
-
-    labelled, tagged = under((FURNITURE, FURNITURE_LABEL), set()), under((FURNITURE,), set())
+    is_marked = [branch.mark in (FURNITURE, FURNITURE_LABEL) for branch in tree]
+    labelled, tagged = _within(tree, is_marked), _within(tree, [branch.mark == FURNITURE for branch in tree])
     titles = [branch for branch in tree if branch.has_title and not tagged[branch.index]]
     articles = [branch for branch in tree if branch.has_title or branch.mark == ARTICLE]
     if not titles or not all(labelled[branch.index] for branch in articles):
         return labelled
     longest = max(tree, key=lambda branch: 0 if tagged[branch.index] else branch.chars * branch.content)
     wrappers = set(_lineage(tree, titles[0])) & set(_lineage(tree, longest))
-    return under((FURNITURE, FURNITURE_LABEL), {branch.index for branch in wrappers})
+    return _within(tree, [is_marked[branch.index] and branch not in wrappers for branch in tree])
+
+
+def _article(tree: Sequence[Branch], core: Branch, titled: Sequence[bool]) -> Branch:
+    """The nearest branch around ``core`` that holds a title or is tagged as the article.
+
+    Failing that it is the widest that is labelled as one, or else the root.
+    """
+    lineage = _lineage(tree, core)
+    nearest = [branch for branch in lineage if branch.mark == ARTICLE or titled[branch.index]]
+    widest = [branch for branch in reversed(lineage) if branch.mark == ARTICLE_LABEL]
+    return [*nearest, *widest, tree[0]][0]
+
+
+def _within(tree: Sequence[Branch], chosen: Sequence[bool]) -> list[bool]:
+    """Whether each branch, or one around it, is ``chosen``."""
+    within = list(chosen)
+    for branch in tree[1:]:
+        within[branch.index] |= within[branch.parent]
+    return within
 
 
-def _article(tree: Sequence[Branch], core: Branch, furniture: Sequence[bool]) -> Branch:
-    """The branch around ``core`` that markup calls the article, else the root. A label needs a title in it."""
-    titled = [branch.has_title and not furniture[branch.index] for branch in tree]
+def _holding(tree: Sequence[Branch], chosen: Sequence[bool]) -> list[bool]:
+    """Whether each branch, or one inside it, is ``chosen``."""
+    holding = list(chosen)
     for branch in reversed(tree[1:]):
-        titled[branch.parent] |= titled[branch.index]
-    for branch in _lineage(tree, core):
-        if branch.mark == ARTICLE or (branch.mark == ARTICLE_LABEL and titled[branch.index]):
-            return branch
-    return tree[0]
+        holding[branch.parent] |= holding[branch.index]
+    return holding
 
 
 def _lineage(tree: Sequence[Branch], branch: Branch) -> list[Branch]:

@@ -1,7 +1,7 @@
 """A web page as a tree of layout branches and the blocks of text in them.
 
-Paragraphs, headings and the like are the content of the branch around them. Siblings with the same tag
-and labels are one branch, so that a list of any length has the same outline on every page.
+Plain paragraphs, headings and list items are the content of the branch around them, so that an article of
+any length has the same outline. Other elements are told apart by tag, labels and order among their like.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ _FURNITURE_TAGS = frozenset("nav menu header footer aside dialog".split())
 _BOXES = _FURNITURE_TAGS | frozenset(
     "main article section div center form fieldset details figure hgroup ul ol dl table tr td th".split()
 )
+_TABLE_PARTS = frozenset("tr td th".split())
 _LINE_BREAKS = frozenset("br hr".split())
 _VOID = _LINE_BREAKS | frozenset("area base col embed img input link meta source track wbr".split())
 _UNREAD = frozenset("title script style noscript template svg iframe object select textarea button".split())
@@ -76,7 +77,7 @@ class _Branch:
 class _Element:
     tag: str
     branch: _Branch
-    unlabelled_children: int = 0
+    names_so_far: dict[str, int] = field(default_factory=dict)
 
 
 class _Reader(HTMLParser):
@@ -149,13 +150,12 @@ class _Reader(HTMLParser):
         mark = _mark(tag, attributes, words, parent.in_article)
         name = ".".join([tag, *words])
         parent.children.append(name)
-        if tag in _TEXT_BLOCKS and mark not in (FURNITURE, FURNITURE_LABEL):
+        is_text = tag in _HEADINGS or (tag in _TEXT_BLOCKS and not words)
+        if (is_text or (tag in _TABLE_PARTS and parent.in_article)) and mark not in (FURNITURE, FURNITURE_LABEL):
             parent.has_title |= tag == "h1"
             return parent
-        if name in ("div", "td"):
-            around.unlabelled_children += 1
-            name += str(around.unlabelled_children)
-        path = _hash(f"{name} {mark}", parent.path)
+        around.names_so_far[name] = 1 if tag == "article" else around.names_so_far.get(name, 0) + 1
+        path = _hash(f"{name} {mark} {around.names_so_far[name]}", parent.path)
         if path not in self.branches:
             in_article = parent.in_article or mark in (ARTICLE, ARTICLE_LABEL)
             self.branches[path] = _Branch(len(self.branches), path, parent.index, mark, in_article)

@@ -23,6 +23,21 @@ def test_a_template_without_telling_markup_is_learned_from_its_own_site(spark):
     assert extracted(spark, rows) == [*expected, (40, slogan)]
 
 
+def test_text_that_varies_outside_the_titled_branch_is_not_the_article(spark):
+    templates = [
+        "<div class=c1>{menu}</div><div class=c2>{story}</div><div class=c3><p>{comment}</div>",
+        "<table><tr><td>{menu}<tr><td>{story}<tr><td>{comment}</table>",
+        "<article>{story}<p class=x>{menu}</article><div>{comment} {comment} {comment}</div>",
+    ]
+    rows, expected = [], []
+    for page_id in range(30):
+        title, text = prose(page_id, 4), prose(100 + page_id, 40)
+        parts = {"menu": prose(-1, 9), "story": f"<h1>{title}</h1><p>{text}", "comment": prose(200 + page_id, 25)}
+        rows.append((page_id, f"http://site{page_id % 3}.example", templates[page_id % 3].format(**parts)))
+        expected.append((page_id, f"{title}\n{text}"))
+    assert extracted(spark, rows) == expected
+
+
 def test_lone_pages_fall_back_on_markup_and_links(spark):
     story, aside = "<h1>Title</h1><p>A &amp; <b>b</b>old\n &#x263A; <a href=x>link</a><br><p>Two", prose(1, 60)
     pages = [
