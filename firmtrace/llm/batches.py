@@ -35,7 +35,7 @@ def over_texts(start: Callable[[], Worker], result_type: str, text: Column | str
             for chunk in _chunks(batch):
                 yield pa.array(work(*chunk.flatten()), arrow_type)
 
-    return F.arrow_udf(apply, spark_type)(F.struct(or_empty(text), *others))
+    return F.arrow_udf(apply, spark_type)(F.struct(F.make_valid_utf8(or_empty(text)), *others))
 
 
 def _chunks(rows: pa.StructArray) -> Iterator[pa.StructArray]:
