@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_ISO_INSTANT = _ISO_DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
+_ISO_MINUTE = r"T[0-9]{2}:[0-9]{2}"
+_ISO_INSTANT = _ISO_DATE + _ISO_MINUTE + r"(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
 
 
 def json_type(sql_type: Column) -> Column:
@@ -28,6 +29,11 @@ def json_boolean(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
 
 
+def json_string(value: Column) -> Column:
+    """A variant's value if it is a JSON string. Anything else is null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
 def is_set(value: Column) -> Column:
     """Whether a variant is present and not the JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)
@@ -39,5 +45,6 @@ def iso_date(text: Column) -> Column:
 
 
 def iso_instant(text: Column) -> Column:
-    """A real ISO 8601 date and time with an offset, else null."""
-    return F.when(text.rlike(rf"\A{_ISO_INSTANT}\z"), text.try_cast("timestamp"))
+    """A real ISO 8601 date and time with an offset, else null. The seconds may be left out."""
+    with_seconds = F.regexp_replace(text, f"{_ISO_MINUTE}(?!:)", "$0:00")
+    return F.when(text.rlike(rf"\A{_ISO_INSTANT}\z"), with_seconds.try_cast("timestamp"))

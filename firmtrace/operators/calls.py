@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import MapType, StringType, StructType
 
-from firmtrace.functions.evaluation import computed_once, let
+from firmtrace.functions.evaluation import computed_once
+from firmtrace.functions.json_text import fitted, read_object
 from firmtrace.functions.times import utc_day
 
 OK = 200
@@ -32,20 +37,34 @@ def with_document(calls: DataFrame, schema: StructType | MapType) -> DataFrame:
     It is null unless the call succeeded and the body is exactly one well-formed JSON object. Unknown
     fields are ignored. A field or list element of the wrong shape is null and spoils nothing else.
     """
-    # Spark's parsers stop at the end of the first value. Putting a second element behind the
-    # document makes them read on, so that trailing text is noticed.
-    wrapped = F.when(succeeded(), F.concat(F.lit('{"items":['), "body", F.lit(",null]}")))
-    envelope = StructType().add("items", ArrayType(schema)).add("mismatch", StringType())
-
-    def items(parsed: Column) -> Column:
-        # from_json is the faster parser but cannot tell bad syntax from a mistyped field. The few
-        # texts that it hands back are read again as variants, which can.
-        reread = F.try_variant_get(F.try_parse_json(parsed["mismatch"]), "$.items", ArrayType(schema).simpleString())
-        return F.when(parsed["mismatch"].isNull(), parsed["items"]).otherwise(reread)
-
-    both = let(F.from_json(wrapped, envelope, _STANDARD_JSON), items)
-    document = let(both, lambda found: F.when(F.size(found) == 2, found[0]))
-    return calls.withColumn("document", computed_once(document)).drop("body")
+    # Spark's parser stops at the end of the first value. So the body goes into a map, between two names
+    # that it cannot know; they come out as the only two keys just when the body is one whole value.
+    before, after = uuid.uuid4().hex, uuid.uuid4().hex
+    wrapped = F.when(succeeded(), F.concat(F.lit(f'{{"sealed":{{"{before}":'), "body", F.lit(f',"{after}":null}}}}')))
+    envelope = StructType().add("sealed", MapType(StringType(), schema)).add("mismatch", StringType())
+    parsed = calls.withColumn("parsed", computed_once(F.from_json(wrapped, envelope, _STANDARD_JSON)))
+
+    is_read = F.isnull("parsed.mismatch") & (F.map_keys("parsed.sealed") == F.lit([before, after]))
+    unread = F.when(~is_read.eqNullSafe(True) & succeeded(), F.make_valid_utf8("body"))
+    sorted_out = parsed.withColumns({"parsed": F.when(is_read, F.col("parsed.sealed")[before]), "body": unread})
+    document = F.coalesce("parsed", F.from_json(_fitted_to(schema, F.col("body")), schema))
+    return sorted_out.withColumn("document", computed_once(document)).drop("body", "parsed")
+
+
+def _fitted_to(schema: StructType | MapType, body: Column) -> Column:
+    """A well-formed object rewritten to fit ``schema``; null for any other body.
+
+    Spark's parser refuses mistyped fields, great depth and long numbers just as it does bad syntax. Only
+    the few bodies that it refuses are sent here, to a reader that can tell these apart.
+    """
+
+    def rewrite(bodies: pa.Array) -> pa.Array:
+        distinct = bodies.dictionary_encode()
+        documents = map(read_object, distinct.dictionary.to_pylist())
+        texts = [None if document is None else json.dumps(fitted(document, schema)) for document in documents]
+        return pa.array(texts, pa.string()).take(distinct.indices)
+
+    return F.arrow_udf(rewrite, StringType())(body)
 
 
 def parse_pages(pages: DataFrame, schema: StructType) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from firmtrace.functions.documents import is_set, iso_date, json_boolean, json_type, outer_type
+from firmtrace.functions.documents import is_set, iso_date, json_boolean, json_string, json_type, outer_type
 from firmtrace.functions.evaluation import computed_once
 from firmtrace.operators.calls import GONE, NOT_FOUND, OK, succeeded, with_document
 from firmtrace.operators.keyed import keep_last
 from firmtrace.operators.timeline import NEAREST, Timeline, earlier, previous
-from firmtrace.sources.schemas import ANY_JSON, DELETED_CLASS, ENTITY_DOCUMENT, STAGING, STRING
+from firmtrace.scratch import counted
+from firmtrace.sources.schemas import ANY_JSON, DELETED_CLASS, ENTITY_DOCUMENT, STAGING, STRING, layout
 
 LOAD, TOMBSTONE, SKIP, FAIL = "load", "tombstone", "skip", "fail"
 
@@ -92,9 +93,8 @@ def staging_rows(interpreted: DataFrame) -> DataFrame:
 def deletions(responses: DataFrame) -> DataFrame:
     """The entities whose newest row is deleted: how that was told, since when, and their last live name."""
     rows = interpret(responses).where(gives_row())
-    rows = rows.select("entity_id", *RESPONSE_ORDER, "name", "is_deleted", "deleted_on", "signal")
-    line = Timeline(responses.withColumnRenamed("request_id", "entity_id"), "entity_id", RESPONSE_ORDER)
-    scanned = line.scan(
+    rows, row_count = counted(rows.select("entity_id", *RESPONSE_ORDER, "name", "is_deleted", "deleted_on", "signal"))
+    scanned = Timeline(rows, "entity_id", RESPONSE_ORDER, row_count).scan(
         rows,
         was_deleted=previous("is_deleted"),
         last_live=earlier(NEAREST, F.when(~F.col("is_deleted"), F.struct("name"))),
@@ -113,6 +113,20 @@ def deletions(responses: DataFrame) -> DataFrame:
     )
 
 
+def removed_entities(responses: DataFrame) -> DataFrame:
+    """The entities whose newest row is a tombstone, with ``gone_at``, when that was fetched."""
+    rows = interpret(responses).where(gives_row()).select("entity_id", *RESPONSE_ORDER, "route")
+    removed = keep_last(rows, ["entity_id"], RESPONSE_ORDER).where(F.col("route") == TOMBSTONE)
+    return removed.select("entity_id", F.col("fetched_at").alias("gone_at"))
+
+
+def with_subject(responses: DataFrame) -> DataFrame:
+    """Replace ``status`` and ``body`` by the ``entity_id`` that the body names in a string, or else the request."""
+    documents = with_document(responses.withColumn("status", F.lit(OK)), layout(organisasjonsnummer=ANY_JSON))
+    subject = F.coalesce(json_string(F.col("document.organisasjonsnummer")), "request_id")
+    return documents.withColumn("entity_id", subject).drop("status", "document")
+
+
 def redirects(responses: DataFrame) -> DataFrame:
     """The requested keys whose newest good document describes another entity, and how often that was seen.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from firmtrace.functions.json_text import as_text, read_object
 from firmtrace.operators.calls import OK
 from firmtrace.sources.schemas import INT, STRING, TREE_CHILDREN, TREE_NODE_FIELDS, layout
 
@@ -25,15 +25,6 @@ def tree_nodes(body: Column) -> Column:
     """
     children_field, node_fields = TREE_CHILDREN, dict(TREE_NODE_FIELDS)
 
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def parse(text: str | None) -> object:
-        try:
-            return json.loads(text or "", parse_int=str, parse_float=str, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return None
-
     def descendants(top: dict) -> Iterator[tuple]:
         stack = [(0, top)]
         while stack:
@@ -44,25 +35,25 @@ def tree_nodes(body: Column) -> Column:
             if children and isinstance(children, list):
                 stack += [(depth + 1, child if isinstance(child, dict) else {}) for child in reversed(children)]
 
-    def as_text(values: list) -> pa.Array:
+    def text_array(values: list) -> pa.Array:
         try:
             return pa.array(values, pa.string())
         except (pa.ArrowTypeError, UnicodeError):
-            texts = [value if value is None or isinstance(value, str) else json.dumps(value) for value in values]
+            texts = map(as_text, values)
             return pa.array([text and text.encode(errors="replace").decode() for text in texts], pa.string())
 
     def flatten(bodies: pa.Array) -> pa.Array:
         # All members of a group return the same tree, so each distinct body of a batch is read once.
         distinct = bodies.dictionary_encode()
         visited, offsets, unreadable = [], [0], []
-        for top in map(parse, distinct.dictionary.to_pylist()):
-            if isinstance(top, dict):
+        for top in map(read_object, distinct.dictionary.to_pylist()):
+            if top is not None:
                 visited.extend(descendants(top))
             offsets.append(len(visited))
-            unreadable.append(not isinstance(top, dict))
+            unreadable.append(top is None)
         names = ["depth", *node_fields]
         depths, *texts = ([node[index] for node in visited] for index in range(len(names)))
-        nodes = pa.StructArray.from_arrays([pa.array(depths, pa.int32()), *map(as_text, texts)], names)
+        nodes = pa.StructArray.from_arrays([pa.array(depths, pa.int32()), *map(text_array, texts)], names)
         trees = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), nodes, mask=pa.array(unreadable, pa.bool_()))
         return trees.take(distinct.indices)
 

@@ -89,6 +89,8 @@ SEARCH_HIT = layout(
     organisasjonsnummer=STRING, naeringskode1=layout(kode=STRING), konkurs=ANY_JSON, erIKonsern=ANY_JSON
 )
 SEARCH_PAGE = layout(_embedded=layout(enheter=ArrayType(SEARCH_HIT)))
+LISTING_HIT = layout(organisasjonsnummer=ANY_JSON, navn=ANY_JSON, naeringskode1=layout(kode=ANY_JSON), konkurs=ANY_JSON)
+LISTING_PAGE = layout(_embedded=layout(enheter=ArrayType(LISTING_HIT)))
 ENTITY_DOCUMENT = layout(
     organisasjonsnummer=STRING,
     navn=STRING,

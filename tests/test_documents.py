@@ -1,11 +1,15 @@
 """Entity documents, feed pages and group trees. All bodies, the broken ones too, are made up for the test."""
 
 import json
+import random
 from datetime import date
+from functools import partial
 
 from pyspark.sql import functions as F
 
+from firmtrace.functions.json_text import as_text, read_without_recursion
 from firmtrace.operators import responses
+from firmtrace.operators.calls import daily_outcomes
 from firmtrace.operators.edges import latest_edges
 from firmtrace.operators.trees import parse_trees, tree_edges
 from firmtrace.plans.loading import UNREADABLE_FEED_PAGES, load_feed_pages
@@ -59,6 +63,16 @@ def test_the_first_reason_to_fail_is_given(spark):
         key + ', "konkurs": null, "slettedato": null}': None,
         key + ', "konkurs": "no", "konkurs": true}': None,
         key + ', "slettedato": "0001-01-01"}': None,
+        key + ', "x": 1, "x": 2, "forretningsadresse": ["a"]}': None,
+        key + ', "x": ' + "[" * 30_000 + "]" * 30_000 + "}": None,
+        key + ', "navn": ' + "[" * 30_000 + "]" * 30_000 + "}": None,
+        key + ', "x": ' + "9" * 5_000 + "}": None,
+        key + ', "konkurs": {"a": 1, "a": 2}}': "bad_flag",
+        key + ', "x": ' + "[" * 30_000 + "]" * 29_999 + "}": "malformed",
+        key + "},null]} junk": "malformed",
+        key + "}}} junk": "malformed",
+        key + '}, "more": {}': "malformed",
+        '{}}, "sealed": {"again": ' + key + "}": "malformed",
         key: "malformed",
         key + "} x": "malformed",
         key + "}]}": "malformed",
@@ -78,17 +92,35 @@ def test_the_first_reason_to_fail_is_given(spark):
 
 
 def test_a_field_named_twice_is_profiled_once(spark):
-    profile = responses.field_profile(calls(spark, "entity_responses", [(200, '{"a": 1, "A": null, "a": "1"}')]))
-    assert tuples(profile, "field", "json_type", "documents") == [("A", "null", 1), ("a", "string", 1)]
+    bodies = ['{"a": 1, "A": null, "a": "1"}', '{"a": {"x": 1, "x": 2}, "b": 1}']
+    profile = responses.field_profile(calls(spark, "entity_responses", [(200, body) for body in bodies]))
+    fields = tuples(profile, "field", "json_type", "documents")
+    assert fields == [("A", "null", 1), ("a", "object", 1), ("a", "string", 1), ("b", "number", 1)]
+
+
+def test_reading_without_recursion_agrees_with_the_standard_reader():
+    def outcome(read, text):
+        try:
+            return [read(text)]
+        except ValueError:
+            return None
+
+    dice, pieces = random.Random(0), [*"{}[][],: ", '"a":', '"b"', "1.50", "null", "[]", '{"a":']
+    texts = ["".join(dice.choices(pieces, k=dice.randint(0, 7))) for _ in range(30_000)]
+    expected = [outcome(partial(json.loads, parse_float=str), text) for text in texts]
+    assert [outcome(read_without_recursion, text) for text in texts] == expected
+    compact = '{"a":[1.50,"é",null,{}],"b":[]}'
+    assert as_text(read_without_recursion(compact)) == compact
 
 
 def test_feed_pages_are_loaded_once_and_unreadable_ones_set_aside(spark, store):
-    notices = [{"oppdateringsid": 11, "dato": "2026-08-20T02:00:00+02:00"}, {}]
+    notices = [{"oppdateringsid": 11, "dato": "2026-08-20T02:00:00+02:00"}, {}, {"dato": "2026-08-20T02:00Z"}]
     good = json.dumps({"_embedded": {"oppdaterteEnheter": notices}})
     answers = {1: (200, good), 2: (500, good), 3: (200, good[:-1]), 4: (200, "{}")}
     pages = frame(spark, "feed_pages", [(page_id, at(), *answer) for page_id, answer in answers.items()])
     for _ in range(2):
-        assert tuples(load_feed_pages(store, pages)) == [(1, 0, 11, None, at()), (1, 1, None, None, None)]
+        loaded = tuples(load_feed_pages(store, pages))
+        assert loaded == [(1, 0, 11, None, at()), (1, 1, None, None, None), (1, 2, None, None, at(2))]
     assert tuples(store.table(UNREADABLE_FEED_PAGES).read(), "page_id", "reason") == [(2, "http"), (3, "malformed")]
 
 
@@ -108,9 +140,11 @@ def test_trees_are_walked_in_pre_order_and_the_last_sighting_wins(spark):
 
 def test_a_very_deep_tree_is_read_to_the_bottom(spark):
     level = '{"parentOrganisasjonsnummer": "%d", "organisasjonsnummer": "%d", "children": ['
-    levels = "".join(level % (number, number + 1) for number in range(1500))
-    edges = tree_edges(calls(spark, "group_trees", [(200, '{"children": [' + levels + "]}" * 1501)]))
-    assert tuples(edges, "position", "depth") == [(n, n) for n in range(1, 1501)]
+    levels = "".join(level % (number, number + 1) for number in range(20_000))
+    whole = '{"children": [' + levels + "]}" * 20_001
+    trees = calls(spark, "group_trees", [(200, whole), (200, whole[:-1])])
+    assert tuples(tree_edges(trees), "position", "depth") == [(n, n) for n in range(1, 20_001)]
+    assert tuples(daily_outcomes(trees), "readable", "malformed") == [(1, 1)]
 
 
 def test_skipped_trees_have_a_reason_and_odd_nodes_do_no_harm(spark):
