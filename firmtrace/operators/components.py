@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmtrace.operators.keyed import union_all
-from firmtrace.operators.walks import inherit, longest_walks, reverse, without_self_loops
+from firmtrace.operators.walks import degrees, inherit, longest_walks, reverse, without_self_loops
 from firmtrace.scratch import counted, materialize
 
 
@@ -82,6 +82,14 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return union_all(settled).distinct()
 
 
+def condensed(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The graph with each cycle as one node: every ``node_id`` with its ``component``, and the edges between those."""
+    nodes = degrees(edges).join(strong_components(edges), "node_id", "left")
+    members = materialize(nodes.select("node_id", F.coalesce("component", "node_id").alias("component")))
+    links = _with_end_values(edges, members).select("parent_value", "child_value").toDF("parent_id", "child_id")
+    return members, materialize(without_self_loops(links).distinct())
+
+
 def _with_end_values(links: DataFrame, values: DataFrame) -> DataFrame:
     """Add ``parent_value`` and ``child_value`` from a table of ``node_id`` and ``value``."""
     return links.join(values.toDF("parent_id", "parent_value"), "parent_id").join(
@@ -104,9 +112,10 @@ def _trim(links: DataFrame) -> tuple[DataFrame, int]:
 
 def _passable(links: DataFrame, walks: DataFrame) -> DataFrame:
     """The edges that one of ``walks`` leads into and another leads out of."""
-    entered = links.join(walks.select(F.col("child_id").alias("parent_id")).distinct(), "parent_id", "left_semi")
-    left = entered.join(walks.select(F.col("parent_id").alias("child_id")).distinct(), "child_id", "left_semi")
-    return left.select("parent_id", "child_id")
+    # Adaptive execution can split the join of a hot parent with a stored table, but not with an aggregate.
+    ends = materialize(degrees(walks))
+    entered = links.join(ends.where(F.col("parents") > 0), F.col("parent_id") == F.col("node_id"), "left_semi")
+    return entered.join(ends.where(F.col("children") > 0), F.col("child_id") == F.col("node_id"), "left_semi")
 
 
 def _least_above_and_below(links: DataFrame) -> DataFrame:

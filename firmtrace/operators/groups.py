@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmtrace.concurrency import together
 from firmtrace.functions.attributes import division, is_true
 from firmtrace.functions.times import utc_year
+from firmtrace.operators.components import condensed
 from firmtrace.operators.hierarchy import roots
 from firmtrace.operators.ownership import as_origins
 from firmtrace.operators.staging import live
-from firmtrace.operators.walks import degrees, reach
+from firmtrace.operators.walks import degrees, inherit, reach
 from firmtrace.scratch import materialize
 
 
@@ -69,23 +71,48 @@ def bankruptcy_timeline(members: DataFrame, history: DataFrame) -> DataFrame:
 def distress_exposure(edges: DataFrame, staging: DataFrame) -> DataFrame:
     """Healthy live companies with bankrupt or liquidating owners at any depth: how many, and the nearest.
 
-    Most companies have one owner and own nothing. They take over their owner's summary instead of being
-    walked to, so many distressed owners above a parent are not paired with its many subsidiaries.
+    The nearest comes from one search that starts at all distressed companies at once.
     """
     distressed = is_true(F.col("bankrupt") | F.col("in_liquidation"))
-    is_leaf = (F.col("parents") == 1) & (F.col("children") == 0)
-    ends = degrees(edges).select(F.col("node_id").alias("child_id"), is_leaf.alias("to_leaf"))
-    links = materialize(edges.select("parent_id", "child_id").join(ends, "child_id"))
-
-    below = reach(links.where(~F.col("to_leaf")), as_origins(live(staging).where(distressed), "entity_id"))
-    walked = below.groupBy(F.col("node_id").alias("entity_id")).agg(
-        F.count("*").alias("distressed_owners"),
-        F.min_by("origin", F.struct("distance", "origin")).alias("nearest_id"),
-        F.min("distance").alias("distance"),
-    )
-    leaves = (
-        links.where("to_leaf")
-        .join(walked, F.col("parent_id") == F.col("entity_id"))
-        .withColumns({"entity_id": F.col("child_id"), "distance": F.col("distance") + 1})
+    sources = live(staging).where(distressed).select(F.col("entity_id").alias("node_id"))
+
+    def at_distance(distance: Column, source: Column) -> Column:
+        return F.struct(distance.alias("distance"), source.alias("nearest_id"))
+
+    def nearest_sources() -> DataFrame:
+        return inherit(
+            edges,
+            sources.withColumn("value", at_distance(F.lit(0), F.col("node_id"))),
+            F.min,
+            lambda new, old: new < old,
+            lambda value, edge_count: at_distance(value["distance"] + edge_count, value["nearest_id"]),
+        )
+
+    counts, nearest = together(edges.sparkSession, lambda: _sources_above(edges, sources), nearest_sources)
+    exposed = counts.join(nearest, "node_id").select(
+        F.col("node_id").alias("entity_id"),
+        F.col("count").alias("distressed_owners"),
+        "value.nearest_id",
+        "value.distance",
     )
-    return walked.union(leaves.select(*walked.columns)).join(live(staging).where(~distressed), "entity_id", "left_semi")
+    return exposed.join(live(staging).where(~distressed), "entity_id", "left_semi")
+
+
+def _sources_above(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per ``node_id``, the ``count`` of the ``sources`` that reach it.
+
+    A cycle is walked as one node that weighs as much as the sources in it. Most companies have one owner
+    and own nothing; they take over their owner's count instead of being walked to.
+    """
+    members, links = condensed(edges)
+    weights = members.join(sources, "node_id").groupBy("component").count()
+    is_leaf = (F.col("parents") == 1) & (F.col("children") == 0)
+    ends = materialize(degrees(links).select(F.col("node_id").alias("child_id"), is_leaf.alias("to_leaf")))
+    links = materialize(links.join(ends, "child_id"))
+
+    starts = weights.select(F.struct("component", "count").alias("origin"), F.col("component").alias("node_id"))
+    below = reach(links.where(~F.col("to_leaf")), starts)
+    walked = materialize(below.groupBy(F.col("node_id").alias("component")).agg(F.sum("origin.count").alias("count")))
+    leaves = links.where("to_leaf").join(walked, F.col("parent_id") == F.col("component")).select("child_id", "count")
+    counts = materialize(walked.union(leaves).groupBy("component").agg(F.sum("count").alias("count")))
+    return members.join(counts, "component").select("node_id", "count")

@@ -10,7 +10,8 @@ from firmtrace.operators.components import connected_components, strong_componen
 from firmtrace.operators.hierarchy import roots
 from firmtrace.operators.keyed import keep_first
 from firmtrace.operators.sketches import distinct_sketch
-from firmtrace.operators.walks import degrees, inherit, reach, reverse, simple_paths, total_weights, without_self_loops
+from firmtrace.operators.stakes import Chains, Walks
+from firmtrace.operators.walks import degrees, inherit, reach, reverse, without_self_loops
 from firmtrace.scratch import materialize
 
 MAJORITY = 0.5
@@ -29,22 +30,17 @@ def effective_ownership(edges: DataFrame) -> DataFrame:
 
     A path with an unreadable stake is counted in ``unknown_paths`` and adds nothing to the share.
     """
-    starts = roots(edges).select(F.col("root_id").alias("node_id"), F.lit(1.0).alias("fraction"))
-    paths = simple_paths(edges.withColumn("fraction", fraction("basis")), starts).select(
-        F.col("start_id").alias("root_id"),
-        "node_id",
-        (F.size("steps") - 1).alias("depth"),
-        F.aggregate("steps.fraction", F.lit(100.0), lambda share, stake: share * stake).alias("share_pct"),
-    )
     return (
-        paths.where(F.col("depth") > 0)
-        .groupBy("root_id", "node_id")
-        .agg(
-            F.count("*").alias("paths"),
-            F.count_if(F.isnull("share_pct")).alias("unknown_paths"),
-            F.min("depth").alias("min_depth"),
-            F.max("depth").alias("max_depth"),
-            F.sum("share_pct").alias("share_pct"),
+        Chains()
+        .from_roots(edges.withColumn("value", Chains.of_edge(fraction("basis"))), roots(edges))
+        .select(
+            "root_id",
+            "node_id",
+            "value.paths",
+            (F.col("value.paths") - F.col("value.known_paths")).alias("unknown_paths"),
+            "value.min_depth",
+            "value.max_depth",
+            (100 * F.col("value.share")).alias("share_pct"),
         )
     )
 
@@ -58,11 +54,10 @@ def integrated_ownership(edges: DataFrame) -> DataFrame:
     stakes = without_self_loops(edges).select("parent_id", "child_id", fraction("basis").alias("fraction"))
     stakes = stakes.where(F.col("fraction") > 0)
     excess = stakes.groupBy("child_id").agg(F.sum("fraction").alias("claimed")).where(F.col("claimed") > 1)
-    weights = stakes.join(excess, "child_id", "left").withColumn(
-        "weight", F.col("fraction") / F.coalesce("claimed", F.lit(1.0))
+    weights = stakes.join(materialize(excess), "child_id", "left").withColumn(
+        "value", F.col("fraction") / F.coalesce("claimed", F.lit(1.0))
     )
-    totals = total_weights(weights, roots(stakes).select(F.col("root_id").alias("node_id")))
-    return totals.toDF("root_id", "node_id", "stake").where(F.col("root_id") != F.col("node_id"))
+    return Walks().from_roots(weights, roots(stakes)).withColumnRenamed("value", "stake")
 
 
 def ultimate_controllers(edges: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ Edges have the columns ``parent_id`` and ``child_id``. A walk joins what it has
 table of *hops*, which starts as the edges. After each pass the hops are joined with themselves, so the
 passes cover 1, 2, 4, 8, ... further levels, while the hop table of a tree-like graph shrinks.
 
-Around a node with many parents and many children that self-join would list all their pairs. Its exact
-size is therefore computed first, and if it is too large the walk goes on with the hops it has.
+Around a *hub*, a node with many parents and many children, that self-join would list all their pairs. Its
+exact size is therefore computed first, and if it is too large, hops end at the hubs. A walk then goes in
+*legs*: it doubles its way as far as the hubs, crosses them in a single step, and starts doubling anew.
+Walks that meet no hub are not slowed by one.
 """
 
 from __future__ import annotations
@@ -16,13 +18,14 @@ from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmtrace.concurrency import background
+from firmtrace.concurrency import Action, background
 from firmtrace.operators.keyed import union_all
-from firmtrace.scratch import counted, materialize, measured
+from firmtrace.scratch import Revisions, counted, materialize, measured
 
 # Doubled hops may outnumber the edges by this factor, or reach this many rows in any graph.
 MAX_HOP_GROWTH = 4
@@ -30,66 +33,102 @@ ALWAYS_AFFORDABLE_HOPS = 4_000_000
 
 # A long walk merges its layers whenever it has this many, which keeps its plans small.
 _MAX_LAYERS = 16
-# Beyond this length, rounding errors in a product of weights outgrow the product.
-_MAX_WEIGHTED_LENGTH = 2**50
+
+Chain = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Stride:
-    """One pass of a walk: its ``hop_count`` hops span ``length`` edges each and lead on to ``depth_after``."""
+    """One pass of a leg: its ``hop_count`` hops span ``length`` edges each."""
 
     hops: DataFrame
     hop_count: int
-    length: int
-    depth_before: int
+    length: int = 1
 
     @property
     def depth_after(self) -> int:
-        return self.depth_before + self.length
-
-    @property
-    def extends_everything(self) -> bool:
-        """Whether all earlier results must be extended, rather than only those of the last pass."""
-        return self.length > self.depth_before
+        """How many edges this pass and those before it span together."""
+        return 2 * self.length - 1
 
 
-@contextmanager
-def strides(edges: DataFrame, chain: Callable[[DataFrame], DataFrame]) -> Iterator[Iterator[Stride]]:
-    """The passes of a walk, for use in a ``with`` block. They end when no hops are left.
+class Route:
+    """The passes of a walk, leg by leg. Hops are built once, in the background, while the caller walks.
 
-    ``chain`` turns pairs of consecutive hops, aliased ``upper`` and ``lower``, into single hops. The
-    hops of the next pass are prepared in the background while the caller works on the present one.
+    ``chain`` turns pairs of consecutive hops, aliased ``upper`` and ``lower``, into single hops.
     """
 
-    def passes(first_hops: Future) -> Iterator[Stride]:
-        hops, size = first_hops.result()
-        budget = max(MAX_HOP_GROWTH * size, ALWAYS_AFFORDABLE_HOPS)
-        length, depth, doubling = 1, 0, True
-        while size:
-            longer = start(partial(_double, hops, size, chain, budget)) if doubling else None
-            yield Stride(hops, size, length, depth)
-            depth += length
-            doubling = doubling and longer.result() is not None
-            if doubling:
-                (hops, size), length = longer.result(), 2 * length
+    def __init__(self, edges: DataFrame, chain: Chain, start: Callable[[Action], Future]):
+        self._chain, self._start = chain, start
+        self._hub_exits: list[DataFrame] = []
+        self._new_hubs: DataFrame | None = None
+        self._edges, hubs = start(partial(counted, edges)), start(partial(_hubs, edges))
+        self._strides = [start(lambda: self._ending_at(hubs.result(), Stride(*self._edges.result())))]
+
+    def leg(self) -> Iterator[Stride]:
+        """Strides of doubling length, until no hops are left or longer ones would pass through new hubs."""
+        for level in count():
+            stride = self._strides[level].result()
+            if isinstance(stride, DataFrame):
+                self._new_hubs = stride
+                return
+            if not stride.hop_count:
+                return
+            if level + 1 == len(self._strides):
+                self._strides.append(self._start(partial(self._doubled, stride)))
+            yield stride
+
+    def crossing(self) -> DataFrame | None:
+        """The edges that lead from the last leg into the next, or None if that was the whole walk.
+
+        Those ``from_hub`` prolong every walk of the leg. If new hubs cut it short, the other edges are
+        there too, to prolong only its longest walks.
+        """
+        edges = [exits.withColumn("from_hub", F.lit(True)) for exits in self._hub_exits]
+        if self._new_hubs is not None:
+            first = self._strides[0].result()
+            edges.append(first.hops.withColumn("from_hub", F.lit(False)))
+            self._strides, self._new_hubs = [self._start(partial(self._ending_at, self._new_hubs, first))], None
+        return union_all(edges) if edges else None
+
+    def _ending_at(self, hubs: DataFrame | None, first: Stride) -> Stride:
+        if hubs is None:
+            return first
+        self._hub_exits.append(materialize(first.hops.join(hubs, "parent_id", "left_semi")))
+        return Stride(*counted(first.hops.join(hubs, "parent_id", "left_anti")))
+
+    def _doubled(self, stride: Stride) -> Stride | DataFrame:
+        """The next stride, or the hubs that forbid it. Single edges have been checked already."""
+        budget = _budget(self._edges.result()[1])
+        hubs = _hubs(stride.hops, budget) if stride.length > 1 and stride.hop_count**2 > budget else None
+        if hubs is not None:
+            return hubs
+        return Stride(*counted(self._chain(consecutive(stride.hops, stride.hops))), 2 * stride.length)
 
+
+@contextmanager
+def route_over(edges: DataFrame, chain: Chain) -> Iterator[Route]:
     with background(edges.sparkSession) as start:
-        yield passes(start(partial(counted, edges)))
+        yield Route(edges, chain, start)
 
 
-def _double(hops: DataFrame, size: int, chain: Callable, budget: int) -> tuple[DataFrame, int] | None:
-    """Hops of twice the length and their number, or None if there would be more than ``budget``."""
-    if size * size > budget and _consecutive_pairs(hops) > budget:
-        return None
-    return counted(chain(_consecutive(hops, hops)))
+def _budget(edge_count: int) -> int:
+    return max(MAX_HOP_GROWTH * edge_count, ALWAYS_AFFORDABLE_HOPS)
 
 
-def _consecutive(upper: DataFrame, lower: DataFrame) -> DataFrame:
-    return upper.alias("upper").join(lower.alias("lower"), F.col("upper.child_id") == F.col("lower.parent_id"))
+def _hubs(hops: DataFrame, budget: int | None = None) -> DataFrame | None:
+    """If consecutive hops outnumber the budget, the nodes that take more than their share of it, as ``parent_id``."""
+    nodes, pairs = degrees(hops), F.col("parents").cast("double") * F.col("children")
+    hop_count, pair_count = nodes.agg(F.zeroifnull(F.sum("parents")), F.zeroifnull(F.sum(pairs))).first()
+    budget = _budget(hop_count) if budget is None else budget
+    if pair_count <= budget:
+        return None
+    share = (F.col("parents") + F.col("children")) * (budget / (2 * hop_count))
+    return materialize(nodes.where(pairs > share).select(F.col("node_id").alias("parent_id")))
 
 
-def _consecutive_pairs(hops: DataFrame) -> float:
-    return degrees(hops).agg(F.sum(F.col("parents").cast("double") * F.col("children"))).first()[0]
+def consecutive(upper: DataFrame, lower: DataFrame) -> DataFrame:
+    """The pairs in which a ``lower`` hop begins where an ``upper`` one ends, under those aliases."""
+    return upper.alias("upper").join(lower.alias("lower"), F.col("upper.child_id") == F.col("lower.parent_id"))
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -133,21 +172,32 @@ def simple_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
         step = F.struct(F.col(last).alias("node_id"), *carried)
         return rows.select(F.col(first).alias("parent_id"), F.col(last).alias("child_id"), F.array(step).alias("steps"))
 
-    def chain(pairs: DataFrame) -> DataFrame:
+    def chain(pairs: DataFrame, *kept: Column | str) -> DataFrame:
         ahead = F.col("lower.steps.node_id")
         revisits = F.array_contains(ahead, F.col("upper.parent_id")) | F.arrays_overlap(ahead, "upper.steps.node_id")
         steps = F.concat("upper.steps", "lower.steps")
-        return pairs.where(~revisits).select("upper.parent_id", "lower.child_id", steps.alias("steps"))
-
-    with strides(as_hops(without_self_loops(edges), "parent_id", "child_id"), chain) as passes:
-        layers = [materialize(as_hops(starts, "node_id", "node_id"))]
-        for stride in passes:
-            frontier = union_all(layers) if stride.extends_everything else layers[-1]
-            layer, found = measured(chain(_consecutive(frontier, stride.hops)), depth=F.max(F.size("steps") - 1))
-            layers = _add_layer(layers, layer)
-            if found["depth"] != stride.depth_after:
+        return pairs.where(~revisits).select("upper.parent_id", "lower.child_id", steps.alias("steps"), *kept)
+
+    # A path is among the longest of its leg if every pass of the leg has prolonged it.
+    longest, legs = F.lit(True).alias("longest"), []
+    with route_over(as_hops(without_self_loops(edges), "parent_id", "child_id"), chain) as route:
+        layer = materialize(as_hops(starts, "node_id", "node_id").select("*", longest))
+        while True:
+            layers = [layer]
+            for stride in route.leg():
+                prolonged = chain(consecutive(union_all(layers), stride.hops), "longest")
+                layer, found = measured(prolonged, longest=F.count_if("longest"))
+                layers = _add_layer(layers, layer)
+                if not found["longest"]:
+                    break
+            if (crossing := route.crossing()) is None:
                 break
-    return union_all(layers).toDF("start_id", "node_id", "steps")
+            onward = consecutive(union_all(layers), crossing).where(F.col("from_hub") | F.col("longest"))
+            layer, crossed = counted(chain(onward, longest))
+            if not crossed:
+                break
+            legs = _add_layer(legs, union_all(layers))
+    return union_all([*legs, *layers]).drop("longest").toDF("start_id", "node_id", "steps")
 
 
 def reach(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -156,38 +206,51 @@ def reach(edges: DataFrame, starts: DataFrame) -> DataFrame:
     ``starts`` holds distinct pairs of ``origin`` and ``node_id``, which are returned at distance 0.
     Nodes that share an origin are walked as one.
     """
-    with strides(_links(edges), _chain_links) as passes:
+
+    def nearer(hops: DataFrame, length: int) -> tuple[DataFrame, dict]:
+        """The pairs that these hops from the present leg bring closer than they were known to be."""
+        pairs = (
+            union_all(layers)
+            .join(hops, F.col("node_id") == F.col("parent_id"))
+            .select("origin", F.col("child_id").alias("node_id"), (F.col("distance") + length).alias("distance"))
+            .unionByName(union_all([*legs, *layers]).withColumnRenamed("distance", "known"), allowMissingColumns=True)
+            .groupBy("origin", "node_id")
+            .agg(F.min("distance").alias("distance"), F.min("known").alias("known"))
+            .where(F.isnull("known") | (F.col("distance") < F.col("known")))
+        )
+        return measured(pairs.drop("known"), nearest=F.min("distance"), farthest=F.zeroifnull(F.max("distance")))
+
+    legs, leg_start = [], 0
+    with route_over(_links(edges), _chain_links) as route:
         layers = [materialize(starts.select("origin", "node_id", F.lit(0).alias("distance")))]
-        for stride in passes:
-            known = union_all(layers)
-            frontier = known if stride.extends_everything else layers[-1]
-            arrivals = frontier.join(stride.hops, F.col("node_id") == F.col("parent_id")).select(
-                "origin", F.col("child_id").alias("node_id"), (F.col("distance") + stride.length).alias("distance")
-            )
-            nearest = arrivals.unionByName(known).groupBy("origin", "node_id").agg(F.min("distance").alias("distance"))
-            layer, found = measured(nearest.where(F.col("distance") > stride.depth_before), depth=F.max("distance"))
-            layers = _add_layer(layers, layer)
-            if found["depth"] != stride.depth_after:
+        while True:
+            for stride in route.leg():
+                layer, found = nearer(stride.hops, stride.length)
+                layers = _add_layer(layers, layer)
+                if found["farthest"] < leg_start + stride.depth_after:
+                    break
+            if (crossing := route.crossing()) is None:
                 break
-    return union_all(layers)
+            layer, found = nearer(crossing, 1)
+            if not found["farthest"]:
+                break
+            legs, layers, leg_start = _add_layer(legs, union_all(layers)), [layer], found["nearest"]
+    known = union_all([*legs, *layers])
+    # A way across a hub may be shorter than one that an earlier leg found.
+    return known.groupBy("origin", "node_id").agg(F.min("distance").alias("distance")) if legs else known
 
 
 def longest_walks(edges: DataFrame) -> DataFrame:
     """The ends of all walks of one great length: so great that doubling it no longer makes them fewer.
 
-    In a graph without cycles no walk is left. In a graph too dense to double its hops they stay short.
+    In a graph without cycles no walk is left. In a graph with hubs they stay short.
     """
-
-    def chain(pairs: DataFrame) -> DataFrame:
-        return pairs.select("upper.parent_id", "lower.child_id").distinct()
-
-    count_before = math.inf
-    with strides(edges.select("parent_id", "child_id"), chain) as passes:
-        for stride in passes:
-            if stride.hop_count >= count_before:
-                return stride.hops
-            count_before = stride.hop_count
-    return edges.select("parent_id", "child_id").limit(0)
+    walks, size = counted(edges.select("parent_id", "child_id"))
+    budget, size_before = _budget(size), math.inf
+    while 0 < size < size_before and (size**2 <= budget or _hubs(walks, budget) is None):
+        longer = consecutive(walks, walks).select("upper.parent_id", "lower.child_id").distinct()
+        (walks, size), size_before = counted(longer), size
+    return walks
 
 
 def inherit(
@@ -195,65 +258,39 @@ def inherit(
     values: DataFrame,
     merge: Callable[[Column], Column],
     improves: Callable[[Column, Column], Column],
+    carry: Callable[[Column, int], Column] = lambda value, edge_count: value,
 ) -> DataFrame:
-    """For every ``node_id``, its own ``value`` merged with those of all nodes that reach it.
+    """For every ``node_id``, its own ``value``, if any, merged with those of all nodes that reach it.
 
-    ``merge`` is an aggregate to which repeats make no difference, such as a minimum or a set union.
-    The walk ends when ``improves(new, old)`` holds for no node. It keeps one row per node.
+    ``merge`` is an aggregate to which repeats make no difference, such as a minimum or a set union, and
+    ``carry`` says what becomes of a value over a number of edges. The walk ends when
+    ``improves(new, old)`` holds for no node. It keeps one row per node.
     """
-    state = values.select("node_id", "value", F.lit(True).alias("improved"))
-    with strides(_links(edges), _chain_links) as passes:
-        for stride in passes:
-            senders = state if stride.extends_everything else state.where("improved")
-            offers = senders.join(stride.hops, F.col("node_id") == F.col("parent_id")).select(
-                F.col("child_id").alias("node_id"), "value", F.lit(False).alias("own")
-            )
-            merged = (
-                offers.unionByName(state.select("node_id", "value", F.lit(True).alias("own")))
-                .groupBy("node_id")
-                .agg(merge(F.col("value")).alias("value"), merge(F.when(F.col("own"), F.col("value"))).alias("old"))
-                .select("node_id", "value", improves(F.col("value"), F.col("old")).alias("improved"))
+    revisions = Revisions(values.select("node_id", "value", F.lit(True).alias("is_news")))
+
+    def pass_on(hops: DataFrame, length: int, same_leg: bool) -> bool:
+        """Offer along the hops all that the present leg has brought. Returns whether that improved a node."""
+        state, value = revisions.rows, F.col("value")
+        offers = state.where("is_news").join(hops, F.col("node_id") == F.col("parent_id"))
+        improved = F.isnull("old") | improves(value, F.col("old"))
+        merged = (
+            offers.select(F.col("child_id").alias("node_id"), carry(value, length).alias("value"))
+            .unionByName(state.select("node_id", "value", "is_news"), allowMissingColumns=True)
+            .groupBy("node_id")
+            .agg(
+                merge(value).alias("value"),
+                merge(F.when(F.isnotnull("is_news"), value)).alias("old"),
+                F.bool_or("is_news").alias("was_news"),
             )
-            state, progress = measured(merged, improved=F.count_if("improved"))
-            if not progress["improved"]:
-                break
-    return state.select("node_id", "value")
-
-
-def total_weights(edges: DataFrame, starts: DataFrame, tolerance: float = 1e-12) -> DataFrame:
-    """The sum over all walks of the product of their edges' ``weight``, per ``origin`` and ``node_id``.
-
-    ``starts`` holds the origins as ``node_id``. Cycles count repeatedly, so the weights into a node must
-    not sum to more than 1. The walk ends when a pass finds no new pair and adds less than
-    ``tolerance``, relatively, to every ``total``.
-    """
-
-    def chain(pairs: DataFrame) -> DataFrame:
-        weight = F.sum(F.col("upper.weight") * F.col("lower.weight"))
-        return pairs.groupBy("upper.parent_id", "lower.child_id").agg(weight.alias("weight"))
-
-    with strides(edges.select("parent_id", "child_id", "weight"), chain) as passes:
-        state = materialize(starts.withColumns({"origin": F.col("node_id"), "total": F.lit(1.0), "added": F.lit(1.0)}))
-        for stride in passes:
-            if stride.length > _MAX_WEIGHTED_LENGTH:
-                raise ArithmeticError("the weights around a cycle are too close to 1 for their sum to converge")
-            sent = F.col("total" if stride.extends_everything else "added")
-            arrivals = (
-                state.where(sent.isNotNull())
-                .join(stride.hops, F.col("node_id") == F.col("parent_id"))
-                .select("origin", F.col("child_id").alias("node_id"), (sent * F.col("weight")).alias("added"))
-            )
-            summed = (
-                arrivals.unionByName(state.select("origin", "node_id", "total"), allowMissingColumns=True)
-                .groupBy("origin", "node_id")
-                .agg(
-                    F.sum(F.coalesce("total", "added")).alias("total"),
-                    F.sum("added").alias("added"),
-                    (F.count("total") == 0).alias("is_new"),
-                )
-            )
-            moving = F.col("is_new") | (F.col("added") > tolerance * F.col("total"))
-            state, progress = measured(summed, moving=F.count_if(moving))
-            if not progress["moving"]:
-                break
-    return state.select("origin", "node_id", "total")
+            .withColumns({"improved": improved, "is_news": improved | (F.col("was_news") & same_leg)})
+            .drop("old", "was_news")
+        )
+        return revisions.revise(merged, improved=F.count_if("improved"))["improved"] > 0
+
+    with route_over(_links(edges), _chain_links) as route:
+        while True:
+            for stride in route.leg():
+                if not pass_on(stride.hops, stride.length, same_leg=True):
+                    break
+            if (crossing := route.crossing()) is None or not pass_on(crossing, 1, same_leg=False):
+                return revisions.rows.select("node_id", "value")

@@ -39,19 +39,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_location(spark: SparkSession, purpose: str) -> str:
     """An unused path in the present workspace: that of the enclosing ``workspace`` block, or the application's."""
-    return f"{_block_workspace.get() or _application_workspace(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_present_workspace(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate results of a block when it ends, so that a long-lived job does not pile them up."""
     folder = TemporaryFolder(spark, shared_folder(spark))
+    try:
+        with _writing_to(folder):
+            yield
+    finally:
+        folder.remove()
+
+
+@contextmanager
+def _writing_to(folder: TemporaryFolder) -> Iterator[None]:
     outer = _block_workspace.set(folder.location)
     try:
         yield
     finally:
         _block_workspace.reset(outer)
-        folder.remove()
+
+
+def _present_workspace(spark: SparkSession) -> str:
+    return _block_workspace.get() or _application_workspace(spark)
 
 
 def _application_workspace(spark: SparkSession) -> str:
@@ -80,3 +92,21 @@ def counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count them during the same pass."""
     stored, metrics = measured(rows, rows_written=F.count("*"))
     return stored, metrics["rows_written"]
+
+
+class Revisions:
+    """The state of a loop, as ``rows``. Each revision is removed as soon as the next is stored."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._folder: TemporaryFolder | None = None
+
+    def revise(self, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
+        """Materialize ``rows`` as the new state, and return the aggregates taken during that pass."""
+        spark, superseded = rows.sparkSession, self._folder
+        self._folder = TemporaryFolder(spark, _present_workspace(spark))
+        with _writing_to(self._folder):
+            self.rows, taken = measured(rows, **metrics)
+        if superseded:
+            superseded.remove()
+        return taken

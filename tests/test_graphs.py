@@ -1,13 +1,13 @@
 """Ownership paths and the other graph operators, against hand-made cases and brute force."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import numpy as np
 import pytest
 
-from firmtrace.operators import groups, hierarchy, ownership, walks
+from firmtrace.operators import groups, hierarchy, ownership, stakes, walks
 from tests.support import frame, in_order, tuples
 
 
@@ -36,12 +36,25 @@ def all_distances(pairs):
     return {node: distances_from(node, pairs) for node in {end for pair in pairs for end in pair}}
 
 
-@pytest.fixture(params=["doubling", "doubling once", "single steps"])
+@pytest.fixture(params=["no hubs", "some hubs", "only hubs"])
 def any_stride(request, monkeypatch):
     """Walks must give the same result wherever the size check stops them from doubling their hops."""
-    allowed = {"doubling": 99, "doubling once": 1, "single steps": 0}[request.param]
-    double, calls = walks._double, iter(range(1000))
-    monkeypatch.setattr(walks, "_double", lambda *arguments: double(*arguments) if next(calls) < allowed else None)
+    if request.param != "no hubs":
+        monkeypatch.setattr(walks, "ALWAYS_AFFORDABLE_HOPS", 0)
+        monkeypatch.setattr(walks, "MAX_HOP_GROWTH", 1.3 if request.param == "some hubs" else 0)
+
+
+def hub_pairs(spokes):
+    return [pair for number in range(spokes) for pair in [("hub", f"s{number}"), (f"s{number}", "hub")]]
+
+
+def chain_pairs(length):
+    return [(str(number), str(number + 1)) for number in range(length)]
+
+
+def ladder_pairs(diamonds):
+    sides = [(number, f"{side}{number}") for number in range(diamonds) for side in "lr"]
+    return [pair for number, side in sides for pair in [(str(number), side), (side, str(number + 1))]]
 
 
 def test_report_on_diamonds_cycles_and_unknown_stakes(spark):
@@ -95,11 +108,12 @@ def test_closure_matches_a_breadth_first_search(spark, any_stride):
     assert tuples(ownership.ancestor_closure(edge_table(spark, pairs))) == in_order(expected)
 
 
-def test_a_long_chain_takes_few_passes(spark, monkeypatch):
+@pytest.mark.parametrize("spokes", [0, 2_100])
+def test_a_long_chain_takes_few_passes_whatever_else_is_in_the_graph(spark, monkeypatch, spokes):
     passes = []
     add_layer = walks._add_layer
     monkeypatch.setattr(walks, "_add_layer", lambda *arguments: passes.append(1) or add_layer(*arguments))
-    paths = hierarchy.ownership_paths(edge_table(spark, [(str(i), str(i + 1)) for i in range(500)]))
+    paths = hierarchy.ownership_paths(edge_table(spark, chain_pairs(500) + hub_pairs(spokes)))
     assert tuples(paths, "depth", "share_pct") == [(depth, 100) for depth in range(501)]
     assert len(passes) == 9
 
@@ -183,11 +197,45 @@ def test_integrated_stakes_solve_the_ownership_equations(spark):
     assert integrated_stakes(spark, percents) == pytest.approx(solved_stakes(percents), rel=1e-9)
 
 
-def test_integrated_stakes_converge_with_any_stride(spark, any_stride):
+def test_a_cycle_too_large_to_solve_converges_with_any_stride(spark, any_stride, monkeypatch):
+    monkeypatch.setattr(stakes, "MAX_SOLVED_JUNCTIONS", 0)
     percents = {("top", "a"): 60, ("a", "b"): 10, ("b", "a"): 1, ("b", "c"): 100}
     assert integrated_stakes(spark, percents) == pytest.approx(solved_stakes(percents), rel=1e-9)
 
 
+def test_nearly_closed_cycles_are_solved_even_on_a_hub(spark):
+    percents = dict.fromkeys(hub_pairs(2_100), 100) | {("top", "hub"): 1, ("hub", "a"): 1, ("a", "hub"): 1}
+    percents |= {("a", "b"): 100, ("b", "a"): 99, ("t", "x"): "0.000000000000001", ("x", "y"): 100, ("y", "x"): 100}
+    found = integrated_stakes(spark, percents)
+    assert list(found.values()) == pytest.approx([1.0] * 2_105, rel=1e-9)
+
+
+def test_effective_ownership_sums_what_the_report_lists(spark):
+    rng = random.Random(9)
+    edges = frame(spark, "group_edges", [(*pair, rng.choice(["200%", "100%", "0", "?"])) for pair in tangled_pairs(1)])
+    listed = defaultdict(list)
+    for *pair, depth, share in tuples(hierarchy.ownership_paths(edges).where("depth > 0").drop("path")):
+        listed[*pair].append((depth, share))
+    expected = []
+    for pair, paths in listed.items():
+        depths, known = [depth for depth, _ in paths], [share for _, share in paths if share is not None]
+        unknown = len(paths) - len(known)
+        expected.append((*pair, len(paths), unknown, min(depths), max(depths), sum(known) if known else None))
+    assert tuples(ownership.effective_ownership(edges)) == in_order(expected)
+
+
+def test_diamonds_and_a_long_cycle_are_summed_without_listing_paths_or_pairs(spark):
+    ring = [(f"c{number}", f"c{(number + 1) % 16_000}") for number in range(16_000)]
+    edges = edge_table(spark, [*ladder_pairs(40), ("0", "c0"), *ring])
+    summed = ownership.effective_ownership(edges).where("node_id IN ('40', 'c15999')")
+    assert tuples(summed) == [("0", "40", 2**40, 0, 80, 80, 100 * 2**40), ("0", "c15999", 1, 0, 16_000, 16_000, 100)]
+
+    flags = {f"c{number}": number % 2 == 0 for number in range(16_000)} | {"0": True, "l20": True, "40": False}
+    staging = [{"entity_id": key, "bankrupt": flag, "is_deleted": False} for key, flag in flags.items()]
+    expected = [("40", 2, "l20", 39), *[(f"c{n}", 8_001, f"c{n - 1}", 1) for n in range(1, 16_000, 2)]]
+    assert tuples(groups.distress_exposure(edges, frame(spark, "entity_staging", staging))) == in_order(expected)
+
+
 def test_descendant_estimates_are_close(spark, any_stride):
     wide = [(f"w{number // 40}", f"w{number}") for number in range(1, 6000)]
     pairs = [*tangled_pairs(7), *wide, ("self", "self"), ("", "self")]
