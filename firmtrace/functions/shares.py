@@ -69,6 +69,7 @@ def compound_percent(percents: Column) -> Column:
         return (
             F.when(finite & (log_product > _OVERFLOW_LOG), F.lit(None))
             .when(finite & clear_of_tie, (F.rint(hundredths) / 100).try_cast(PERCENT))
+            .when(F.exists(percents, lambda stake: ~stake.rlike("[1-9]")), F.lit(0).cast(PERCENT))
             .otherwise(_exact_compound_percent(percents))
         )
 

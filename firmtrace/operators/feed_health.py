@@ -11,6 +11,7 @@ from firmtrace.operators.feed import first_arrivals, hourly_cursors, with_hourly
 from firmtrace.operators.keyed import regroup
 from firmtrace.operators.responses import FAIL, SKIP, gives_row, interpret, is_answer
 from firmtrace.operators.temporal import Match, Series, asof_join
+from firmtrace.scratch import materialize
 
 
 def skipped_notices(feed: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def skipped_notices(feed: DataFrame) -> DataFrame:
     # A redelivery in a later hour is never taken, so this side needs no deduplication.
     taken = with_hourly_run(feed, cursors).where("taken")
     last_lookups = taken.groupBy("source", "entity_id").agg(F.max("run_at").alias("last_lookup"))
-    return skipped.join(last_lookups, ["source", "entity_id"], "left").select(
+    return skipped.join(materialize(last_lookups), ["source", "entity_id"], "left").select(
         "source",
         "change_id",
         "entity_id",

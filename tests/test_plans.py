@@ -4,13 +4,14 @@ import re
 
 import pytest
 
+from firmtrace import scratch
 from firmtrace.defaults import FEED_START
+from firmtrace.operators import components, feed_health, groups, keyed, responses
 from firmtrace.operators import feed as feed_operators
-from firmtrace.operators import keyed
 from firmtrace.queries import catalog
 from firmtrace.session import temporarily
 from firmtrace.sources.tables import read_table
-from tests.support import frame, physical_plan, sample_dir, tuples
+from tests.support import at, frame, physical_plan, sample_dir, tuples
 
 
 def plan_of(spark, name):
@@ -30,10 +31,12 @@ def test_many_cursors_are_joined_to_the_same_effect(spark, odd_dir, monkeypatch)
     assert tuples(feed_operators.pending_deliveries(feed, cursors, FEED_START), *pushed.columns) == tuples(pushed)
 
 
-@pytest.mark.parametrize("name", ["entity_flatten", "entity_deletions", "response_field_profile", "group_seeds"])
-def test_bodies_are_parsed_once_and_inside_the_jvm(spark, name):
+@pytest.mark.parametrize("name", ["entity_flatten", "redirected_keys", "response_field_profile", "group_seeds"])
+def test_bodies_are_parsed_once_in_the_jvm_and_only_refused_ones_in_python(spark, name):
     plan = plan_of(spark, name)
-    assert plan.count("from_json(") == 1 and "Python" not in plan
+    (in_python,) = re.findall("EvalPython .*", plan)
+    assert plan.count("from_json(StructField(sealed") == 1 and "rewrite(body" in in_python
+    assert re.search(r"CASE WHEN .*\.mismatch.* END AS body", plan)
 
 
 def test_trees_are_parsed_once(spark):
@@ -64,3 +67,60 @@ def test_keys_are_broadcast_only_when_they_were_counted_to_be_few(spark):
     with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" in physical_plan(keyed.restrict(rows, keys, keyed.MAX_BROADCAST_KEYS))
         assert "Broadcast" not in physical_plan(keyed.restrict(rows, keys, keyed.MAX_BROADCAST_KEYS + 1))
+
+
+@pytest.fixture
+def split_joins(spark, monkeypatch):
+    """A function that runs rows to the end, and lists the keys of every join on the way that was split for skew."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxPartitionBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    keys, materialize = [], scratch.materialize
+
+    def run(rows):
+        rows.collect()
+        keys.extend(re.findall(r"Join\(skew=true\) \[(\w+)", physical_plan(rows)))
+        return keys
+
+    def run_and_materialize(rows):
+        run(rows)
+        return materialize(rows)
+
+    for module in (scratch, groups):
+        monkeypatch.setattr(module, "materialize", run_and_materialize)
+    with temporarily(spark, settings):
+        yield run
+
+
+def star(spark):
+    """A parent with 20,000 subsidiaries, one of which owns it in return."""
+    spokes = spark.range(0, 20_000, 1, 8).selectExpr("'hot' AS parent_id", "md5(string(id)) AS child_id")
+    return scratch.materialize(spokes.union(spark.range(1).selectExpr("md5('0')", "'hot'")))
+
+
+def test_a_hot_parent_is_split_in_the_search_for_cycles(spark, split_joins):
+    assert "parent_id" in split_joins(components.strong_components(star(spark)))
+
+
+def test_a_hot_parent_is_split_when_distress_is_passed_down(spark, split_joins, monkeypatch):
+    members = frame(spark, "node_id string, component string", [("hot", "hot")])
+    monkeypatch.setattr(groups, "condensed", lambda edges: (members, edges))
+    assert "parent_id" in split_joins(groups._sources_above(star(spark), members.select("node_id")))
+
+
+def test_a_hot_entity_is_split_among_skipped_notices(spark, split_joins):
+    arrival = "timestamp_seconds(if(id = 0, 0, 7200)) AS received_at"
+    feed = spark.range(20_000).selectExpr("-id AS change_id", "'main' AS source", "'hot' AS entity_id", arrival)
+    skipped = feed_health.skipped_notices(scratch.materialize(feed))
+    split_joins(skipped)
+    assert re.search(r"Join\(skew=true\) \[source#\d+, entity_id", physical_plan(skipped))
+
+
+def test_many_requests_that_lead_to_one_entity_are_sliced(spark, tiny_slices):
+    lookups = [(number, str(number), at(number), 200, '{"organisasjonsnummer": "hot"}') for number in range(40)]
+    assert "_slice" in physical_plan(responses.deletions(frame(spark, "entity_responses", lookups)))
