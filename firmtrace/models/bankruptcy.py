@@ -24,7 +24,7 @@ FEATURES = ["division", "legal_form", "in_liquidation", "age_years", "recent_ver
 _YEAR = timedelta(days=365)
 _MAX_AGE_YEARS = 3
 _MAX_RECENT_VERSIONS = 3
-_MAX_TRAITS = 2_000
+_ALL_TRAITS = 2**31 - 1
 # The precision of the normal prior on each coefficient, which keeps rare categories near the average.
 _PRIOR_PRECISION = 3.0
 
@@ -125,7 +125,7 @@ def fit_scorecard(training: DataFrame) -> Scorecard:
         return Scorecard(math.log((bankruptcies + 1) / (examples - bankruptcies + 1)), {})
 
     labelled = groups.withColumns({"traits": F.array(*_traits()), "label": F.col("went_bankrupt").cast("double")})
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS).fit(labelled)
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_ALL_TRAITS).fit(labelled)
     regression = LogisticRegression(weightCol="count", regParam=_PRIOR_PRECISION / examples, standardization=False)
     model = regression.fit(encoder.transform(labelled))
     return Scorecard(model.intercept, dict(zip(encoder.vocabulary, model.coefficients.toArray().tolist())))

@@ -19,8 +19,8 @@ TEST_DIGITS = ("0", "1")
 
 # Rarer words are mostly proper names, which say nothing about other entities.
 _MIN_NAMES_PER_WORD = 5
-# Bounds the model, which is sent to every task, at this many numbers per division.
-_MAX_WORDS = 2**16
+# Every word is hashed to one of this many features, which bounds the model however many words there are.
+_WORD_FEATURES = 2**16
 
 
 @dataclass(frozen=True)
@@ -50,10 +50,11 @@ def suggest_divisions(staging: DataFrame) -> Suggestions:
 
 
 def _words() -> Column:
-    """The distinct words of the name, the legal form, and one word that all entities share."""
+    """The features of the distinct words of the name, the legal form, and one word that all entities share."""
     of_name = F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     legal_form = F.concat_ws("", F.lit("form:"), "legal_form")
-    return F.array_union(of_name, F.array(legal_form, F.lit(":")))
+    words = F.array_union(of_name, F.array(legal_form, F.lit(":")))
+    return F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(_WORD_FEATURES)).cast("string"))
 
 
 def _with_prediction(entities: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def _with_prediction(entities: DataFrame) -> DataFrame:
     stages = [
         StringIndexer(inputCol="division", outputCol="label"),
         CountVectorizer(
-            inputCol="words", outputCol="features", minDF=min(_MIN_NAMES_PER_WORD, size), vocabSize=_MAX_WORDS
+            inputCol="words", outputCol="features", minDF=min(_MIN_NAMES_PER_WORD, size), vocabSize=_WORD_FEATURES
         ),
         NaiveBayes(smoothing=0.5),
     ]

@@ -41,7 +41,9 @@ def test_distinct_entities_per_day_week_and_all_time(spark, data_dir):
 
 def test_delay_percentiles_are_real_delays_of_nearly_the_right_rank(spark, data_dir):
     days = deliveries_by_day(spark, data_dir)
-    for source, day, count, *percentiles, greatest in tuples(feed.approx_feed_delay(spark, data_dir)):
+    result = tuples(feed.approx_feed_delay(spark, data_dir))
+    assert {row[:2] for row in result} == {day for day, rows in days.items() if any(row["changed_at"] for row in rows)}
+    for source, day, count, *percentiles, greatest in result:
         timed = [row for row in days[source, day] if row["changed_at"]]
         delays = sorted((row["received_at"] - row["changed_at"]) // timedelta(microseconds=1) for row in timed)
         assert (count, greatest) == (len(delays), delays[-1])
