@@ -42,12 +42,29 @@ def look_up(keys: DataFrame, key_count: int, responses: DataFrame, pick: Pick =
     body per key is ever read as JSON.
     """
     requests = keys.select(F.col("entity_id").alias("request_id"))
-    chosen = pick(prefilter(responses, requests, key_count), ["request_id"], RESPONSE_ORDER)
-    return _counted(interpret(requests.join(chosen, "request_id", "left")))
+    return _choose(keys, prefilter(responses, requests, key_count), pick)
 
 
-def with_older_responses(lookups: Lookups, responses: DataFrame) -> Lookups:
-    """Replace each failed lookup by the key's newest response that does not fail, if it has one."""
+def look_up_usable(keys: DataFrame, key_count: int, responses: DataFrame) -> Lookups:
+    """Like ``look_up``, but a failed lookup gives way to the key's newest response that does not fail.
+
+    The landed responses are scanned once; a small batch keeps its own in memory for the second try.
+    """
+    own = prefilter(responses, keys.select(F.col("entity_id").alias("request_id")), key_count)
+    if own is responses:
+        return _with_older_responses(_choose(keys, own, keep_last), own)
+    try:
+        return _with_older_responses(_choose(keys, own.persist(), keep_last), own)
+    finally:
+        own.unpersist()
+
+
+def _choose(keys: DataFrame, responses: DataFrame, pick: Pick) -> Lookups:
+    requests = keys.select(F.col("entity_id").alias("request_id"))
+    return _counted(interpret(requests.join(pick(responses, ["request_id"], RESPONSE_ORDER), "request_id", "left")))
+
+
+def _with_older_responses(lookups: Lookups, responses: DataFrame) -> Lookups:
     if not lookups.failed:
         return lookups
     candidates = interpret(restrict(responses, lookups.failures().select("request_id"), lookups.failed))

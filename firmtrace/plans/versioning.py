@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -29,29 +29,59 @@ class HistoryReport:
     current_versions: int
 
 
-def update_history(table: Table, staged: DataFrame, at: datetime, staged_count: int | None = None) -> HistoryReport:
-    """Bring history in step with the ``staged`` rows at the instant ``at``. Only the changes are written.
+@dataclass(frozen=True)
+class HistoryTotals:
+    """The size of history and its greatest version id, or 0."""
+
+    versions: int
+    current_versions: int
+    last_id: int
+
+
+def history_totals(table: Table) -> HistoryTotals:
+    """The totals that the last update noted. They are counted only after some other kind of write."""
+    if note := table.note():
+        return HistoryTotals(**note)
+    totals = table.read().agg(F.count("*"), F.count_if("is_current"), F.zeroifnull(F.max("version_id")))
+    return HistoryTotals(*totals.first())
+
+
+class HistoryUpdate:
+    """What brings history in step with the ``staged`` rows at the instant ``at``: computed, but not yet written.
 
     Give ``staged_count`` when the rows are a small batch rather than all of staging; the versions of
     other entities then stay out of the shuffles.
     """
-    history = table.read()
-    compared = history if staged_count is None else prefilter(history, staged.select("entity_id"), staged_count)
-    is_current = F.col("is_current")
-    (changes, counts), (versions, current_versions, last_id) = together(
-        table.spark,
-        lambda: measured(
-            scd2.history_changes(compared, staged, at), opened=F.count_if(is_current), closed=F.count_if(~is_current)
-        ),
-        history.agg(F.count("*"), F.count_if(is_current), F.max("version_id")).first,
-    )
-    opened, closed = counts["opened"], counts["closed"]
-    if opened or closed:
-        new_versions = with_serial(changes.where(is_current), opened, ["entity_id"], "version_id", after=last_id or 0)
-        table.upsert(changes.where(~is_current).unionByName(new_versions))
-    report = HistoryReport(closed, opened, versions + opened, current_versions + opened - closed)
-    log.info("history updated: %s", report)
-    return report
+
+    def __init__(self, table: Table, staged: DataFrame, at: datetime, staged_count: int | None = None):
+        def narrow(versions: DataFrame) -> DataFrame:
+            current = versions.where("is_current")
+            return current if staged_count is None else prefilter(current, staged.select("entity_id"), staged_count)
+
+        changes, is_current = scd2.history_changes(table.read(narrow), staged, at), F.col("is_current")
+        self._table = table
+        (self._changes, self._counts), self._before = together(
+            table.spark,
+            lambda: measured(changes, opened=F.count_if(is_current), closed=F.count_if(~is_current)),
+            lambda: history_totals(table),
+        )
+
+    def commit(self) -> HistoryReport:
+        table, changes, before = self._table, self._changes, self._before
+        opened, closed = self._counts["opened"], self._counts["closed"]
+        if opened or closed:
+            new = with_serial(changes.where("is_current"), opened, ["entity_id"], "version_id", after=before.last_id)
+            table.upsert(changes.where(~F.col("is_current")).unionByName(new))
+        report = HistoryReport(closed, opened, before.versions + opened, before.current_versions + opened - closed)
+        if report.versions and not table.note():
+            table.leave_note(asdict(HistoryTotals(report.versions, report.current_versions, before.last_id + opened)))
+        log.info("history updated: %s", report)
+        return report
+
+
+def update_history(table: Table, staged: DataFrame, at: datetime, staged_count: int | None = None) -> HistoryReport:
+    """Compute and commit a ``HistoryUpdate``. Only current versions are read, and only the changes are written."""
+    return HistoryUpdate(table, staged, at, staged_count).commit()
 
 
 def replace_history(table: Table, numbered_versions: DataFrame) -> DataFrame:

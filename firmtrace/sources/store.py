@@ -8,14 +8,18 @@ new numbered folder, and counts only once Spark has put its ``_SUCCESS`` marker
     staging/00000003-patch     rows that replace, join or remove earlier rows by key
 
 A reader combines the newest complete ``full`` folder with the complete folders after it, so it sees
-all of a write or none. An upsert costs as much as its rows, not as much as the table; patches are
-folded into a new ``full`` folder once there are enough of them. Each table has one writer at a time.
-Nothing is ever deleted: ``Table.obsolete`` lists what a retention job may remove.
+all of a write or none. An upsert costs as much as its rows, not as much as the table: many small
+patches are merged with each other, and the table is rewritten only when they are a sizeable part of it.
+Each table has one writer at a time. Nothing is ever deleted: ``Table.obsolete`` lists what a retention
+job may remove.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import re
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -29,16 +33,18 @@ from firmtrace.sources.files import Folder
 from firmtrace.sources.schemas import BIGINT, BOOLEAN, TableSpec, columns_of, layout
 from firmtrace.sources.tables import literal_rows
 
-# A table is rewritten when it has this many patches, which is daily with hourly runs, or this many
-# folders in all. It is rewritten sooner if its patches outweigh the rest and exceed this many bytes.
+# Patches are merged when there are this many, which is daily with hourly runs.
 MAX_PATCHES = 24
+# A table is rewritten when it has this many folders, or its patches exceed both this size and this share of it.
 MAX_FOLDERS = 500
 LARGE_PATCH_BYTES = 2**30
+LARGE_PATCH_SHARE = 0.125
 
 _FULL, _LINK, _APPEND, _PATCH = "full", "link", "append", "patch"
-_FOLDER_NAME = re.compile(r"(\d{8})-(full|link|append|patch)(?:-batch(\d+))?")
+_FOLDER_NAME = re.compile(r"(\d{8})-(full|link|append|patch)(?:-batch(\d+))?(?:-from(\d+))?")
 _SUCCESS = "_SUCCESS"
 _LINK_TARGET = "location"
+_NOTE = "_note.json"
 
 
 @dataclass(frozen=True)
@@ -47,6 +53,8 @@ class _Write:
     number: int
     kind: str
     batch_id: int | None
+    # A merged patch stands for all writes from this number on.
+    merged_from: int | None = None
 
 
 class Table:
@@ -60,9 +68,32 @@ class Table:
     def exists(self) -> bool:
         return bool(self._visible_writes())
 
-    def read(self) -> DataFrame:
-        """The table as it is now, unaffected by later writes; empty if it does not exist."""
-        return self._combine(lambda locations, schema: self.spark.read.schema(schema).parquet(*locations))
+    def is_untouched(self) -> bool:
+        """Whether no write was ever begun, not even one that failed."""
+        return not self._all_writes()
+
+    def revision(self) -> int:
+        """A number that rises with every write; 0 if the table does not exist."""
+        return max((write.number for write in self._visible_writes()), default=0)
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as it is now, unaffected by later writes; empty if it does not exist.
+
+        ``narrow`` picks rows before they are joined with the patches, which Spark would not do for a semi join.
+        """
+        return self._combine(lambda locations, schema: self.spark.read.schema(schema).parquet(*locations), narrow)
+
+    def note(self) -> dict | None:
+        """What ``leave_note`` was given, unless the table has been written since."""
+        notes = [f"{write.folder}/{_NOTE}" for write in self._visible_writes()[-1:]]
+        return json.loads(self._folder.read_text(notes[0])) if notes and self._folder.exists(notes[0]) else None
+
+    def leave_note(self, values: Mapping[str, object]) -> None:
+        """Tell the next writer a few facts about the present content. The table must exist and have no note."""
+        note = f"{self._visible_writes()[-1].folder}/{_NOTE}"
+        draft = f"{note}.{uuid.uuid4().hex}"
+        self._folder.write_text(draft, json.dumps(values))
+        self._folder.move(draft, note)
 
     def missing_columns(self) -> list[str]:
         """The declared columns that some of the table's files lack, because they have an older layout."""
@@ -142,20 +173,27 @@ class Table:
             if visible and write.number < visible[-1].number and write not in visible
         ]
 
-    def _combine(self, scan: Callable[[list[str], StructType], DataFrame]) -> DataFrame:
+    def _combine(
+        self,
+        scan: Callable[[list[str], StructType], DataFrame],
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
         """The base with the newest patch of each key applied. ``scan`` reads folders in a given layout."""
         writes = self._visible_writes()
         if not writes:
             return literal_rows(self.spark, self.spec.schema)
-        base = scan([self._location(write) for write in writes if write.kind != _PATCH], self.spec.schema)
+        base = narrow(scan([self._location(write) for write in writes if write.kind != _PATCH], self.spec.schema))
         patch_locations = [self._location(write) for write in writes if write.kind == _PATCH]
         if not patch_locations:
             return base.select(*self.spec.columns)
 
-        patches = scan(patch_locations, layout(**columns_of(self.spec.schema), _write=BIGINT, _removed=BOOLEAN))
+        patches = scan(patch_locations, self._patch_layout())
         newest = patches if len(patch_locations) == 1 else keep_last(patches, self.spec.key, ["_write"])
-        untouched = base.join(patches, list(self.spec.key), "left_anti")
-        return untouched.select(*self.spec.columns).union(newest.where(~F.col("_removed")).select(*self.spec.columns))
+        untouched = base.join(patches, list(self.spec.key), "left_anti").select(*self.spec.columns)
+        return untouched.union(narrow(newest.where(~F.col("_removed"))).select(*self.spec.columns))
+
+    def _patch_layout(self) -> StructType:
+        return layout(**columns_of(self.spec.schema), _write=BIGINT, _removed=BOOLEAN)
 
     def _as_written(self, location: str) -> DataFrame:
         """A folder in the layout that its files have. An empty partitioned write has no files to tell by."""
@@ -168,15 +206,24 @@ class Table:
         self._compact_if_due()
 
     def _compact_if_due(self) -> None:
-        def size(part: list[_Write]) -> int:
-            return sum(Folder(self.spark, self._location(write)).size() for write in part)
-
         writes = self._visible_writes()
         patches = [write for write in writes if write.kind == _PATCH]
-        patch_bytes = size(patches)
-        outweighed = patch_bytes > LARGE_PATCH_BYTES and 2 * patch_bytes > size(writes)
-        if outweighed or len(patches) >= MAX_PATCHES or len(writes) >= MAX_FOLDERS:
+        sizes = list(map(self._size, patches))
+        is_heavy = sum(sizes) > LARGE_PATCH_BYTES and sum(sizes) > LARGE_PATCH_SHARE * sum(map(self._size, writes))
+        if is_heavy or len(writes) >= MAX_FOLDERS:
             self.compact()
+        elif len(patches) >= MAX_PATCHES:
+            # A patch that outweighs all newer ones is left alone, so a row is merged only a few times.
+            outweighed = [index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])]
+            self._merge(patches[min(outweighed, default=-2) :])
+
+    def _merge(self, patches: list[_Write]) -> None:
+        rows = self.spark.read.schema(self._patch_layout()).parquet(*map(self._location, patches))
+        write = self._next_write(_PATCH, merged_from=patches[0].merged_from or patches[0].number)
+        self._commit(keep_last(rows, self.spec.key, ["_write"]).write, write)
+
+    def _size(self, write: _Write) -> int:
+        return Folder(self.spark, self._location(write)).size()
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.spec.columns).to(self.spec.schema)
@@ -191,24 +238,28 @@ class Table:
 
     def _all_writes(self) -> list[_Write]:
         """Every write that was begun, oldest first."""
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
-        return [_Write(match[0], int(match[1]), match[2], int(match[3]) if match[3] else None) for match in matches]
+        return [
+            _Write(match[0], int(match[1]), match[2], *[number and int(number) for number in match.group(3, 4)])
+            for match in filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
+        ]
 
     def _visible_writes(self) -> list[_Write]:
         """The complete writes that make up the table, oldest first."""
-        visible = []
+        visible, merged_from = [], math.inf
         for write in reversed(self._all_writes()):
-            if self._folder.exists(f"{write.folder}/{_SUCCESS}"):
+            if write.number < merged_from and self._folder.exists(f"{write.folder}/{_SUCCESS}"):
                 visible.insert(0, write)
+                merged_from = write.merged_from or merged_from
                 if write.kind in (_FULL, _LINK):
                     break
         return visible
 
-    def _next_write(self, kind: str, batch_id: int | None = None) -> _Write:
+    def _next_write(self, kind: str, batch_id: int | None = None, merged_from: int | None = None) -> _Write:
         number = max((write.number for write in self._all_writes()), default=0) + 1
         batch_id = self.last_batch_id() if batch_id is None else batch_id
-        suffix = "" if batch_id is None else f"-batch{batch_id}"
-        return _Write(f"{number:08d}-{kind}{suffix}", number, kind, batch_id)
+        tags = {"batch": batch_id, "from": merged_from}
+        suffix = "".join(f"-{name}{value}" for name, value in tags.items() if value is not None)
+        return _Write(f"{number:08d}-{kind}{suffix}", number, kind, batch_id, merged_from)
 
 
 class Store:

@@ -13,10 +13,10 @@ from firmtrace.concurrency import together
 from firmtrace.functions.times import instant
 from firmtrace.operators.feed import pending_deliveries
 from firmtrace.operators.keyed import keep_last
-from firmtrace.operators.lookups import Lookups, look_up, with_older_responses
+from firmtrace.operators.lookups import Lookups, look_up_usable
 from firmtrace.operators.responses import FAIL, RESPONSE_ORDER, staging_rows
 from firmtrace.plans.ingest import QUARANTINED_KEYS, commit_cursors, quarantine_rows
-from firmtrace.plans.versioning import update_history
+from firmtrace.plans.versioning import HistoryUpdate, update_history
 from firmtrace.scratch import counted
 from firmtrace.sources.schemas import BIGINT, CURSORS, STRING, TIMESTAMP, TableSpec, layout
 from firmtrace.sources.store import Store
@@ -65,8 +65,7 @@ class IngestStream(StreamJob):
         if not key_count:
             return
         now = self.clock()
-        responses = self.responses()
-        lookups = with_older_responses(look_up(keys.select("entity_id").distinct(), key_count, responses), responses)
+        lookups = look_up_usable(keys.select("entity_id").distinct(), key_count, self.responses())
         together(self.store.spark, lambda: self._load(lookups, now), lambda: self._quarantine(lookups, now))
         self._advance_cursors(keys, now)
         log.info("batch %d: %d keys, %d without a usable response", batch_id, lookups.keys, lookups.failed)
@@ -83,14 +82,20 @@ class IngestStream(StreamJob):
         newest = keep_last(staging_rows(lookups.rows), ["entity_id"], RESPONSE_ORDER)
         rows, row_count = counted(not_older_than_stored(loaded, newest, lookups.loaded, RESPONSE_ORDER))
         if row_count:
-            together(self.store.spark, lambda: self.store.staging.upsert(rows), lambda: loaded.upsert(rows))
-            update_history(self.store.history, rows, now, row_count)
+            history_update, _, _ = together(
+                self.store.spark,
+                lambda: HistoryUpdate(self.store.history, rows, now, row_count),
+                lambda: self.store.staging.upsert(rows),
+                lambda: loaded.upsert(rows),
+            )
+            history_update.commit()
 
     def _quarantine(self, lookups: Lookups, now: datetime) -> None:
         """List the batch's unusable keys, and release those that have a usable response by now."""
         table = self.store.table(QUARANTINED_KEYS)
         released = table.read().join(lookups.rows.where(F.col("route") != FAIL), "request_id", "left_semi")
-        table.upsert(quarantine_rows(lookups, now), removed=released)
+        if lookups.failed or not released.isEmpty():
+            table.upsert(quarantine_rows(lookups, now), removed=released)
 
     def _advance_cursors(self, keys: DataFrame, now: datetime) -> None:
         newest = keys.groupBy("source").agg(F.max("last_id").alias("newest_id"))

@@ -54,14 +54,15 @@ def test_a_failed_write_is_never_seen(spark, store):
     assert tuples(store.edges.read()) == [("a", "b", "1"), ("a", "c", "3")]
 
 
-def test_patches_are_folded_without_losing_rows_or_the_batch_id(spark, store, monkeypatch):
+def test_patches_are_merged_without_losing_rows_removals_or_the_batch_id(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
-    for batch_id in range(3):
-        store.edges.upsert(edges(spark, ("a", "b", str(batch_id)), ("a", str(batch_id), None)), batch_id=batch_id)
-    assert tuples(store.edges.read(), "child_id", "basis") == [("0", None), ("1", None), ("2", None), ("b", "2")]
-    assert store.edges.last_batch_id() == 2
-    assert [Path(folder).name[:8] for folder in store.edges.obsolete()] == ["00000001", "00000002", "00000003"]
-    assert all("00000004-full" in file for file in store.edges.read().inputFiles())
+    for batch_id in range(4):
+        rows = edges(spark, ("a", "b", str(batch_id)), ("a", str(batch_id), None))
+        store.edges.upsert(rows, removed=edges(spark, ("a", "0")) if batch_id == 1 else None, batch_id=batch_id)
+    assert tuples(store.edges.read(), "child_id", "basis") == [("1", None), ("2", None), ("3", None), ("b", "3")]
+    assert store.edges.last_batch_id() == 3
+    assert [Path(folder).name[7] for folder in store.edges.obsolete()] == ["2", "3", "4", "5"]
+    assert {Path(file).parent.name[7] for file in store.edges.read().inputFiles()} == {"1", "6"}
 
 
 @pytest.mark.parametrize("limit, write", [("LARGE_PATCH_BYTES", "upsert"), ("MAX_FOLDERS", "append")])
@@ -146,6 +147,14 @@ def test_a_workspace_block_removes_its_own_results_and_no_others(spark):
     assert kept.count() == scratch.materialize(kept).count() == 1
 
 
+def test_a_loop_keeps_only_its_newest_state(spark):
+    revisions, files = scratch.Revisions(spark.range(1)), []
+    for _ in range(2):
+        revisions.revise(revisions.rows.selectExpr("id + 1 AS id"), rows_written=F.count("*"))
+        files.append(Path(urlsplit(revisions.rows.inputFiles()[0]).path))
+    assert [file.exists() for file in files] == [False, True] and tuples(revisions.rows) == [(2,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,5 +1,7 @@
 """History built batch by batch and in one replay."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +88,20 @@ def test_other_columns_can_be_tracked_and_their_nulls_are_values(spark):
     states = frame(spark, layout, [("a", at(hour), staff, False) for hour, staff in staff_by_hour])
     versions = scd2.replay(states, tracked={"staff": INT})
     assert tuples(versions, "valid_from", "staff") == [(at(0), None), (at(2), 0), (at(4), None)]
+
+
+def test_small_batches_neither_read_nor_rewrite_old_closed_versions(spark, store):
+    def rename(hour):
+        batch = frame(spark, "entity_staging", [{"entity_id": "a", "name": str(hour), "is_deleted": False}])
+        return update_history(store.history, batch, at(hour), staged_count=1)
+
+    old = {"version_id": 1, "entity_id": "a", "valid_from": at(-2), "valid_to": at(-1), "is_current": False}
+    store.history.replace(frame(spark, "entity_history", [old]))
+    rename(0)
+    # Garbage made up for the test takes the place of the closed versions, so reading them would fail.
+    (closed_file,) = Path(store.location).glob("history/*-full/is_current=false/*.parquet")
+    content = closed_file.read_bytes()
+    closed_file.write_bytes(b"garbage")
+    assert [rename(hour) for hour in range(1, 31)][-1] == HistoryReport(1, 1, versions=32, current_versions=1)
+    closed_file.write_bytes(content)
+    assert tuples(store.history.read(), "version_id") == [(number,) for number in range(1, 33)]
