@@ -8,6 +8,7 @@ folder and the streaming jobs as their inbox.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 
 from firmtrace.functions.documents import json_boolean
 from firmtrace.operators.calls import parse_pages, with_document
-from firmtrace.operators.feed import is_pending, page_notices, stored_cursor
+from firmtrace.operators.feed import page_notices, pending_deliveries
 from firmtrace.operators.keyed import union_all
 from firmtrace.operators.seeds import solvent_hits
-from firmtrace.operators.timeline import with_serial
-from firmtrace.scratch import counted, materialize
+from firmtrace.operators.timeline import Timeline, following, position, with_serial
+from firmtrace.scratch import counted, materialize, measured
 from firmtrace.sources import api as paths
 from firmtrace.sources.api import RegisterApi
 from firmtrace.sources.schemas import ANY_JSON, FEED_PAGE, INPUTS, SEARCH_PAGE, layout
@@ -36,14 +37,21 @@ class Landing:
     api: RegisterApi
     folder: str
 
-    def catch_up(self, feed: DataFrame, cursors: DataFrame, source: str, start: datetime, page_size: int) -> DataFrame:
-        """Land a source's pending feed pages, its changed entities, and the trees of those in a group.
+    def catch_up(
+        self, feed: DataFrame, cursors: DataFrame, source: str | None, start: datetime, page_size: int
+    ) -> DataFrame:
+        """Land pending feed pages, the changed entities, and the trees of those in a group.
 
-        Returns the number of ``calls`` and their ``body_bytes`` per table and status.
+        Without a ``source``, all that ``feed`` or ``cursors`` name are landed. Returns the number of
+        ``calls`` and their ``body_bytes`` per table and status.
         """
-        cursor = stored_cursor(cursors, source)
-        pending = feed.where((F.col("source") == source) & is_pending(cursor, start))
-        pages = self.feed_pages(pending, source, cursor, start, page_size)
+        pending = pending_deliveries(feed, cursors, start)
+        if source is None:
+            sources = feed.select("source").union(cursors.select("source")).distinct()
+        else:
+            sources = feed.sparkSession.range(1).select(F.lit(source).alias("source"))
+            pending = pending.where(F.col("source") == source)
+        pages = self.feed_pages(pending, sources.join(cursors, "source", "left"), start, page_size)
         listed = page_notices(parse_pages(pages, FEED_PAGE))
         entities = self.entities(pending.select("entity_id").union(listed.select("entity_id")))
         documents = with_document(entities, layout(erIKonsern=ANY_JSON))
@@ -51,35 +59,48 @@ class Landing:
         trees = self.trees(in_group.select(F.col("request_id").alias("entity_id")))
         return _call_counts(feed_pages=pages, entity_responses=entities, group_trees=trees)
 
-    def search_groups(self, spark: SparkSession, industry: str, page_count: int, page_size: int) -> DataFrame:
+    def search_groups(self, spark: SparkSession, industry: str, page_size: int, limit: int | None = None) -> DataFrame:
         """Land the listing of an industry's solvent entities and the trees of its group members.
 
-        Returns the same counts as ``catch_up``.
+        Pages are fetched in waves of doubling size until one comes back short, a whole wave is unreadable,
+        or there are ``limit`` pages. Returns the same counts as ``catch_up``.
         """
         url = self.api.url(paths.SEARCH, F.url_encode(F.lit(industry)), F.lit(page_size), F.col("id"))
-        pages = self._land("search_pages", spark.range(page_count).withColumn("url", url), "id")
-        trees = self.trees(solvent_hits(parse_pages(pages, SEARCH_PAGE), industry).where("in_group"))
-        return _call_counts(search_pages=pages, group_trees=trees)
-
-    def feed_pages(self, pending: DataFrame, source: str, cursor: int | None, start: datetime, size: int) -> DataFrame:
-        """Land the feed from the cursor, or from ``start`` without one.
+        waves, members, fetched = [], [], 0
+        while fetched != limit:
+            first, fetched = fetched, min(2 * fetched + 1, limit or math.inf)
+            waves.append(self._land("search_pages", spark.range(first, fetched).withColumn("url", url), "id"))
+            hits = F.when(F.isnull("reason"), F.zeroifnull(F.array_size("items")))
+            parsed, found = measured(parse_pages(waves[-1], SEARCH_PAGE), fewest_hits=F.min(hits))
+            members.append(solvent_hits(parsed, industry).where("in_group"))
+            if found["fewest_hits"] is None:
+                log.warning("the search ends at page %d, because no page of the last wave was readable", fetched)
+            if (found["fewest_hits"] or 0) < page_size:
+                break
+        return _call_counts(search_pages=union_all(waves), group_trees=self.trees(union_all(members)))
+
+    def feed_pages(self, pending: DataFrame, cursors: DataFrame, start: datetime, size: int) -> DataFrame:
+        """Land the feed of each ``source`` in ``cursors`` to its end, from ``last_id`` or else from ``start``.
 
         Following one page to the next would be serial. The notices already delivered show where the
-        later pages begin, so all are fetched at once, the last one reaching beyond the newest known id.
+        later pages begin, so those are the first wave. Further waves follow while a source's last page is full.
         """
-        ids, id_count = counted(pending.select("change_id").distinct())
-        number = F.col("number")
-        is_page_end = (number % size == 0) | (number == id_count)
-        page_ends = with_serial(ids, id_count, ["change_id"], "number").where(is_page_end)
-        feed_name, page_size = F.url_encode(F.lit(source)), F.lit(size)
-        if cursor is None:
-            since = start.astimezone(timezone.utc).isoformat(timespec="milliseconds").replace("+00:00", "Z")
-            first = self.api.url(paths.FEED_FROM_TIME, feed_name, page_size, F.lit(since))
-        else:
-            first = self.api.url(paths.FEED_FROM_ID, feed_name, page_size, F.lit(cursor + 1))
-        later = self.api.url(paths.FEED_FROM_ID, feed_name, page_size, F.col("change_id") + 1)
-        first_page = pending.sparkSession.range(1).select(F.col("id").alias("number"), first.alias("url"))
-        return self._land("feed_pages", first_page.union(page_ends.select(number, later.alias("url"))), "number")
+        ids, id_count = counted(pending.select("source", "change_id").distinct())
+        placed = Timeline(ids, "source", ["change_id"], id_count).scan(ids, n=position(), next=following("change_id"))
+        page_ends = placed.where((F.col("n") % size == 0) | F.isnull("next")).select("source", "change_id")
+        wave = cursors.select("source", F.col("last_id").alias("after_id")).union(page_ends)
+
+        since = start.astimezone(timezone.utc).isoformat(timespec="milliseconds").replace("+00:00", "Z")
+        feed_name, after_id = F.url_encode("source"), F.col("after_id")
+        from_start = self.api.url(paths.FEED_FROM_TIME, feed_name, F.lit(size), F.lit(since))
+        from_id = self.api.url(paths.FEED_FROM_ID, feed_name, F.lit(size), after_id + 1)
+        url = F.when(after_id.isNull(), from_start).otherwise(from_id)
+
+        last_id, is_due = self._last_id(pending.sparkSession, "feed_pages"), True
+        while is_due:
+            pages = self._land("feed_pages", wave.withColumn("url", url), "source", "after_id")
+            wave, is_due = counted(_next_wave(parse_pages(pages, FEED_PAGE), size))
+        return read_table(pending.sparkSession, self.folder, "feed_pages").where(F.col("page_id") > last_id)
 
     def entities(self, keys: DataFrame) -> DataFrame:
         """Land one lookup per distinct ``entity_id``."""
@@ -94,20 +115,40 @@ class Landing:
         url = self.api.url(path, F.url_encode("request_id"))
         return self._land(table_name, requests.withColumn("url", url), "request_id")
 
-    def _land(self, table_name: str, requests: DataFrame, order: str) -> DataFrame:
+    def _land(self, table_name: str, requests: DataFrame, *order: str) -> DataFrame:
         """Number the requests after the table's last id, fetch them once, and append the answers."""
-        spark, columns = requests.sparkSession, INPUTS[table_name].fieldNames()
-        location, call_id = table_location(self.folder, table_name), columns[0]
-        last_id = None
-        if has_table(spark, self.folder, table_name):
-            (last_id,) = read_table(spark, self.folder, table_name).agg(F.max(call_id)).first()
+        columns, last_id = INPUTS[table_name].fieldNames(), self._last_id(requests.sparkSession, table_name)
         planned, call_count = counted(requests)
-        numbered = with_serial(planned, call_count, [order], call_id, after=last_id or 0)
-        answers = materialize(self.api.fetch(numbered).select(*columns))
-        answers.write.mode("append").parquet(location)
+        answers = materialize(self.api.fetch(with_serial(planned, call_count, order, columns[0], after=last_id)))
+        answers.select(*columns).write.mode("append").parquet(table_location(self.folder, table_name))
         log.info("landed %d calls in %s", call_count, table_name)
         return answers
 
+    def _last_id(self, spark: SparkSession, table_name: str) -> int:
+        if not has_table(spark, self.folder, table_name):
+            return 0
+        landed = read_table(spark, self.folder, table_name)
+        return landed.agg(F.zeroifnull(F.max(landed.columns[0]))).first()[0]
+
+
+def _next_wave(parsed_pages: DataFrame, size: int) -> DataFrame:
+    """The ``source`` and ``after_id`` of the pages to fetch next, for each source whose last page was full.
+
+    A full page spans at least ``size`` ids, so pages that begin that far apart leave none out. They overlap
+    where ids have gaps, so a wave has only twice as many pages as the distinct notices of the last would fill.
+    """
+    parsed = materialize(parsed_pages)
+    notices = page_notices(parsed).join(parsed.select("page_id", "source"), "page_id")
+    progress = notices.groupBy("source").agg(
+        F.max("change_id").alias("newest"), F.count_distinct("change_id").alias("n")
+    )
+    page = F.struct("after_id", F.array_size("items").alias("n"))
+    last_pages = parsed.groupBy("source").agg(F.max(page).alias("last"))
+    goes_on = (F.col("last.n") >= size) & F.coalesce(F.col("newest") > F.col("last.after_id"), F.isnotnull("newest"))
+    offsets = F.sequence(F.lit(0), F.greatest(2 * F.col("n") - size, F.lit(0)), F.lit(size))
+    due = progress.join(last_pages, "source").where(goes_on).withColumn("offset", F.explode(offsets))
+    return due.select("source", (F.col("newest") + F.col("offset")).alias("after_id"))
+
 
 def _call_counts(**landed: DataFrame) -> DataFrame:
     calls = union_all(rows.select(F.lit(name).alias("table_name"), "status", "body") for name, rows in landed.items())

@@ -7,19 +7,21 @@ import sys
 import time
 import urllib.error
 import urllib.request
+from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from firmtrace.operators.calls import page_items, parse_pages
 from firmtrace.operators.keyed import ConstraintError
 from firmtrace.plans.ingest import IngestJob
 from firmtrace.plans.landing import Landing
 from firmtrace.sources import database as database_module
 from firmtrace.sources.api import NO_ANSWER, RegisterApi, http_get
 from firmtrace.sources.database import Database
-from firmtrace.sources.schemas import EDGES, STAGING
+from firmtrace.sources.schemas import EDGES, SEARCH_PAGE, STAGING
 from firmtrace.sources.tables import read_table
 from tests.support import at, frame, tuples
 
@@ -63,6 +65,34 @@ def test_landing_fetches_pages_then_entities_then_trees(spark, store, tmp_path):
     assert job.run(feed.where("change_id > 10"), read_table(spark, folder, "entity_responses")).loaded == 2
 
 
+def paging_api(change_ids=(), hits=0):
+    """A register with these changes, each of its own entity, and this many search hits."""
+
+    def transport(url, timeout):
+        asked = dict(parse_qsl(urlsplit(url).query))
+        size, first_id, page = (int(asked.get(name, 0)) for name in ("size", "oppdateringsid", "page"))
+        notices = [{"oppdateringsid": n, "organisasjonsnummer": str(n)} for n in change_ids if n >= first_id][:size]
+        listed = [{"organisasjonsnummer": str(number)} for number in range(hits)][page * size :][:size]
+        return 200, json.dumps({"_embedded": {"oppdaterteEnheter": notices, "enheter": listed}})
+
+    return RegisterApi(BASE_URL, calls_per_second=None, tasks=2, transport=transport)
+
+
+def test_a_backlog_that_no_delivery_announced_is_landed_to_its_end(spark, tmp_path):
+    change_ids = [*range(1, 601), *range(1_000, 3_000, 5)]
+    feed, cursors = frame(spark, "change_feed", []), frame(spark, "feed_cursors", [])
+    Landing(paging_api(change_ids), str(tmp_path)).catch_up(feed, cursors, "main", at(), page_size=200)
+    looked_up = tuples(read_table(spark, str(tmp_path), "entity_responses"), "request_id")
+    assert sorted(int(key) for (key,) in looked_up) == change_ids
+
+
+@pytest.mark.parametrize("limit, hits_landed", [(None, 45), (2, 20)])
+def test_a_search_is_landed_to_its_end_unless_it_is_limited(spark, tmp_path, limit, hits_landed):
+    Landing(paging_api(hits=45), str(tmp_path)).search_groups(spark, "68", page_size=10, limit=limit)
+    pages = parse_pages(read_table(spark, str(tmp_path), "search_pages"), SEARCH_PAGE)
+    assert page_items(pages).count() == hits_landed
+
+
 def test_failed_calls_are_retried_and_the_last_answer_is_landed(spark):
     outcomes = {"recovers": [429, 503, 200], "unknown": [404, 200], "broken": [500] * 3 + [200], "silent": [None] * 3}
 
