@@ -12,14 +12,15 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from firmtrace import defaults
-from firmtrace.operators.feed import as_feed
 from firmtrace.operators.keyed import ConstraintError
 from firmtrace.plans import setup
 from firmtrace.plans.backfill import backfill
-from firmtrace.plans.groups import GroupJob
+from firmtrace.plans.erasure import erase_removed
+from firmtrace.plans.groups import GroupJob, prune_edges, publish_overview
 from firmtrace.plans.ingest import IngestJob, LookupsFailed, ingest_with_quarantine
 from firmtrace.plans.landing import Landing
-from firmtrace.plans.loading import load_extract, load_feed_pages
+from firmtrace.plans.loading import load_extract, reconcile_with_listing
+from firmtrace.plans.paging import PagedIngest
 from firmtrace.plans.publishing import publish
 from firmtrace.plans.versioning import update_history
 from firmtrace.queries import catalog
@@ -95,18 +96,23 @@ def run_land_changes(spark: SparkSession, args: Namespace) -> None:
 
 def run_land_groups(spark: SparkSession, args: Namespace) -> None:
     """Fetch an industry's search pages and the trees of its group members from the web API."""
-    _landing(args).search_groups(spark, args.industry, args.pages, args.page_size or defaults.TRIAL_HITS).show()
+    _landing(args).search_groups(spark, args.industry, args.page_size or defaults.TRIAL_HITS, args.pages).show()
 
 
 def run_ingest(spark: SparkSession, args: Namespace) -> None:
     """Ingest one source's pending changes, all or nothing."""
-    store = Store(spark, args.state)
+    job = IngestJob(Store(spark, args.state), args.source, args.run_time, args.start, args.page_size)
     if args.from_pages:
-        feed = as_feed(load_feed_pages(store, read_calls(spark, args.data, "feed_pages")), args.source)
+        job.run_on_pages(read_calls(spark, args.data, "feed_pages"), read_table(spark, args.data, "entity_responses"))
     else:
-        feed = read_table(spark, args.data, "change_feed")
-    job = IngestJob(store, args.source, args.run_time, args.start, args.page_size)
-    job.run(feed, read_table(spark, args.data, "entity_responses"))
+        job.run(*_feed_and_responses(spark, args))
+
+
+def run_ingest_paged(spark: SparkSession, args: Namespace) -> None:
+    """Work off one source's backlog as hourly runs of one page each would, and report every run."""
+    page_size = args.page_size or defaults.FEED_PAGE_SIZE
+    job = PagedIngest(Store(spark, args.state), args.source, page_size, args.run_time, args.start)
+    _deliver(job.run(*_feed_and_responses(spark, args)), args)
 
 
 def run_ingest_all(spark: SparkSession, args: Namespace) -> None:
@@ -134,6 +140,31 @@ def run_groups(spark: SparkSession, args: Namespace) -> None:
     _deliver(job.run(read_calls(spark, args.data, "search_pages"), read_table(spark, args.data, "group_trees")), args)
 
 
+def run_prune(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the edges of all landed trees, and remove the stored edges that they contradict."""
+    _deliver(prune_edges(Store(spark, args.state), read_calls(spark, args.data, "group_trees")), args)
+
+
+def run_overview(spark: SparkSession, args: Namespace) -> None:
+    """Publish one row per current company, with its main top parent and share."""
+    _deliver(publish_overview(Store(spark, args.state)), args)
+
+
+def run_reconcile(spark: SparkSession, args: Namespace) -> None:
+    """List the entities on which staging and the landed listing disagree."""
+    _deliver(reconcile_with_listing(Store(spark, args.state), read_calls(spark, args.data, "search_pages")), args)
+
+
+def run_erase(spark: SparkSession, args: Namespace) -> None:
+    """Copy the core tables and the landed lookups to a new store, without the details of removed entities."""
+    old, new = Store(spark, args.state), Store(spark, args.new_state)
+    responses = read_calls(spark, args.data, "entity_responses")
+    receipts = erase_removed(new, old.staging.read(), old.history.read(), responses, args.run_time)
+    new.edges.replace(old.edges.read())
+    new.cursors.replace(old.cursors.read())
+    _deliver(receipts, args)
+
+
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that arrive in the data folder."""
     options = {
@@ -186,12 +217,13 @@ def _parser() -> argparse.ArgumentParser:
         "query": {"choices": catalog(), "metavar": "QUERY", "help": "one of: %(choices)s"},
         "--data": {"required": True, "help": "folder of input tables, each named <table>.parquet"},
         "--state": {"required": True, "help": "folder of the store"},
+        "--new-state": {"required": True, "help": "unused folder for the new store"},
         "--import-from": {"help": "folder of input tables that new tables start from"},
         "--run-time": {"type": _moment, "default": datetime.now(timezone.utc), "help": "ISO time; default now"},
         "--source": {"default": defaults.MAIN_SOURCE, "help": "name of the change feed"},
         "--start": {"type": _moment, "default": defaults.FEED_START, "help": "where a source without a cursor begins"},
         "--page-size": {"type": int, "help": "most changes or search hits in a page"},
-        "--pages": {"type": int, "default": 1, "help": "number of search pages to fetch"},
+        "--pages": {"type": int, "help": "most search pages to fetch; default all"},
         "--from-pages": {"action": "store_true", "help": "take the notices from raw feed pages"},
         "--base-url": {"required": True, "help": "address of the register's API"},
         "--calls-per-second": {"type": float, "default": RegisterApi.calls_per_second, "help": "for the whole cluster"},
@@ -217,10 +249,15 @@ def _parser() -> argparse.ArgumentParser:
     command("land-changes", run_land_changes, *folders, *api, "--source", "--start")
     command("land-groups", run_land_groups, "--data", *api, "--industry", "--pages")
     command("ingest", run_ingest, *folders, "--source", "--run-time", "--start", "--page-size", "--from-pages")
+    command("ingest-paged", run_ingest_paged, *folders, "--source", "--run-time", "--start", "--page-size", "--output")
     command("ingest-all", run_ingest_all, *folders, "--run-time", "--start")
     command("backfill", run_backfill, *folders, "--source", "--start")
     command("load", run_load, *folders, "--run-time")
     command("groups", run_groups, *folders, "--industry", "--trial", "--output")
+    command("prune", run_prune, *folders, "--output")
+    command("overview", run_overview, "--state", "--output")
+    command("reconcile", run_reconcile, *folders, "--output")
+    command("erase", run_erase, *folders, "--new-state", "--run-time", "--output")
     command("stream", run_stream, "job", *folders, "--start", "--every", "--max-files")
     command("publish", run_publish, "--state", "--url")
     command("query", run_query, "query", "--data", "--output")

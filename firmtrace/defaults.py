@@ -1,6 +1,6 @@
 """The settings that the jobs run with unless they are given others."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 # The register's main feed, and the instant from which a source without a cursor is read.
 MAIN_SOURCE = "enheter"
@@ -15,3 +15,4 @@ REPORT_HEAD_ROWS = 30
 
 # The ready-made queries use a fixed clock, so that their results can be repeated.
 RUN_TIME = datetime(2026, 9, 10, tzinfo=timezone.utc)
+REPORT_DAY = date(2026, 8, 27)

@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,6 +69,30 @@ def stale_edges(stored: DataFrame, sightings: DataFrame) -> DataFrame:
     return contradicted.select(*PAIR, "basis", "seen_on", "present_parents", "new_parent_id")
 
 
+def pruned_edges(stored: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The stored and the present pairs, with the ``action`` that an upsert takes or else 'kept' or 'removed'.
+
+    A child's present parents are those named on the last day it was seen. Its other pairs are contradicted:
+    stored ones are removed, and those that only older trees show are left out.
+    """
+    pairs = materialize(
+        sightings.groupBy(*PAIR).agg(
+            F.max_by("basis", F.struct(*SIGHTING_ORDER)).alias("basis"), utc_day(F.max("fetched_at")).alias("seen_on")
+        )
+    )
+    last_days = materialize(pairs.groupBy("child_id").agg(F.max("seen_on").alias("seen_on")))
+    present = pairs.join(last_days, ["child_id", "seen_on"]).select(*stored.columns)
+    others = stored.join(present, PAIR, "left_anti").join(last_days, "child_id", "left")
+    action = F.when(F.isnull("seen_on"), "kept").otherwise("removed").alias("action")
+    return with_action(present, stored).unionByName(others.select(*stored.columns, action))
+
+
+def in_force_on(versions: DataFrame, day: date) -> DataFrame:
+    """The edges that ``edge_versions`` has in force on a day."""
+    in_force = (F.col("valid_from") <= F.lit(day)) & ~is_true(F.col("valid_to") <= F.lit(day))
+    return versions.where(in_force).select(*PAIR, "basis")
+
+
 def edge_versions(sightings: DataFrame) -> DataFrame:
     """Validity periods, in days, for each owner and stake.
 

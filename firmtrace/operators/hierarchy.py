@@ -14,6 +14,7 @@ from firmtrace.operators.keyed import union_all
 from firmtrace.operators.scd2 import current_snapshot
 from firmtrace.operators.walks import degrees, simple_paths
 from firmtrace.scratch import materialize
+from firmtrace.sources.schemas import TRACKED
 
 PATH_SEPARATOR = " > "
 REPORT_ORDER = ("root_id", "depth", "node_id", "path")
@@ -72,6 +73,26 @@ def named_paths(edges: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def company_overview(history: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each current company with its attributes, its number of ``roots``, and its main path from one of them.
+
+    The main path has the greatest share, an unknown one last, then the least depth, then the least text.
+    """
+    companies = materialize(current_snapshot(history).select("entity_id", *TRACKED, "valid_from"))
+    rank = F.struct(F.isnull("share_pct"), -F.col("share_pct"), "depth", "path")
+    per_root = ownership_paths(edges).groupBy(F.col("node_id").alias("entity_id"), "root_id")
+    owners = (
+        per_root.agg(F.min(F.struct(rank, "root_id", "path", "share_pct")).alias("main"))
+        .groupBy("entity_id")
+        .agg(F.count("*").alias("roots"), F.min("main").alias("main"))
+        .select("entity_id", "roots", "main.*")
+        .join(companies.select("entity_id", "name").toDF("root_id", "root_name"), "root_id", "left")
+    )
+    return companies.join(owners, "entity_id", "left").select(
+        *companies.columns, F.zeroifnull("roots").alias("roots"), "root_id", "root_name", "path", "share_pct"
+    )
+
+
 def report_changes(old_report: DataFrame, new_edges: DataFrame, touched_edges: DataFrame) -> DataFrame:
     """The paths that are 'added', 'removed' or 'reshared' when edges are inserted or change their basis.
 

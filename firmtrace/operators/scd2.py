@@ -16,7 +16,7 @@ from firmtrace.functions.attributes import Tracked, is_true, signature
 from firmtrace.functions.times import instant
 from firmtrace.operators.keyed import keep_last
 from firmtrace.operators.timeline import Timeline, count_so_far, following, position, previous
-from firmtrace.scratch import counted
+from firmtrace.scratch import counted, materialize
 from firmtrace.sources.schemas import TRACKED, VALIDITY
 
 # The order in which an entity's versions took effect.
@@ -56,6 +56,34 @@ def history_changes(history: DataFrame, staging: DataFrame, at: datetime, tracke
     return closed.unionByName(opened, allowMissingColumns=True)
 
 
+def successive_changes(history: DataFrame, states: DataFrame, tracked: Tracked = TRACKED) -> DataFrame:
+    """``history_changes`` for a series of batches at once, as the versions read after the last.
+
+    ``states`` has one row per ``entity_id`` and ``batch_ts``. Only an entity's first state meets its stored
+    versions. Whatever is current after that lasts until the state next changes.
+    """
+    live_state = F.when(~F.col("is_deleted"), signature(tracked)).alias("state")
+    known, count = counted(states.dropna(subset="is_deleted").select("entity_id", "batch_ts", *tracked, live_state))
+    line = batch_line(known, count)
+    turns = line.scan(known, before=previous("state"), step=position()).withColumn("is_first", F.col("step") == 1)
+    turns = turns.where(F.col("is_first") | ~F.col("state").eqNullSafe(F.col("before")))
+    turns = materialize(line.scan(turns, until=following("batch_ts")).select(*known.columns, "is_first", "until"))
+
+    current = history.where("is_current")
+    ends = F.when(F.col("state") == signature(tracked), F.col("until")).otherwise(F.col("batch_ts"))
+    closed = (
+        current.join(turns.where("is_first").drop(*tracked), "entity_id")
+        .where(ends.isNotNull())
+        .withColumns({"valid_to": ends, "is_current": F.lit(False)})
+        .select(*history.columns)
+    )
+    confirmed = current.select("entity_id", signature(tracked).alias("state"), F.lit(True).alias("is_first"))
+    opened = turns.dropna(subset="state").join(confirmed, confirmed.columns, "left_anti")
+    validity = {"valid_from": F.col("batch_ts"), "valid_to": F.col("until"), "is_current": F.isnull("until")}
+    opened = opened.withColumns(validity).select("entity_id", *tracked, *validity)
+    return closed.unionByName(opened, allowMissingColumns=True)
+
+
 def classify(history: DataFrame, staging: DataFrame, tracked: Tracked = TRACKED) -> DataFrame:
     """What ``history_changes`` would do to each entity: its ``action``, ``closes`` and ``opens``."""
     # Without a current version, all of an entity's versions collapse into one row with a null state.

@@ -1,13 +1,18 @@
-"""The latest-state table: loading flat rows into it and summing it up."""
+"""The latest-state table: loading flat rows into it, checking it against the register and summing it up."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmtrace.functions.attributes import division
+from firmtrace.functions.attributes import differences, division, is_true, labels_where
+from firmtrace.functions.documents import json_boolean, json_string
 from firmtrace.operators.keyed import keep_last
-from firmtrace.sources.schemas import STAGING
+from firmtrace.operators.seeds import HIT_ORDER
+from firmtrace.sources.schemas import ATTRIBUTES, STAGING
+
+# The attributes that the register's listing shows.
+LISTED = {name: ATTRIBUTES[name] for name in ("name", "industry_code", "bankrupt")}
 
 
 def live(staging: DataFrame) -> DataFrame:
@@ -21,6 +26,45 @@ def latest_loads(loads: DataFrame) -> DataFrame:
     return latest.withColumnRenamed("batch_ts", "fetched_at").select(*STAGING.columns)
 
 
+def listed_entities(parsed_pages: DataFrame) -> DataFrame:
+    """Each entity's last hit in the pages of a listing, with the page's ``fetched_at``. Mistyped fields are null."""
+    hits = parsed_pages.select("page_id", "fetched_at", F.posexplode("items").alias("position", "hit")).select(
+        json_string(F.col("hit.organisasjonsnummer")).alias("entity_id"),
+        json_string(F.col("hit.navn")).alias("name"),
+        json_string(F.col("hit.naeringskode1.kode")).alias("industry_code"),
+        json_boolean(F.col("hit.konkurs")).alias("bankrupt"),
+        "fetched_at",
+        *HIT_ORDER,
+    )
+    return keep_last(hits.dropna(subset="entity_id"), ["entity_id"], HIT_ORDER)
+
+
+def listing_drift(staging: DataFrame, listed: DataFrame) -> DataFrame:
+    """Where staging and the listing disagree: the ``issue`` is 'missing', 'not_live', 'unlisted' or 'differs'."""
+    hits = listed.select("entity_id", F.struct(*LISTED, "fetched_at").alias("hit"))
+    rows = staging.select("entity_id", F.struct(*LISTED, "fetched_at", "is_deleted").alias("row"))
+    hit, row = F.col("hit"), F.col("row")
+    is_live, differing = is_true(~row["is_deleted"]), F.concat_ws(",", labels_where(differences(row, hit, LISTED)))
+    issue = (
+        F.when(row.isNull(), "missing")
+        .when(hit.isNull(), F.when(is_live, "unlisted"))
+        .when(~is_live, "not_live")
+        .when(differing != "", "differs")
+    )
+    return (
+        rows.join(hits, "entity_id", "full")
+        .withColumn("issue", issue)
+        .dropna(subset="issue")
+        .select(
+            "entity_id",
+            "issue",
+            F.when(F.col("issue") == "differs", differing).alias("differing_fields"),
+            hit["fetched_at"].alias("listed_at"),
+            row["fetched_at"].alias("staged_at"),
+        )
+    )
+
+
 def rollup(staging: DataFrame) -> DataFrame:
     """Live, bankrupt and liquidating entities by division, legal form and municipality, with subtotals.
 

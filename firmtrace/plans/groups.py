@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from firmtrace.concurrency import together
 from firmtrace.operators.calls import rejected
-from firmtrace.operators.edges import SIGHTING_ORDER, latest_edges, with_action
-from firmtrace.operators.hierarchy import ownership_paths, report_changes
+from firmtrace.operators.edges import SIGHTING_ORDER, latest_edges, pruned_edges, with_action
+from firmtrace.operators.hierarchy import company_overview, ownership_paths, report_changes
 from firmtrace.operators.keyed import check_constraints, keep_last, prefilter, upsert
 from firmtrace.operators.seeds import HIT_ORDER, all_seeds, first_seeds, solvent_hits
 from firmtrace.operators.trees import parse_trees, parsed_edges
 from firmtrace.plans.loading import UNREADABLE_SEARCH_PAGES, screen_pages
 from firmtrace.scratch import counted, materialize, measured
-from firmtrace.sources.schemas import BIGINT, EDGES, INT, PERCENT, SEARCH_PAGE, STRING, TableSpec, layout
+from firmtrace.sources.schemas import BIGINT, EDGES, INT, PERCENT, SEARCH_PAGE, STRING, TableSpec, columns_of, layout
 from firmtrace.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -127,6 +127,21 @@ def upsert_edges(
     return latest, counts
 
 
+def prune_edges(store: Store, trees: DataFrame) -> DataFrame:
+    """Upsert the trees' edges and remove those that they contradict, in one write. Returns every pair's ``action``."""
+    pairs, action = materialize(pruned_edges(store.edges.read(), flatten_trees(store, trees))), F.col("action")
+    store.edges.upsert(pairs.where(action.isin("inserted", "changed")), removed=pairs.where(action == "removed"))
+    return pairs
+
+
+def publish_overview(store: Store) -> DataFrame:
+    """Replace the table ``company_overview`` by that of the stored history and edges, and return it."""
+    overview = company_overview(store.history.read(), store.edges.read())
+    table = store.table(TableSpec("company_overview", layout(**columns_of(overview.schema)), key=("entity_id",)))
+    table.replace(overview)
+    return table.read()
+
+
 def store_report(store: Store) -> None:
     """Write the ownership report of the stored edges as a table."""
     store.table(OWNERSHIP_REPORT).replace(ownership_paths(store.edges.read()))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 from firmtrace.concurrency import together
 from firmtrace.functions.attributes import is_true
 from firmtrace.functions.times import instant
-from firmtrace.operators.feed import is_pending, pending_deliveries, stored_cursor
+from firmtrace.operators.feed import as_feed, is_pending, pending_deliveries, stored_cursor
 from firmtrace.operators.keyed import keep_last, regroup
 from firmtrace.operators.lookups import Lookups, Pick, look_up
 from firmtrace.operators.responses import FAIL, SKIP, gives_row
+from firmtrace.plans.loading import FeedPageLoad
+from firmtrace.plans.setup import create_tables
 from firmtrace.plans.versioning import HistoryReport, update_history
 from firmtrace.scratch import counted, materialize, measured
-from firmtrace.sources.schemas import BIGINT, CURSORS, INT, STRING, TIMESTAMP, TableSpec, layout
+from firmtrace.sources.schemas import BIGINT, CURSORS, HISTORY, INT, STAGING, STRING, TIMESTAMP, TableSpec, layout
 from firmtrace.sources.store import Store
 from firmtrace.sources.tables import literal_rows
 
@@ -71,7 +74,8 @@ class IngestJob:
     """One run for one source. It is all or nothing: a single failed lookup stops it before any write.
 
     A source without a cursor is read from ``start``. ``page_size`` limits a run to that many change
-    ids, oldest first; by default it takes the whole backlog.
+    ids, oldest first; by default it takes the whole backlog. A source's first cursor is never below
+    ``first_cursor``, unless that is None.
     """
 
     store: Store
@@ -79,10 +83,19 @@ class IngestJob:
     run_time: datetime
     start: datetime
     page_size: int | None = None
+    first_cursor: int | None = 0
 
     def run(self, feed: DataFrame, responses: DataFrame) -> RunReport:
         return self.apply(self.prepare(feed, responses))
 
+    def run_on_pages(self, pages: DataFrame, responses: DataFrame) -> RunReport:
+        """Run on raw feed pages, creating absent tables. Their notices too are stored only if the run is sound."""
+        load = FeedPageLoad(self.store, pages)
+        batch = self.prepare(as_feed(load.notices, self.source), responses)
+        create_absent = partial(create_tables, self.store, self.run_time, specs=(STAGING, HISTORY, CURSORS))
+        together(self.store.spark, load.commit, create_absent)
+        return self.apply(batch)
+
     def prepare(self, feed: DataFrame, responses: DataFrame, pick: Pick = keep_last) -> Batch:
         """Read and validate without writing. ``pick`` chooses among a key's responses, by default the newest."""
         cursor = stored_cursor(self.store.cursors.read(), self.source)
@@ -90,11 +103,12 @@ class IngestJob:
         if self.page_size is not None:
             page = pending.select("change_id").distinct().orderBy("change_id").limit(self.page_size)
             pending = pending.where(F.col("change_id") <= page.select(F.max("change_id")).scalar())
+        least_id = self.first_cursor if cursor is None else cursor
         keys, taken = measured(
             pending.groupBy("entity_id").agg(F.count("*").alias("changes"), F.max("change_id").alias("last_id")),
             changes=F.zeroifnull(F.sum("changes")),
             changed_keys=F.count("*"),
-            last_id=F.coalesce(F.max("last_id"), F.lit(cursor)),
+            last_id=F.coalesce(F.max(F.greatest("last_id", F.lit(least_id))), F.lit(cursor)),
         )
         batch = Batch(look_up(keys, taken["changed_keys"], responses, pick), taken["changes"], taken["last_id"])
         if batch.lookups.failed:

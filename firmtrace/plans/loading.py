@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 from firmtrace.concurrency import together
 from firmtrace.operators.calls import parse_pages, rejected
 from firmtrace.operators.feed import page_notices
-from firmtrace.operators.staging import latest_loads
+from firmtrace.operators.staging import latest_loads, listed_entities, listing_drift
 from firmtrace.scratch import measured
-from firmtrace.sources.schemas import BIGINT, FEED_PAGE, INPUTS, INT, STRING, TIMESTAMP, TableSpec, layout
+from firmtrace.sources.schemas import BIGINT, FEED_PAGE, INPUTS, INT, LISTING_PAGE, STRING, TIMESTAMP, TableSpec, layout
 from firmtrace.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -32,23 +32,50 @@ PAGE_NOTICES = TableSpec(
 
 def screen_pages(pages: DataFrame, schema: StructType, unreadable: Table) -> tuple[DataFrame, int]:
     """Parse pages once and list the unreadable ones in a table. Returns the parsed pages and that count."""
-    parsed, counts = measured(parse_pages(pages, schema), pages=F.count("*"), unreadable=F.count("reason"))
-    if counts["unreadable"]:
-        unreadable.upsert(rejected(parsed))
-        log.warning("%d of %d pages went to %s", counts["unreadable"], counts["pages"], unreadable.spec.name)
+    parsed, unreadable_count = _parsed_once(pages, schema)
+    _set_aside(parsed, unreadable_count, unreadable)
+    return parsed, unreadable_count
+
+
+def _parsed_once(pages: DataFrame, schema: StructType) -> tuple[DataFrame, int]:
+    parsed, counts = measured(parse_pages(pages, schema), unreadable=F.count("reason"))
     return parsed, counts["unreadable"]
 
 
-def load_feed_pages(store: Store, pages: DataFrame) -> DataFrame:
-    """Add the notices of feed pages to the table of page notices, and return that table.
+def _set_aside(parsed: DataFrame, unreadable_count: int, table: Table) -> None:
+    if unreadable_count:
+        table.upsert(rejected(parsed))
+        log.warning("%d pages went to %s", unreadable_count, table.spec.name)
+
+
+class FeedPageLoad:
+    """Feed pages that are parsed but not yet stored. ``notices`` holds theirs and the stored ones.
 
     A page whose notices are stored already is not parsed again.
     """
-    notices = store.table(PAGE_NOTICES)
-    new_pages = pages.join(notices.read().where(F.col("position") == 0), "page_id", "left_anti")
-    parsed, _ = screen_pages(new_pages, FEED_PAGE, store.table(UNREADABLE_FEED_PAGES))
-    notices.append(page_notices(parsed))
-    return notices.read()
+
+    def __init__(self, store: Store, pages: DataFrame):
+        stored = store.table(PAGE_NOTICES).read()
+        new_pages = pages.join(stored.where(F.col("position") == 0), "page_id", "left_anti")
+        self._store = store
+        self._parsed, self._unreadable_count = _parsed_once(new_pages, FEED_PAGE)
+        self.notices = stored.unionByName(page_notices(self._parsed))
+
+    def commit(self) -> None:
+        _set_aside(self._parsed, self._unreadable_count, self._store.table(UNREADABLE_FEED_PAGES))
+        self._store.table(PAGE_NOTICES).append(page_notices(self._parsed))
+
+
+def load_feed_pages(store: Store, pages: DataFrame) -> DataFrame:
+    """Add the notices of feed pages to the table of page notices, and return that table."""
+    FeedPageLoad(store, pages).commit()
+    return store.table(PAGE_NOTICES).read()
+
+
+def reconcile_with_listing(store: Store, search_pages: DataFrame) -> DataFrame:
+    """Where staging differs from the register's listing. The entities of unreadable pages may show as unlisted."""
+    pages, _ = screen_pages(search_pages, LISTING_PAGE, store.table(UNREADABLE_SEARCH_PAGES))
+    return listing_drift(store.staging.read(), listed_entities(pages))
 
 
 def load_extract(store: Store, loads: DataFrame) -> None:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmtrace.defaults import RUN_TIME
 from firmtrace.operators import calls, responses, staging
 from firmtrace.operators.keyed import missing_values, repeated_keys, union_all
-from firmtrace.plans.loading import load_extract
+from firmtrace.plans.erasure import erase_removed
+from firmtrace.plans.loading import load_extract, reconcile_with_listing
 from firmtrace.queries.trial import trial_store
 from firmtrace.sources.schemas import LANDED_TABLES, STAGING
 from firmtrace.sources.tables import read_calls, read_table
@@ -29,6 +31,12 @@ def entity_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.deletions(_responses(spark, data_dir))
 
 
+def entity_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the details of removed entities from staging, history and lookups; return a receipt for each."""
+    staged, history = (read_table(spark, data_dir, name) for name in ("entity_staging", "entity_history"))
+    return erase_removed(trial_store(spark), staged, history, _responses(spark, data_dir), RUN_TIME)
+
+
 def response_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level fields and JSON types that entity documents carry, to notice when the API changes."""
     return responses.field_profile(_responses(spark, data_dir))
@@ -74,6 +82,11 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listing_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entities on which staging and the register's full listing disagree."""
+    return reconcile_with_listing(trial_store(spark, data_dir, STAGING), read_calls(spark, data_dir, "search_pages"))
+
+
 def register_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live, bankrupt and liquidating entities by division, legal form and municipality, with subtotals."""
     return staging.rollup(read_table(spark, data_dir, "entity_staging"))

@@ -137,3 +137,46 @@ FROM (
 )
 GROUP BY ROLLUP (division, legal_form, municipality)
 HAVING count(*) > 0"""
+
+
+def _string_at(value: str, path: str) -> str:
+    return f"CASE WHEN json_type({value}, '$.{path}') = 'VARCHAR' THEN ({value}) ->> '$.{path}' END"
+
+
+ENTITY_ERASURE = f"""
+WITH bodies AS (
+    SELECT coalesce({_string_at(BODY_OBJECT, "organisasjonsnummer")}, request_id) AS subject
+    FROM entity_responses WHERE body IS NOT NULL
+)
+SELECT e.entity_id,
+       (SELECT max(fetched_at) FROM entity_responses WHERE status = 410 AND request_id = e.entity_id) AS gone_at,
+       e.entity_id IN (SELECT entity_id FROM entity_staging) AS staged,
+       (SELECT count(*) FROM entity_history h WHERE h.entity_id = e.entity_id) AS versions,
+       (SELECT count(*) FROM entity_history h WHERE h.entity_id = e.entity_id AND is_current) AS closed_versions,
+       (SELECT count(*) FROM bodies WHERE subject = e.entity_id) AS bodies
+FROM ({ENTITY_DELETIONS}) e WHERE signal = 'gone'"""
+
+LISTING_RECONCILE = f"""
+WITH hits AS (
+    SELECT page_id, fetched_at, generate_subscripts(items, 1) AS position, unnest(items) AS hit
+    FROM (SELECT *, ({BODY_OBJECT}) -> '$._embedded.enheter[*]' AS items FROM search_pages WHERE status < 400)
+), listed AS (
+    SELECT {_string_at("hit", "organisasjonsnummer")} AS entity_id, {_string_at("hit", "navn")} AS name,
+           {_string_at("hit", "naeringskode1.kode")} AS industry_code,
+           (hit -> 'konkurs')::VARCHAR = 'true' AS bankrupt, fetched_at
+    FROM hits WHERE entity_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY page_id DESC, position DESC) = 1
+), compared AS (
+    SELECT entity_id, concat_ws(',',
+               CASE WHEN coalesce(s.name, '') <> coalesce(l.name, '') THEN 'name' END,
+               CASE WHEN coalesce(s.industry_code, '') <> coalesce(l.industry_code, '') THEN 'industry_code' END,
+               CASE WHEN (s.bankrupt IS true) <> (l.bankrupt IS true) THEN 'bankrupt' END
+           ) AS fields,
+           CASE WHEN s.entity_id IS NULL THEN 'missing'
+                WHEN l.entity_id IS NULL THEN CASE WHEN NOT is_deleted THEN 'unlisted' END
+                WHEN is_deleted IS NOT false THEN 'not_live' WHEN fields <> '' THEN 'differs' END AS issue,
+           l.fetched_at AS listed_at, s.fetched_at AS staged_at
+    FROM entity_staging s FULL JOIN listed l USING (entity_id)
+)
+SELECT entity_id, issue, if(issue = 'differs', fields, NULL) AS differing_fields, listed_at, staged_at
+FROM compared WHERE issue IS NOT NULL"""

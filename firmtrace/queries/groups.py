@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import asdict
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from firmtrace.defaults import GROUP_INDUSTRY, TRIAL_HITS, TRIAL_SEEDS
+from firmtrace.defaults import GROUP_INDUSTRY, REPORT_DAY, TRIAL_HITS, TRIAL_SEEDS
+from firmtrace.functions.times import instant
 from firmtrace.operators import edges, seeds
 from firmtrace.operators.calls import parse_pages
+from firmtrace.operators.hierarchy import ownership_paths
 from firmtrace.operators.trees import tree_edges
 from firmtrace.plans import groups
 from firmtrace.queries.trial import as_table, trial_store
+from firmtrace.scratch import materialize
 from firmtrace.sources.schemas import BIGINT, EDGES, INT, SEARCH_PAGE, layout
 from firmtrace.sources.store import Store
 from firmtrace.sources.tables import literal_rows, read_calls, read_table
@@ -73,6 +78,11 @@ def edge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().join(seen.drop("basis"), edges.PAIR, "left").fillna({"sightings": 0, "action": "kept"})
 
 
+def edge_prune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the trees' edges and remove those that they contradict; return what happened to each pair."""
+    return groups.prune_edges(trial_store(spark, data_dir, EDGES), read_calls(spark, data_dir, "group_trees"))
+
+
 def edge_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edge's free-text basis as an ownership fraction, flagged where the text may be misread."""
     return edges.with_shares(read_table(spark, data_dir, "group_edges"))
@@ -94,6 +104,13 @@ def edge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_table(versions, "edge_history", "parent_id", "child_id", "valid_from")
 
 
+def hierarchy_as_of(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+    """The ownership report as it stood on a past day, by the trees fetched until its end."""
+    end_of_day = instant(datetime.combine(day, time.max, timezone.utc))
+    sightings = tree_edges(read_calls(spark, data_dir, "group_trees").where(F.col("fetched_at") <= end_of_day))
+    return ownership_paths(materialize(edges.in_force_on(edges.edge_versions(sightings), day)), ordered=True)
+
+
 def _pages_and_trees(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_calls(spark, data_dir, "search_pages"), read_table(spark, data_dir, "group_trees")
 

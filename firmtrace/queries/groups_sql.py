@@ -1,6 +1,6 @@
 """The results of the edge-table queries, stated in DuckDB's SQL over views named like the input tables."""
 
-from firmtrace.defaults import GROUP_INDUSTRY, TRIAL_HITS, TRIAL_SEEDS
+from firmtrace.defaults import GROUP_INDUSTRY, REPORT_DAY, TRIAL_HITS, TRIAL_SEEDS
 from firmtrace.queries.entities_sql import BODY_OBJECT
 from firmtrace.queries.feed_sql import page_items
 from firmtrace.queries.ownership_sql import HIERARCHY_PATHS, STORED_EDGES, report, with_fractions
@@ -126,6 +126,17 @@ FROM group_edges JOIN (
 ) USING (child_id)
 WHERE NOT list_contains(parents, parent_id)"""
 
+EDGE_PRUNE = f"""
+WITH present AS (
+    SELECT DISTINCT parent_id, child_id FROM ({TREE_TO_EDGES})
+    QUALIFY fetched_at::DATE = max(fetched_at::DATE) OVER (PARTITION BY child_id)
+)
+SELECT parent_id, child_id, basis, action FROM ({EDGE_UPSERT})
+WHERE (parent_id, child_id) IN (SELECT (parent_id, child_id) FROM present)
+   OR child_id NOT IN (SELECT child_id FROM present)
+UNION ALL
+SELECT parent_id, child_id, basis, 'removed' FROM ({STALE_EDGES})"""
+
 EDGE_HISTORY = f"""
 WITH daily AS (
     SELECT parent_id, child_id, fetched_at::DATE AS day, [last(basis ORDER BY fetched_at, tree_id, position)] AS state
@@ -140,3 +151,6 @@ SELECT parent_id, child_id, day AS valid_from,
        lead(day) OVER (PARTITION BY parent_id, child_id ORDER BY day) AS valid_to,
        state[1] AS basis, valid_to IS NULL AS is_current
 FROM turns QUALIFY state IS NOT NULL"""
+
+HIERARCHY_AS_OF = report(f"""
+    FROM ({EDGE_HISTORY}) WHERE valid_from <= '{REPORT_DAY}' AND (valid_to IS NULL OR valid_to > '{REPORT_DAY}')""")

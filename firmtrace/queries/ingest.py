@@ -11,21 +11,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmtrace.defaults import FEED_START, MAIN_SOURCE, RUN_TIME
+from firmtrace.concurrency import together
+from firmtrace.defaults import FEED_PAGE_SIZE, FEED_START, GROUP_INDUSTRY, MAIN_SOURCE, RUN_TIME
 from firmtrace.operators import scd2
-from firmtrace.operators.feed import as_feed, stored_cursor
+from firmtrace.operators.feed import stored_cursor
 from firmtrace.operators.keyed import keep_first, keep_last, union_all
 from firmtrace.plans import setup
 from firmtrace.plans.backfill import backfill
+from firmtrace.plans.groups import GroupJob, publish_overview
 from firmtrace.plans.ingest import IngestJob, LookupsFailed, ingest_with_quarantine
-from firmtrace.plans.loading import load_feed_pages
+from firmtrace.plans.paging import PagedIngest
 from firmtrace.plans.publishing import publish
 from firmtrace.queries.trial import trial_store
 from firmtrace.scratch import new_location
 from firmtrace.sources.database import Database, in_memory_database
 from firmtrace.sources.schemas import BIGINT, CORE_TABLE_INPUTS, CORE_TABLES, CURSORS, HISTORY, INPUTS, STAGING
 from firmtrace.sources.store import Store
-from firmtrace.sources.tables import read_json_lines, read_table, write_json_lines
+from firmtrace.sources.tables import read_calls, read_json_lines, read_table, write_json_lines
 
 log = logging.getLogger(__name__)
 
@@ -47,12 +49,9 @@ def ingest_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job on an empty store, from raw feed pages, and return staging with versions and cursor."""
     store, landing = trial_store(spark), new_location(spark, "pages")
     write_json_lines(read_table(spark, data_dir, "feed_pages"), landing)
-    feed = as_feed(load_feed_pages(store, read_json_lines(spark, landing, "feed_pages")), MAIN_SOURCE)
-    job = _job(store)
+    pages, responses = read_json_lines(spark, landing, "feed_pages"), read_table(spark, data_dir, "entity_responses")
     with _failure_logged():
-        batch = job.prepare(feed, read_table(spark, data_dir, "entity_responses"))
-        setup.create_tables(store, RUN_TIME, specs=(STAGING, HISTORY, CURSORS))
-        job.apply(batch)
+        replace(_job(store), first_cursor=None).run_on_pages(pages, responses)
     return _staged_overview(store).drop("current_versions")
 
 
@@ -110,6 +109,25 @@ def ingest_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_with_quarantine(store, *_feed_and_responses(spark, data_dir), RUN_TIME, FEED_START)
 
 
+def ingest_paged_runs(spark: SparkSession, data_dir: str, page_size: int = FEED_PAGE_SIZE) -> DataFrame:
+    """Work off the backlog in hourly runs of one page each, and return each run's counts and cursor."""
+    job = PagedIngest(_ingest_store(spark, data_dir), MAIN_SOURCE, page_size, RUN_TIME, FEED_START)
+    return job.run(*_feed_and_responses(spark, data_dir))
+
+
+def company_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the incremental and the group job on one store; publish each current company with its main top parent."""
+    store = trial_store(spark, data_dir, *CORE_TABLES)
+    pages, trees = read_calls(spark, data_dir, "search_pages"), read_table(spark, data_dir, "group_trees")
+
+    def ingest() -> None:
+        with _failure_logged():
+            _job(store).run(*_feed_and_responses(spark, data_dir))
+
+    together(spark, ingest, lambda: GroupJob(store, GROUP_INDUSTRY).load_edges(pages, trees))
+    return publish_overview(store)
+
+
 def store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the four core tables from existing data, repeat the setup, and describe the stored columns."""
     store = trial_store(spark)

@@ -3,7 +3,8 @@
 from firmtrace.defaults import MAIN_SOURCE
 from firmtrace.queries.entities_sql import ENTITY_FLATTEN, ROUTED_RESPONSES, STAGING_COLUMNS
 from firmtrace.queries.feed_sql import FEED_UNNEST, PENDING_DELIVERIES, RUN_TIME, START
-from firmtrace.queries.history_sql import applied, replayed
+from firmtrace.queries.groups_sql import GROUP_REFRESH
+from firmtrace.queries.history_sql import TRACKED_COLUMNS, applied, replayed
 from firmtrace.sources.schemas import CORE_TABLE_INPUTS, CORE_TABLES
 
 MAIN_PENDING = f"FROM ({PENDING_DELIVERIES}) WHERE source = '{MAIN_SOURCE}'"
@@ -36,7 +37,8 @@ _SOUND = "(SELECT sound FROM verdict)"
 _HISTORY_AFTER = applied(f"FROM upserted WHERE {_SOUND}")
 _STAGING_AFTER = f"""
 FROM upserted WHERE {_SOUND} UNION ALL SELECT {STAGING_COLUMNS} FROM entity_staging WHERE NOT {_SOUND}"""
-_CURSOR_AFTER = f"coalesce((SELECT max(change_id) FROM pending WHERE {_SOUND}), {MAIN_CURSOR})"
+_CURSOR_AFTER = f"""coalesce(
+    (SELECT max(greatest(change_id, coalesce(previous_id, 0))) FROM pending WHERE {_SOUND}), {MAIN_CURSOR})"""
 
 INGEST_RUN = f"WITH {run_steps(MAIN_PENDING)} FROM ({_HISTORY_AFTER})"
 
@@ -101,6 +103,17 @@ FROM (
 )
 GROUP BY source, previous_id"""
 
+COMPANY_OVERVIEW = f"""
+WITH companies AS (
+    SELECT entity_id, {TRACKED_COLUMNS}, valid_from FROM ({INGEST_RUN}) WHERE is_current
+    QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY valid_from DESC, version_no DESC) = 1
+), main_paths AS (
+    SELECT *, count(DISTINCT root_id) OVER (PARTITION BY node_id) AS roots FROM ({GROUP_REFRESH})
+    QUALIFY row_number() OVER (PARTITION BY node_id ORDER BY share_pct DESC NULLS LAST, depth, path) = 1
+)
+SELECT c.*, coalesce(roots, 0) AS roots, root_id, r.name AS root_name, path, share_pct
+FROM companies c LEFT JOIN main_paths ON node_id = c.entity_id LEFT JOIN companies r ON r.entity_id = root_id"""
+
 _MIGRATED_LEGACY = "SELECT *, false AS is_deleted, NULL::DATE AS deleted_on FROM legacy_staging"
 _IMPORTS = CORE_TABLE_INPUTS | {"staging": f"({_MIGRATED_LEGACY})"}
 

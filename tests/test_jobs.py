@@ -10,8 +10,12 @@ from firmtrace.operators.hierarchy import REPORT_ORDER, ownership_paths
 from firmtrace.operators.trees import tree_edges
 from firmtrace.plans import groups
 from firmtrace.plans.backfill import backfill
+from firmtrace.plans.erasure import RESPONSES, erase_removed
 from firmtrace.plans.ingest import QUARANTINED_KEYS, IngestJob, LookupsFailed, RunReport, ingest_with_quarantine
 from firmtrace.plans.loading import KEYLESS_LOADS, load_extract
+from firmtrace.sources.files import Folder
+from firmtrace.sources.schemas import HISTORY, STAGING
+from firmtrace.sources.store import Store
 from firmtrace.sources.tables import read_table
 from tests.support import Stopped, at, frame, stopping_before_write_to, tuples
 
@@ -59,6 +63,52 @@ def test_a_failed_lookup_stops_the_run_before_any_write(spark, store):
     assert not (store.staging.exists() or store.history.exists() or store.cursors.exists())
 
 
+def test_a_failed_run_on_raw_pages_stores_no_table(spark, store):
+    notice = {"oppdateringsid": 1, "organisasjonsnummer": "a", "dato": "2026-08-20T02:00Z"}
+    pages = [(1, at(), 200, json.dumps({"_embedded": {"oppdaterteEnheter": [notice]}})), (2, at(), 500, None)]
+    with pytest.raises(LookupsFailed):
+        job_on(store).run_on_pages(frame(spark, "feed_pages", pages), responses_of(spark, a=503))
+    assert Folder(spark, store.location).names() == []
+
+
+def test_a_first_cursor_is_never_negative(spark, store):
+    feed = frame(spark, "change_feed", [(-5, "main", "a", at(), at())])
+    assert job_on(store).run(feed, responses_of(spark, a=200)).cursor_id == 0
+
+
+def test_erasure_leaves_no_detail_and_changes_nothing_the_second_time(spark, tmp_path):
+    def details(key, **others):
+        return {"entity_id": key, "name": key.upper(), "bankrupt": True} | others
+
+    tables = [
+        frame(spark, "entity_staging", [details("gone", fetched_at=at()), details("kept")]),
+        frame(spark, "entity_history", [details("gone", version_id=1, valid_from=at(), is_current=True)]),
+        responses_of(spark, kept=200, gone=410).union(
+            frame(spark, "entity_responses", [(7, "alias", at(-1), 500, '{"organisasjonsnummer": "gone"}')])
+        ),
+    ]
+    for name in ("first", "second"):
+        target = Store(spark, str(tmp_path / name))
+        erase_removed(target, *tables, at(5 if name == "first" else 6))
+        staging, history, responses = tables = [target.table(spec).read() for spec in (STAGING, HISTORY, RESPONSES)]
+        assert tuples(staging, "name", "bankrupt", "fetched_at", "is_deleted") == [
+            (None, None, at(), True),
+            ("KEPT", True, None, None),
+        ]
+        assert tuples(history, "name", "valid_to", "is_current") == [(None, at(5), False)]
+        assert responses.count() == 3 and tuples(responses.dropna(subset="body"), "request_id") == [("kept",)]
+    with pytest.raises(FileExistsError):
+        erase_removed(target, *tables, at(7))
+
+
+def test_pruning_stores_exactly_the_pairs_that_are_not_removed(spark, store, odd_dir):
+    store.edges.replace(read_table(spark, odd_dir, "group_edges"))
+    trees = read_table(spark, odd_dir, "group_trees")
+    kept = tuples(groups.prune_edges(store, trees).where("action <> 'removed'").drop("action"))
+    assert set(tuples(groups.prune_edges(store, trees), "action")) <= {("same",), ("kept",)}
+    assert tuples(store.edges.read()) == kept
+
+
 @pytest.mark.parametrize("table", ["staging", "history", "cursors"])
 def test_a_stopped_run_is_completed_by_the_next(spark, store, table):
     inputs = feed_of(spark, "a", "b"), responses_of(spark, a=200, b=200)
