@@ -56,9 +56,9 @@ def format_chats(
     is too much for one row, and goes on in further ones between whole turns. In the order of ``part`` they
     concatenate to exactly what one row would hold.
 
-    Turns are ordered by ``turn``, null last, then by role and by the length and hash of the text. Every row
-    is a turn, repeated ones too. A null role or text is empty, and rows without a ``conv_id`` form one
-    conversation. An empty table gives an empty result.
+    Turns are ordered by ``turn``, null last, then by role and by the length and hash of the text. Every row is
+    a turn, repeated ones too. A null role or text is empty, and rows without a ``conv_id`` form one
+    conversation. An empty table gives an empty result. Other columns are ignored, whatever they are called.
     """
     keyed = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text")).withColumns(
         {"unnumbered": F.isnull("turn"), "length": F.length("text"), "hash": F.xxhash64("text")}

@@ -32,8 +32,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
     Texts are read whole; a null or empty one has no words and neither hits nor is hit. Repeated rows count
     once, on either side. Documents that share an id, or have none, are told apart by their texts. An item
-    without an id hits words but is not listed. Without items nothing is hit, and without documents the
-    result is empty.
+    without an id hits words but is not listed. Without items nothing is hit, and without documents the result
+    is empty. Other columns are ignored, whatever they are called.
     """
     scanned, hits = _search(documents, benchmark, window, gram)
     return scanned.join(hits, "key", "left").select(

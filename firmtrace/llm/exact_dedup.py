@@ -35,8 +35,9 @@ def find_copies(documents: DataFrame, content_hash: Callable[[Column], Column] =
     Texts are equal if their ``normalized`` bytes are, whatever ``content_hash`` says, and of equal texts
     the smallest id is kept. The digest is that of the normalized text.
 
-    Texts are compared whole, and a null text equals an empty one. Rows that share an id are one document,
-    with the text of least digest. Rows without an id are left out. An empty table gives an empty result.
+    Texts are compared whole, and a null text equals an empty one. Rows that share an id are one document, with
+    the text of least digest. Rows without an id are left out. An empty table gives an empty result. Other
+    columns are ignored, whatever they are called.
     """
     texts = ids_and_texts(documents).dropna(subset="doc_id")
     digests = texts.withColumn("text", normalized("text")).select(

@@ -47,8 +47,8 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.4) -> DataFram
     and what markup calls furniture have no importance from the start.
 
     Pages are read whole, however long, deep or ill-formed. Null or empty html gives an empty text, and a page
-    without a host is a site of its own. Repeated rows and null ids come back as they are. An empty table
-    gives an empty result.
+    without a host is a site of its own. Repeated rows and null ids come back as they are. An empty table gives
+    an empty result. Other columns are ignored, whatever they are called.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     outlines = over_texts(lambda: lambda texts: list(map(outline, texts.to_pylist())), OUTLINE_TYPE, "html")

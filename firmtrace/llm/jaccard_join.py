@@ -56,10 +56,10 @@ class JaccardJoin:
     def classes(self, documents: DataFrame) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
 
-        Whole texts are shingled as in ``shingle_set``; a pair exactly at the threshold links. A null or
-        blank text has no shingles and links with nothing. Rows that share an id are one document, for which
-        the same one of their texts stands in every run. Rows without an id are left out. An empty table
-        gives an empty result.
+        Whole texts are shingled as in ``shingle_set``; a pair exactly at the threshold links. A null or blank
+        text has no shingles and links with nothing. Rows that share an id are one document, for which the same
+        one of their texts stands in every run. Rows without an id are left out. An empty table gives an empty
+        result. Other columns are ignored, whatever they are called.
         """
         texts = ids_and_texts(documents).dropna(subset="doc_id")
         loners = stored(self._loners(texts))

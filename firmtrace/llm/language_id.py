@@ -79,9 +79,10 @@ def learn_profiles(documents: DataFrame, dimensions: int = 2_048, seed: int = 0)
 def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """Per row: ``doc_id``, ``lang_pred``, its cosine as a ``score`` from 0 to 1, and distinct ``n_trigrams``.
 
-    Every text is read whole and by itself, so repeated rows and null ids come back as they are. A tie goes
-    to the language that sorts first. A text that is null or has no letter is ``und`` with score 0, as are
-    all if no language was learned. An empty table gives an empty result.
+    Every text is read whole and by itself, so repeated rows and null ids come back as they are. A tie goes to
+    the language that sorts first. A text that is null or has no letter is ``und`` with score 0, as are all if
+    no language was learned. An empty table gives an empty result. Other columns are ignored, whatever they are
+    called.
     """
     return documents.select("doc_id", _verdict(profiles).alias("verdict")).select("doc_id", "verdict.*")
 

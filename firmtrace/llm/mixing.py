@@ -36,7 +36,7 @@ class Mix:
 
     Documents are taken whole. A null source is a source of its own, and a null text has no words; a source
     without any words gives nothing. Repeated rows each count, and rows that share an id, or have none, are
-    drawn together. An empty table gives an empty result.
+    drawn together. An empty table gives an empty result. Other columns are ignored, whatever they are called.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]

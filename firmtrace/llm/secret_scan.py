@@ -69,8 +69,9 @@ def scan_secrets(
     those of different kinds may overlap. A value in a credential context has the kind ``credential`` if no
     format found it and it costs ``min_bits`` to an attacker who knows ``words``.
 
-    Every row is scanned whole and by itself, so repeated rows and null ids come back as they are. A null
-    text counts as empty and has no spans. An empty table gives an empty result.
+    Every row is scanned whole and by itself, so repeated rows and null ids come back as they are. A null text
+    counts as empty and has no spans. An empty table gives an empty result. Other columns are ignored, whatever
+    they are called.
     """
     dictionary = [*STOCK_WORDS, *words]
 

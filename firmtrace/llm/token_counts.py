@@ -46,8 +46,9 @@ def count_tokens(documents: DataFrame, sections: Column, vocabulary: Vocabulary,
     document. Offsets are code points, the end excluded. ``n_tokens`` are allotted to the section,
     ``n_crossing`` of them reach beyond it, and ``doc_tokens`` are in the whole document.
 
-    Every row is encoded whole and by itself, so repeated rows and null ids come back as they are. A null
-    or empty text is one section without tokens. An empty table gives an empty result.
+    Every row is encoded whole and by itself, so repeated rows and null ids come back as they are. A null or
+    empty text is one section without tokens. An empty table gives an empty result. Other columns are ignored,
+    whatever they are called.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")

@@ -96,8 +96,9 @@ def learn_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id``, a ``score`` from 0 to 1 that is toxic from 0.5 on, and the ``terms`` found.
 
-    Every text is read whole and by itself, so repeated rows and null ids come back as they are. A null or
-    empty text gets the lowest score of the model. An empty table gives an empty result.
+    Every text is read whole and by itself, so repeated rows and null ids come back as they are. A null or empty
+    text gets the lowest score of the model. An empty table gives an empty result. Other columns are ignored,
+    whatever they are called.
     """
     weights = F.lit(np.array(model.weights, np.float64))
     terms = F.split(F.lit("|".join(term.strip() for term in model.terms)), r"\|")
