@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmtrace.llm.shuffles import stored
+from firmtrace.llm.shuffles import key_table
 from firmtrace.sources.tables import table_location
 
 
@@ -37,5 +37,5 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``dropped``. Rows without an id stay."""
-    ids = stored(dropped.select("doc_id"))
+    ids = key_table(dropped.select("doc_id"))
     return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")

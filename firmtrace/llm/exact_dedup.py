@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmtrace.llm.corpus import ids_and_texts, without_ids
-from firmtrace.llm.shuffles import salted_join, stored
+from firmtrace.llm.shuffles import key_table, salted_join, stored
 from firmtrace.operators.keyed import keep_first
 
 # Every run of ASCII white space but a lone space, which needs no replacing.
@@ -60,14 +60,15 @@ def find_copies(documents: DataFrame, content_hash: Callable[[Column], Column] =
 def drop_copies(documents: DataFrame) -> DataFrame:
     """The documents that ``find_copies`` keeps, and rows without an id. A repeated row stays once."""
     originals = without_ids(documents, find_copies(documents).where(~F.col("kept")))
-    return originals.dropDuplicates(["doc_id", "text"])
+    ids_are_unique = documents.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
+    return originals if ids_are_unique else originals.dropDuplicates(["doc_id", "text"])
 
 
 def _group_members(texts: DataFrame, digests: DataFrame) -> DataFrame:
     """The documents whose hash is not theirs alone, with their normalized ``text`` and the group's ``first_id``."""
     groups = digests.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("members"))
     members = salted_join(digests, groups.where(F.col("members") > 1), "hash", "doc_id")
-    with_texts = texts.join(stored(members.select("doc_id", "first_id")), "doc_id")
+    with_texts = texts.join(key_table(members.select("doc_id", "first_id")), "doc_id")
     return stored(keep_first(with_texts.withColumn("text", normalized("text")), ["doc_id"], [F.sha2("text", 256)]))
 
 
