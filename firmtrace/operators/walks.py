@@ -187,7 +187,7 @@ def simple_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
             for stride in route.leg():
                 prolonged = chain(consecutive(union_all(layers), stride.hops), "longest")
                 layer, found = measured(prolonged, longest=F.count_if("longest"))
-                layers = _add_layer(layers, layer)
+                layers = _add_layer([*layers[:-1], layers[-1].withColumn("longest", F.lit(False))], layer)
                 if not found["longest"]:
                     break
             if (crossing := route.crossing()) is None:

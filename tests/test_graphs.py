@@ -36,12 +36,15 @@ def all_distances(pairs):
     return {node: distances_from(node, pairs) for node in {end for pair in pairs for end in pair}}
 
 
-@pytest.fixture(params=["no hubs", "some hubs", "only hubs"])
+@pytest.fixture(params=["no hubs", "some hubs", "late hubs", "only hubs"])
 def any_stride(request, monkeypatch):
     """Walks must give the same result wherever the size check stops them from doubling their hops."""
-    if request.param != "no hubs":
+    growth, find_hubs = {"some hubs": 1.3, "late hubs": 1, "only hubs": 0}.get(request.param), walks._hubs
+    if growth is not None:
         monkeypatch.setattr(walks, "ALWAYS_AFFORDABLE_HOPS", 0)
-        monkeypatch.setattr(walks, "MAX_HOP_GROWTH", 1.3 if request.param == "some hubs" else 0)
+        monkeypatch.setattr(walks, "MAX_HOP_GROWTH", growth)
+    if request.param == "late hubs":
+        monkeypatch.setattr(walks, "_hubs", lambda hops, budget=None: find_hubs(hops, budget) if budget else None)
 
 
 def hub_pairs(spokes):
