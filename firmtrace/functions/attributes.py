@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,7 +26,13 @@ def comparable(value: Column, data_type: DataType) -> Column:
 
 def signature(tracked: Tracked) -> Column:
     """A struct that is equal for two rows exactly when no tracked column differs."""
-    return F.struct(*[comparable(F.col(name), data_type).alias(name) for name, data_type in tracked.items()])
+    return _signature(*tracked.items())
+
+
+@cache
+def _signature(*columns: tuple[str, DataType]) -> Column:
+    """Built once, because that takes hundreds of calls into the JVM and every batch needs it several times."""
+    return F.struct(*[comparable(F.col(name), data_type).alias(name) for name, data_type in columns])
 
 
 def differences(old: Column, new: Column, tracked: Tracked) -> dict[str, Column]:

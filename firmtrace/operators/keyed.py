@@ -38,7 +38,7 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str
 def _keep(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], pick) -> DataFrame:
     others = F.struct(*[column for column in rows.columns if column not in key])
     kept = rows.groupBy(*key).agg(pick(others, F.struct(*order)).alias("_kept"))
-    return kept.select(*[column if column in key else F.col("_kept")[column].alias(column) for column in rows.columns])
+    return kept.select(*key, "_kept.*").select(*rows.columns)
 
 
 def regroup(joined: DataFrame, key: Sequence[Column | str], *aggregates: Column) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
@@ -37,6 +39,15 @@ def interpret(responses: DataFrame) -> DataFrame:
     it: 'no_response' (null status), 'http', 'malformed', 'no_key', 'bad_date' or 'bad_flag'. A loaded
     row takes its key from the body, not from the request. ``signal`` says how a deletion was told.
     """
+    columns, reason, route = _rules()
+    flattened = with_document(responses, ENTITY_DOCUMENT).withColumns(columns)
+    judged = flattened.withColumn("reason", computed_once(reason)).drop("document")
+    return judged.withColumns({"route": route, "is_deleted": F.isnotnull("signal")})
+
+
+@cache
+def _rules() -> tuple[dict[str, Column], Column, Column]:
+    """The staging columns of a ``document``, the reason to fail it, and its route. Every batch uses the same."""
     document, status = F.col("document"), F.col("status")
     address, industry = document["forretningsadresse"], document["naeringskode1"]
     dates = {"registered_on": document["registreringsdatoEnhetsregisteret"], "deleted_on": document["slettedato"]}
@@ -44,25 +55,23 @@ def interpret(responses: DataFrame) -> DataFrame:
     by_class = document["respons_klasse"] == DELETED_CLASS
     by_date = dates["deleted_on"].isNotNull()
 
-    flattened = with_document(responses, ENTITY_DOCUMENT).withColumns(
-        {
-            "entity_id": F.when(status == GONE, F.col("request_id")).otherwise(document["organisasjonsnummer"]),
-            "name": document["navn"],
-            "legal_form": document["organisasjonsform"]["kode"],
-            "industry_code": industry["kode"],
-            "industry_desc": industry["beskrivelse"],
-            "address": F.when(document.isNotNull(), F.concat_ws(", ", address["adresse"])),
-            "postal_code": address["postnummer"],
-            "city": address["poststed"],
-            "municipality": address["kommunenummer"],
-            **{name: json_boolean(value) for name, value in flags.items()},
-            **{name: iso_date(text) for name, text in dates.items()},
-            "signal": F.when(status == GONE, "gone")
-            .when(by_class & by_date, "both")
-            .when(by_class, "class")
-            .when(by_date, "date"),
-        }
-    )
+    columns = {
+        "entity_id": F.when(status == GONE, F.col("request_id")).otherwise(document["organisasjonsnummer"]),
+        "name": document["navn"],
+        "legal_form": document["organisasjonsform"]["kode"],
+        "industry_code": industry["kode"],
+        "industry_desc": industry["beskrivelse"],
+        "address": F.when(document.isNotNull(), F.concat_ws(", ", address["adresse"])),
+        "postal_code": address["postnummer"],
+        "city": address["poststed"],
+        "municipality": address["kommunenummer"],
+        **{name: json_boolean(value) for name, value in flags.items()},
+        **{name: iso_date(text) for name, text in dates.items()},
+        "signal": F.when(status == GONE, "gone")
+        .when(by_class & by_date, "both")
+        .when(by_class, "class")
+        .when(by_date, "date"),
+    }
 
     bad_date = F.greatest(*[text.isNotNull() & F.isnull(name) for name, text in dates.items()])
     bad_flag = F.greatest(*[is_set(value) & F.isnull(name) for name, value in flags.items()])
@@ -81,8 +90,7 @@ def interpret(responses: DataFrame) -> DataFrame:
         .when(status == NOT_FOUND, SKIP)
         .otherwise(LOAD)
     )
-    judged = flattened.withColumn("reason", computed_once(reason)).drop("document")
-    return judged.withColumns({"route": route, "is_deleted": F.isnotnull("signal")})
+    return columns, reason, route
 
 
 def staging_rows(interpreted: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def _application_workspace(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage."""
     location = new_location(rows.sparkSession, "rows")
-    rows.write.parquet(location)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

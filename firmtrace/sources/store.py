@@ -189,8 +189,9 @@ class Table:
 
         patches = scan(patch_locations, self._patch_layout())
         newest = patches if len(patch_locations) == 1 else keep_last(patches, self.spec.key, ["_write"])
-        untouched = base.join(patches, list(self.spec.key), "left_anti").select(*self.spec.columns)
-        return untouched.union(narrow(newest.where(~F.col("_removed"))).select(*self.spec.columns))
+        untouched = base.join(patches, list(self.spec.key), "left_anti")
+        patched = narrow(newest.where(~F.col("_removed")).drop("_write", "_removed"))
+        return untouched.unionByName(patched).select(*self.spec.columns)
 
     def _patch_layout(self) -> StructType:
         return layout(**columns_of(self.spec.schema), _write=BIGINT, _removed=BOOLEAN)
