@@ -60,7 +60,7 @@ class PagedIngest:
         answered = requests.join(lookups.rows, "request_id")
 
         runs, ends = measured(
-            _run_counts(notices, answered),
+            _run_counts(notices, answered).withColumn("last_id", F.greatest("last_id", F.lit(cursor or 0))),
             runs=F.count("*"),
             failed=F.min(F.when(F.col("bad_keys") > 0, F.col("run_no"))),
         )
@@ -159,7 +159,7 @@ class PagedIngest:
 
 def _run_counts(notices: DataFrame, answered: DataFrame) -> DataFrame:
     pages = notices.groupBy("run_no").agg(
-        F.count_distinct("change_id").alias("changes"), F.greatest(F.max("change_id"), F.lit(0)).alias("last_id")
+        F.count_distinct("change_id").alias("changes"), F.max("change_id").alias("last_id")
     )
     outcomes = answered.groupBy("run_no").agg(
         F.count("*").alias("changed_keys"), F.count("reason").alias("bad_keys"), F.count_if(gives_row()).alias("loaded")

@@ -60,7 +60,10 @@ def test_a_refused_run_exits_with_1_and_the_other_jobs_carry_on(spark, store, tm
     assert run("setup", "--state", store.location, "--import-from", data_dir) == 0
     assert run("ingest", *folders) == 1
     assert_matches_sql(store.history.read(), data_dir, "FROM entity_history")
-    assert [run(command, *folders) for command in ("ingest-all", "load", "backfill")] == [0, 0, 0]
+    for command in ("ingest-paged", "ingest-all", "load", "backfill", "prune", "reconcile"):
+        assert run(command, *folders) == 0
+    assert run("erase", *folders, "--new-state", tmp_path / "erased") == 0
+    assert run("overview", "--state", tmp_path / "erased") == 0
 
 
 def test_a_query_is_shown_or_written(spark, odd_dir, tmp_path, capsys):
