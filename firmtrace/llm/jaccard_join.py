@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from firmtrace.llm.corpus import ids_and_texts, without_ids
 from firmtrace.llm.count_tree import CountTree, count_vector, reaches
 from firmtrace.llm.shingles import shingle_set
-from firmtrace.llm.shuffles import salted_join, stored
+from firmtrace.llm.shuffles import key_table, salted_join, stored
 from firmtrace.operators.components import connected_components
 
 # Neither value changes a result. The first is the share of the hash range that the search for loners
@@ -63,7 +63,8 @@ class JaccardJoin:
         """
         texts = ids_and_texts(documents).dropna(subset="doc_id")
         loners = stored(self._loners(texts))
-        others = texts.join(loners, "doc_id", "left_anti").groupBy("doc_id").agg(F.max("text").alias("text"))
+        other_ids = key_table(texts.select("doc_id").join(loners, "doc_id", "left_anti"))
+        others = texts.join(other_ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
         others = stored(others.withColumn("digest", F.unhex(F.sha2("text", 256))))
 
         distinct = others.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("text").alias("text"))
