@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -61,28 +60,44 @@ class JaccardJoin:
         one of their texts stands in every run. Rows without an id are left out. An empty table gives an empty
         result. Other columns are ignored, whatever they are called.
         """
-        texts = ids_and_texts(documents).dropna(subset="doc_id")
-        loners = stored(self._loners(texts))
-        other_ids = key_table(texts.select("doc_id").join(loners, "doc_id", "left_anti"))
-        others = texts.join(other_ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
-        others = stored(others.withColumn("digest", F.unhex(F.sha2("text", 256))))
-
-        distinct = others.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("text").alias("text"))
-        shingled = distinct.withColumn("set", shingle_set("text", self.shingle_words))
-        sets = stored(shingled.select("digest", "node", "set.*"))
-
+        loners, others, sets = self._sort_out(documents)
         labelled = sets.join(self._least_linked(stored(self._points(sets))), "node", "left").select(
             "digest", "size", F.when(F.col("size") > 0, F.coalesce("least", "node")).alias("least")
         )
-        members = salted_join(others.select("doc_id", "digest"), labelled, "digest", "doc_id")
+        members = salted_join(others, labelled, "digest", "doc_id")
         return members.unionByName(loners, allowMissingColumns=True).select(
             "doc_id", F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id")
         )
 
+    def links(self, documents: DataFrame) -> DataFrame:
+        """The linked pairs behind ``classes``: ``doc_id``, a greater ``other_id``, and their ``jaccard`` similarity.
+
+        Equal texts are paired only with the first of them, which stands for all in the other pairs. A family
+        of near copies has a pair for every two members, so ask for ``classes`` if that is all that is needed.
+        """
+        _, others, sets = self._sort_out(documents)
+        points = stored(self._points(sets))
+        tiles = self._covering_tiles(points, _singletons(points))
+        near = self._verified(self._proposals(tiles, points, _all_partners), points)
+        equal = salted_join(others, sets.where(F.col("size") > 0).select("digest", "node"), "digest", "doc_id")
+        pairs = near.select("node", "partner", "jaccard").union(equal.select("node", "doc_id", F.lit(1.0)))
+        return pairs.where(F.col("node") != F.col("partner")).toDF("doc_id", "other_id", "jaccard")
+
     def drop_near_copies(self, documents: DataFrame) -> DataFrame:
         """The document of least id in each of the ``classes``, and rows without an id."""
         return without_ids(documents, self.classes(documents).where(F.col("doc_id") != F.col("component_id")))
 
+    def _sort_out(self, documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The loners; every other ``doc_id`` with the ``digest`` of its text; and per digest a ``node`` and its set."""
+        texts = ids_and_texts(documents).dropna(subset="doc_id")
+        loners = stored(self._loners(texts))
+        other_ids = key_table(texts.select("doc_id").join(loners, "doc_id", "left_anti"))
+        others = texts.join(other_ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
+        others = stored(others.withColumn("digest", F.unhex(F.sha2("text", 256))))
+        distinct = others.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("text").alias("text"))
+        shingled = distinct.withColumn("set", shingle_set("text", self.shingle_words))
+        return loners, others.select("doc_id", "digest"), stored(shingled.select("digest", "node", "set.*"))
+
     def _loners(self, texts: DataFrame) -> DataFrame:
         """The ``doc_id`` and ``size`` of sets that provably link with nothing: most of a corpus.
 
@@ -114,9 +129,10 @@ class JaccardJoin:
 
     def _least_linked(self, points: DataFrame) -> DataFrame:
         """Per ``node``, the ``least`` node of its class."""
-        classes = points.select("node", F.col("node").alias("class"))
+        classes = _singletons(points)
         for deal, choose in ((self._sample_tiles, _best_partners), (self._covering_tiles, _all_partners)):
-            links = stored(self._verified(self._proposals(deal(points, classes), points, choose), points))
+            alike = self._verified(self._proposals(deal(points, classes), points, choose), points)
+            links = stored(alike.select("parent_id", "child_id").distinct())
             if not links.isEmpty():
                 merged = stored(connected_components(links).toDF("class", "merged"))
                 renamed = classes.join(merged, "class", "left")
@@ -161,18 +177,21 @@ class JaccardJoin:
 
     def _proposals(self, tiles: DataFrame, points: DataFrame, choose: Callable[..., pa.Table]) -> DataFrame:
         """The distinct pairs that ``choose`` takes from the trees, with their classes as the ends of an edge."""
-        search = partial(choose, percent=self.percent)
+        percent = self.percent
         placed = tiles.join(points.select("node", "size", "counts"), "node")
         pairs = "node long, partner long, parent_id long, child_id long"
-        return placed.groupBy("tile").applyInArrow(lambda tile: search(tile), pairs).distinct()
+        return placed.groupBy("tile").applyInArrow(lambda tile: choose(tile, percent), pairs).distinct()
 
     def _verified(self, pairs: DataFrame, points: DataFrame) -> DataFrame:
-        """The edges between classes for which the sets of some pair really are alike."""
+        """The pairs whose sets really are alike, with their ``jaccard`` similarity."""
         sets = points.select("node", "size", "shared")
         joined = stored(pairs).join(sets, "node").join(sets.toDF("partner", "other_size", "other_shared"), "partner")
-        overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
-        alike = joined.where(reaches(overlap, F.col("size"), F.col("other_size"), self.percent))
-        return alike.select("parent_id", "child_id").distinct()
+        size, other_size, overlap = F.col("size"), F.col("other_size"), F.col("overlap")
+        return (
+            joined.withColumn("overlap", F.size(F.array_intersect("shared", "other_shared")).cast("long"))
+            .where(reaches(overlap, size, other_size, self.percent))
+            .select(*pairs.columns, (overlap / (size + other_size - overlap)).alias("jaccard"))
+        )
 
     def _least_overlap(self) -> Column:
         return F.ceil(F.col("size") * self.percent / 100)
@@ -188,6 +207,10 @@ class JaccardJoin:
         return F.pmod(F.xxhash64("node", "block"), F.ceil(F.col(count) / self.tile_size))
 
 
+def _singletons(points: DataFrame) -> DataFrame:
+    return points.select("node", F.col("node").alias("class"))
+
+
 def _open_blocks(members: DataFrame) -> DataFrame:
     """The blocks that may still hold a link between classes. Of blocks with the same members, one is enough."""
     per_class = members.groupBy("block", "class").agg(

@@ -161,7 +161,7 @@ class TrigramSpace:
 
 
 def _verdict(profiles: LanguageProfiles) -> Column:
-    def judge(cosines: np.ndarray, n_trigrams: int) -> tuple[str, float, int]:
+    def decide(cosines: np.ndarray, n_trigrams: int) -> tuple[str, float, int]:
         if not n_trigrams or not profiles.languages:
             return UNDETERMINED, 0.0, n_trigrams
         return profiles.languages[cosines.argmax()], min(max(cosines.max(), 0.0), 1.0), n_trigrams
@@ -173,7 +173,7 @@ def _verdict(profiles: LanguageProfiles) -> Column:
             verdicts = []
             for some in batched(map(weighted_trigrams, texts.to_pylist()), _TEXTS_AT_ONCE):
                 cosines = (_unit_length(space.bundle(some)) @ profiles.prototypes.T).round(9)
-                verdicts += [judge(row, len(trigrams)) for row, (trigrams, _) in zip(cosines, some)]
+                verdicts += [decide(row, len(trigrams)) for row, (trigrams, _) in zip(cosines, some)]
             return verdicts
 
         return work

@@ -59,18 +59,27 @@ def copies_by_brute_force(texts: dict[int, str | None]) -> list[tuple]:
     )
 
 
-def classes_by_brute_force(texts: dict[int, str | None], width: int = 5, percent: int = 75) -> list[tuple]:
-    sets = {}
-    for doc_id, text in texts.items():
-        words = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
-        sets[doc_id] = {" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
-    least = {doc_id: doc_id for doc_id in sets}
+def shingles(text: str | None, width: int) -> set[str]:
+    words = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
+    return {" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+
+
+def links_by_brute_force(texts: dict[int, str | None], width: int = 5, percent: int = 75) -> list[tuple]:
+    sets, links = {doc_id: shingles(text, width) for doc_id, text in sorted(texts.items())}, []
     for one, other in combinations(sets, 2):
         overlap = len(sets[one] & sets[other])
-        if overlap and 100 * overlap >= percent * (len(sets[one]) + len(sets[other]) - overlap):
-            low, high = sorted((least[one], least[other]))
-            least = {doc_id: low if label == high else label for doc_id, label in least.items()}
-    return sorted((doc_id, len(sets[doc_id]), least[doc_id]) for doc_id in sets)
+        union = len(sets[one]) + len(sets[other]) - overlap
+        if overlap and 100 * overlap >= percent * union:
+            links.append((one, other, overlap / union))
+    return links
+
+
+def classes_by_brute_force(texts: dict[int, str | None], width: int = 5, percent: int = 75) -> list[tuple]:
+    least = {doc_id: doc_id for doc_id in texts}
+    for one, other, _ in links_by_brute_force(texts, width, percent):
+        low, high = sorted((least[one], least[other]))
+        least = {doc_id: low if label == high else label for doc_id, label in least.items()}
+    return sorted((doc_id, len(shingles(text, width)), least[doc_id]) for doc_id, text in texts.items())
 
 
 def overlaps_by_brute_force(texts: dict[int, str | None], items: list[tuple], window: int = 10) -> list[tuple]:

@@ -6,7 +6,7 @@ import pytest
 
 from firmtrace.llm.count_tree import CountTree, count_vector, reaches
 from firmtrace.llm.jaccard_join import JaccardJoin
-from tests.llm.support import classes_by_brute_force, documents, prose
+from tests.llm.support import classes_by_brute_force, documents, links_by_brute_force, prose
 from tests.support import tuples
 
 
@@ -17,6 +17,15 @@ def edited(text: str, dice: random.Random, edits: int, spare_words: int) -> str:
     return " ".join(words)
 
 
+def descendants(most_edits: int) -> dict[int, str]:
+    """A few texts and hundreds of copies of copies, each edited a little."""
+    dice = random.Random(3)
+    texts = [prose(seed, dice.randint(3, 60)) for seed in range(12)]
+    while len(texts) < 300:
+        texts.append(edited(dice.choice(texts), dice, dice.randint(0, most_edits), 30))
+    return dict(enumerate(texts))
+
+
 def test_the_tree_finds_exactly_the_pairs_that_the_bound_allows():
     dice = np.random.default_rng(0)
     sets = [dice.choice(40, dice.integers(1, 30), replace=False) for _ in range(300)]
@@ -30,13 +39,22 @@ def test_the_tree_finds_exactly_the_pairs_that_the_bound_allows():
 
 @pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(shingle_words=1, percent=70, groups=4, tile_size=8)])
 def test_classes_match_brute_force_around_the_threshold(spark, join):
-    dice = random.Random(3)
-    texts = [prose(seed, dice.randint(3, 60)) for seed in range(12)]
-    while len(texts) < 300:
-        texts.append(edited(dice.choice(texts), dice, dice.randint(0, 9 // join.shingle_words + 1), 30))
-    expected = classes_by_brute_force(dict(enumerate(texts)), join.shingle_words, join.percent)
+    texts = descendants(most_edits=9 // join.shingle_words + 1)
+    expected = classes_by_brute_force(texts, join.shingle_words, join.percent)
     assert 30 < len({row[2] for row in expected}) < 250
-    assert tuples(join.classes(documents(spark, list(enumerate(texts))))) == expected
+    assert tuples(join.classes(documents(spark, list(texts.items())))) == expected
+
+
+def test_no_link_between_different_texts_is_lost_between_tiles(spark):
+    texts = descendants(most_edits=4)
+    firsts = set({text: doc_id for doc_id, text in reversed(texts.items())}.values())
+    expected = [
+        (one, other, jaccard)
+        for one, other, jaccard in links_by_brute_force(texts, width=2, percent=60)
+        if one in firsts and (other in firsts or texts[one] == texts[other])
+    ]
+    join = JaccardJoin(shingle_words=2, percent=60, groups=16, tile_size=6)
+    assert tuples(join.links(documents(spark, list(texts.items())))) == expected
 
 
 def test_odd_rows(spark):
