@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from firmtrace.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A result whose inputs are each smaller than this many bytes is gathered into a few files. By default none is.
+SMALL_INPUT_SETTING = "spark.firmtrace.smallInputBytes"
+_INPUT_BYTES_PER_FILE = 2**22
 
 _workspaces: dict[tuple[str, str], str] = {}
 _workspaces_lock = threading.Lock()
@@ -76,6 +79,20 @@ def _application_workspace(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage."""
+    return _write(_gathered(rows))
+
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Spare a small result one tiny file per shuffle partition, at the price of a small shuffle."""
+    if limit := int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, "0")):
+        leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+        largest = max(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+        if largest < limit:
+            return rows.repartition(1 + largest // _INPUT_BYTES_PER_FILE)
+    return rows
+
+
+def _write(rows: DataFrame) -> DataFrame:
     location = new_location(rows.sparkSession, "rows")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
@@ -84,7 +101,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and take the given aggregates during the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()]))
+    stored = _write(_gathered(rows).observe(observation, *[metric.alias(name) for name, metric in metrics.items()]))
     return stored, observation.get
 
 

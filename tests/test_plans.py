@@ -80,19 +80,18 @@ def split_joins(spark, monkeypatch):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
-    keys, materialize = [], scratch.materialize
+    keys, write = [], scratch._write
 
     def run(rows):
         rows.collect()
         keys.extend(re.findall(r"Join\(skew=true\) \[(\w+)", physical_plan(rows)))
         return keys
 
-    def run_and_materialize(rows):
+    def run_and_write(rows):
         run(rows)
-        return materialize(rows)
+        return write(rows)
 
-    for module in (scratch, groups):
-        monkeypatch.setattr(module, "materialize", run_and_materialize)
+    monkeypatch.setattr(scratch, "_write", run_and_write)
     with temporarily(spark, settings):
         yield run
 

@@ -12,6 +12,7 @@ from firmtrace import scratch
 from firmtrace.concurrency import together
 from firmtrace.operators.keyed import ConstraintError, conform, violations
 from firmtrace.plans import setup
+from firmtrace.session import temporarily
 from firmtrace.sources import store as store_module
 from firmtrace.sources.schemas import EDGES, HISTORY, INPUTS, STAGING
 from firmtrace.sources.store import Store
@@ -147,6 +148,14 @@ def test_a_workspace_block_removes_its_own_results_and_no_others(spark):
     assert kept.count() == scratch.materialize(kept).count() == 1
 
 
+def test_small_results_can_be_gathered_into_one_file(spark):
+    rows = spark.range(0, 100, 1, 8)
+    with temporarily(spark, {scratch.SMALL_INPUT_SETTING: "1000"}):
+        assert len(scratch.materialize(rows).inputFiles()) == 1
+        assert len(scratch.materialize(spark.range(0, 1_000, 1, 8)).inputFiles()) == 8
+        assert [scratch.counted(rows.where(condition))[1] for condition in ("id >= 0", "id < 0")] == [100, 0]
+
+
 def test_a_loop_keeps_only_its_newest_state(spark):
     revisions, files = scratch.Revisions(spark.range(1)), []
     for _ in range(2):
