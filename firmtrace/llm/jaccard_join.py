@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from firmtrace.llm.corpus import ids_and_texts, without_ids
 from firmtrace.llm.count_tree import CountTree, count_vector, reaches
 from firmtrace.llm.shingles import shingle_set
-from firmtrace.llm.shuffles import key_table, salted_join, stored
+from firmtrace.llm.shuffles import key_table, salted_join, stored, writing_frugally
 from firmtrace.operators.components import connected_components
 
 # Neither value changes a result. The first is the share of the hash range that the search for loners
@@ -134,7 +134,8 @@ class JaccardJoin:
             alike = self._verified(self._proposals(deal(points, classes), points, choose), points)
             links = stored(alike.select("parent_id", "child_id").distinct())
             if not links.isEmpty():
-                merged = stored(connected_components(links).toDF("class", "merged"))
+                with writing_frugally(points.sparkSession):
+                    merged = stored(connected_components(links).toDF("class", "merged"))
                 renamed = classes.join(merged, "class", "left")
                 classes = stored(renamed.select("node", F.coalesce("merged", "class").alias("class")))
         least = classes.groupBy("class").agg(F.min("node").alias("least"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmtrace.scratch import counted, materialize
+from firmtrace.scratch import SMALL_INPUT_SETTING, counted, materialize
 from firmtrace.session import temporarily
 
 # The most keys that are ever broadcast: a few hundred megabytes in a hash table.
@@ -14,16 +16,22 @@ MAX_BROADCAST_KEYS = 5_000_000
 _FRUGAL_WRITES = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    SMALL_INPUT_SETTING: str(64 << 20),
 }
 
 
+def writing_frugally(spark: SparkSession) -> AbstractContextManager:
+    """A block whose intermediate results are compressed, lie in few files if small, and free their shuffles."""
+    return temporarily(spark, _FRUGAL_WRITES)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, and free the shuffle files that led to them.
 
     Spark knows the size of a stored table, so a join with it is a broadcast if it is small and otherwise
     a shuffle whose skewed partitions adaptive execution can split.
     """
-    with temporarily(rows.sparkSession, _FRUGAL_WRITES):
+    with writing_frugally(rows.sparkSession):
         return materialize(rows)
 
 
@@ -32,7 +40,7 @@ def key_table(keys: DataFrame) -> DataFrame:
 
     That spares the texts a shuffle. Beyond the limit the join is one with any other ``stored`` table.
     """
-    with temporarily(keys.sparkSession, _FRUGAL_WRITES):
+    with writing_frugally(keys.sparkSession):
         keys, count = counted(keys)
     return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
 
