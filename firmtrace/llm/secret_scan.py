@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from itertools import accumulate
 from operator import itemgetter
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from firmtrace.llm.batches import Worker, over_texts
 from firmtrace.llm.corpus import ids_and_texts
 from firmtrace.llm.guess_cost import Guesser, total_bits
+from firmtrace.llm.shuffles import stored
 
 # The fixed formats: a pattern whose group is the secret, and the least length of that.
 FORMATS = {
@@ -52,11 +54,18 @@ _SPANS = "array<struct<kind: string, start: long, end: long, guess_bits: double,
 
 
 def common_words(documents: DataFrame, size: int = 30_000) -> list[str]:
-    """The ``size`` words of three to twenty letters that are in most documents, commonest first."""
+    """Up to ``size`` words of three to twenty letters that are in most documents, commonest first.
+
+    Equally common words are taken all or none. Finding that cutoff first keeps every partition from
+    sending its own best words.
+    """
     words = F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))
-    counts = documents.select(F.explode(words).alias("word")).where(F.length("word").between(3, 20)).groupBy("word")
-    ranked = counts.count().where(F.col("count") > 1).orderBy(F.desc("count"), "word").limit(size)
-    return [row.word for row in ranked.collect()]
+    used = documents.select(F.explode(words).alias("word")).where(F.length("word").between(3, 20))
+    counts = stored(used.groupBy("word").agg(F.count("*").alias("documents")).where(F.col("documents") > 1))
+    levels = counts.groupBy("documents").count().orderBy(F.desc("documents")).take(size)
+    fitting = [level for level, total in zip(levels, accumulate(level["count"] for level in levels)) if total <= size]
+    commonest = counts.where(F.col("documents") >= fitting[-1].documents).collect() if fitting else []
+    return [row.word for row in sorted(commonest, key=lambda row: (-row.documents, row.word))]
 
 
 def scan_secrets(
