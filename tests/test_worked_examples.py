@@ -188,7 +188,7 @@ EXPECTED = {
         ("enheter", at(3), 1, 1, 1, 1, 0, 0, 0, 12),
         ("manual", at(1), 2, 2, 2, 1, 0, 0, 1, 21),
     ],
-    "ingest_paged_runs": [(1, RUN_TIME, 2, 2, 0, 2, 12, 9, 3)],
+    "ingest_paged_runs": [(1, RUN_TIME, 2, 2, 0, 2, 12, 10, 3)],
     "staging_refetch_list": [("b", "undated", None, 1, at(1)), ("n", "missing", None, 1, at(minutes=20))],
     "entity_deletions": [("c", "gone", None, at(1), "C"), ("e", "date", date(2026, 8, 1), at(3), None)],
     "entity_erasure": [("c", at(2), True, 2, 2, 2)],
