@@ -25,21 +25,29 @@ _BOXES = _FURNITURE_TAGS | frozenset(
 _TABLE_PARTS = frozenset("tr td th".split())
 _LINE_BREAKS = frozenset("br hr".split())
 _VOID = _LINE_BREAKS | frozenset("area base col embed img input link meta source track wbr".split())
-_UNREAD = frozenset("title script style noscript template svg iframe object select textarea button".split())
+_UNREAD = frozenset(
+    "title script style noscript noframes noembed template svg canvas audio video iframe object "
+    "select datalist textarea button".split()
+)
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"td", "th", "tr"}}
 
 _FURNITURE_ROLES = frozenset("navigation menu banner contentinfo complementary search dialog alert".split())
-_FURNITURE_WORDS = frozenset(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead footer copyright sidebar widget "
-    "related share sharing social cookie cookies consent notice banner popup modal newsletter subscribe "
-    "ad ads advert advertisement sponsor sponsored promo comment comments reply replies".split()
+# Only these count inside a line of text, where "comment" or "header" more often styles the article's own words.
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "nav navbar navigation topnav sidenav menu submenu toolbar topbar breadcrumb breadcrumbs pagination "
+    "header masthead footer copyright sidebar aside widget related share sharing social "
+    "cookie cookies consent gdpr notice banner popup modal newsletter subscribe signup "
+    "comment comments reply replies".split()
 )
 _ARTICLE_WORDS = frozenset("article main content post entry story".split())
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Labels such as "has-sidebar" or "tag-social" describe a page, not the element that carries them.
 _STATE_LABEL = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
+# A letter after a digit marks a generated name, such as "3ad9", whose letters spell a word only by chance.
+_GENERATED_LABEL = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9]++[a-z][A-Za-z0-9]*+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 OUTLINE_TYPE = """struct<
@@ -92,18 +100,21 @@ class _Reader(HTMLParser):
         self._skipped_tag, self._skipped = "", Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        is_block = tag in _TEXT_BLOCKS or tag in _BOXES or ("-" in tag and _is_custom_box(tag, dict(attrs)))
+        if is_block and self._skipped and self._skipped_tag not in _UNREAD and self._ends_innermost(tag):
+            self._skipped.clear()
         if self._skipped:
             self._skipped[tag] += 1
         elif tag in _VOID:
             if tag in _LINE_BREAKS:
                 self.end_block()
-        elif tag in _TEXT_BLOCKS or tag in _BOXES:
+        elif is_block:
             self.end_block()
-            while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
+            while self._ends_innermost(tag):
                 self._close()
             self._open.append(_Element(tag, self._branch_for(tag, dict(attrs))))
             self._open_tags[tag] += 1
-        elif tag in _UNREAD or (attrs and tag not in ("html", "body") and _is_hidden(dict(attrs))):
+        elif tag in _UNREAD or (attrs and tag not in ("html", "body") and _is_inline_noise(dict(attrs))):
             self._skipped_tag, self._skipped = tag, Counter([tag])
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
@@ -139,13 +150,17 @@ class _Reader(HTMLParser):
                 self.blocks.append((self._open[-1].branch.index, text, min(self._link_chars, len(text))))
             self._pieces, self._link_chars = [], 0
 
+    def _ends_innermost(self, tag: str) -> bool:
+        """Whether the start of a block ends the innermost open one, and any inline element left open in it."""
+        return self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ())
+
     def _close(self) -> str:
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
         return tag
 
     def _branch_for(self, tag: str, attributes: dict[str, str | None]) -> _Branch:
-        around, words = self._open[-1], _label_words(attributes) if attributes else []
+        around, words = self._open[-1], _label_words(attributes, tag) if attributes or "-" in tag else []
         parent = around.branch
         mark = _mark(tag, attributes, words, parent.in_article)
         name = ".".join([tag, *words])
@@ -162,9 +177,22 @@ class _Reader(HTMLParser):
         return self.branches[path]
 
 
-def _label_words(attributes: dict[str, str | None]) -> list[str]:
-    labels = _STATE_LABEL.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
-    return sorted({word.lower() for word in _LABEL_WORD.findall(labels)})
+def _label_words(attributes: dict[str, str | None], tag: str = "") -> list[str]:
+    """The words in an element's class and id, and in its name if it is a custom element."""
+    labels = " ".join(filter(None, [attributes.get("class"), attributes.get("id"), tag if "-" in tag else None]))
+    telling = _GENERATED_LABEL.sub("", _STATE_LABEL.sub("", labels))
+    return sorted({word.lower() for word in _LABEL_WORD.findall(telling)})
+
+
+def _is_custom_box(tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether a custom element, such as ``<cookie-banner>``, says which part of a page it is. Others are inline."""
+    return _mark(tag, attributes, _label_words(attributes, tag), in_article=False) != PLAIN
+
+
+def _is_inline_noise(attributes: dict[str, str | None]) -> bool:
+    # Ids are left out, because those of inline elements are mostly anchors that repeat a heading.
+    classes = attributes.get("class")
+    return _is_hidden(attributes) or bool(classes and _ADVERT_WORDS.intersection(_label_words({"class": classes})))
 
 
 def _mark(tag: str, attributes: dict[str, str | None], words: list[str], in_article: bool) -> int:

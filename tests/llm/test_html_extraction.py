@@ -51,6 +51,29 @@ def test_lone_pages_fall_back_on_markup_and_links(spark):
     assert extracted(spark, rows) == [(page_id, "Title\nA & bold ☺ link\nTwo") for page_id in range(len(pages))]
 
 
+def test_furniture_in_inline_and_custom_elements_goes_without_cutting_the_text(spark):
+    noise = prose(1, 60)
+    bodies = [
+        f"<p>One <span class='inline-ad'>{noise}</span>two<p>Three",
+        f"<p>One two<ins class=sponsored>{noise}<p>Three",
+        f"<p>One two<span hidden>{noise}<p>Three",
+        f"<p>One two</p><cookie-banner><p>{noise}</p></cookie-banner><p>Three",
+        f"<p>One two</p><x-box role=dialog>{noise}</x-box><video>{noise}</video><p>Three",
+        "<p>One <relative-time>two</relative-time><pre><span class=comment>Three</span></pre>",
+        "<p>One <span class=css-1ad7f>two</span><h2><span id=Advertising>Three</span></h2>",
+    ]
+    pages = [f"<article><h1>Title</h1>{body}</article>" for body in bodies]
+    pages.append(f"<sidebar-layout><h1>Title</h1><p>One two<p>Three</sidebar-layout><footer>{noise}</footer>")
+    rows = [(page_id, f"http://site{page_id}.example", html) for page_id, html in enumerate(pages)]
+    assert extracted(spark, rows) == [(page_id, "Title\nOne two\nThree") for page_id in range(len(pages))]
+
+
+def test_generated_labels_do_not_make_furniture(spark):
+    story = "<h1>Title</h1><p id=3ad9>One<div class='css-7ad x-ad4f'>Two</div>"
+    story += "<div id=ad1>Buy</div><div id=ad-300x250>Buy</div>"
+    assert extracted(spark, [(1, "http://site.example", f"<article>{story}</article>")]) == [(1, "Title\nOne\nTwo")]
+
+
 def test_odd_rows(spark):
     long, url = prose(1, 300_000), "http://site.example"
     rows = [(1, url, None), (2, None, ""), (None, None, "bare text"), *[(3, url, "<p>same</p>")] * 6]
