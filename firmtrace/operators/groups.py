@@ -6,7 +6,9 @@ each only once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmtrace.concurrency import together
@@ -16,7 +18,7 @@ from firmtrace.operators.components import condensed
 from firmtrace.operators.hierarchy import roots
 from firmtrace.operators.ownership import as_origins
 from firmtrace.operators.staging import live
-from firmtrace.operators.walks import degrees, inherit, reach
+from firmtrace.operators.walks import follow_to_ends, inherit, reach, reverse
 from firmtrace.scratch import materialize
 
 
@@ -99,20 +101,53 @@ def distress_exposure(edges: DataFrame, staging: DataFrame) -> DataFrame:
 
 
 def _sources_above(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Per ``node_id``, the ``count`` of the ``sources`` that reach it.
+    """Per ``node_id`` that any of the ``sources`` reach, their ``count``.
 
-    A cycle is walked as one node that weighs as much as the sources in it. Most companies have one owner
-    and own nothing; they take over their owner's count instead of being walked to.
+    A cycle is one node that weighs as much as the sources in it. A node with one owner adds its weight to
+    that owner's count, so trees and chains of any depth are plain sums. Only a *joint*, which has several
+    owners, can be reached by a source in two ways.
     """
     members, links = condensed(edges)
-    weights = members.join(sources, "node_id").groupBy("component").count()
-    is_leaf = (F.col("parents") == 1) & (F.col("children") == 0)
-    ends = materialize(degrees(links).select(F.col("node_id").alias("child_id"), is_leaf.alias("to_leaf")))
-    links = materialize(links.join(ends, "child_id"))
-
-    starts = weights.select(F.struct("component", "count").alias("origin"), F.col("component").alias("node_id"))
-    below = reach(links.where(~F.col("to_leaf")), starts)
-    walked = materialize(below.groupBy(F.col("node_id").alias("component")).agg(F.sum("origin.count").alias("count")))
-    leaves = links.where("to_leaf").join(walked, F.col("parent_id") == F.col("component")).select("child_id", "count")
-    counts = materialize(walked.union(leaves).groupBy("component").agg(F.sum("count").alias("count")))
-    return members.join(counts, "component").select("node_id", "count")
+    weights = members.join(sources.withColumn("weight", F.lit(1)), "node_id", "left").select("component", "weight")
+    owners = F.count("owner_id")
+    nodes = materialize(
+        weights.toDF("node_id", "weight")
+        .unionByName(links.toDF("owner_id", "node_id"), allowMissingColumns=True)
+        .groupBy("node_id")
+        .agg(
+            F.when(owners == 1, F.min("owner_id")).alias("next_id"),
+            F.count("weight").alias("weight"),
+            (owners > 1).alias("is_joint"),
+        )
+    )
+    trees, joints = together(edges.sparkSession, partial(follow_to_ends, nodes), partial(_joint_counts, links, nodes))
+
+    tops = nodes.where(F.isnull("next_id") & ~F.col("is_joint")).select("node_id", "weight")
+    summed = trees.join(materialize(joints.union(tops)).toDF("end_id", "above"), "end_id", "left")
+    counts = summed.select("node_id", F.col("total") + F.zeroifnull("above")).toDF("component", "count")
+    return members.join(materialize(counts.where(F.col("count") > 0)), "component").select("node_id", "count")
+
+
+def _joint_counts(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per ``node_id`` of a joint, the ``weight`` of all that reaches it.
+
+    Only links that lead to a joint are walked. Weights first slide down to the next fork or joint, so all
+    the sources of a chain walk as one.
+    """
+    joints = nodes.where("is_joint").select("node_id")
+    above = reach(reverse(links), joints.withColumn("origin", F.lit(0)))
+    links = materialize(links.join(above, F.col("child_id") == F.col("node_id"), "left_semi"))
+    exits = links.groupBy(F.col("parent_id").alias("node_id")).agg(
+        F.count("*").alias("exits"), F.min("child_id").alias("exit_id")
+    )
+    slides = (F.col("exits") == 1) & ~F.col("is_joint")
+    passed = materialize(
+        nodes.join(exits, "node_id", "left")
+        .where(F.isnotnull("exits") | F.col("is_joint"))
+        .select("node_id", F.when(slides, F.col("exit_id")).alias("next_id"), "weight")
+    )
+    slid = follow_to_ends(passed).join(passed.where(F.col("weight") > 0), "node_id")
+    gathered = slid.groupBy("end_id").agg(F.sum("weight").alias("weight"))
+    starts = gathered.select(F.struct("end_id", "weight").alias("origin"), F.col("end_id").alias("node_id"))
+    reached = reach(links, starts).groupBy("node_id").agg(F.sum("origin.weight").alias("weight"))
+    return reached.join(joints, "node_id", "left_semi")

@@ -240,6 +240,29 @@ def reach(edges: DataFrame, starts: DataFrame) -> DataFrame:
     return known.groupBy("origin", "node_id").agg(F.min("distance").alias("distance")) if legs else known
 
 
+def follow_to_ends(nodes: DataFrame) -> DataFrame:
+    """For every ``node_id``, the ``end_id`` that its pointers lead to and the ``total`` weight before that end.
+
+    ``nodes`` has ``node_id``, ``next_id`` and ``weight``. An end has no ``next_id``. Pointers double their
+    reach in every pass, and there is never more than one row per node. A cycle raises ``ValueError``.
+    """
+    is_end = F.isnull("next_id")
+    state, under_way_before = Revisions(nodes), None
+    ahead = nodes.select(
+        "node_id",
+        F.coalesce("next_id", "node_id").alias("end_id"),
+        F.when(is_end, 0).otherwise(F.col("weight")).alias("total"),
+        is_end.alias("arrived"),
+    )
+    while under_way := state.revise(ahead, under_way=F.count_if(~F.col("arrived")))["under_way"]:
+        if under_way == under_way_before:
+            raise ValueError(f"the pointers of {under_way} nodes lead into a cycle")
+        onward = state.rows.where(~F.col("arrived")).join(state.rows.toDF("end_id", "far_id", "more", "done"), "end_id")
+        jumped = onward.select("node_id", "far_id", F.col("total") + F.col("more"), "done")
+        ahead, under_way_before = state.rows.where("arrived").union(jumped), under_way
+    return state.rows.drop("arrived")
+
+
 def longest_walks(edges: DataFrame) -> DataFrame:
     """The ends of all walks of one great length: so great that doubling it no longer makes them fewer.
 

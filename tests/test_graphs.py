@@ -170,6 +170,39 @@ def test_distress_matches_a_search_from_every_distressed_owner(spark):
     assert tuples(exposure) == in_order(expected)
 
 
+def test_distress_on_a_long_chain_pairs_no_member_with_the_holdings_below(spark, monkeypatch):
+    length, walked = 2_000, []
+
+    def counted_reach(*arguments):
+        pairs = walks.reach(*arguments)
+        walked.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(groups, "reach", counted_reach)
+    leaves = [(str(number), f"leaf{number}") for number in range(length)]
+    diamond = [(str(length), "left"), (str(length), "right"), ("left", "joint"), ("right", "joint")]
+    pairs = chain_pairs(length) + leaves + diamond
+    staging = [
+        {"entity_id": node, "bankrupt": node.isdigit() and int(node) % 2 == 0, "is_deleted": False}
+        for node in {end for pair in pairs for end in pair}
+    ]
+    expected = [(str(number), number // 2 + 1, str(number - 1), 1) for number in range(1, length, 2)]
+    expected += [(f"leaf{number}", number // 2 + 1, str(number // 2 * 2), number % 2 + 1) for number in range(length)]
+    expected += [(node, length // 2 + 1, str(length), 1 + (node == "joint")) for node in ("left", "right", "joint")]
+    exposure = groups.distress_exposure(edge_table(spark, pairs), frame(spark, "entity_staging", staging))
+    assert tuples(exposure) == in_order(expected)
+    assert sum(walked) < len(pairs)
+
+
+def test_pointers_are_followed_to_their_ends_and_a_cycle_is_refused(spark):
+    schema = "node_id string, next_id string, weight long"
+    rows = [("a", None, 1), ("b", "a", 2), ("c", "b", 4), ("d", "c", 8), ("e", None, 16)]
+    expected = [("a", "a", 0), ("b", "a", 2), ("c", "a", 6), ("d", "a", 14), ("e", "e", 0)]
+    assert tuples(walks.follow_to_ends(frame(spark, schema, rows))) == expected
+    with pytest.raises(ValueError, match="2 nodes lead into a cycle"):
+        walks.follow_to_ends(frame(spark, schema, [*rows, ("x", "y", 1), ("y", "x", 1)]))
+
+
 def solved_stakes(percents):
     """The stakes of the top owners, from the linear equations that define them."""
     weights = {pair: percent / 100 for pair, percent in percents.items() if pair[0] != pair[1] and percent}

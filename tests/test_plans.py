@@ -108,8 +108,8 @@ def test_a_hot_parent_is_split_in_the_search_for_cycles(spark, split_joins):
 
 def test_a_hot_parent_is_split_when_distress_is_passed_down(spark, split_joins, monkeypatch):
     members = frame(spark, "node_id string, component string", [("hot", "hot")])
-    monkeypatch.setattr(groups, "condensed", lambda edges: (members, edges))
-    assert "parent_id" in split_joins(groups._sources_above(star(spark), members.select("node_id")))
+    monkeypatch.setattr(groups, "condensed", lambda edges: (members, edges.where("child_id != 'hot'")))
+    assert "end_id" in split_joins(groups._sources_above(star(spark), members.select("node_id")))
 
 
 def test_a_hot_entity_is_split_among_skipped_notices(spark, split_joins):
