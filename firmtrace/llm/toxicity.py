@@ -12,6 +12,7 @@ a text of any length toxic, so counts are not divided by length, and no term cou
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ from firmtrace.llm.batches import Worker, over_texts
 from firmtrace.llm.corpus import ids_and_texts
 from firmtrace.llm.shuffles import stored
 from firmtrace.operators.keyed import union_all
+from firmtrace.scratch import measured
 
 _KINDS = ("toxic", "unlabelled", "clean")
 _WORD = re.compile(r"\w+")
@@ -136,35 +138,48 @@ def fit_non_negative(present: pa.ListArray, is_toxic: np.ndarray, terms: int, pr
     return parameters[:-1], float(parameters[-1])
 
 
-def _terms_of(text: str) -> set[str]:
+def _terms_of(text: str) -> Counter[str]:
+    """The terms of a text, each with the number of different words that it stands for."""
     words = set(_WORD.findall(text.lower()))
-    stems = {f" {word[:length]}" for length in _STEM_LENGTHS for word in words if len(word) > length}
-    return stems | {f" {word} " for word in words}
+    stems = [f" {word[:length]}" for length in _STEM_LENGTHS for word in words if len(word) > length]
+    return Counter(stems + [f" {word} " for word in words])
 
 
 def _telling_terms(examples: DataFrame, prior: float, max_terms: int) -> list[str]:
-    """The terms whose texts are mostly toxic by the prior's account, most significant first."""
+    """The terms whose texts are mostly toxic by the prior's account, most significant first.
 
-    def work(texts: pa.Array) -> list[list[str]]:
-        return [list(_terms_of(text)) for text in texts.to_pylist()]
+    Evidence is counted in texts and, from two toxic texts on, in different words. So a language with only a
+    few toxic examples still yields the stems that these use in many forms.
+    """
+
+    def work(texts: pa.Array) -> list[tuple]:
+        return [(list(terms), list(terms.values())) for terms in map(_terms_of, texts.to_pylist())]
 
-    totals = dict.fromkeys(_KINDS, 0) | dict(examples.groupBy("kind").count().take(len(_KINDS)))
-    counts = (
-        examples.select("kind", F.explode_outer(over_texts(lambda: work, "array<string>", "text")).alias("term"))
+    found = over_texts(lambda: work, "struct<term: array<string>, words: array<int>>", "text")
+    counts, totals = measured(
+        examples.select("kind", found.alias("found"))
+        .select("kind", F.inline_outer(F.arrays_zip("found.term", "found.words")))
         .dropna()
         .groupBy("term")
-        .agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in _KINDS])
+        .agg(
+            *[F.count_if(F.col("kind") == kind).alias(kind) for kind in _KINDS],
+            *[F.sum((F.col("kind") == kind).cast("int") * F.col("words")).alias(f"{kind}_words") for kind in _KINDS],
+        ),
+        **{f"{kind}_words": F.zeroifnull(F.sum(f"{kind}_words")) for kind in _KINDS},
     )
+    totals = totals | dict.fromkeys(_KINDS, 0) | dict(examples.groupBy("kind").count().take(len(_KINDS)))
 
     def likelihood(hits: Column, total: int) -> Column:
         return sum(F.when(count > 0, count * F.log(count / total)).otherwise(0.0) for count in (hits, total - hits))
 
-    def contrast(kind: str) -> Column:
-        apart = likelihood(F.col("toxic"), totals["toxic"]) + likelihood(F.col(kind), totals[kind])
-        return 2 * (apart - likelihood(F.col("toxic") + F.col(kind), totals["toxic"] + totals[kind]))
+    def contrast(one: str, other: str) -> Column:
+        apart = likelihood(F.col(one), totals[one]) + likelihood(F.col(other), totals[other])
+        return 2 * (apart - likelihood(F.col(one) + F.col(other), totals[one] + totals[other]))
 
+    by_texts = F.greatest(contrast("toxic", "unlabelled"), contrast("toxic", "clean"))
+    by_words = F.greatest(contrast("toxic_words", "unlabelled_words"), contrast("toxic_words", "clean_words"))
+    significance = F.greatest(by_texts, F.when(F.col("toxic") > 1, by_words))
     mostly_toxic = prior * F.col("toxic") / totals["toxic"] > 0.5 * F.col("unlabelled") / totals["unlabelled"]
-    significance = F.greatest(contrast("unlabelled"), contrast("clean"))
     telling = counts.where(mostly_toxic & (significance >= _SIGNIFICANT)).orderBy(significance.desc(), "term")
     return [row.term for row in telling.take(max_terms)]
 

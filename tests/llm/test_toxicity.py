@@ -1,4 +1,4 @@
-"""Toxicity. The insults in this file are made up for the test: any word that begins with "zorg" or "quux"."""
+"""Toxicity. The insults in this file are made up for the test: words with stems such as "zorg" and "quux"."""
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,25 @@ def test_some_toxic_examples_and_unlabelled_text_are_enough(spark):
     assert [doc_id for doc_id, score in scores if score >= 0.5] == [5, 10, 10, *range(1_000, 1_200, 5)]
 
 
+def test_two_examples_teach_a_stem_that_they_use_in_many_forms_but_one_does_not(spark):
+    def rant(stem: str, seed: int) -> str:
+        return " ".join(stem + ending for ending in prose(seed, 12).split())
+
+    rants = [(1_000, rant("blarg", 1)), (1_001, rant("blarg", 2)), (1_002, rant("snorf", 3))]
+    table = documents(spark, [(doc_id, message(doc_id)) for doc_id in range(600)] + rants)
+    labels = frame(spark, LABELS, [(doc_id, 1) for doc_id in [*range(0, 300, 5), *dict(rants)]])
+    unseen = documents(spark, [(1, "abc blargish"), (2, "abc snorfish"), (3, "abc")])
+    scores = score_toxicity(unseen, learn_toxicity(table, labels, prior=0.2))
+    assert tuples(scores.where("score >= 0.5"), "doc_id") == [(1,)]
+
+
+def test_toxic_examples_without_words_teach_nothing(spark):
+    table = documents(spark, [(1, None), (2, "?!"), (3, ""), (4, "")])
+    model = learn_toxicity(table, frame(spark, LABELS, [(1, 1), (2, 0), (3, 0)]))
+    assert model.terms == ()
+    assert score_toxicity(table, model).where("score >= 0.5").isEmpty()
+
+
 def test_memorizing_the_toxic_examples_cannot_drive_the_clean_risk_below_zero():
     is_toxic = np.arange(220) < 20
     own_term = pa.array([[example] for example in range(220)], pa.list_(pa.int32()))
