@@ -51,45 +51,46 @@ class ToxicityModel:
     bias: float
 
 
+_UNTAUGHT = ToxicityModel((), (), -_STEPS * _STEP_SIZE)
+
+
 def learn_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    prior: float | None = None,
-    max_examples: int = 10_000,
-    max_terms: int = 2_000,
+    documents: DataFrame, labels: DataFrame, prior: float | None = None, max_examples: int = 10_000
 ) -> ToxicityModel:
     """Fit a model on the documents whose label has ``toxic`` 1, against all documents as unlabelled text.
 
-    ``prior`` is the toxic share of the corpus. By default it is the share among all labels, but at most a
-    half, so give it if there are only toxic ones. Documents labelled 0 are not needed and never enter the
-    risk; if there are some, they help to tell telling terms from chance ones. At most ``max_examples``
-    documents of each kind are used, chosen by hash, and the model has at most ``max_terms`` terms.
+    ``prior`` is the toxic share of the distinct texts. By default it is the share among the labelled ones, but
+    at most a half, so give it if there are only toxic ones. Documents labelled 0 are not needed and never enter
+    the risk; if there are some, they help to tell telling terms from chance ones. At most ``max_examples``
+    texts of each kind are used, chosen by hash. The model has every term that proves telling.
 
-    Null labels, labels of unknown documents and rows without an id are ignored. Rows that share an id count
-    once, as toxic if any label says so. Without toxic examples, every text gets the same low score.
+    Null labels, labels of unknown documents and rows without an id are ignored. Equal texts count once, as
+    toxic if any label of any of their ids says so. Without toxic examples or telling terms, every text gets
+    the same low score.
     """
-    texts = ids_and_texts(documents).dropna(subset="doc_id")
+    texts = ids_and_texts(documents).dropna(subset="doc_id").withColumn("digest", F.unhex(F.md5("text")))
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
-    known = stored(texts.select("doc_id").distinct().join(verdicts, "doc_id", "left"))
+    known = stored(texts.join(verdicts, "doc_id", "left").groupBy("digest").agg(F.max("label").alias("label")))
     toxic_share = known.agg(F.avg("label")).first()[0]
     if not toxic_share:
-        return ToxicityModel((), (), -_STEPS * _STEP_SIZE)
+        return _UNTAUGHT
     prior = min(toxic_share, 0.5) if prior is None else prior
 
     pools = (known.where(F.col("label") == 1), known, known.where(F.col("label") == 0))
     chosen = union_all(
-        pool.orderBy(F.xxhash64("doc_id")).limit(max_examples).select("doc_id", F.lit(kind).alias("kind"))
+        pool.orderBy("digest").limit(max_examples).select("digest", F.lit(kind).alias("kind"))
         for kind, pool in zip(_KINDS, pools)
     )
-    examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "kind").agg(F.max("text").alias("text"))
-    examples = stored(examples)
+    examples = stored(texts.join(F.broadcast(chosen), "digest").select("digest", "kind", "text").distinct())
 
-    terms = _telling_terms(examples, prior, max_terms)
+    terms = _telling_terms(examples, prior)
+    if not terms:
+        return _UNTAUGHT
     table = (
         examples.where(F.col("kind") != "clean")
-        .select("doc_id", (F.col("kind") == "toxic").alias("toxic"), _terms_present(terms).alias("present"))
+        .select("digest", (F.col("kind") == "toxic").alias("toxic"), _terms_present(terms).alias("present"))
         .toArrow()
-        .sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
+        .sort_by([("digest", "ascending"), ("toxic", "ascending")])
     )
     weights, bias = fit_non_negative(table["present"].combine_chunks(), table["toxic"].to_numpy(), len(terms), prior)
     return ToxicityModel(tuple(terms), tuple(weights.tolist()), bias)
@@ -145,7 +146,7 @@ def _terms_of(text: str) -> Counter[str]:
     return Counter(stems + [f" {word} " for word in words])
 
 
-def _telling_terms(examples: DataFrame, prior: float, max_terms: int) -> list[str]:
+def _telling_terms(examples: DataFrame, prior: float) -> list[str]:
     """The terms whose texts are mostly toxic by the prior's account, most significant first.
 
     Evidence is counted in texts and, from two toxic texts on, in different words. So a language with only a
@@ -181,7 +182,7 @@ def _telling_terms(examples: DataFrame, prior: float, max_terms: int) -> list[st
     significance = F.greatest(by_texts, F.when(F.col("toxic") > 1, by_words))
     mostly_toxic = prior * F.col("toxic") / totals["toxic"] > 0.5 * F.col("unlabelled") / totals["unlabelled"]
     telling = counts.where(mostly_toxic & (significance >= _SIGNIFICANT)).orderBy(significance.desc(), "term")
-    return [row.term for row in telling.take(max_terms)]
+    return telling.select("term").toArrow()["term"].to_pylist()
 
 
 def _terms_present(terms: Sequence[str]) -> Column:

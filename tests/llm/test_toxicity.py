@@ -3,11 +3,12 @@
 import numpy as np
 import pyarrow as pa
 
-from firmtrace.llm.toxicity import fit_non_negative, learn_toxicity, score_toxicity
+from firmtrace.llm.toxicity import ToxicityModel, fit_non_negative, learn_toxicity, score_toxicity
 from tests.llm.support import documents, prose
 from tests.support import frame, tuples
 
 LABELS = "doc_id long, toxic int"
+LONG_RANT = prose(7, 1_000, "fghijklmnop")
 
 
 def message(doc_id: int) -> str:
@@ -42,6 +43,31 @@ def test_two_examples_teach_a_stem_that_they_use_in_many_forms_but_one_does_not(
     assert tuples(scores.where("score >= 0.5"), "doc_id") == [(1,)]
 
 
+def learn_with_rants(spark, rants: list[str]) -> ToxicityModel:
+    added = dict(enumerate(rants, 10_000))
+    table = documents(spark, [(doc_id, message(doc_id)) for doc_id in range(600)] + list(added.items()))
+    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(600)] + [(doc_id, 1) for doc_id in added]
+    return learn_toxicity(table, frame(spark, LABELS, labels))
+
+
+def assert_finds_unseen_insults(spark, model: ToxicityModel) -> None:
+    scores = score_toxicity(documents(spark, [(doc_id, message(doc_id)) for doc_id in range(1_000, 1_200)]), model)
+    assert tuples(scores.where("score >= 0.5"), "doc_id") == [(doc_id,) for doc_id in range(1_000, 1_200, 5)]
+
+
+def test_a_long_toxic_text_copied_a_thousand_times_counts_once(spark):
+    model = learn_with_rants(spark, [LONG_RANT] * 1_000)
+    assert_finds_unseen_insults(spark, model)
+    assert model == learn_with_rants(spark, [LONG_RANT])
+
+
+def test_thousands_of_more_significant_terms_do_not_crowd_out_an_insult(spark):
+    model = learn_with_rants(spark, [f"{LONG_RANT} {number}" for number in range(200)])
+    assert len(model.terms) > 2_000
+    assert {" zorg", " quux", *[f" {word} " for word in LONG_RANT.split()]} <= set(model.terms)
+    assert_finds_unseen_insults(spark, model)
+
+
 def test_toxic_examples_without_words_teach_nothing(spark):
     table = documents(spark, [(1, None), (2, "?!"), (3, ""), (4, "")])
     model = learn_toxicity(table, frame(spark, LABELS, [(1, 1), (2, 0), (3, 0)]))
