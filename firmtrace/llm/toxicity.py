@@ -12,9 +12,12 @@ a text of any length toxic, so counts are not divided by length, and no term cou
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -25,11 +28,11 @@ from pyspark.sql import functions as F
 
 from firmtrace.llm.batches import Worker, over_texts
 from firmtrace.llm.corpus import ids_and_texts
-from firmtrace.llm.shuffles import stored
+from firmtrace.llm.shuffles import key_table, stored
 from firmtrace.operators.keyed import union_all
 from firmtrace.scratch import measured
 
-_KINDS = ("toxic", "unlabelled", "clean")
+_LABELS = {"toxic": 1, "clean": 0}
 _WORD = re.compile(r"\w+")
 _STEM_LENGTHS = range(3, 9)
 # The G statistic that a term must reach. Chance alone gives one such term in about 30,000.
@@ -40,6 +43,13 @@ _STEP_SIZE = 0.05
 # Every term was chosen as telling, so weights start at 1 and are drawn back there, with the force of this
 # many toxic examples. Otherwise a rare insult that always came with a common one would get no weight.
 _PULL_TO_START = 0.1
+# Term sets with more entries than this in all stay on the executors, and each step of the fit is a Spark job.
+_LOCAL_ENTRIES = 5_000_000
+# A task hands on its term counts as this many vectors, which is far less to shuffle than a row per term.
+_COUNT_BLOCKS = 64
+
+# From the weights and the bias to the gradient of some texts' mean score, followed by that mean itself.
+MeanScore = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -62,37 +72,35 @@ def learn_toxicity(
     ``prior`` is the toxic share of the distinct texts. By default it is the share among the labelled ones, but
     at most a half, so give it if there are only toxic ones. Documents labelled 0 are not needed and never enter
     the risk; if there are some, they help to tell telling terms from chance ones. At most ``max_examples``
-    texts of each kind are used, chosen by hash. The model has every term that proves telling.
+    texts of each label serve as examples, chosen by hash. The unlabelled text is never sampled, and the model
+    has every term that proves telling.
 
     Null labels, labels of unknown documents and rows without an id are ignored. Equal texts count once, as
     toxic if any label of any of their ids says so. Without toxic examples or telling terms, every text gets
     the same low score.
     """
-    texts = ids_and_texts(documents).dropna(subset="doc_id").withColumn("digest", F.unhex(F.md5("text")))
+    texts = ids_and_texts(documents).dropna(subset="doc_id")
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
-    known = stored(texts.join(verdicts, "doc_id", "left").groupBy("digest").agg(F.max("label").alias("label")))
+    labelled = texts.join(key_table(verdicts.dropna()), "doc_id").withColumn("digest", F.unhex(F.md5("text")))
+    known = stored(labelled.groupBy("digest").agg(F.max("label").alias("label")))
     toxic_share = known.agg(F.avg("label")).first()[0]
     if not toxic_share:
         return _UNTAUGHT
     prior = min(toxic_share, 0.5) if prior is None else prior
 
-    pools = (known.where(F.col("label") == 1), known, known.where(F.col("label") == 0))
     chosen = union_all(
-        pool.orderBy("digest").limit(max_examples).select("digest", F.lit(kind).alias("kind"))
-        for kind, pool in zip(_KINDS, pools)
+        known.where(F.col("label") == label).orderBy("digest").limit(max_examples).withColumn("kind", F.lit(kind))
+        for kind, label in _LABELS.items()
     )
-    examples = stored(texts.join(F.broadcast(chosen), "digest").select("digest", "kind", "text").distinct())
+    examples = stored(labelled.join(F.broadcast(chosen), "digest").select("kind", "text").distinct())
+    unlabelled = _distinct_texts(texts)
 
-    terms = _telling_terms(examples, prior)
+    terms = _telling_terms(examples, unlabelled, prior)
     if not terms:
         return _UNTAUGHT
-    table = (
-        examples.where(F.col("kind") != "clean")
-        .select("digest", (F.col("kind") == "toxic").alias("toxic"), _terms_present(terms).alias("present"))
-        .toArrow()
-        .sort_by([("digest", "ascending"), ("toxic", "ascending")])
-    )
-    weights, bias = fit_non_negative(table["present"].combine_chunks(), table["toxic"].to_numpy(), len(terms), prior)
+    toxic = examples.where(F.col("kind") == "toxic")
+    scores = _mean_score(toxic, terms), _mean_score(unlabelled, terms)
+    weights, bias = _minimize_risk(*scores, toxic.count(), len(terms), prior)
     return ToxicityModel(tuple(terms), tuple(weights.tolist()), bias)
 
 
@@ -118,19 +126,21 @@ def fit_non_negative(present: pa.ListArray, is_toxic: np.ndarray, terms: int, pr
 
     ``present`` lists the terms of each example. Examples that are not ``is_toxic`` are unlabelled.
     """
-    rows, columns = pc.list_parent_indices(present).to_numpy(), present.flatten().to_numpy()
-    toxic_mass = prior * is_toxic / is_toxic.sum()
-    clean_mass = ~is_toxic / (~is_toxic).sum() - toxic_mass
+    toxic, unlabelled = (_weighted_score(present, members / members.sum()) for members in (is_toxic, ~is_toxic))
+    return _minimize_risk(toxic, unlabelled, is_toxic.sum(), terms, prior)
+
 
+def _minimize_risk(
+    toxic: MeanScore, unlabelled: MeanScore, examples: int, terms: int, prior: float
+) -> tuple[np.ndarray, float]:
     parameters = np.append(np.ones(terms), np.log(prior / (1 - prior)))
     momentum, energy = np.zeros((2, terms + 1))
     for step in range(1, _STEPS + 1):
-        margins = np.bincount(rows, parameters[columns], minlength=len(is_toxic)) + parameters[-1]
-        scores = (1 + np.tanh(margins / 2)) / 2
-        overfitted = clean_mass @ scores < 0
-        pull = scores * (1 - scores) * (-clean_mass if overfitted else clean_mass - toxic_mass)
-        to_start = _PULL_TO_START * toxic_mass.max() * (parameters[:-1] - 1)
-        gradient = np.append(np.bincount(columns, pull[rows], minlength=terms) + to_start, pull.sum())
+        on_toxic = prior * toxic(parameters)
+        on_clean = unlabelled(parameters) - on_toxic
+        overfitted = on_clean[-1] < 0
+        gradient = (-on_clean if overfitted else on_clean - on_toxic)[:-1]
+        gradient[:-1] += _PULL_TO_START * prior / examples * (parameters[:-1] - 1)
 
         momentum += 0.1 * (gradient - momentum)
         energy += 0.001 * (gradient**2 - energy)
@@ -139,14 +149,60 @@ def fit_non_negative(present: pa.ListArray, is_toxic: np.ndarray, terms: int, pr
     return parameters[:-1], float(parameters[-1])
 
 
-def _terms_of(text: str) -> Counter[str]:
-    """The terms of a text, each with the number of different words that it stands for."""
-    words = set(_WORD.findall(text.lower()))
-    stems = [f" {word[:length]}" for length in _STEM_LENGTHS for word in words if len(word) > length]
-    return Counter(stems + [f" {word} " for word in words])
+def _weighted_score(present: pa.ListArray, shares: np.ndarray) -> MeanScore:
+    """The part of a mean score that is due to the term sets in ``present``, each with its share of the texts."""
+    rows, columns = pc.list_parent_indices(present).to_numpy(), present.flatten().to_numpy()
+
+    def at(parameters: np.ndarray) -> np.ndarray:
+        margins = np.bincount(rows, parameters[columns], minlength=len(shares)) + parameters[-1]
+        scores = (1 + np.tanh(margins / 2)) / 2
+        pull = scores * (1 - scores) * shares
+        by_term = np.bincount(columns, pull[rows], minlength=len(parameters) - 1)
+        return np.append(by_term, [pull.sum(), (scores * shares).sum()])
+
+    return at
+
+
+def _mean_score(texts: DataFrame, terms: Sequence[str]) -> MeanScore:
+    """The mean score of all ``texts``. Those with the same terms score the same, so they are only counted."""
+    sets, totals = measured(
+        texts.select(_terms_present(terms).alias("present")).groupBy("present").count(),
+        texts=F.sum("count"),
+        entries=F.sum(F.size("present") + 1),
+    )
+    sets = sets.select("present", (F.col("count") / totals["texts"]).alias("share"))
+    if totals["entries"] <= _LOCAL_ENTRIES:
+        table = sets.withColumn("order", F.xxhash64("present")).toArrow().sort_by("order")
+        return _weighted_score(table["present"].combine_chunks(), table["share"].to_numpy())
+
+    def at(parameters: np.ndarray) -> np.ndarray:
+        def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (_weighted_score(batch["present"], batch["share"].to_numpy())(parameters) for batch in batches)
+            yield pa.record_batch({"part": [sum(parts, np.zeros(len(parameters) + 1))]})
+
+        parts = sets.mapInArrow(partial_sum, "part array<double>").toArrow()["part"]
+        return sum(part.values.to_numpy() for part in parts)
 
+    return at
 
-def _telling_terms(examples: DataFrame, prior: float) -> list[str]:
+
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """Each ``text`` once. Only those whose hash is not theirs alone are shuffled."""
+    hashed = texts.select("text", F.xxhash64("text").alias("hash"))
+    shared = key_table(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    copied = stored(hashed.join(shared, "hash", "left_semi").select("text").distinct())
+    return hashed.join(shared, "hash", "left_anti").select("text").union(copied)
+
+
+def _words_of(text: str) -> set[str]:
+    return set(_WORD.findall(text.lower()))
+
+
+def _terms_of(word: str) -> list[str]:
+    return [f" {word[:length]}" for length in _STEM_LENGTHS if len(word) > length] + [f" {word} "]
+
+
+def _telling_terms(examples: DataFrame, unlabelled: DataFrame, prior: float) -> list[str]:
     """The terms whose texts are mostly toxic by the prior's account, most significant first.
 
     Evidence is counted in texts and, from two toxic texts on, in different words. So a language with only a
@@ -154,7 +210,8 @@ def _telling_terms(examples: DataFrame, prior: float) -> list[str]:
     """
 
     def work(texts: pa.Array) -> list[tuple]:
-        return [(list(terms), list(terms.values())) for terms in map(_terms_of, texts.to_pylist())]
+        counters = (Counter(chain.from_iterable(map(_terms_of, _words_of(text)))) for text in texts.to_pylist())
+        return [(list(terms), list(terms.values())) for terms in counters]
 
     found = over_texts(lambda: work, "struct<term: array<string>, words: array<int>>", "text")
     counts, totals = measured(
@@ -163,12 +220,13 @@ def _telling_terms(examples: DataFrame, prior: float) -> list[str]:
         .dropna()
         .groupBy("term")
         .agg(
-            *[F.count_if(F.col("kind") == kind).alias(kind) for kind in _KINDS],
-            *[F.sum((F.col("kind") == kind).cast("int") * F.col("words")).alias(f"{kind}_words") for kind in _KINDS],
+            *[F.count_if(F.col("kind") == kind).alias(kind) for kind in _LABELS],
+            *[F.sum((F.col("kind") == kind).cast("int") * F.col("words")).alias(f"{kind}_words") for kind in _LABELS],
         ),
-        **{f"{kind}_words": F.zeroifnull(F.sum(f"{kind}_words")) for kind in _KINDS},
+        **{f"{kind}_words": F.zeroifnull(F.sum(f"{kind}_words")) for kind in _LABELS},
     )
-    totals = totals | dict.fromkeys(_KINDS, 0) | dict(examples.groupBy("kind").count().take(len(_KINDS)))
+    totals = totals | dict.fromkeys(_LABELS, 0) | dict(examples.groupBy("kind").count().take(len(_LABELS)))
+    totals["unlabelled"] = unlabelled.count()
 
     def likelihood(hits: Column, total: int) -> Column:
         return sum(F.when(count > 0, count * F.log(count / total)).otherwise(0.0) for count in (hits, total - hits))
@@ -178,11 +236,57 @@ def _telling_terms(examples: DataFrame, prior: float) -> list[str]:
         return 2 * (apart - likelihood(F.col(one) + F.col(other), totals[one] + totals[other]))
 
     by_texts = F.greatest(contrast("toxic", "unlabelled"), contrast("toxic", "clean"))
+    mostly_toxic = prior * F.col("toxic") / totals["toxic"] > 0.5 * F.col("unlabelled") / totals["unlabelled"]
+
+    # The examples are unlabelled texts too. A term that fails even if no further text has it needs no counting.
+    at_best = counts.withColumn("unlabelled", F.col("toxic") + F.col("clean"))
+    candidates = at_best.where(mostly_toxic & ((F.col("toxic") > 1) | (by_texts >= _SIGNIFICANT)))
+    frequencies, words = measured(
+        _frequencies(unlabelled, candidates.select("term").toArrow()["term"]),
+        unlabelled_words=F.zeroifnull(F.sum("unlabelled_words")),
+    )
+    totals |= words
+
     by_words = F.greatest(contrast("toxic_words", "unlabelled_words"), contrast("toxic_words", "clean_words"))
     significance = F.greatest(by_texts, F.when(F.col("toxic") > 1, by_words))
-    mostly_toxic = prior * F.col("toxic") / totals["toxic"] > 0.5 * F.col("unlabelled") / totals["unlabelled"]
-    telling = counts.where(mostly_toxic & (significance >= _SIGNIFICANT)).orderBy(significance.desc(), "term")
-    return telling.select("term").toArrow()["term"].to_pylist()
+    telling = counts.join(frequencies, "term").where(mostly_toxic & (significance >= _SIGNIFICANT))
+    return telling.orderBy(significance.desc(), "term").select("term").toArrow()["term"].to_pylist()
+
+
+def _frequencies(texts: DataFrame, terms: pa.ChunkedArray) -> DataFrame:
+    """Per ``term``: the texts that have it, and their different words that it stands for. Null is all other terms."""
+    names = pa.concat_arrays([pa.nulls(1, terms.type), *terms.chunks])
+    bounds = np.linspace(0, len(names), min(_COUNT_BLOCKS, len(names)) + 1).astype(int)
+
+    def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        positions = {term: position for position, term in enumerate(names.to_pylist())}
+
+        @lru_cache(1 << 17)
+        def packed_positions(word: str) -> bytes:
+            return array("q", [positions.get(term, 0) for term in _terms_of(word)]).tobytes()
+
+        in_texts, in_words = np.zeros((2, len(names)), np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                found = np.frombuffer(b"".join(map(packed_positions, _words_of(text.as_py()))), np.int64)
+                # A repeated index counts once in the first line, and each time in the second.
+                in_texts[found] += 1
+                np.add.at(in_words, found, 1)
+        in_texts, in_words = np.split(in_texts, bounds[1:-1]), np.split(in_words, bounds[1:-1])
+        yield pa.record_batch({"block": np.arange(len(in_texts)), "texts": in_texts, "words": in_words})
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        block = parts["block"][0].as_py()
+        in_texts, in_words = (sum(part.values.to_numpy() for part in parts[name]) for name in ("texts", "words"))
+        own_names = names[bounds[block] : bounds[block + 1]]
+        return pa.table({"term": own_names, "unlabelled": in_texts, "unlabelled_words": in_words})
+
+    return (
+        texts.select(F.make_valid_utf8("text").alias("text"))
+        .mapInArrow(partial_counts, "block long, texts array<long>, words array<long>")
+        .groupBy("block")
+        .applyInArrow(add_up, "term string, unlabelled long, unlabelled_words long")
+    )
 
 
 def _terms_present(terms: Sequence[str]) -> Column:

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
+from firmtrace.llm import toxicity
 from firmtrace.llm.toxicity import ToxicityModel, fit_non_negative, learn_toxicity, score_toxicity
 from tests.llm.support import documents, prose
 from tests.support import frame, tuples
@@ -68,6 +69,25 @@ def test_thousands_of_more_significant_terms_do_not_crowd_out_an_insult(spark):
     assert_finds_unseen_insults(spark, model)
 
 
+def test_the_bound_on_examples_leaves_the_unlabelled_text_whole(spark):
+    table = documents(spark, [(doc_id, message(doc_id)) for doc_id in range(600)])
+    labels = frame(spark, LABELS, [(doc_id, 1) for doc_id in range(0, 300, 5)])
+    model = learn_toxicity(table, labels, prior=0.2, max_examples=60)
+    assert model == learn_toxicity(table, labels, prior=0.2, max_examples=600)
+    assert_finds_unseen_insults(spark, model)
+
+
+def test_executors_sum_the_same_scores_and_gradient_as_one_process(spark, monkeypatch):
+    table = documents(spark, list(enumerate(["zorg", "Zorg!", "zorg quux", "abc"])))
+    terms, parameters = [" zorg ", " quux "], np.array([2.0, 0.5, -1.0])
+    features = np.array([[1, 0, 1], [1, 0, 1], [1, 1, 1], [0, 0, 1]])
+    scores = 1 / (1 + np.exp(-features @ parameters))
+    expected = np.append(scores * (1 - scores) @ features / 4, scores.mean())
+    assert np.allclose(toxicity._mean_score(table, terms)(parameters), expected)
+    monkeypatch.setattr(toxicity, "_LOCAL_ENTRIES", 0)
+    assert np.allclose(toxicity._mean_score(table, terms)(parameters), expected)
+
+
 def test_toxic_examples_without_words_teach_nothing(spark):
     table = documents(spark, [(1, None), (2, "?!"), (3, ""), (4, "")])
     model = learn_toxicity(table, frame(spark, LABELS, [(1, 1), (2, 0), (3, 0)]))
