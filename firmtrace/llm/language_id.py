@@ -13,10 +13,12 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmtrace.llm.batches import Worker, over_texts
+from firmtrace.llm.corpus import or_empty
+from firmtrace.llm.shuffles import key_table, stored
 
 UNDETERMINED = "und"
 # This bounds the prototypes, which every task holds.
@@ -27,6 +29,12 @@ _LETTERS_AT_ONCE = 1 << 20
 _TEXTS_AT_ONCE = 128
 _TRIGRAMS_AT_ONCE = 1_024
 
+# Texts are of like length if their numbers of distinct trigrams lie between the same powers of this.
+_BAND_WIDTH = 2**0.5
+# A text needs half the score that nine in ten labelled ones reach. That leaves room for mixed languages.
+_USUAL_QUANTILE = 0.1
+_NEEDED_SHARE = 0.5
+
 Trigrams = tuple[np.ndarray, np.ndarray]
 
 
@@ -92,13 +100,35 @@ def drop_unidentified(
 ) -> DataFrame:
     """Drop the documents that have no letter or resemble no learned language.
 
-    A short text resembles nothing much, so ``min_score`` applies only from ``min_trigrams`` distinct
-    trigrams on, and not at all if no language was learned.
+    Scores grow with length, so a text must reach half the usual score of the documents of like length whose
+    ``lang`` is the language that it resembles most, and ``min_score`` in any case. A short text resembles nothing
+    much, so this applies only from ``min_trigrams`` distinct trigrams on, and not at all if no language was learned.
+    """
+    digest = F.unhex(F.md5(or_empty(documents["text"])))
+    lang = F.col("lang") if "lang" in documents.columns else F.lit(None).cast("string")
+    verdicts = documents.select(digest.alias("digest"), lang.alias("lang"), _verdict(profiles).alias("verdict"))
+    band = F.floor(F.log(_BAND_WIDTH, F.greatest("verdict.n_trigrams", F.lit(1))))
+    verdicts = stored(verdicts.select("digest", "lang", "verdict.*", band.alias("band")).distinct())
+
+    trigrams, needed = F.col("n_trigrams"), F.greatest(_NEEDED_SHARE * F.col("usual"), F.lit(min_score))
+    foreign = (trigrams >= min_trigrams) & (F.col("score") < needed) & F.lit(bool(profiles.languages))
+    judged = verdicts.join(F.broadcast(_usual_scores(verdicts)), ["lang_pred", "band"])
+    dropped = key_table(judged.where((trigrams == 0) | foreign).select("digest"))
+    return documents.join(dropped, digest == dropped["digest"], "left_anti")
+
+
+def _usual_scores(verdicts: DataFrame) -> DataFrame:
+    """Per ``lang_pred`` and length ``band``: the ``usual`` score of texts so labelled, or null if there are none.
+
+    A language's scores do not fall with length, and grow at most with its root. So each band sets a least value
+    for the others, which serves those that hold no labelled text, or mostly labelled junk.
     """
-    judged = documents.select(F.struct("*").alias("row"), _verdict(profiles).alias("verdict"))
-    trigrams = F.col("verdict.n_trigrams")
-    foreign = (trigrams >= min_trigrams) & (F.col("verdict.score") < min_score) & F.lit(bool(profiles.languages))
-    return judged.where((trigrams > 0) & ~foreign).select("row.*")
+    own_score = F.when(F.col("lang") == F.col("lang_pred"), F.round("score", 3))
+    bands = verdicts.groupBy("lang_pred", "band").agg(F.percentile(own_score, _USUAL_QUANTILE).alias("seen"))
+    language, root = Window.partitionBy("lang_pred"), F.pow(F.lit(_BAND_WIDTH), F.col("band") / 2)
+    by_shorter = F.max("seen").over(language.orderBy("band"))
+    by_longer = root * F.max(F.col("seen") / root).over(language.orderBy(F.desc("band")))
+    return bands.select("lang_pred", "band", F.greatest(by_shorter, by_longer).alias("usual"))
 
 
 def weighted_trigrams(text: str) -> Trigrams:

@@ -1,3 +1,6 @@
+import random
+from base64 import b64encode
+
 import numpy as np
 
 from firmtrace.llm.language_id import (
@@ -7,7 +10,7 @@ from firmtrace.llm.language_id import (
     learn_profiles,
     weighted_trigrams,
 )
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, prose, sample_rows
 from tests.support import tuples
 
 # Two made-up languages, whose alphabets overlap.
@@ -36,6 +39,22 @@ def test_whole_texts_decide_and_odd_rows_are_defined(spark):
     assert tuples(drop_unidentified(documents(spark, rows), profiles), "doc_id") == [(3,), (5,)]
 
 
+def test_gibberish_and_an_unlearned_language_in_the_same_script_go_and_clean_texts_stay(spark):
+    sample = [(row["doc_id"], row["text"], row["lang"]) for row in sample_rows("documents")]
+    clean = [row for row in sample if row[2] != "es"]
+    unlearned = [(key, text) for key, text, lang in sample if lang == "es" and len(weighted_trigrams(text)[0]) >= 50]
+    # Junk made up for the test. It carries a language label, as crawled junk does.
+    junk = [prose(words, words) for words in (300, 1_000, 5_000)]
+    junk.append(b64encode(random.Random(0).randbytes(9_000)).decode())
+    table = documents(spark, clean + unlearned + [(-1, text, "en") for text in junk])
+
+    kept = {doc_id for (doc_id,) in tuples(drop_unidentified(table, learn_profiles(table)), "doc_id")}
+    assert kept >= {row[0] for row in clean}
+    assert -1 not in kept
+    # Some sample texts are partly in a learned language.
+    assert len(kept & dict(unlearned).keys()) <= 0.05 * len(unlearned)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     table = documents(spark, [(1, "same", "xb"), (2, "same", "xa")])
     assert tuples(identify_languages(table, learn_profiles(table)), "lang_pred", "score") == [("xa", 1.0)] * 2
