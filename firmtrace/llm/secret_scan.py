@@ -50,7 +50,10 @@ _REFERENCE = r"\$\{[\w.]+\}|\$[A-Z_]+|\{\{.*|<[\w -]+>|%\w+%|(?:os|process|Syste
 # No format or context can match a text in which this does not.
 _HINT = rf"(?i:{_KEYS}|authorization)|://|AKIA|[0-9a-f]{{24}}"
 
-_SPANS = "array<struct<kind: string, start: long, end: long, guess_bits: double, segments: array<string>>>"
+_SPANS = (
+    "array<struct<kind: string, start: long, end: long, "
+    "guess_bits: double, segments: array<string>, match_start: long>>"
+)
 
 
 def common_words(documents: DataFrame, size: int = 30_000) -> list[str]:
@@ -78,6 +81,9 @@ def scan_secrets(
     those of different kinds may overlap. A value in a credential context has the kind ``credential`` if no
     format found it and it costs ``min_bits`` to an attacker who knows ``words``.
 
+    Only the value, from ``start`` to ``end``, is redacted. A span's ``match_start`` is where the whole match of
+    its format begins: at the key for the kind ``assign``, and at ``start`` for all others.
+
     Every row is scanned whole and by itself, so repeated rows and null ids come back as they are. A null text
     counts as empty and has no spans. An empty table gives an empty result. Other columns are ignored, whatever
     they are called.
@@ -104,7 +110,7 @@ def scan_secrets(
 
 def _spans(text: str, guesser: Guesser, min_bits: float) -> list[tuple]:
     places = [
-        (kind, *match.span(1))
+        (kind, *match.span(1), match.start())
         for kind, (pattern, least_length) in FORMATS.items()
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least_length
@@ -115,14 +121,14 @@ def _spans(text: str, guesser: Guesser, min_bits: float) -> list[tuple]:
         for match in re.finditer(context, text)
         if not re.fullmatch(_REFERENCE, match[match.lastindex])
     }
-    places += [(CREDENTIAL, *place) for place in sorted(in_context - {place[1:] for place in places})]
+    places += [(CREDENTIAL, start, end, start) for start, end in sorted(in_context - {place[1:3] for place in places})]
 
     spans = []
-    for kind, start, end in sorted(places, key=itemgetter(1)):
+    for kind, start, end, match_start in sorted(places, key=itemgetter(1)):
         segments = guesser.cheapest(text[start:end])
         bits = total_bits(segments)
         if kind != CREDENTIAL or bits >= min_bits:
-            spans.append((kind, start, end, bits, [segment.kind for segment in segments]))
+            spans.append((kind, start, end, bits, [segment.kind for segment in segments], match_start))
     return spans
 
 
