@@ -7,18 +7,20 @@ import importlib.util
 import io
 import math
 import os
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmtrace.queries import catalog
+from firmtrace.session import temporarily
 from firmtrace.sources.schemas import INPUTS
 from firmtrace.sources.store import Table
 from firmtrace.sources.tables import table_location
@@ -50,6 +52,21 @@ def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+@contextmanager
+def scans_of_writes(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that gains the file scans, as plan lines, behind every Parquet write in the block."""
+    scans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, location: str) -> None:
+        plan = writer._df._jdf.queryExecution().sparkPlan().toString()
+        scans.extend(line for line in plan.splitlines() if "FileScan" in line)
+        write(writer, location)
+
+    whole_locations = temporarily(spark, {"spark.sql.maxMetadataStringLength": "2000"})
+    with whole_locations, patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield scans
+
+
 def at(hours: float = 0, **later: float) -> datetime:
     """An instant some hours after the start of 20 August 2026."""
     return datetime(2026, 8, 20, tzinfo=timezone.utc) + timedelta(hours=hours, **later)

@@ -13,7 +13,17 @@ from firmtrace.streaming.entities import FAILED_RESPONSES, DistressAlerts, Histo
 from firmtrace.streaming.feed import ChangeBursts, FeedDedup, HourlyChanges, UnansweredChanges
 from firmtrace.streaming.groups import EdgeUpsert, GroupActivity
 from firmtrace.streaming.ingest import IngestStream
-from tests.support import Stopped, assert_matches_sql, at, duck, expected_sql, frame, stopping_before_write_to, tuples
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    at,
+    duck,
+    expected_sql,
+    frame,
+    scans_of_writes,
+    stopping_before_write_to,
+    tuples,
+)
 
 
 def ingest_stream(store, data_dir):
@@ -92,3 +102,36 @@ def test_failed_responses_are_quarantined_with_their_reasons(spark, store, odd_d
     routed = expected_sql()["response_routing"]
     failed = duck(odd_dir).sql(f"SELECT response_id, reason FROM ({routed}) WHERE route = 'fail'")
     assert tuples(store.table(FAILED_RESPONSES).read(), "response_id", "reason") == sorted(failed.fetchall())
+
+
+def watch(job, batch_id, notices=(), answers=()):
+    """Apply one batch of (change_id, entity_id, received_at) and (request_id, fetched_at), and return the list."""
+    spark = job.store.spark
+    feed = frame(spark, "change_feed", [(number, "main", key, None, time) for number, key, time in notices])
+    responses = frame(spark, "entity_responses", [(0, key, time, 200, None) for key, time in answers])
+    job.apply(job.transform(feed, responses), batch_id)
+    return tuples(job.result())
+
+
+def test_a_batch_of_notices_is_judged_in_one_pass(spark, store):
+    job = UnansweredChanges(store, at())
+    watch(job, 0, [(1, "a", at(1)), (2, "b", at(1))], [("c", at(2))])
+    with scans_of_writes(spark) as scans:
+        assert watch(job, 1, [(2, "b", at(0.5)), (3, "c", at(2))], [("a", at(2))]) == [(2, "b", at(0.5))]
+    assert sum("stored_at" in scan for scan in scans) == 1
+
+
+def test_an_earlier_arrival_is_judged_in_place_of_the_listed_one(store):
+    job = UnansweredChanges(store, at())
+    watch(job, 0, [(1, "a", at(5)), (2, "b", at(5)), (3, "c", at(5)), (4, "d", at(-1)), (5, "e", at(5))])
+    notices = [(1, "a", at(1)), (2, "b", at(1)), (3, "c", at(-1)), (4, "d", at(5)), (5, "e", at(5))]
+    assert watch(job, 1, notices, [("a", at(5)), ("b", at(2)), ("e", at(6))]) == [(1, "a", at(1))]
+
+
+def test_notices_and_answers_with_missing_values_or_repeats(store):
+    job = UnansweredChanges(store, at())
+    notices = [(1, None, at(1)), (None, "a", at(1)), (2, "b", None), (3, "c", at(1)), (3, "c", at(2))]
+    assert watch(job, 0, notices * 2, [(None, at(1)), ("c", None)]) == [(1, None, at(1)), (3, "c", at(1))]
+    listed = [(1, None, at(1)), (1, None, at(3)), (2, "b", at(3)), (3, "c", at(1))]
+    assert watch(job, 1, [(1, None, at(3)), (2, "b", at(3))]) == listed
+    assert watch(job, 2) == listed
