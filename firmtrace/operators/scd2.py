ingest_paged_runs: stop storing and rereading all notices and states

Symptom: The job stored every pending notice and scanned that copy three times, then stored every entity state only to sample it and read it once more.
Evidence: On 0.10 GB the query read 15,506,360 rows in 40 scans and 65 stages, shuffled 353 MB and took 76 CPU seconds; those two copies were read back for 4.1 million rows.
Fix: Notices are reduced straight to one row per run and key, from which lookups, run counts and loads all follow. States go directly into the history window, sized from the loads, and new versions are counted while they are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1062 -> 946 s, shuffle 4.84 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.25 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 386 -> 302 MB; at 6 GB of input CPU 4681 -> 3847 s, shuffle 33.73 -> 30.46 GB, spill 0.11 -> 0.05 GB, read 24.69 -> 16.79 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 1116 -> 1116 MB; with hot keys, at 1 GB of input CPU 605 -> 587 s, shuffle 1.54 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.07 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -56,18 +56,22 @@ def history_changes(history: DataFrame, staging: DataFrame, at: datetime, tracke
     return closed.unionByName(opened, allowMissingColumns=True)
 
 
-def successive_changes(history: DataFrame, states: DataFrame, tracked: Tracked = TRACKED) -> DataFrame:
+def successive_changes(
+    history: DataFrame, states: DataFrame, tracked: Tracked = TRACKED, line: Timeline | None = None
+) -> DataFrame:
     """``history_changes`` for a series of batches at once, as the versions read after the last.
 
     ``states`` has one row per ``entity_id`` and ``batch_ts``. Only an entity's first state meets its stored
-    versions. Whatever is current after that lasts until the state next changes.
+    versions. Whatever is current after that lasts until the state next changes. Give a ``batch_line`` of a
+    cheaper table if ``states`` is costly to sample.
     """
-    live_state = F.when(~F.col("is_deleted"), signature(tracked)).alias("state")
-    known, count = counted(states.dropna(subset="is_deleted").select("entity_id", "batch_ts", *tracked, live_state))
-    line = batch_line(known, count)
-    turns = line.scan(known, before=previous("state"), step=position()).withColumn("is_first", F.col("step") == 1)
-    turns = turns.where(F.col("is_first") | ~F.col("state").eqNullSafe(F.col("before")))
+    line = line or batch_line(states)
+    known = states.dropna(subset="is_deleted").select("entity_id", "batch_ts", *tracked, "is_deleted")
+    live_state = F.when(~F.col("is_deleted"), signature(tracked))
+    turns = line.scan(known, before=previous(live_state), step=position()).withColumn("is_first", F.col("step") == 1)
+    turns = turns.where(F.col("is_first") | ~live_state.eqNullSafe(F.col("before")))
     turns = materialize(line.scan(turns, until=following("batch_ts")).select(*known.columns, "is_first", "until"))
+    turns = turns.withColumn("state", live_state)
 
     current = history.where("is_current")
     ends = F.when(F.col("state") == signature(tracked), F.col("until")).otherwise(F.col("batch_ts"))

@@ -24,7 +24,7 @@ from firmtrace.operators.responses import gives_row
 from firmtrace.operators.timeline import MAX, SUM, Timeline, so_far, with_serial
 from firmtrace.plans.ingest import QUARANTINED_KEYS, commit_cursors, quarantine_rows
 from firmtrace.plans.versioning import HistoryTotals, history_totals, update_history
-from firmtrace.scratch import counted, materialize, measured
+from firmtrace.scratch import counted, measured
 from firmtrace.sources.schemas import BIGINT, CURSORS, HISTORY, STAGING, TableSpec, columns_of, layout
 from firmtrace.sources.store import Store
 
@@ -36,6 +36,9 @@ JOURNAL = TableSpec(
     "journal", layout(**columns_of(CURSORS.schema), previous_id=BIGINT, history_revision=BIGINT), key=CURSORS.key
 )
 
+# A run loads one row per entity, and stamps it with its own time.
+_LOAD_KEY = ("entity_id", "fetched_at")
+
 
 @dataclass(frozen=True)
 class PagedIngest:
@@ -54,24 +57,27 @@ class PagedIngest:
         """Store the good runs, and return each run's counts and the state of the store after it."""
         self._finish_journal()
         cursor = stored_cursor(self.store.cursors.read(), self.source)
-        notices, notice_count = counted(self._paged(feed.where(F.col("source") == self.source), cursor))
-        lookups = look_up(notices.select("entity_id").distinct(), notice_count, responses)
-        requests = materialize(notices.select("run_no", F.col("entity_id").alias("request_id")).distinct())
-        answered = requests.join(lookups.rows, "request_id")
+        notices = self._paged(feed.where(F.col("source") == self.source), cursor)
+        requests, taken = measured(_requests(notices), notices=F.zeroifnull(F.sum("notices")))
+        keys = requests.select(F.col("request_id").alias("entity_id")).distinct()
+        lookups = look_up(keys, taken["notices"], responses)
+        answered = requests.join(lookups.rows, "request_id", "left")
 
         runs, ends = measured(
-            _run_counts(notices, answered).withColumn("last_id", F.greatest("last_id", F.lit(cursor or 0))),
+            _run_counts(answered).withColumn("last_id", F.greatest("last_id", F.lit(cursor or 0))),
             runs=F.count("*"),
             failed=F.min(F.when(F.col("bad_keys") > 0, F.col("run_no"))),
         )
         good_runs = ends["failed"] - 1 if ends["failed"] else ends["runs"]
         loads = answered.where(gives_row() & (F.col("run_no") <= good_runs)).withColumn("fetched_at", self._run_at())
-        loads = materialize(keep_last(loads, ["entity_id", "run_no"], ["request_id"]).select(*STAGING.columns))
+        loads = keep_last(loads.select("request_id", *STAGING.columns), _LOAD_KEY, ["request_id"])
+        loads, load_count = counted(loads.drop("request_id"))
 
-        before, versions = history_totals(self.store.history), materialize(self._versions(loads, good_runs))
+        before = history_totals(self.store.history)
+        versions, opened = measured(self._versions(loads, load_count, good_runs), count=F.count_if(_is_opened()))
         if good_runs:
             last_run = runs.where(F.col("run_no") == good_runs).withColumn("previous_id", F.lit(cursor))
-            self._write_journal(loads, versions, before, last_run)
+            self._write_journal(loads, versions, opened["count"], before, last_run)
             self._finish_journal()
         if ends["failed"]:
             bad_keys = quarantine_rows(lookups, self.first_run + good_runs * HOUR)
@@ -84,28 +90,38 @@ class PagedIngest:
         return F.timestamp_micros(F.unix_micros(instant(self.first_run)) + (F.col("run_no") - 1) * micros(HOUR))
 
     def _paged(self, feed: DataFrame, cursor: int | None, first_run_no: int = 1) -> DataFrame:
-        """The distinct pending notices, each with the ``run_no`` whose page it is on."""
+        """The distinct pending notices, each with the ``run_no`` whose page it is on.
+
+        The greatest ``changes`` on a page is its number of distinct change ids.
+        """
         pending = feed.where(is_pending(cursor, self.start)).select("change_id", "entity_id").distinct()
         ids = pending.select("change_id").distinct()
         if cursor is None:
             # Only the first run goes by the start instant. It leaves a cursor for the others.
-            (last_id,) = ids.orderBy("change_id").limit(self.page_size).agg(F.max("change_id")).first()
-            first = pending.where(F.col("change_id") <= last_id).withColumn("run_no", F.lit(1).cast(BIGINT))
+            page = ids.orderBy("change_id").limit(self.page_size)
+            last_id, changes = page.agg(F.max("change_id"), F.count("change_id")).first()
+            first = pending.where(F.col("change_id") <= last_id).withColumns(
+                {"run_no": F.lit(1).cast(BIGINT), "changes": F.lit(changes).cast(BIGINT)}
+            )
             return first if last_id is None else first.unionByName(self._paged(feed, max(last_id, 0), 2))
         places = with_serial(*counted(ids), ["change_id"], "place", after=-1)
         run_no = first_run_no + F.call_function("div", F.col("place"), F.lit(self.page_size))
-        return pending.join(places.select("change_id", run_no.alias("run_no")), "change_id")
+        changes = F.col("place") % self.page_size + 1
+        return pending.join(places, "change_id").withColumns({"run_no": run_no, "changes": changes}).drop("place")
 
-    def _versions(self, loads: DataFrame, good_runs: int) -> DataFrame:
+    def _versions(self, loads: DataFrame, load_count: int, good_runs: int) -> DataFrame:
         """The versions that the runs close and open. The first run compares all of staging."""
-        in_first_run = F.col("fetched_at") == instant(self.first_run)
-        first = upsert(self.store.staging.read(), loads.where(in_first_run), STAGING.key).where(F.lit(good_runs > 0))
-        states = first.withColumn("fetched_at", instant(self.first_run)).unionByName(loads.where(~in_first_run))
-        return scd2.successive_changes(self.store.history.read(), states.withColumnRenamed("fetched_at", "batch_ts"))
-
-    def _write_journal(self, loads: DataFrame, versions: DataFrame, before: HistoryTotals, last_run: DataFrame) -> None:
-        opened = versions.where(F.isnull("version_id"))
-        opened = with_serial(opened, opened.count(), ["valid_from", "entity_id"], "version_id", after=before.last_id)
+        staged = self.store.staging.read().where(F.lit(good_runs > 0)).withColumn("fetched_at", instant(self.first_run))
+        states = upsert(staged, loads, _LOAD_KEY).withColumnRenamed("fetched_at", "batch_ts")
+        # Staging adds only one state per entity, so the loads alone show which entities have very many.
+        line = scd2.batch_line(loads.withColumnRenamed("fetched_at", "batch_ts"), load_count)
+        return scd2.successive_changes(self.store.history.read(), states, line=line)
+
+    def _write_journal(
+        self, loads: DataFrame, versions: DataFrame, opened_count: int, before: HistoryTotals, last_run: DataFrame
+    ) -> None:
+        opened = versions.where(_is_opened())
+        opened = with_serial(opened, opened_count, ["valid_from", "entity_id"], "version_id", after=before.last_id)
         together(
             self.store.spark,
             lambda: self.store.table(JOURNAL_ROWS).replace(keep_last(loads, STAGING.key, ["fetched_at"])),
@@ -134,7 +150,7 @@ class PagedIngest:
         journal.replace(journal.read().limit(0))
 
     def _report(self, runs: DataFrame, versions: DataFrame, before: HistoryTotals, cursor: int | None) -> DataFrame:
-        opened = versions.where(F.isnull("version_id")).groupBy("valid_from").count().toDF("run_at", "opened")
+        opened = versions.where(_is_opened()).groupBy("valid_from").count().toDF("run_at", "opened")
         closed = versions.where(~F.col("is_current")).groupBy("valid_to").count().toDF("run_at", "closed")
         dated = runs.withColumn("run_at", self._run_at()).join(opened, "run_at", "left").join(closed, "run_at", "left")
         is_good = F.col("bad_keys") == 0
@@ -157,11 +173,27 @@ class PagedIngest:
         )
 
 
-def _run_counts(notices: DataFrame, answered: DataFrame) -> DataFrame:
-    pages = notices.groupBy("run_no").agg(
-        F.count_distinct("change_id").alias("changes"), F.max("change_id").alias("last_id")
+def _is_opened() -> Column:
+    """Whether a changed version is new, and so has no id yet."""
+    return F.isnull("version_id")
+
+
+def _requests(notices: DataFrame) -> DataFrame:
+    """One row per run and changed key, with all that the later steps need of the feed."""
+    # A key has at most a page of notices in a run, spread over the tasks, so combining them early gains little.
+    keys = notices.repartition("run_no", "entity_id").groupBy("run_no", F.col("entity_id").alias("request_id"))
+    return keys.agg(
+        F.count("*").alias("notices"), F.max("changes").alias("changes"), F.max("change_id").alias("last_id")
     )
-    outcomes = answered.groupBy("run_no").agg(
-        F.count("*").alias("changed_keys"), F.count("reason").alias("bad_keys"), F.count_if(gives_row()).alias("loaded")
+
+
+def _run_counts(answered: DataFrame) -> DataFrame:
+    """A notice without a key has no ``route`` and counts only as a change. A page of just these makes no run."""
+    runs = answered.groupBy("run_no").agg(
+        F.max("changes").alias("changes"),
+        F.max("last_id").alias("last_id"),
+        F.count("route").alias("changed_keys"),
+        F.count("reason").alias("bad_keys"),
+        F.count_if(gives_row()).alias("loaded"),
     )
-    return pages.join(outcomes, "run_no")
+    return runs.where(F.col("changed_keys") > 0)

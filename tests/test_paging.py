@@ -1,6 +1,7 @@
 """Paged runs computed together, against running the incremental job once per page."""
 
 import json
+import re
 
 import pytest
 
@@ -8,7 +9,7 @@ from firmtrace.operators import scd2
 from firmtrace.plans.ingest import QUARANTINED_KEYS, IngestJob, LookupsFailed
 from firmtrace.plans.paging import PagedIngest
 from firmtrace.sources.store import Store
-from tests.support import Stopped, at, frame, stopping_before_write_to, tuples
+from tests.support import Stopped, at, frame, scans_of_writes, stopping_before_write_to, tuples
 
 # The made-up key "alias" leads to entity "a" under another name, so that "a" changes from run to run.
 ANSWERS = {"a": (200, "a"), "alias": (200, "a"), "b": (200, "b"), "c": (200, "c"), "d": (410, "d"), "e": (404, "e")}
@@ -72,3 +73,27 @@ def test_stops_between_the_writes_neither_lose_nor_double_a_version(store, input
             job.run(*inputs)
     assert tuples(job.run(*inputs), "run_no", "bad_keys") == [(1, 1)]
     assert content(store) == page_by_page[1]
+
+
+def test_no_copy_of_all_notices_or_all_states_is_read_back(spark, store, inputs):
+    job = PagedIngest(filled(store), "main", 2, at(1), at())
+    with scans_of_writes(spark) as scans:
+        job.run(*inputs)
+    columns = [set(re.findall(r"(\w+)#", scan.partition("]")[0])) for scan in scans]
+    assert not [names for names in columns if {"run_no", "change_id"} <= names]
+    assert sum("batch_ts" in names for names in columns) == 2
+
+
+def test_shared_ids_repeats_and_notices_without_a_key(spark, store, inputs):
+    notices = [(1, "a"), (1, "b"), (2, None), (3, "b"), (3, "b"), (7, "b"), (8, "e"), (9, None), (10, None)]
+    feed = frame(spark, "change_feed", [(number, "main", key, at(), at()) for number, key in notices])
+    job = PagedIngest(store, "main", 2, at(1), at())
+    assert tuples(job.run(feed.limit(0), inputs[1])) == []
+    runs = [(1, at(1), 2, 2, 0, 2, 2, 2, 2), (2, at(2), 2, 1, 0, 1, 7, 2, 2), (3, at(3), 2, 1, 0, 0, 9, 2, 2)]
+    assert tuples(job.run(feed, inputs[1])) == runs
+
+
+def test_the_last_page_counts_only_the_ids_that_are_left(spark, store, inputs):
+    feed = frame(spark, "change_feed", [(number, "main", "a", at(), at()) for number in (1, 5, 5, 6, 20, 30, 30)])
+    runs = PagedIngest(store, "main", 3, at(1), at()).run(feed, inputs[1])
+    assert tuples(runs, "run_no", "changes", "cursor_id") == [(1, 3, 6), (2, 2, 30)]
