@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from firmtrace.concurrency import together
 from firmtrace.operators import scd2
-from firmtrace.operators.keyed import prefilter
+from firmtrace.operators.keyed import restrict
 from firmtrace.operators.timeline import with_serial
-from firmtrace.scratch import counted, measured
+from firmtrace.scratch import counted, materialize, measured
 from firmtrace.sources.store import Table
 
 log = logging.getLogger(__name__)
@@ -49,16 +49,17 @@ def history_totals(table: Table) -> HistoryTotals:
 class HistoryUpdate:
     """What brings history in step with the ``staged`` rows at the instant ``at``: computed, but not yet written.
 
-    Give ``staged_count`` when the rows are a small batch rather than all of staging; the versions of
-    other entities then stay out of the shuffles.
+    Give ``staged_count`` when the rows are a batch rather than all of staging. The table is then read
+    only once, for the current versions of the batch's entities, and the rows are compared with these.
     """
 
     def __init__(self, table: Table, staged: DataFrame, at: datetime, staged_count: int | None = None):
         def narrow(versions: DataFrame) -> DataFrame:
             current = versions.where("is_current")
-            return current if staged_count is None else prefilter(current, staged.select("entity_id"), staged_count)
+            return current if staged_count is None else restrict(current, staged.select("entity_id"), staged_count)
 
-        changes, is_current = scd2.history_changes(table.read(narrow), staged, at), F.col("is_current")
+        stored = table.read(narrow) if staged_count is None else materialize(table.read(narrow))
+        changes, is_current = scd2.history_changes(stored, staged, at), F.col("is_current")
         self._table = table
         (self._changes, self._counts), self._before = together(
             table.spark,

@@ -5,13 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from firmtrace.operators import history, scd2
+from firmtrace.operators import history, keyed, scd2
 from firmtrace.operators.staging import latest_loads
 from firmtrace.plans.versioning import HistoryReport, merge_late_loads, rebuild_history, update_history
 from firmtrace.scratch import counted
 from firmtrace.sources.schemas import INT
 from firmtrace.sources.tables import read_table
-from tests.support import at, frame, tuples
+from tests.support import at, frame, scans_of_writes, tuples
 
 DELETED = "deleted"
 
@@ -105,3 +105,35 @@ def test_small_batches_neither_read_nor_rewrite_old_closed_versions(spark, store
     assert [rename(hour) for hour in range(1, 31)][-1] == HistoryReport(1, 1, versions=32, current_versions=1)
     closed_file.write_bytes(content)
     assert tuples(store.history.read(), "version_id") == [(number,) for number in range(1, 33)]
+
+
+@pytest.fixture(params=[keyed.MAX_BROADCAST_KEYS, 0], ids=["broadcast", "shuffled"])
+def any_batch_size(request, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", request.param)
+
+
+def store_current_versions(store, names):
+    versions = [
+        {"version_id": number, "entity_id": key, "name": name, "valid_from": at(-1), "is_current": True}
+        for number, (key, name) in enumerate(names, start=1)
+    ]
+    store.history.replace(frame(store.spark, "entity_history", versions))
+
+
+def test_a_batch_reads_the_stored_versions_once(spark, store, any_batch_size):
+    store_current_versions(store, [("a", "X"), ("b", "X")])
+    batch = frame(spark, "entity_staging", [{"entity_id": "a", "name": "Y", "is_deleted": False}])
+    with scans_of_writes(spark) as scans:
+        assert update_history(store.history, batch, at(), staged_count=1) == HistoryReport(1, 1, 3, 2)
+    assert sum("history/00000001-full" in scan for scan in scans) == 1
+
+
+def test_batches_with_missing_keys_repeated_keys_or_no_rows(spark, store, any_batch_size):
+    store_current_versions(store, [(None, "X"), ("twice", "X"), ("twice", "Y"), ("repeated", "X"), ("unknown", "X")])
+    states = [(None, "X", False), ("twice", "X", False), ("repeated", "X", False), ("repeated", "Y", False)]
+    rows = [dict(zip(("entity_id", "name", "is_deleted"), state)) for state in [*states, ("unknown", "Y", None)]]
+    batch = frame(spark, "entity_staging", rows)
+    assert update_history(store.history, batch, at(), len(rows)) == HistoryReport(2, 2, 7, 5)
+    assert update_history(store.history, batch.limit(0), at(1), 0) == HistoryReport(0, 0, 7, 5)
+    current = tuples(store.history.read().where("is_current"), "entity_id", "name")
+    assert current == [(None, "X"), (None, "X"), ("repeated", "Y"), ("twice", "X"), ("unknown", "X")]
